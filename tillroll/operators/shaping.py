@@ -1,0 +1,42 @@
+"""Helpers that change how Spark runs a step, never what the step returns."""
+
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def with_costly_columns(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """Add columns that are computed once per row, however often they are used afterwards.
+
+    Spark copies a projected expression into every filter that mentions it. It does not copy the
+    output of a generator, so the columns come out of a generator that yields a single row.
+    """
+    values = F.struct(*(column.alias(name) for name, column in columns.items()))
+    return rows.select("*", F.inline(F.array(values)))
+
+
+def spread(scan: DataFrame) -> DataFrame:
+    """Share a small scan among all cores ahead of heavy per-row work. Large scans pass as is."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() <= cores else scan
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Cache rows for the length of a block. Lineage stays, so a lost block is computed again."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
+
+
+def join_on_groups(
+    rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join on columns in which null is a group of its own, keeping one copy of those columns."""
+    renamed = {key: f"_other_{key}" for key in keys}
+    matches = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in renamed.items()]
+    return rows.join(other.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())

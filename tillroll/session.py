@@ -1,0 +1,25 @@
+"""The Spark session that the command line runs on."""
+
+from collections.abc import Mapping
+
+from pyspark.sql import SparkSession
+
+
+def build_session(
+    master: str | None = None, settings: Mapping[str, str] | None = None
+) -> SparkSession:
+    """Start a session, or join the running one. Sizing is left to the cluster's configuration.
+
+    The library gives no broadcast hints. It relies on adaptive execution to broadcast a side of
+    a join once it is measured to be small, and to split hot keys otherwise.
+    """
+    builder = SparkSession.builder.appName("tillroll").config(
+        map={
+            "spark.sql.adaptive.enabled": "true",
+            "spark.sql.adaptive.skewJoin.enabled": "true",
+            "spark.sql.session.timeZone": "UTC",
+            "spark.ui.enabled": "false",
+            **(settings or {}),
+        }
+    )
+    return (builder.master(master) if master else builder).getOrCreate()

@@ -1,0 +1,36 @@
+"""Access to paths through the session's Hadoop file systems, so that any scheme works."""
+
+from typing import Any
+
+from pyspark.sql import SparkSession
+
+
+def resolve(spark: SparkSession, path: str) -> tuple[Any, Any]:
+    """The Hadoop ``FileSystem`` of a path, and the path as that file system takes it."""
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path made absolute, with the default file system's scheme if it names none."""
+    files, hadoop_path = resolve(spark, path)
+    return files.makeQualified(hadoop_path).toString()
+
+
+def is_complete(spark: SparkSession, folder: str) -> bool:
+    """Whether a Spark write to a folder has finished."""
+    files, marker = resolve(spark, f"{folder}/_SUCCESS")
+    return files.exists(marker)
+
+
+def completed_folders(spark: SparkSession, parent: str) -> list[str]:
+    """The sorted names of the folders in ``parent`` that a Spark write has finished."""
+    files, markers = resolve(spark, f"{parent}/*/_SUCCESS")
+    return sorted(marker.getPath().getParent().getName() for marker in files.globStatus(markers))
+
+
+def require_apart(spark: SparkSession, source: str, output: str) -> None:
+    """Refuse an output that would replace the input, or be read as input by the next run."""
+    one, other = (qualified(spark, path).rstrip("/") + "/" for path in (source, output))
+    if one.startswith(other) or other.startswith(one):
+        raise ValueError(f"the output {output} and the input {source} must not hold each other")

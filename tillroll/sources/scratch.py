@@ -1,0 +1,68 @@
+"""Intermediate tables in the cluster's shared checkpoint folder.
+
+A result that several passes read is written there once, as Parquet. That cuts its lineage,
+outlives any executor, tells the planner its size, and lets each pass read only its own columns.
+"""
+
+import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tillroll.sources import filesystem
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
+_application_folders: dict[str, str] = {}
+
+
+def stage(rows: DataFrame, label: str, *partition_by: str) -> DataFrame:
+    """Write rows to a new scratch table and return that table."""
+    spark = rows.sparkSession
+    path = scratch_path(spark, label)
+    rows.write.partitionBy(*partition_by).parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def scratch_path(spark: SparkSession, label: str) -> str:
+    """An unused path that lasts until the enclosing ``scratch_scope`` or the application ends."""
+    parent = _scope_folder.get() or _application_folder(spark)
+    return f"{parent}/{label}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free the scratch tables made inside the block when it ends, as long-lived sessions must."""
+    folder = scratch_path(spark, "scope")
+    token = _scope_folder.set(folder)
+    try:
+        yield
+    finally:
+        _scope_folder.reset(token)
+        files, path = filesystem.resolve(spark, folder)
+        files.delete(path, True)
+
+
+def _application_folder(spark: SparkSession) -> str:
+    shared = _shared_folder(spark)
+    if shared not in _application_folders:
+        folder = f"{shared.rstrip('/')}/tillroll-{uuid.uuid4().hex}"
+        files, path = filesystem.resolve(spark, folder)
+        files.mkdirs(path)
+        files.deleteOnExit(path)
+        _application_folders[shared] = folder
+    return _application_folders[shared]
+
+
+def _shared_folder(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    if shared := spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir():
+        return shared
+    if not context.master.startswith("local"):
+        raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="tillroll-"))
+    return context.getCheckpointDir()
