@@ -1,5 +1,7 @@
 """Groups of customers with similar recency, activity, line value and use of discounts."""
 
+import math
+
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -33,14 +35,15 @@ def customer_traits(curated: DataFrame) -> DataFrame:
 def segment_customers(curated: DataFrame, segments: int = 5) -> DataFrame:
     """The ``customer_traits`` and a ``segment_no`` from 0, by k-means on the scaled traits."""
     traits = stage(customer_traits(curated), "customer-traits")
-    if traits.isEmpty():
+    axes = _standardised_axes(traits)
+    if not axes:
         return traits.withColumn("segment_no", F.lit(0))
-    points = traits.withColumn("features", array_to_vector(_standardised(traits)))
+    points = traits.withColumn("features", array_to_vector(F.array(axes)))
     return _fit(points, segments).transform(points).drop("features")
 
 
-def _standardised(traits: DataFrame) -> Column:
-    """The traits at mean 0 and variance 1. Constant traits and infinite values count as 0."""
+def _standardised_axes(traits: DataFrame) -> list[Column]:
+    """The traits in which customers differ, at mean 0 and variance 1. Infinite values count as 0."""
     axes = [
         F.col("recency_days"),
         F.log("line_count"),
@@ -48,11 +51,11 @@ def _standardised(traits: DataFrame) -> Column:
         F.col("high_discount_share"),
     ]
     moments = traits.agg(*(F.array(F.avg(axis), F.stddev_pop(axis)) for axis in axes)).first()
-    scores = (
-        F.try_divide(axis - mean, F.lit(deviation))
+    return [
+        F.zeroifnull((axis - mean) / deviation)
         for axis, (mean, deviation) in zip(axes, moments, strict=True)
-    )
-    return F.array(*(F.when(is_finite(score), score).otherwise(0.0) for score in scores))
+        if deviation and math.isfinite(deviation)
+    ]
 
 
 def _fit(points: DataFrame, segments: int) -> KMeansModel:
