@@ -1,0 +1,224 @@
+"""The command line: one command per job, and ``query`` for any named query."""
+
+import argparse
+import inspect
+import logging
+import uuid
+from argparse import ArgumentParser, Namespace
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import SparkSession
+
+from tillroll.catalog import named_queries
+from tillroll.operators.curation import Curation, Rules
+from tillroll.operators.fences import IQR_FACTOR
+from tillroll.plans.corrections import apply_corrections
+from tillroll.plans.curate_lines import curate_table
+from tillroll.plans.curate_uploads import curate_folder, curate_valid_files
+from tillroll.plans.merge import LineStore
+from tillroll.plans.publish import DEFAULT_TABLE, publish
+from tillroll.plans.quarantine import recover_iso_dates, split_lines
+from tillroll.plans.rebuild import rebuild
+from tillroll.plans.run_log import read_run_log, record_run
+from tillroll.plans.stored_fences import read_fences, store_fences
+from tillroll.schema import SchemaError
+from tillroll.session import batched_file_listing, build_session
+from tillroll.sources.filesystem import OverlapError, require_apart
+from tillroll.sources.scratch import scratch_scope
+from tillroll.sources.sinks import replace_table, write_export
+from tillroll.sources.upload_folder import UPLOAD_ENCODING, stream_pieces
+from tillroll.streaming.curation import start_curation, start_dashboard_totals
+from tillroll.streaming.ingest import start_ingest
+from tillroll.streaming.reject_counts import start_reject_counts
+from tillroll.streaming.repeats import start_deduplication
+from tillroll.streaming.run_status import start_run_status
+from tillroll.streaming.runner import stream_polls, stream_raw_lines
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run one command."""
+    parser = _parser()
+    args = parser.parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("tillroll").setLevel(logging.INFO)
+    spark = SparkSession.getActiveSession() or build_session()
+    try:
+        if "source" in args:
+            require_apart(spark, args.source, args.output)
+        with scratch_scope(spark):
+            args.run(spark, args)
+    except (SchemaError, OverlapError) as error:
+        parser.exit(1, f"{parser.prog}: {error}\n")
+
+
+def _curate_uploads(spark: SparkSession, args: Namespace) -> None:
+    """Curate a folder of CSV uploads that share one layout, and replace the dashboard's CSV."""
+    options = {name: getattr(args, name) for name in ("single_file", "encoding", "multiline")}
+    _logged(
+        spark, args, lambda: curate_folder(spark, args.source, args.output, _rules(args), **options)
+    )
+
+
+def _curate_valid_uploads(spark: SparkSession, args: Namespace) -> None:
+    """Refuse a folder's unusable files, and curate the rest with columns matched by name."""
+    paths = args.source, args.output
+    _logged(
+        spark, args, lambda: curate_valid_files(spark, *paths, _rules(args), encoding=args.encoding)
+    )
+
+
+def _curate_lines(spark: SparkSession, args: Namespace) -> None:
+    """Curate a table of raw lines."""
+    _logged(
+        spark, args, lambda: curate_table(spark.read.parquet(args.source), args.output, _rules(args))
+    )
+
+
+def _rebuild(spark: SparkSession, args: Namespace) -> None:
+    """Curate a table of raw lines over an earlier rebuild, and show what changed."""
+    changes = rebuild(spark.read.parquet(args.source), args.output, _rules(args))
+    changes.orderBy("order_year", ascending=False).show()
+
+
+def _store_fences(spark: SparkSession, args: Namespace) -> None:
+    """Store the fences of a table of raw lines, for the streams to clip to."""
+    store_fences(spark.read.parquet(args.source), args.output, _rules(args)).show()
+
+
+def _export(spark: SparkSession, args: Namespace) -> None:
+    """Export a curated table as the dashboard's CSV."""
+    write_export(spark.read.parquet(args.source), args.output, single_file=args.single_file)
+
+
+def _publish(spark: SparkSession, args: Namespace) -> None:
+    """Publish a curated table in the catalog, for SQL users."""
+    publish(spark.read.parquet(args.source), args.output, args.table)
+
+
+def _quarantine(spark: SparkSession, args: Namespace) -> None:
+    """Split a table of raw lines into accepted lines and a quarantine."""
+    split_lines(spark.read.parquet(args.source), args.output)
+
+
+def _recover_iso_dates(spark: SparkSession, args: Namespace) -> None:
+    """Recover the lines of a quarantine whose only fault is an ISO date."""
+    recover_iso_dates(spark, args.source, args.output)
+
+
+def _merge(spark: SparkSession, args: Namespace) -> None:
+    """Add one batch of raw lines to a store of clean lines, and apply its corrections."""
+    store = LineStore(spark, args.output)
+    store.merge(args.batch_id, spark.read.parquet(args.source))
+    apply_corrections(store.lines.read([args.batch_id]), f"{args.output}/current", args.batch_id)
+    store.ledger.read([args.batch_id]).show()
+
+
+def _stream(spark: SparkSession, args: Namespace) -> None:
+    """Watch a folder and keep a stored table current."""
+    read, start = args.stream
+    fences = [read_fences(spark, args.fences)] if "fences" in args else []
+    limit = {"maxBytesPerTrigger": args.batch_bytes} if args.batch_bytes else {}
+    with batched_file_listing(spark):
+        rows = read(spark, args.source, **limit)
+        start(rows, *fences, args.output, args.interval).awaitTermination()
+
+
+def _status(spark: SparkSession, args: Namespace) -> None:
+    """Show how a run stands and what its steps did."""
+    log = read_run_log(spark, args.run_log)
+    log.where(log.run_id == args.run_id).orderBy("step_no").show(truncate=False)
+
+
+def _query(spark: SparkSession, args: Namespace) -> None:
+    """Run a named query on a data folder, and show its first rows or store them all."""
+    result = named_queries()[args.name](spark, args.data_dir)
+    if args.output:
+        require_apart(spark, args.data_dir, args.output)
+        replace_table(result, args.output)
+    else:
+        result.show(truncate=40)
+
+
+def _rules(args: Namespace) -> Rules:
+    return Rules(args.quartiles == "exact", args.iqr_factor, args.iso_dates)
+
+
+def _logged(spark: SparkSession, args: Namespace, job: Callable[[], Curation]) -> None:
+    if args.run_log:
+        logging.getLogger(__name__).info("run id: %s", args.run_id)
+        record_run(spark, args.run_log, args.run_id, job)
+    else:
+        job()
+
+
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="tillroll", description="Curate and analyse retail order lines.")
+    commands = parser.add_subparsers(required=True, metavar="command")
+
+    def command(name: str, run: Callable, *parents: ArgumentParser) -> ArgumentParser:
+        added = commands.add_parser(name, parents=parents, help=run.__doc__, description=run.__doc__)
+        added.set_defaults(run=run)
+        return added
+
+    paths = ArgumentParser(add_help=False)
+    paths.add_argument("source", help="the folder or table to read")
+    paths.add_argument("output", help="the folder or table to write")
+    logged = ArgumentParser(add_help=False)
+    logged.add_argument("--run-log", help="a table in which to record the run's state and steps")
+    logged.add_argument("--run-id", default=uuid.uuid4().hex, help="the run's name in that table")
+    encoded = ArgumentParser(add_help=False)
+    encoded.add_argument("--encoding", choices=(UPLOAD_ENCODING, "UTF-8"), default=UPLOAD_ENCODING)
+    single = ArgumentParser(add_help=False)
+    single.add_argument("--single-file", action="store_true", help="write one file, with one task")
+
+    command(
+        "curate-uploads", _curate_uploads, paths, _rule_options("approximate"), logged, encoded, single
+    ).add_argument(
+        "--multiline",
+        action=argparse.BooleanOptionalAction,
+        default=True,
+        help="whether records may span lines; if not, large files are read in parallel",
+    )
+    exact = _rule_options("exact")
+    command("curate-valid-uploads", _curate_valid_uploads, paths, exact, logged, encoded)
+    command("curate-lines", _curate_lines, paths, exact, logged)
+    command("rebuild", _rebuild, paths, exact)
+    command("store-fences", _store_fences, paths, exact)
+    command("export", _export, paths, single)
+    command("publish", _publish, paths).add_argument("--table", default=DEFAULT_TABLE)
+    command("quarantine", _quarantine, paths)
+    command("recover-iso-dates", _recover_iso_dates, paths)
+    command("merge", _merge, paths).add_argument("--batch-id", required=True)
+
+    streams = command("stream", _stream).add_subparsers(required=True, metavar="job")
+    for name, (read, start) in {
+        "ingest": (stream_pieces, start_ingest),
+        "curate": (stream_raw_lines, start_curation),
+        "totals": (stream_raw_lines, start_dashboard_totals),
+        "deduplicate": (stream_raw_lines, start_deduplication),
+        "reject-counts": (stream_raw_lines, start_reject_counts),
+        "run-status": (stream_polls, start_run_status),
+    }.items():
+        job = streams.add_parser(name, parents=[paths], help=start.__doc__.partition("\n")[0])
+        job.set_defaults(stream=(read, start))
+        job.add_argument("--interval", help="keep running, such as every '30 seconds'")
+        job.add_argument("--batch-bytes", help="how many bytes of input a batch takes at most")
+        if "fences" in inspect.signature(start).parameters:
+            job.add_argument("--fences", required=True, help="a table written by store-fences")
+
+    status = command("status", _status)
+    status.add_argument("run_log")
+    status.add_argument("run_id")
+    query = command("query", _query)
+    query.add_argument("name", choices=sorted(named_queries()), metavar="name", help="%(choices)s")
+    query.add_argument("data_dir", help="the folder that holds the four input tables")
+    query.add_argument("--output", help="replace this Parquet table with the result")
+    return parser
+
+
+def _rule_options(quartiles: str) -> ArgumentParser:
+    options = ArgumentParser(add_help=False)
+    options.add_argument("--quartiles", choices=("exact", "approximate"), default=quartiles)
+    options.add_argument("--iqr-factor", type=float, default=IQR_FACTOR)
+    options.add_argument("--iso-dates", action="store_true", help="accept yyyy-MM-dd as well")
+    return options

@@ -14,7 +14,7 @@ money need two passes, and no set of doubles needs more than four. Values must n
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tillroll.operators.shaping import join_on_groups
@@ -25,9 +25,9 @@ SKETCH_ACCURACY = 400
 
 _CELLS_PER_LOG_UNIT = 100
 _CELLS_PER_BRACKET = 65_536
-_QUARTERS = (1, 3)
-# What a bracket is searched for: the value at ``rank`` within it is the measure's ``quarter``.
-_TARGET = ("measure", "quarter", "value_count", "rank")
+# A bracket is a target, its ``rank`` among the values inside, and their ``low`` and ``high``.
+_TARGET = ("measure", "quarter", "value_count")
+_IS_INSIDE = "value BETWEEN low AND high"
 
 
 class Quartiles(NamedTuple):
@@ -72,16 +72,15 @@ def exact_quartiles_by(rows: DataFrame, keys: Sequence[str], measures: Sequence[
     is_wide = F.col("low") < F.col("high")
     brackets = stage(_first_brackets(values, keys), "brackets")
     while not brackets.where(is_wide).isEmpty():
-        inside = join_on_groups(values, brackets.where(is_wide), [*keys, "measure"]).where(
-            F.col("value").between(F.col("low"), F.col("high"))
-        )
-        brackets = stage(brackets.where(~is_wide).unionByName(_narrowed(inside, keys)), "brackets")
+        paired = join_on_groups(values, brackets.where(is_wide), [*keys, "measure"])
+        narrowed = _narrowed(paired.where(_IS_INSIDE), keys)
+        brackets = stage(brackets.where(~is_wide).unionByName(narrowed), "brackets")
 
     def quartile(measure: str, quarter: int) -> Column:
         wanted = (F.col("measure") == measure) & (F.col("quarter") == quarter)
         return F.max(F.when(wanted, F.col("low"))).alias(f"{measure}_q{quarter}")
 
-    return brackets.groupBy(*keys).agg(*(quartile(m, q) for m in measures for q in _QUARTERS))
+    return brackets.groupBy(*keys).agg(*(quartile(m, q) for m in measures for q in (1, 3)))
 
 
 def measure_values(rows: DataFrame, measures: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
@@ -90,46 +89,41 @@ def measure_values(rows: DataFrame, measures: Sequence[str], keys: Sequence[str]
 
 
 def _first_brackets(values: DataFrame, keys: Sequence[str]) -> DataFrame:
-    magnitude = F.rint(F.log(F.abs("value")) * _CELLS_PER_LOG_UNIT)
-    group = [*keys, "measure"]
-    cells = _count_cells(values, group, F.signum("value"), magnitude)
-    targets = cells.select(
-        "*",
-        F.sum("size").over(Window.partitionBy(*group)).alias("value_count"),
-    ).withColumn("quarter", F.explode(F.lit(list(_QUARTERS))))
-    return _cell_at_rank(targets.withColumn("rank", F.expr("(quarter * value_count + 3) div 4")), keys)
+    magnitude = f"rint(ln(abs(value)) * {_CELLS_PER_LOG_UNIT})"
+    cells = _count_cells(values, [*keys, "measure"], "signum(value)", magnitude)
+    targets = cells.selectExpr("*", "total AS value_count", "explode(array(1, 3)) AS quarter")
+    return _cell_at_rank(targets, keys, "(quarter * value_count + 3) div 4")
 
 
 def _narrowed(inside: DataFrame, keys: Sequence[str]) -> DataFrame:
-    position = (F.col("value") - F.col("low")) / (F.col("high") - F.col("low"))
-    cells = _count_cells(inside, [*keys, *_TARGET], F.floor(position * _CELLS_PER_BRACKET))
-    return _cell_at_rank(cells, keys)
+    position = f"floor((value - low) / (high - low) * {_CELLS_PER_BRACKET})"
+    return _cell_at_rank(_count_cells(inside, [*keys, *_TARGET, "rank"], position), keys, "rank")
 
 
-def _count_cells(values: DataFrame, group: Sequence[str], *cell: Column) -> DataFrame:
-    """Each cell's ``size``, its ``low`` and ``high`` value, and how many values lie ``below``."""
-    cells = values.groupBy(*group, *cell).agg(
-        F.count("*").alias("size"), F.min("value").alias("low"), F.max("value").alias("high")
+def _count_cells(values: DataFrame, group: Sequence[str], *cell: str) -> DataFrame:
+    """Each cell's ``size``, ``low`` and ``high``, the values ``below`` it and its group's ``total``."""
+    cells = values.groupBy(*group, *map(F.expr, cell)).agg(
+        *map(F.expr, ("count(*) AS size", "min(value) AS low", "max(value) AS high"))
+    )
+    peers = f"PARTITION BY {', '.join(group)}"
+    return cells.selectExpr(
+        "*",
+        f"sum(size) OVER ({peers} ORDER BY low) - size AS below",
+        f"sum(size) OVER ({peers}) AS total",
     )
-    ascending = Window.partitionBy(*group).orderBy("low")
-    return cells.withColumn("below", F.sum("size").over(ascending) - F.col("size"))
 
 
-def _cell_at_rank(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
-    ranked = cells.withColumn("rank", F.col("rank") - F.col("below"))
-    return ranked.where("rank BETWEEN 1 AND size").select(*keys, *_TARGET, "low", "high")
+def _cell_at_rank(cells: DataFrame, keys: Sequence[str], rank: str) -> DataFrame:
+    holding = cells.where(f"{rank} - below BETWEEN 1 AND size")
+    return holding.selectExpr(*keys, *_TARGET, f"{rank} - below AS rank", "low", "high")
 
 
 def _values_inside(rows: DataFrame, brackets: Sequence[Row]) -> DataFrame:
     """Pair the values with the brackets, at most two per measure, in which they lie."""
-
-    def holds(bracket: Row) -> Column:
-        return F.col(bracket.measure).between(bracket.low, bracket.high)
-
-    def paired(bracket: Row) -> Column:
-        described = (F.lit(value).alias(name) for name, value in bracket.asDict().items())
-        return F.when(holds(bracket), F.struct(F.col(bracket.measure).alias("value"), *described))
-
-    pairs = F.array(*map(paired, brackets))
-    near = rows.where(F.greatest(F.lit(False), *map(holds, brackets)))
-    return near.select(F.inline(pairs)).where("value IS NOT NULL")
+    pairs = ", ".join(
+        f"{measure}, '{measure}', {quarter}, {count}L, {rank}L, {low!r}D, {high!r}D"
+        for measure, quarter, count, rank, low, high in brackets
+    )
+    names = ", ".join(["value", *_TARGET, "rank", "low", "high"])
+    paired = rows.selectExpr(f"stack({len(brackets)}, {pairs}) AS ({names})")
+    return paired.where(_IS_INSIDE)

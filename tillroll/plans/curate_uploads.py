@@ -24,7 +24,12 @@ from tillroll.sources.archive import restored_folder
 from tillroll.sources.filesystem import require_apart
 from tillroll.sources.scratch import scratch_path
 from tillroll.sources.sinks import replace_table, write_export
-from tillroll.sources.upload_folder import UPLOAD_ENCODING, read_by_position, read_files
+from tillroll.sources.upload_folder import (
+    UPLOAD_ENCODING,
+    read_by_position,
+    read_first_pieces,
+    read_pieces,
+)
 
 log = logging.getLogger(__name__)
 
@@ -45,7 +50,7 @@ def curate_folder(
     unusable, a ``SchemaError`` stops the run before anything is written.
     """
     require_apart(spark, uploads, output)
-    titles = most_common_header(with_header(read_files(spark, uploads), encoding))
+    titles = most_common_header(with_header(read_first_pieces(spark, uploads), encoding))
     log.info("columns: %s", titles)
     require_columns(titles, REQUIRED_TITLES)
     _require_distinct_names(titles)
@@ -73,11 +78,11 @@ def curate_valid_files(
     other files, with the columns that they have and lack.
     """
     require_apart(spark, uploads, output)
-    headed = with_header(read_files(spark, uploads, with_empty=True), encoding)
+    headed = with_header(read_first_pieces(spark, uploads, with_empty=True), encoding)
     refused = replace_table(refused_files(headed), f"{output}/refused_files")
     log.info("refused %d files", refused.count())
 
-    records = records_by_name(with_header(read_files(spark, uploads), encoding))
+    records = records_by_name(with_header(read_pieces(spark, uploads), encoding))
     run = Curation(records, rules, [*FIELDS, "extras"])
     _log_cleaning(run)
     replace_table(run.curated(), f"{output}/curated")

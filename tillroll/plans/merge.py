@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillroll.operators.cleaning import REASON, judge, typed
 from tillroll.operators.duplicates import COPIES, LINE_KEY, first_copies, line_key
+from tillroll.operators.shaping import spread
 from tillroll.schema import CLEAN_SCHEMA, ORIGIN_SCHEMA
 from tillroll.sources.replay import yearly_batches
 from tillroll.sources.scratch import scratch_path, scratch_scope, stage
@@ -43,7 +44,7 @@ class LineStore:
 def merge_new_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger of a new ``LineStore`` that is given a data folder's lines year by year."""
     store = LineStore(spark, scratch_path(spark, "line-store"))
-    for year, batch in yearly_batches(read_raw_lines(spark, data_dir)):
+    for year, batch in yearly_batches(spread(read_raw_lines(spark, data_dir))):
         store.merge(year, batch)
     ledger = store.ledger.read().withColumn("batch_id", F.col("batch_id").cast("int"))
     return ledger.withColumnRenamed("batch_id", "batch_year")

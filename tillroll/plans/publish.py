@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators.curation import Curation
+from tillroll.sources.filesystem import qualified
 from tillroll.sources.scratch import scratch_path
 from tillroll.sources.tables import read_raw_lines
 
@@ -21,7 +22,8 @@ _REVENUE_BANDS = """
 
 def publish(curated: DataFrame, path: str, table: str = DEFAULT_TABLE) -> None:
     """Replace a table in the session's catalog with Parquet at ``path``, a folder per year."""
-    writer = curated.write.options(path=path, partitionOverwriteMode="static")
+    location = qualified(curated.sparkSession, path)
+    writer = curated.write.options(path=location, partitionOverwriteMode="static")
     writer.saveAsTable(table, "parquet", "overwrite", partitionBy="order_year")
 
 

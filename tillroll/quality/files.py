@@ -11,6 +11,7 @@ from tillroll.operators.running import running_count, running_min, with_running
 from tillroll.operators.shaping import spread, with_costly_columns
 from tillroll.schema import FIELDS
 from tillroll.sources.archive import restored_folder, restored_upload_id
+from tillroll.sources.pieces import in_pieces
 from tillroll.sources.scratch import stage
 from tillroll.sources.tables import read_archived_files
 from tillroll.sources.upload_folder import read_by_position
@@ -109,8 +110,9 @@ def scan_csv_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def union_uploads_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of all valid archived files, with their columns matched by name."""
-    headed = with_header(spread(read_archived_files(spark, data_dir)))
-    return records_by_name(headed, "upload_id").drop("record_no")
+    files = read_archived_files(spark, data_dir).withColumn("length", F.octet_length("content"))
+    pieces = spread(in_pieces(files, "upload_id"))
+    return records_by_name(with_header(pieces), "upload_id").drop("record_no")
 
 
 def normalise_headers(spark: SparkSession, data_dir: str) -> DataFrame:

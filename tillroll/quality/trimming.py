@@ -2,7 +2,7 @@
 
 The lines are read once, into a table of distinct values with the ranks that each one covers. What
 is left after any number of removals is a range of ranks. So each repetition takes two small
-lookups, which Parquet statistics narrow to a few row groups, instead of a pass over the lines.
+lookups, which Parquet statistics narrow to a few pages, instead of a pass over the lines.
 """
 
 import math
@@ -25,6 +25,7 @@ HISTORY_SCHEMA = (
     "measure string, round_no int, value_count bigint, "
     "lower_fence double, upper_fence double, removed_count bigint"
 )
+_SMALL_PAGES = {"parquet.page.row.count.limit": "1000"}
 
 
 @dataclass(frozen=True)
@@ -50,7 +51,8 @@ def trimming_history(clean: DataFrame, factor: float = IQR_FACTOR) -> DataFrame:
     finite = measure_values(clean, CLIPPED_MEASURES).where(is_finite(F.col("value")))
     counts = stage(finite.groupBy("measure", "value").agg(F.count("*").alias("size")), "values")
     ranked = with_running(counts, ["measure"], ["value"], last_rank=running_sum(F.col("size")))
-    ranks = stage(ranked.withColumn("first_rank", F.expr("last_rank - size + 1")), "ranks")
+    ranked = ranked.withColumn("first_rank", F.expr("last_rank - size + 1"))
+    ranks = stage(ranked, "ranks", **_SMALL_PAGES)
 
     history = []
     unstable = [_Remainder(*row) for row in counts.groupBy("measure").sum("size").collect()]

@@ -1,9 +1,12 @@
-"""The Spark session that the command line runs on."""
+"""The Spark session that the command line runs on, and settings that jobs borrow."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -23,3 +26,14 @@ def build_session(
         }
     )
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+@contextmanager
+def batched_file_listing(spark: SparkSession) -> Iterator[None]:
+    """Have file streams look up each batch's files with one task per core, not one per file."""
+    previous = spark.conf.get(_LISTING_TASKS)
+    spark.conf.set(_LISTING_TASKS, min(int(previous), spark.sparkContext.defaultParallelism))
+    try:
+        yield
+    finally:
+        spark.conf.set(_LISTING_TASKS, previous)

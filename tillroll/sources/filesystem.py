@@ -5,6 +5,10 @@ from typing import Any
 from pyspark.sql import SparkSession
 
 
+class OverlapError(ValueError):
+    """A job's output and its input lie inside each other."""
+
+
 def resolve(spark: SparkSession, path: str) -> tuple[Any, Any]:
     """The Hadoop ``FileSystem`` of a path, and the path as that file system takes it."""
     hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -17,6 +21,13 @@ def qualified(spark: SparkSession, path: str) -> str:
     return files.makeQualified(hadoop_path).toString()
 
 
+def make_folder(spark: SparkSession, folder: str) -> str:
+    """Make a folder unless it is there, and return its ``qualified`` path."""
+    files, hadoop_path = resolve(spark, folder)
+    files.mkdirs(hadoop_path)
+    return qualified(spark, folder)
+
+
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """Whether a Spark write to a folder has finished."""
     files, marker = resolve(spark, f"{folder}/_SUCCESS")
@@ -33,4 +44,4 @@ def require_apart(spark: SparkSession, source: str, output: str) -> None:
     """Refuse an output that would replace the input, or be read as input by the next run."""
     one, other = (qualified(spark, path).rstrip("/") + "/" for path in (source, output))
     if one.startswith(other) or other.startswith(one):
-        raise ValueError(f"the output {output} and the input {source} must not hold each other")
+        raise OverlapError(f"the output {output} and the input {source} must not hold each other")

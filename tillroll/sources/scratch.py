@@ -20,11 +20,11 @@ _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 _application_folders: dict[str, str] = {}
 
 
-def stage(rows: DataFrame, label: str, *partition_by: str) -> DataFrame:
-    """Write rows to a new scratch table and return that table."""
+def stage(rows: DataFrame, label: str, *partition_by: str, **options: str) -> DataFrame:
+    """Write rows to a new scratch table, with any Parquet options, and return that table."""
     spark = rows.sparkSession
     path = scratch_path(spark, label)
-    rows.write.partitionBy(*partition_by).parquet(path)
+    rows.write.options(**options).partitionBy(*partition_by).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -24,7 +24,8 @@ def write_export(
     Text loses its leading and trailing blanks. ``single_file`` has one task write everything, so
     it suits only exports small enough for a desktop tool.
     """
-    titled = curated.withColumnsRenamed({name.lower(): name for name in (*titles, *FEATURE_TITLES)})
+    header = [title for title in (*titles, *FEATURE_TITLES) if title.lower() in curated.columns]
+    titled = curated.select([title.lower() for title in header]).toDF(*header)
     parts = titled.repartition(1) if single_file else titled
     parts.write.options(**_EXPORT_OPTIONS).csv(folder, mode="overwrite")
 

@@ -1,0 +1,51 @@
+"""The two things that tasks do with plain files, because Spark has no source or sink for them.
+
+Files are reached through Arrow, which speaks ``file``, ``hdfs``, ``s3``, ``gs`` and ``abfs``.
+"""
+
+import re
+import sys
+import uuid
+from collections.abc import Iterator
+from typing import BinaryIO
+from urllib.parse import quote
+
+from pyarrow.fs import FileSystem
+from pyspark import cloudpickle
+
+# Sent along with each task, so that executors need not have the library installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# A record up to its line end. It does not match while a quoted field is still open.
+_FIELD = rb'(?:"[^"]*+")*+(?!")[^,\n]*+'
+_COMPLETE_RECORD = re.compile(rb"(?:\r?\n)*+%s(?:,%s)*+\n" % (_FIELD, _FIELD))
+
+
+def locate(path: str) -> tuple[FileSystem, str]:
+    """The Arrow file system for a full Hadoop path, and the path within it."""
+    return FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", path), safe=":/@"))
+
+
+def write_whole(files: FileSystem, folder: str, name: str, content: bytes) -> None:
+    """Write a file that gets its name only once it is complete."""
+    hidden = f"{folder}/.{uuid.uuid4().hex}"
+    with files.open_output_stream(hidden, compression=None) as stream:
+        stream.write(content)
+    files.move(hidden, f"{folder}/{name}")
+
+
+def cut_between_records(stream: BinaryIO, piece_bytes: int) -> Iterator[tuple[int, bytes]]:
+    """Stream a CSV file as smaller files with its header, each after the count of earlier records."""
+    header, pending, records_before = b"", b"", 0
+    while chunk := stream.read(max(piece_bytes, len(pending))):
+        pending += chunk
+        ends = [0]
+        while record := _COMPLETE_RECORD.match(pending, ends[-1]):
+            ends.append(record.end())
+        records = len(ends) - (1 if header else 2)
+        if records > 0:
+            yield records_before, header + pending[: ends[-1]]
+            header = header or pending[: ends[1]]
+            pending, records_before = pending[ends[-1] :], records_before + records
+    if pending:
+        yield records_before, header + pending
