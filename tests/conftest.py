@@ -2,7 +2,7 @@ import os
 
 import pytest
 
-from tillroll.session import build_session
+from tillroll.common.session import build_session
 
 pytest.register_assert_rewrite("tests.support")
 

@@ -8,8 +8,9 @@ import pytest
 from tests.support.builders import line, raw_table, upload_bytes, write_uploads
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.failures import stopped_before_storing
+from tillroll.common.filesystem import OverlapError
 from tillroll.operators.cleaning import clean_lines
-from tillroll.operators.curation import Curation
+from tillroll.operators.curation import run_curation
 from tillroll.plans.corrections import apply_corrections, current_lines_table
 from tillroll.plans.curate_lines import curate_table
 from tillroll.plans.curate_uploads import curate_folder, curate_valid_files
@@ -20,7 +21,6 @@ from tillroll.plans.rebuild import rebuild
 from tillroll.plans.run_log import read_run_log, record_run
 from tillroll.plans.stored_fences import read_fences, store_fences
 from tillroll.schema import FEATURE_TITLES, REQUIRED_TITLES, TITLES, SchemaError
-from tillroll.sources.filesystem import OverlapError
 from tillroll.sources.sinks import read_export, write_export
 
 # A made-up upload with a byte order mark, Latin-1 text, quoting, a repeat and every kind of fault.
@@ -122,7 +122,7 @@ def test_the_validating_job_refuses_files_and_carries_extras(spark, tmp_path):
 
 
 def test_an_export_has_a_header_in_every_file_and_replaces_the_last(spark, tmp_path):
-    curated = Curation(raw_table(spark, sales_lines(*range(30)))).curated()
+    curated = run_curation(raw_table(spark, sales_lines(*range(30)))).curated()
     write_export(curated.repartition(3), str(tmp_path))
     headers = [part.read_text().partition("\n")[0] for part in tmp_path.glob("part*")]
     assert headers == [",".join(TITLES + FEATURE_TITLES)] * 3
@@ -213,7 +213,7 @@ def test_corrections_do_not_depend_on_order_or_repeats_of_batches(spark, tmp_pat
 
 def test_publishing_replaces_the_table_and_a_report_reads_one_year(spark, tmp_path, capsys):
     lines = [line(order_date=f"1/1/{year}") for year in (2021, 2022, 2023)]
-    curated = Curation(raw_table(spark, lines)).curated()
+    curated = run_curation(raw_table(spark, lines)).curated()
     publish(curated, str(tmp_path), "shop_lines")
     publish(curated.where("order_year < 2023"), str(tmp_path), "shop_lines")
     assert dict(spark.table("shop_lines").dtypes) == dict(curated.dtypes)

@@ -6,6 +6,7 @@ from datetime import date, datetime
 import pytest
 from pyspark.sql import functions as F
 
+from tillroll.common.frames import small_table
 from tillroll.functions.dates import parse_date, parse_day_first
 from tillroll.functions.features import feature_columns
 from tillroll.functions.headers import clean_title
@@ -13,7 +14,6 @@ from tillroll.functions.numbers import parse_number
 from tillroll.functions.object_keys import key_in_path, request_columns
 from tillroll.functions.text import fingerprint, null_if_spelled
 from tillroll.schema import FEATURES
-from tillroll.sources.tables import small_table
 
 TEXT = "text"
 

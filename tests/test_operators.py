@@ -7,11 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support.builders import line, raw_table
+from tillroll.common.frames import small_table
 from tillroll.operators.components import connected_components
-from tillroll.operators.curation import Curation, Rules, curate_with
+from tillroll.operators.curation import Rules, curate_with, run_curation
 from tillroll.operators.running import running_count, running_min, running_sum, with_running
 from tillroll.schema import REQUIRED_FIELDS, SchemaError
-from tillroll.sources.tables import small_table
 
 
 @pytest.mark.parametrize("keys", [[], ["key"]])
@@ -57,7 +57,7 @@ def test_each_line_is_removed_by_the_first_rule_that_it_breaks(spark):
     lines += [line(sales="abc", profit="NA", order_date="?"), line(sales="abc", order_date="?")]
     lines += [line(order_date="?", ship_date=None), line(ship_date="2023-01-13")]
     lines += [line(ship_date="1/8/2023", sales="9000")]
-    run = Curation(raw_table(spark, lines))
+    run = run_curation(raw_table(spark, lines))
     assert [tuple(step) for step in run.tally.steps()] == [
         (1, "duplicate", 15, 1, 14, 0),
         (2, "null_measure", 14, 1, 13, 0),
@@ -72,7 +72,7 @@ def test_each_line_is_removed_by_the_first_rule_that_it_breaks(spark):
 
 def test_features_use_the_clipped_and_truncated_quantity(spark):
     quantities = enumerate(["2", "2", "3", "5", "14"])
-    run = Curation(raw_table(spark, [line(row_id=str(n), quantity=q) for n, q in quantities]))
+    run = run_curation(raw_table(spark, [line(row_id=str(n), quantity=q) for n, q in quantities]))
     clipped = run.curated().where("row_id = '4'").first()
     assert run.fences["quantity"].upper_fence == 9.5
     assert (clipped.quantity, clipped.revenue_per_unit) == (9, 11.11)
@@ -81,12 +81,12 @@ def test_features_use_the_clipped_and_truncated_quantity(spark):
 
 def test_rules_change_dates_and_fences(spark):
     lines = [line(sales=str(amount), ship_date="2023-01-13") for amount in (*range(1, 9), 100)]
-    run = Curation(raw_table(spark, lines), Rules(False, iqr_factor=3, iso_dates=True))
+    run = run_curation(raw_table(spark, lines), Rules(False, iqr_factor=3, iso_dates=True))
     assert run.curated().agg(F.max("sales")).first() == (19,)
 
 
 def test_only_the_required_columns_are_required(spark):
     raw = raw_table(spark, [line()])
-    assert Curation(raw.select(*REQUIRED_FIELDS)).curated().count() == 1
+    assert run_curation(raw.select(*REQUIRED_FIELDS)).curated().count() == 1
     with pytest.raises(SchemaError, match=r"\['profit', 'ship_date'\].*'order_id'"):
-        Curation(raw.drop("profit", "ship_date"))
+        run_curation(raw.drop("profit", "ship_date"))

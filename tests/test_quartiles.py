@@ -5,10 +5,10 @@ import random
 
 import pytest
 
+from tillroll.common.frames import small_table
 from tillroll.operators.fences import Fence
 from tillroll.operators.quartiles import Quartiles, exact_quartiles, exact_quartiles_by
 from tillroll.quality.trimming import trimming_history
-from tillroll.sources.tables import small_table
 
 _RNG = random.Random(3)
 SAMPLES = {

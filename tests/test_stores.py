@@ -7,9 +7,9 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tillroll.sources.scratch import CHECKPOINT_SETTING, scratch_scope, stage
+from tillroll.common.frames import small_table
+from tillroll.common.scratch import CHECKPOINT_SETTING, scratch_scope, stage
 from tillroll.sources.stores import BatchTable, DistinctTable, KeyedTable
-from tillroll.sources.tables import small_table
 
 SCHEMA = "key string, amount bigint"
 

@@ -19,15 +19,21 @@ from tests.support.expectations import check_query
 from tests.support.failures import stopped_before_storing
 from tests.support.messy import messy_tables
 from tillroll.datasets import landed_before
+from tillroll.operators.duplicates import COPIES, distinct_lines
 from tillroll.plans.stored_fences import read_fences, store_fences
-from tillroll.sources.tables import read_raw_lines
-from tillroll.sources.upload_folder import stream_pieces
-from tillroll.streaming.curation import curated_table, start_dashboard_totals, totals_table
+from tillroll.sources.replay import replay_in_order, replay_polls
+from tillroll.sources.tables import read_polls, read_raw_lines, stream_polls, stream_raw_lines
+from tillroll.sources.upload_folder import stream_files
+from tillroll.streaming.curation import (
+    curated_table,
+    start_curation,
+    start_dashboard_totals,
+    totals_table,
+)
 from tillroll.streaming.ingest import IngestTables, start_ingest
 from tillroll.streaming.reject_counts import reject_counts_table, start_reject_counts
 from tillroll.streaming.repeats import read_passed_lines, start_deduplication
 from tillroll.streaming.run_status import start_run_status, status_table
-from tillroll.streaming.runner import stream_polls, stream_raw_lines
 
 TABLES = messy_tables(seed=21)
 
@@ -64,16 +70,27 @@ def feed_with_a_stop(inbox, table, start, last_stored_column):
     start().awaitTermination()
 
 
-def test_curated_lines_and_totals(spark, data_dir, inbox, output):
-    store_fences(landed_before(read_raw_lines(spark, data_dir), "2024-01-01"), f"{output}/fences")
-    fences = read_fences(spark, f"{output}/fences")
+@pytest.fixture(scope="module")
+def fences(spark, data_dir, tmp_path_factory):
+    path = str(tmp_path_factory.mktemp("fences"))
+    store_fences(landed_before(read_raw_lines(spark, data_dir), "2024-01-01"), path)
+    return read_fences(spark, path)
+
 
+def test_curated_lines(spark, data_dir, fences, inbox, output):
     def start():
-        return start_dashboard_totals(stream_raw_lines(spark, str(inbox)), fences, output)
+        return start_curation(stream_raw_lines(spark, str(inbox)), fences, output)
 
-    feed_with_a_stop(inbox, "raw_order_lines", start, "loss_lines")
+    feed_with_a_stop(inbox, "raw_order_lines", start, "profit_per_unit")
     curated = curated_table(spark, output).read().drop("line_key")
     check_query("stream_curate_frozen_fences", rows_of(curated), data_dir)
+
+
+def test_dashboard_totals(spark, data_dir, fences, inbox, output):
+    def start():
+        return start_dashboard_totals(stream_raw_lines(spark, str(inbox)), fences, output)
+
+    feed_with_a_stop(inbox, "raw_order_lines", start, "loss_lines")
     check_query("stream_dashboard_totals", rows_of(totals_table(spark, output).read()), data_dir)
 
 
@@ -97,7 +114,8 @@ def test_run_status(spark, data_dir, inbox, output):
 
 def test_ingest_takes_each_file_once(spark, inbox, output):
     def catch_up():
-        start_ingest(stream_pieces(spark, str(inbox), piece_bytes=1000), output).awaitTermination()
+        files = stream_files(spark, str(inbox), piece_bytes=1000)
+        start_ingest(files, output, piece_bytes=1000).awaitTermination()
 
     write_uploads(inbox, {"1_small.csv": upload_bytes([line(), line(sales="abc")]), "2_notes": b"hi"})
     with stopped_before_storing("reject_reason"):
@@ -130,3 +148,27 @@ def test_repeats_are_suppressed_for_a_day_and_then_forgotten(spark, inbox, outpu
     send(101, [line()])
     passed = read_passed_lines(spark, output).select("upload_id", "row_id")
     assert sorted(passed.collect()) == [(0, "1"), (23, "2"), (100, "3"), (101, "1")]
+
+
+def test_a_backfill_in_many_periods_keeps_the_promises_on_repeats(spark, data_dir, output):
+    deliveries = replay_in_order(read_raw_lines(spark, data_dir), batch_rows=200)
+    remembered = []
+    for arrived in deliveries:
+        query = start_deduplication(arrived, output)
+        query.awaitTermination()
+        remembered.append(query.lastProgress.stateOperators[0].numRowsTotal)
+    passed = distinct_lines(read_passed_lines(spark, output))
+    passed = rows_of(passed.withColumnRenamed(COPIES, "passed_count"))
+    check_query("stream_dedup_within_day", passed, data_dir)
+    assert len(remembered) > 3 and max(remembered) < len(passed) / 2
+
+
+def test_history_in_many_files_is_replayed_in_bounded_batches(spark, data_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr("tillroll.sources.replay.BATCH_BYTES_PER_CORE", 1)
+    read_polls(spark, data_dir).repartition(3).write.parquet(f"{tmp_path}/run_polls.parquet")
+    query = start_run_status(replay_polls(spark, str(tmp_path)), f"{tmp_path}/out")
+    query.awaitTermination()
+    statuses = status_table(spark, f"{tmp_path}/out").read()
+    shown = statuses.drop("failed_polls", "first_final", "last_answered")
+    check_query("stream_run_status", rows_of(shown), data_dir)
+    assert query.lastProgress.batchId == 2

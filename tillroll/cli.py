@@ -10,6 +10,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import SparkSession
 
 from tillroll.catalog import named_queries
+from tillroll.common.filesystem import OverlapError, require_apart
+from tillroll.common.scratch import scratch_scope
+from tillroll.common.session import batched_file_listing, build_session
 from tillroll.operators.curation import Curation, Rules
 from tillroll.operators.fences import IQR_FACTOR
 from tillroll.plans.corrections import apply_corrections
@@ -21,18 +24,15 @@ from tillroll.plans.quarantine import recover_iso_dates, split_lines
 from tillroll.plans.rebuild import rebuild
 from tillroll.plans.run_log import read_run_log, record_run
 from tillroll.plans.stored_fences import read_fences, store_fences
-from tillroll.schema import SchemaError
-from tillroll.session import batched_file_listing, build_session
-from tillroll.sources.filesystem import OverlapError, require_apart
-from tillroll.sources.scratch import scratch_scope
+from tillroll.schema import UPLOAD_ENCODING, SchemaError
 from tillroll.sources.sinks import replace_table, write_export
-from tillroll.sources.upload_folder import UPLOAD_ENCODING, stream_pieces
+from tillroll.sources.tables import stream_polls, stream_raw_lines
+from tillroll.sources.upload_folder import stream_files
 from tillroll.streaming.curation import start_curation, start_dashboard_totals
 from tillroll.streaming.ingest import start_ingest
 from tillroll.streaming.reject_counts import start_reject_counts
 from tillroll.streaming.repeats import start_deduplication
 from tillroll.streaming.run_status import start_run_status
-from tillroll.streaming.runner import stream_polls, stream_raw_lines
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -192,7 +192,7 @@ def _parser() -> ArgumentParser:
 
     streams = command("stream", _stream).add_subparsers(required=True, metavar="job")
     for name, (read, start) in {
-        "ingest": (stream_pieces, start_ingest),
+        "ingest": (stream_files, start_ingest),
         "curate": (stream_raw_lines, start_curation),
         "totals": (stream_raw_lines, start_dashboard_totals),
         "deduplicate": (stream_raw_lines, start_deduplication),

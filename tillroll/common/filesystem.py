@@ -28,6 +28,19 @@ def make_folder(spark: SparkSession, folder: str) -> str:
     return qualified(spark, folder)
 
 
+def move(spark: SparkSession, path: str, target: str) -> None:
+    """Give a file or folder a new path on the same file system."""
+    files, hadoop_path = resolve(spark, path)
+    if not files.rename(hadoop_path, resolve(spark, target)[1]):
+        raise OSError(f"cannot move {path} to {target}")
+
+
+def names_like(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The names in a folder that match a glob pattern."""
+    files, matching = resolve(spark, f"{folder}/{pattern}")
+    return [entry.getPath().getName() for entry in files.globStatus(matching)]
+
+
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """Whether a Spark write to a folder has finished."""
     files, marker = resolve(spark, f"{folder}/_SUCCESS")

@@ -12,20 +12,27 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.sources import filesystem
+from tillroll.common import filesystem
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Building dictionaries is about half the work of a write, which a short-lived table never repays.
+_QUICK_TO_WRITE = {"parquet.enable.dictionary": "false"}
+
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 _application_folders: dict[str, str] = {}
 
 
 def stage(rows: DataFrame, label: str, *partition_by: str, **options: str) -> DataFrame:
     """Write rows to a new scratch table, with any Parquet options, and return that table."""
-    spark = rows.sparkSession
-    path = scratch_path(spark, label)
-    rows.write.options(**options).partitionBy(*partition_by).parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    path = scratch_path(rows.sparkSession, label)
+    write_scratch(rows, path, *partition_by, **options)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def write_scratch(rows: DataFrame, path: str, *partition_by: str, **options: str) -> None:
+    """Write rows to a ``scratch_path``."""
+    rows.write.options(**_QUICK_TO_WRITE, **options).partitionBy(*partition_by).parquet(path)
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:

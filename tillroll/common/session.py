@@ -18,6 +18,7 @@ def build_session(
     """
     builder = SparkSession.builder.appName("tillroll").config(
         map={
+            "spark.python.sql.dataFrameDebugging.enabled": "false",
             "spark.sql.adaptive.enabled": "true",
             "spark.sql.adaptive.skewJoin.enabled": "true",
             "spark.sql.session.timeZone": "UTC",

@@ -7,11 +7,12 @@ rest, such as long product names, out of the shuffle that removes repeats.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators.cleaning import accepted, clean_lines, judge
-from tillroll.operators.curation import Curation
+from tillroll.common.scratch import stage
+from tillroll.functions.features import date_feature_columns
+from tillroll.operators.cleaning import accepted, clean_lines, judge, with_required
+from tillroll.operators.curation import Curation, run_curation
 from tillroll.operators.duplicates import distinct_lines
-from tillroll.schema import REQUIRED_FIELDS
-from tillroll.sources.scratch import stage
+from tillroll.schema import MEASURES
 from tillroll.sources.tables import read_raw_lines
 
 # Where history is split, by default, into what an earlier run saw and what arrived since.
@@ -25,7 +26,7 @@ def landed_before(raw: DataFrame, day: str) -> DataFrame:
 
 def load_curation(spark: SparkSession, data_dir: str, *keep: str) -> Curation:
     """A run over the raw lines with exact fences."""
-    return Curation(read_raw_lines(spark, data_dir), keep=keep)
+    return run_curation(read_raw_lines(spark, data_dir), keep=keep)
 
 
 def load_curated(spark: SparkSession, data_dir: str, *keep: str) -> DataFrame:
@@ -38,6 +39,12 @@ def load_traceable(spark: SparkSession, data_dir: str, *keep: str) -> DataFrame:
     return stage(clean_lines(read_raw_lines(spark, data_dir), keep), "clean-lines")
 
 
-def load_measures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The unclipped measures and dates of the clean lines, for a single pass: nothing is stored."""
-    return accepted(judge(distinct_lines(read_raw_lines(spark, data_dir), keep=REQUIRED_FIELDS)))
+def load_clean(spark: SparkSession, data_dir: str, *keep: str) -> DataFrame:
+    """The unclipped clean lines, for a single pass: nothing is stored."""
+    raw = read_raw_lines(spark, data_dir)
+    return accepted(judge(distinct_lines(raw, keep=with_required(keep))))
+
+
+def load_dated(spark: SparkSession, data_dir: str, *keep: str) -> DataFrame:
+    """The curated lines without anything that depends on measures, which saves finding fences."""
+    return load_clean(spark, data_dir, *keep).drop(*MEASURES).withColumns(date_feature_columns())

@@ -36,11 +36,6 @@ def parse_day_first(text: Column) -> Column:
     return F.when(is_dashed(text), F.regexp_replace(text, _DASHED, "$3-$2-$1")).try_cast("date")
 
 
-def weekday_name(day: Column) -> Column:
-    """The English name of a date's day of the week."""
-    return F.lit(list(WEEKDAYS))[F.weekday(day)]
-
-
 def month_start(moment: str) -> Column:
     """The first day of the month of the named date or zone-less timestamp column."""
     return F.trunc(F.col(moment).cast("date"), "month")

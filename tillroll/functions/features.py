@@ -3,45 +3,41 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillroll.functions.dates import weekday_name
+from tillroll.functions.dates import WEEKDAYS
 
 # Band limits: sales from which revenue is 'Medium' and 'High', and the greatest 'Low' discount.
 MEDIUM_REVENUE_FROM = 100
 HIGH_REVENUE_FROM = 500
 LOW_DISCOUNT_UP_TO = 0.2
 
+_FROM_DATES = {
+    "order_year": "year(order_date)",
+    "order_month": "month(order_date)",
+    "order_quarter": "quarter(order_date)",
+    "order_dayofweek": f"array{WEEKDAYS}[weekday(order_date)]",
+    "delivery_days": "datediff(ship_date, order_date)",
+}
+_FROM_MEASURES = {
+    "profit_margin_pct": "round(try_divide(profit, sales) * 100, 2)",
+    "revenue_band": f"""
+        CASE WHEN sales >= {HIGH_REVENUE_FROM} THEN 'High'
+             WHEN sales >= {MEDIUM_REVENUE_FROM} THEN 'Medium'
+             ELSE 'Low' END""",
+    "is_loss": "profit < 0",
+    "discount_band": f"""
+        CASE WHEN discount > {LOW_DISCOUNT_UP_TO} THEN 'High'
+             WHEN discount != 0 THEN 'Low'
+             ELSE 'None' END""",
+    "revenue_per_unit": "round(try_divide(sales, quantity), 2)",
+    "profit_per_unit": "round(try_divide(profit, quantity), 2)",
+}
+
 
 def feature_columns() -> dict[str, Column]:
     """Each feature's expression by name, in output order. Ratios are null for a zero divisor."""
-    ordered, sales, profit, discount = map(F.col, ("order_date", "sales", "profit", "discount"))
-    return {
-        "order_year": F.year(ordered),
-        "order_month": F.month(ordered),
-        "order_quarter": F.quarter(ordered),
-        "order_dayofweek": weekday_name(ordered),
-        "delivery_days": F.datediff("ship_date", ordered),
-        "profit_margin_pct": F.round(F.try_divide(profit, sales) * 100, 2),
-        "revenue_band": _revenue_band(sales),
-        "is_loss": profit < 0,
-        "discount_band": _discount_band(discount),
-        "revenue_per_unit": _per_unit(sales),
-        "profit_per_unit": _per_unit(profit),
-    }
-
-
-def _revenue_band(sales: Column) -> Column:
-    return (
-        F.when(sales >= HIGH_REVENUE_FROM, "High")
-        .when(sales >= MEDIUM_REVENUE_FROM, "Medium")
-        .otherwise("Low")
-    )
-
-
-def _discount_band(discount: Column) -> Column:
-    return (
-        F.when(discount > LOW_DISCOUNT_UP_TO, "High").when(discount != 0, "Low").otherwise("None")
-    )
-
-
-def _per_unit(amount: Column) -> Column:
-    return F.round(F.try_divide(amount, "quantity"), 2)
+    return {name: F.expr(sql) for name, sql in (_FROM_DATES | _FROM_MEASURES).items()}
+
+
+def date_feature_columns() -> dict[str, Column]:
+    """Only the features that clipping cannot change."""
+    return {name: F.expr(sql) for name, sql in _FROM_DATES.items()}

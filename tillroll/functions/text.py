@@ -11,7 +11,8 @@ NULL_SPELLINGS = ("", "NULL", "null", "N/A", "n/a", "NA", "na", "NaN", "nan")
 
 def is_null_spelling(name: str) -> Column:
     """Whether the named column spells out a missing value; null where it is null already."""
-    return F.expr(f"`{name}` IN ({', '.join(map(repr, NULL_SPELLINGS))})")
+    # An IN list per field would generate a method too large for the JVM to compile.
+    return F.expr(f"array_contains(array{NULL_SPELLINGS}, `{name}`)")
 
 
 def null_if_spelled(name: str) -> Column:

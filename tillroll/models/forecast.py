@@ -10,9 +10,9 @@ from statistics import fmean
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.common.scratch import stage
 from tillroll.datasets import load_curated
 from tillroll.functions.numbers import is_finite
-from tillroll.sources.scratch import stage
 
 HISTORY_MONTHS = 60
 # A month counts half as much towards a sub-category's share as the same month a year later.

@@ -11,10 +11,10 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.common.scratch import stage
 from tillroll.datasets import load_traceable
 from tillroll.operators.curation import curate_with
 from tillroll.operators.fences import find_fences
-from tillroll.sources.scratch import stage
 
 # Hashing fixes the model's size however many sub-categories there are, and takes unseen ones.
 HASHED_FEATURES = 4096

@@ -7,11 +7,11 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.common.scratch import stage
 from tillroll.datasets import load_curated
 from tillroll.functions.numbers import is_finite
 from tillroll.reports.aggregates import line_count
 from tillroll.reports.customers import recency_days
-from tillroll.sources.scratch import stage
 
 # K-means now and then ends with an empty cluster; it is then started again from the next seed.
 SEEDS = (1, 2, 3, 4, 5)

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.common.scratch import stage
 from tillroll.functions.dates import seconds_between
 from tillroll.monitoring.polls import FAILED_STATES, SUCCEEDED, run_statuses
 from tillroll.operators.running import running_min, with_running
-from tillroll.sources.scratch import stage
 from tillroll.sources.tables import read_polls, read_uploads
 
 

@@ -12,11 +12,11 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.common.frames import with_costly_columns
 from tillroll.functions.dates import parse_date
 from tillroll.functions.numbers import parse_number
 from tillroll.functions.text import null_if_spelled
 from tillroll.operators.duplicates import COPIES, first_copies
-from tillroll.operators.shaping import with_costly_columns
 from tillroll.schema import DATES, FIELDS, MEASURES, REQUIRED_FIELDS
 
 # Why a line is rejected, in the order in which the rules apply.

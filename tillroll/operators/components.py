@@ -9,7 +9,7 @@ connected component analysis", ICDE 2020). Neighbours are only ever aggregated,
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.sources.scratch import stage
+from tillroll.common.scratch import stage
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.common.scratch import stage
 from tillroll.functions.features import feature_columns
 from tillroll.functions.numbers import is_outside
 from tillroll.operators.cleaning import (
@@ -25,7 +26,6 @@ from tillroll.operators.cleaning import (
 from tillroll.operators.duplicates import COPIES, distinct_lines
 from tillroll.operators.fences import IQR_FACTOR, Fences, clip_measures, find_fences, fixed_bounds
 from tillroll.schema import DATES, FIELDS, require_columns
-from tillroll.sources.scratch import stage
 
 
 @dataclass(frozen=True)
@@ -67,53 +67,63 @@ class Tally:
         return [*steps, Step(len(steps) + 1, "clip", rows, 0, rows, clipped)]
 
 
+@dataclass(frozen=True)
 class Curation:
-    """One run over a table of raw lines.
-
-    Making one scans and shuffles the raw lines, once, and stores the distinct lines with their
-    verdicts. The fences, the tally and the curated rows all come from that stored table.
+    """The outcome of one run: the distinct lines, stored with their verdicts, and their fences."""
 
-    ``fields`` are the columns that make up a line; they default to those of the usual 21 that
-    ``raw`` has. ``keep`` narrows what is carried along beside the measures and dates.
-    """
+    judged: DataFrame
+    fences: Fences
 
-    def __init__(
-        self,
-        raw: DataFrame,
-        rules: Rules = Rules(),
-        fields: Sequence[str] | None = None,
-        keep: Sequence[str] | None = None,
-    ) -> None:
-        require_columns(raw.columns)
-        fields = fields or [name for name in FIELDS if name in raw.columns]
-        distinct = distinct_lines(raw, fields, with_required(fields if keep is None else keep))
-        self._judged = stage(typed(judge(distinct, rules.iso_dates)), "judged-lines")
-        self.clean = self._judged.where(F.col(REASON).isNull()).drop(REASON, COPIES)
-        self.fences = find_fences(self.clean, rules.exact_quartiles, rules.iqr_factor)
+    def clean(self) -> DataFrame:
+        """The accepted lines, unclipped."""
+        return _without_rejects(self.judged)
 
     def curated(self) -> DataFrame:
         """The accepted lines, clipped and with their features."""
-        return curate_with(self.clean, self.fences)
+        return curate_with(self.clean(), self.fences)
 
     @cached_property
     def tally(self) -> Tally:
         """Everything that the run removes or changes, counted in a single pass."""
-        reason = F.col(REASON)
-        removed = [(F.coalesce(F.sum(COPIES), F.lit(0)) - F.count("*")).alias("duplicate")]
+        reason, copies = F.col(REASON), F.zeroifnull(F.sum(COPIES))
+        removed = [(copies - F.count("*")).alias("duplicate")]
         removed += [F.count_if(reason == name).alias(name) for name in REJECT_REASONS]
         unreadable = [
-            F.count_if((reason == BAD_DATE) & F.col(name).isNull()).alias(name) for name in DATES
+            F.count_if((reason == BAD_DATE) & F.isnull(name)).alias(name) for name in DATES
         ]
         clipped = [
             F.count_if(reason.isNull() & is_outside(F.col(measure), *pair)).alias(measure)
             for measure, pair in fixed_bounds(self.fences).items()
         ]
-        rows_read, *counts = self._judged.agg(
-            F.sum(COPIES), F.struct(removed), F.struct(unreadable), F.struct(clipped)
-        ).first()
-        return Tally(rows_read or 0, *(group.asDict() for group in counts))
+        groups = map(F.struct, (removed, unreadable, clipped))
+        rows_read, *counts = self.judged.agg(copies, *groups).first()
+        return Tally(rows_read, *(group.asDict() for group in counts))
+
+
+def run_curation(
+    raw: DataFrame,
+    rules: Rules = Rules(),
+    fields: Sequence[str] | None = None,
+    keep: Sequence[str] | None = None,
+) -> Curation:
+    """Judge the distinct lines of a table of raw lines and find their fences.
+
+    The raw lines are scanned and shuffled once; everything after that reads the stored verdicts.
+    ``fields`` are the columns that make up a line, by default those of the usual 21 that ``raw``
+    has. ``keep`` narrows what is carried along beside the measures and dates.
+    """
+    require_columns(raw.columns)
+    fields = fields or [name for name in FIELDS if name in raw.columns]
+    distinct = distinct_lines(raw, fields, with_required(fields if keep is None else keep))
+    judged = stage(typed(judge(distinct, rules.iso_dates)), "judged-lines")
+    fences = find_fences(_without_rejects(judged), rules.exact_quartiles, rules.iqr_factor)
+    return Curation(judged, fences)
 
 
 def curate_with(clean: DataFrame, fences: Fences) -> DataFrame:
     """Clip clean lines to given fences and derive the features. Works on streams too."""
     return clip_measures(clean, fixed_bounds(fences)).withColumns(feature_columns())
+
+
+def _without_rejects(judged: DataFrame) -> DataFrame:
+    return judged.where(F.isnull(REASON)).drop(REASON, COPIES)

@@ -7,6 +7,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.common.frames import join_on_groups, small_table
+from tillroll.common.scratch import stage
 from tillroll.functions.numbers import clip, is_finite, is_outside
 from tillroll.operators.quartiles import (
     Quartiles,
@@ -14,10 +16,7 @@ from tillroll.operators.quartiles import (
     exact_quartiles,
     exact_quartiles_by,
 )
-from tillroll.operators.shaping import join_on_groups
 from tillroll.schema import CLIPPED_MEASURES
-from tillroll.sources.scratch import stage
-from tillroll.sources.tables import small_table
 
 IQR_FACTOR = 1.5
 FENCE_SCHEMA = (

@@ -17,8 +17,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from tillroll.operators.shaping import join_on_groups
-from tillroll.sources.scratch import stage
+from tillroll.common.frames import join_on_groups
+from tillroll.common.scratch import stage
 
 # A rank error of a quarter of a percent leaves room within the one percent that is promised.
 SKETCH_ACCURACY = 400

@@ -11,8 +11,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.operators.shaping import join_on_groups
-from tillroll.sources.scratch import stage
+from tillroll.common.frames import join_on_groups
+from tillroll.common.scratch import stage
 
 
 class Running(NamedTuple):

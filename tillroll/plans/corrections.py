@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.common.scratch import scratch_path
 from tillroll.operators.cleaning import clean_lines
 from tillroll.operators.duplicates import arrival_order
 from tillroll.schema import CLEAN_SCHEMA, FIELDS, LINE_ID, ORIGIN, ORIGIN_SCHEMA
 from tillroll.sources.replay import yearly_batches
-from tillroll.sources.scratch import scratch_path
 from tillroll.sources.stores import BatchId, KeyedTable
 from tillroll.sources.tables import read_raw_lines
 

@@ -2,15 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.operators.curation import Curation, Rules
-from tillroll.sources.scratch import scratch_path
+from tillroll.common.scratch import scratch_path
+from tillroll.operators.curation import Curation, Rules, run_curation
 from tillroll.sources.sinks import read_export, replace_table, write_export
 from tillroll.sources.tables import read_raw_lines
 
 
 def curate_table(raw: DataFrame, output: str, rules: Rules = Rules()) -> Curation:
     """Clean, clip and enrich raw lines, and replace the Parquet table at ``output`` with them."""
-    run = Curation(raw, rules)
+    run = run_curation(raw, rules)
     replace_table(run.curated(), output)
     return run
 
@@ -25,5 +25,5 @@ def curate_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_dashboard_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """A data folder's curated lines as the dashboard gets them: exported as CSV and read back."""
     folder = scratch_path(spark, "export")
-    write_export(Curation(read_raw_lines(spark, data_dir)).curated(), folder)
+    write_export(run_curation(read_raw_lines(spark, data_dir)).curated(), folder)
     return read_export(spark, folder)

@@ -11,25 +11,28 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tillroll.common.filesystem import require_apart
+from tillroll.common.scratch import scratch_path
 from tillroll.operators.csv_files import (
     most_common_header,
     records_by_name,
     refused_files,
     with_header,
 )
-from tillroll.operators.curation import Curation, Rules
+from tillroll.operators.curation import Curation, Rules, run_curation
 from tillroll.reports.validation import log_validation_report
-from tillroll.schema import CURATED_SCHEMA, FIELDS, REQUIRED_TITLES, SchemaError, require_columns
-from tillroll.sources.archive import restored_folder
-from tillroll.sources.filesystem import require_apart
-from tillroll.sources.scratch import scratch_path
-from tillroll.sources.sinks import replace_table, write_export
-from tillroll.sources.upload_folder import (
+from tillroll.schema import (
+    CURATED_SCHEMA,
+    FIELDS,
+    REQUIRED_TITLES,
     UPLOAD_ENCODING,
-    read_by_position,
-    read_first_pieces,
-    read_pieces,
+    SchemaError,
+    require_columns,
 )
+from tillroll.sources.archive import restored_folder
+from tillroll.sources.pieces import in_pieces
+from tillroll.sources.sinks import replace_table, write_export
+from tillroll.sources.upload_folder import read_by_position, read_files, read_headers
 
 log = logging.getLogger(__name__)
 
@@ -50,13 +53,14 @@ def curate_folder(
     unusable, a ``SchemaError`` stops the run before anything is written.
     """
     require_apart(spark, uploads, output)
-    titles = most_common_header(with_header(read_first_pieces(spark, uploads), encoding))
+    titles = most_common_header(with_header(read_headers(spark, uploads), encoding))
     log.info("columns: %s", titles)
     require_columns(titles, REQUIRED_TITLES)
     _require_distinct_names(titles)
 
     fields = [title.lower() for title in titles]
-    run = Curation(read_by_position(spark, uploads, fields, encoding, multiline), rules, fields)
+    records = read_by_position(spark, uploads, fields, encoding, multiline=multiline)
+    run = run_curation(records, rules, fields)
     curated = run.curated()
     _log_cleaning(run)
     log_validation_report(curated)
@@ -78,12 +82,12 @@ def curate_valid_files(
     other files, with the columns that they have and lack.
     """
     require_apart(spark, uploads, output)
-    headed = with_header(read_first_pieces(spark, uploads, with_empty=True), encoding)
+    headed = with_header(read_headers(spark, uploads, with_empty=True), encoding)
     refused = replace_table(refused_files(headed), f"{output}/refused_files")
     log.info("refused %d files", refused.count())
 
-    records = records_by_name(with_header(read_pieces(spark, uploads), encoding))
-    run = Curation(records, rules, [*FIELDS, "extras"])
+    records = records_by_name(with_header(in_pieces(read_files(spark, uploads)), encoding))
+    run = run_curation(records, rules, [*FIELDS, "extras"])
     _log_cleaning(run)
     replace_table(run.curated(), f"{output}/curated")
     return run

@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.common.frames import spread
+from tillroll.common.scratch import scratch_path, scratch_scope, stage
 from tillroll.operators.cleaning import REASON, judge, typed
 from tillroll.operators.duplicates import COPIES, LINE_KEY, first_copies, line_key
-from tillroll.operators.shaping import spread
 from tillroll.schema import CLEAN_SCHEMA, ORIGIN_SCHEMA
 from tillroll.sources.replay import yearly_batches
-from tillroll.sources.scratch import scratch_path, scratch_scope, stage
 from tillroll.sources.stores import BatchId, BatchTable, DistinctTable
-from tillroll.sources.tables import read_raw_lines, small_table
+from tillroll.sources.tables import read_raw_lines
 
 LEDGER_SCHEMA = (
     "batch_id string, lines_read bigint, lines_rejected bigint, lines_known bigint, "
@@ -31,14 +31,21 @@ class LineStore:
         """Add a batch's unseen clean lines. Delivering it again only completes a stopped merge."""
         if self.ledger.has(batch_id):
             return
-        reason = F.col(REASON)
         with scratch_scope(self._spark):
             judged = stage(typed(judge(first_copies(raw).select("*", line_key()))), "batch")
-            rejected_copies = F.when(reason.isNotNull(), F.col(COPIES))
-            read, rejected = judged.agg(F.sum(COPIES), F.sum(rejected_copies)).fillna(0).first()
-            added = self.lines.insert_unseen(batch_id, judged.where(reason.isNull())).count()
-        counts = (read, rejected, read - rejected - added, added, self.lines.read().count())
-        self.ledger.append(batch_id, small_table(self._spark, [(str(batch_id), *counts)], LEDGER_SCHEMA))
+            added = self.lines.insert_unseen(batch_id, judged.where(F.isnull(REASON)))
+            self.ledger.append(batch_id, self._ledger_entry(batch_id, judged, added))
+
+    def _ledger_entry(self, batch_id: BatchId, judged: DataFrame, added: DataFrame) -> DataFrame:
+        rejected_copies = F.when(F.isnotnull(REASON), F.col(COPIES))
+        counts = judged.agg(
+            F.lit(str(batch_id)).alias("batch_id"),
+            F.zeroifnull(F.sum(COPIES)).alias("lines_read"),
+            F.zeroifnull(F.sum(rejected_copies)).alias("lines_rejected"),
+            added.groupBy().count().scalar().alias("lines_added"),
+            self.lines.read().groupBy().count().scalar().alias("lines_stored"),
+        )
+        return counts.withColumn("lines_known", F.expr("lines_read - lines_rejected - lines_added"))
 
 
 def merge_new_uploads(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.operators.curation import Curation
-from tillroll.sources.filesystem import qualified
-from tillroll.sources.scratch import scratch_path
+from tillroll.common.filesystem import qualified
+from tillroll.common.scratch import scratch_path
+from tillroll.operators.curation import run_curation
 from tillroll.sources.tables import read_raw_lines
 
 DEFAULT_TABLE = "curated_order_lines"
@@ -35,5 +35,5 @@ def latest_year_bands(spark: SparkSession, table: str = DEFAULT_TABLE) -> DataFr
 
 def publish_sql_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """``publish`` a data folder's curated lines and answer ``latest_year_bands`` from the table."""
-    publish(Curation(read_raw_lines(spark, data_dir)).curated(), scratch_path(spark, "published"))
+    publish(run_curation(read_raw_lines(spark, data_dir)).curated(), scratch_path(spark, "published"))
     return latest_year_bands(spark)

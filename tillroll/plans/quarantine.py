@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillroll.common.filesystem import require_apart
+from tillroll.common.scratch import scratch_path
 from tillroll.operators.cleaning import accepted, clean_lines, judge, rejected, rejected_lines
-from tillroll.sources.filesystem import require_apart
-from tillroll.sources.scratch import scratch_path
 from tillroll.sources.sinks import replace_table
 from tillroll.sources.tables import read_raw_lines
 

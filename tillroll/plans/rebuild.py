@@ -6,12 +6,12 @@ New uploads move the fences, so a rebuild may restate lines that were published
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.common.filesystem import is_complete
+from tillroll.common.scratch import scratch_path, stage
 from tillroll.datasets import BASELINE_END, landed_before
-from tillroll.operators.curation import Curation, Rules
+from tillroll.operators.curation import Rules, run_curation
 from tillroll.operators.duplicates import LINE_KEY, line_key
 from tillroll.schema import CLIPPED_MEASURES, FIELDS
-from tillroll.sources.filesystem import is_complete
-from tillroll.sources.scratch import scratch_path, stage
 from tillroll.sources.sinks import replace_table
 from tillroll.sources.tables import read_raw_lines
 
@@ -22,7 +22,7 @@ def rebuild(raw: DataFrame, output: str, rules: Rules = Rules()) -> DataFrame:
     The table carries each line's ``line_key``, by which the next rebuild knows the line again.
     """
     spark = raw.sparkSession
-    curated = Curation(raw.select("*", line_key()), rules, [*FIELDS, LINE_KEY]).curated()
+    curated = run_curation(raw.select("*", line_key()), rules, [*FIELDS, LINE_KEY]).curated()
     if is_complete(spark, output):
         before = stage(_published(spark.read.parquet(output), "before"), "published")
     else:

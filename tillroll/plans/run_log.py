@@ -5,10 +5,11 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillroll.common.frames import small_table
+from tillroll.common.scratch import scratch_path
 from tillroll.operators.curation import Curation, Step
 from tillroll.plans.curate_lines import curate_table
-from tillroll.sources.scratch import scratch_path
-from tillroll.sources.tables import read_raw_lines, small_table
+from tillroll.sources.tables import read_raw_lines
 
 RUN_LOG_SCHEMA = (
     "step_no int, step string, rows_in bigint, rows_removed bigint, rows_out bigint, "

@@ -3,22 +3,23 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators.curation import Curation, Rules
+from tillroll.common.frames import small_table
+from tillroll.common.scratch import scratch_path
+from tillroll.operators.curation import Rules, run_curation
 from tillroll.operators.fences import FENCE_SCHEMA, Fence, Fences, fixed_bounds
 from tillroll.schema import CLIPPED_MEASURES
-from tillroll.sources.scratch import scratch_path
 from tillroll.sources.sinks import replace_table
-from tillroll.sources.tables import read_raw_lines, small_table
+from tillroll.sources.tables import read_raw_lines
 
 
 def store_fences(raw: DataFrame, path: str, rules: Rules = Rules()) -> DataFrame:
     """Replace the table at ``path`` with the fences of raw lines and how many values they clip."""
-    run = Curation(raw, rules, keep=())
+    run = run_curation(raw, rules, keep=())
     sides = [
         F.array(F.count_if(F.col(measure) < lower), F.count_if(F.col(measure) > upper)).alias(measure)
         for measure, (lower, upper) in fixed_bounds(run.fences).items()
     ]
-    clipped = run.clean.agg(*sides).first()
+    clipped = run.clean().agg(*sides).first()
     rows = [(measure, *fence, *clipped[measure]) for measure, fence in run.fences.items()]
     schema = f"{FENCE_SCHEMA}, clipped_low bigint, clipped_high bigint"
     return replace_table(small_table(raw.sparkSession, rows, schema).coalesce(1), path)

@@ -5,11 +5,11 @@ import string
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.common.frames import with_costly_columns
 from tillroll.functions.dates import is_dashed, parse_date, parse_day_first
 from tillroll.functions.text import null_if_spelled
 from tillroll.operators.cleaning import BAD_DATE, REASON, judge
 from tillroll.operators.duplicates import distinct_lines
-from tillroll.operators.shaping import with_costly_columns
 from tillroll.schema import DATES
 from tillroll.sources.tables import read_raw_lines
 

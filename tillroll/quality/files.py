@@ -3,16 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.functions.csv_text import detect_encoding, field_count, split_records
+from tillroll.common.frames import with_costly_columns
+from tillroll.common.scratch import stage
+from tillroll.functions.csv_text import ENCODINGS, encoding_number, field_count, split_records
 from tillroll.functions.dates import seconds_between
 from tillroll.functions.headers import lower_case
 from tillroll.operators.csv_files import records_by_name, verdict_columns, with_header
 from tillroll.operators.running import running_count, running_min, with_running
-from tillroll.operators.shaping import spread, with_costly_columns
 from tillroll.schema import FIELDS
-from tillroll.sources.archive import restored_folder, restored_upload_id
-from tillroll.sources.pieces import in_pieces
-from tillroll.sources.scratch import stage
+from tillroll.sources.archive import archived_pieces, restored_folder, restored_upload_id
 from tillroll.sources.tables import read_archived_files
 from tillroll.sources.upload_folder import read_by_position
 
@@ -41,14 +40,14 @@ def header_verdicts(files: DataFrame) -> DataFrame:
     return with_header(files).select("upload_id", *verdict_columns(), has_category)
 
 
-def layouts(files: DataFrame) -> DataFrame:
+def layouts(pieces: DataFrame) -> DataFrame:
     """Each layout of columns: its files, its period, and how much a read by position misplaces."""
     records = F.greatest(F.size(split_records(F.col("text"))) - 1, F.lit(0))
     found = (
-        with_header(files)
+        with_header(pieces)
         .groupBy(F.array_join("names", ",").alias("layout"))
         .agg(
-            F.count("*").alias("file_count"),
+            F.count_if("is_first").alias("file_count"),
             F.sum(records).alias("record_count"),
             F.min("landed_at").alias("first_landed_at"),
             F.max("landed_at").alias("last_landed_at"),
@@ -61,20 +60,22 @@ def layouts(files: DataFrame) -> DataFrame:
     return found.withColumn("misplaced_columns", F.size(misplaced))
 
 
-def file_damage(files: DataFrame) -> DataFrame:
+def file_damage(pieces: DataFrame) -> DataFrame:
     """Each file's encoding, and its records that are too short, too long or span lines."""
     described = {
-        "encoding": detect_encoding(F.col("content")),
+        "encoding_no": encoding_number(F.col("content")),
         "header_fields": F.size("titles"),
     }
-    records = with_costly_columns(with_header(files), described).select(
+    records = with_costly_columns(with_header(pieces), described).select(
         "upload_id",
         *described,
         F.posexplode_outer(split_records(F.col("text"))).alias("record_no", "record"),
     )
     data = F.when(F.col("record_no") > 0, F.col("record"))
     measured = records.withColumn("surplus", field_count(data) - F.col("header_fields"))
-    return measured.groupBy("upload_id", *described).agg(
+    return measured.groupBy("upload_id").agg(
+        F.lit(list(ENCODINGS))[F.max("encoding_no")].alias("encoding"),
+        F.max("header_fields").alias("header_fields"),
         F.count(data).alias("record_count"),
         F.count_if(F.col("surplus") < 0).alias("short_records"),
         F.count_if(F.col("surplus") > 0).alias("long_records"),
@@ -105,13 +106,12 @@ def repeated_files(files: DataFrame) -> DataFrame:
 def scan_csv_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of all archived files, read from a folder by position as the batch job does."""
     records = read_by_position(spark, restored_folder(spark, data_dir))
-    return records.select(restored_upload_id(F.col("_metadata.file_name")), *FIELDS)
+    return records.select(restored_upload_id("_file"), *FIELDS)
 
 
 def union_uploads_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of all valid archived files, with their columns matched by name."""
-    files = read_archived_files(spark, data_dir).withColumn("length", F.octet_length("content"))
-    pieces = spread(in_pieces(files, "upload_id"))
+    pieces = archived_pieces(read_archived_files(spark, data_dir))
     return records_by_name(with_header(pieces), "upload_id").drop("record_no")
 
 
@@ -127,12 +127,12 @@ def validate_required_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def header_layout_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """``layouts`` of a data folder's archived files."""
-    return layouts(spread(read_archived_files(spark, data_dir)))
+    return layouts(archived_pieces(read_archived_files(spark, data_dir)))
 
 
 def csv_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """``file_damage`` of a data folder's archived files."""
-    return file_damage(spread(read_archived_files(spark, data_dir)))
+    return file_damage(archived_pieces(read_archived_files(spark, data_dir)))
 
 
 def duplicate_file_uploads(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.common.frames import spread
 from tillroll.functions.text import is_null_spelling
 from tillroll.operators.cleaning import (
     clean_lines,
@@ -12,7 +13,6 @@ from tillroll.operators.cleaning import (
     parsed_measures,
 )
 from tillroll.operators.duplicates import COPIES, distinct_lines
-from tillroll.operators.shaping import spread
 from tillroll.schema import DATES, FIELDS, MEASURES
 from tillroll.sources.tables import read_raw_lines
 

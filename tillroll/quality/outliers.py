@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillroll.datasets import load_curation, load_measures, load_traceable
+from tillroll.datasets import load_clean, load_curation, load_traceable
 from tillroll.functions.dates import month_start
 from tillroll.functions.numbers import clip, is_finite, is_outside
 from tillroll.operators.cleaning import clean_lines
@@ -87,7 +87,7 @@ def fence_history(clean: DataFrame) -> DataFrame:
 
 def iqr_fences_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """A data folder's fences from estimated quartiles, as the batch job finds them."""
-    return fence_table(spark, find_fences(load_measures(spark, data_dir), exact=False))
+    return fence_table(spark, find_fences(load_clean(spark, data_dir), exact=False))
 
 
 def clipped_value_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,7 +113,7 @@ def winsorise_by_sub_category(spark: SparkSession, data_dir: str) -> DataFrame:
 def clipping_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """``clipping_reconciliation`` of a data folder's clean lines under their exact fences."""
     run = load_curation(spark, data_dir, "category")
-    return clipping_reconciliation(run.clean, run.fences)
+    return clipping_reconciliation(run.clean(), run.fences)
 
 
 def fence_drift_by_month(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,14 +12,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.datasets import load_measures
+from tillroll.common.frames import small_table
+from tillroll.common.scratch import stage
+from tillroll.datasets import load_clean
 from tillroll.functions.numbers import is_finite
 from tillroll.operators.fences import IQR_FACTOR, Fence
 from tillroll.operators.quartiles import Quartiles, measure_values
 from tillroll.operators.running import running_sum, with_running
 from tillroll.schema import CLIPPED_MEASURES
-from tillroll.sources.scratch import stage
-from tillroll.sources.tables import small_table
 
 HISTORY_SCHEMA = (
     "measure string, round_no int, value_count bigint, "
@@ -110,4 +110,4 @@ def _any_of(conditions: Iterable[str]) -> Column:
 
 def trim_outliers_until_stable(spark: SparkSession, data_dir: str) -> DataFrame:
     """``trimming_history`` of a data folder's clean lines."""
-    return trimming_history(load_measures(spark, data_dir))
+    return trimming_history(load_clean(spark, data_dir))

@@ -3,12 +3,12 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.common.scratch import stage
 from tillroll.functions.object_keys import request_columns
 from tillroll.operators.cleaning import accepted, clean_lines, judge, outcome_counts, with_required
 from tillroll.operators.components import connected_components
 from tillroll.operators.duplicates import LINE_KEY, arrival_order, first_copies, line_key
 from tillroll.schema import FIELDS, LINE_ID, REQUIRED_FIELDS
-from tillroll.sources.scratch import stage
 from tillroll.sources.tables import read_raw_lines, read_uploads
 
 

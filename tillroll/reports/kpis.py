@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.datasets import load_curated
-from tillroll.operators.shaping import join_on_groups
+from tillroll.common.frames import join_on_groups
+from tillroll.datasets import load_curated, load_dated
 from tillroll.reports.aggregates import line_count, loss_lines, margin_pct, sums
 
 FILTERS = ("order_year", "region", "segment", "category")
@@ -87,4 +87,4 @@ def dashboard_kpi_cube(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """``activity_estimates`` of a data folder's curated lines."""
-    return activity_estimates(load_curated(spark, data_dir, "region", "customer_id", "order_id"))
+    return activity_estimates(load_dated(spark, data_dir, "region", "customer_id", "order_id"))

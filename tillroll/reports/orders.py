@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillroll.datasets import load_curated
+from tillroll.datasets import load_curated, load_dated
 from tillroll.reports.aggregates import line_count, loss_lines, sums
 
 
@@ -61,4 +61,4 @@ def order_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def delivery_by_ship_mode(spark: SparkSession, data_dir: str) -> DataFrame:
     """``delivery_times`` of a data folder's curated lines."""
-    return delivery_times(load_curated(spark, data_dir, "ship_mode", "region"))
+    return delivery_times(load_dated(spark, data_dir, "ship_mode", "region"))

@@ -3,11 +3,11 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillroll.common.scratch import stage
 from tillroll.datasets import load_curated
 from tillroll.functions.numbers import comparable
 from tillroll.operators.running import running_count, running_sum, with_running
 from tillroll.reports.aggregates import line_count, sums
-from tillroll.sources.scratch import stage
 
 
 def profit_extremes(curated: DataFrame, count: int = 10) -> DataFrame:

@@ -3,10 +3,10 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillroll.common.scratch import stage
 from tillroll.datasets import load_curated
 from tillroll.functions.dates import WEEKDAYS, month_start
 from tillroll.reports.aggregates import line_count, sums
-from tillroll.sources.scratch import stage
 
 ACTIVE_DAYS = 28
 

@@ -48,6 +48,11 @@ _CURATED_TYPES = _CLEAN_TYPES | {
 # Where a raw line came from: its upload, its place in that upload and the time of arrival.
 ORIGIN = tuple(_ORIGIN_TYPES)
 
+# Latin-1 maps every byte to a character, so no upload fails to decode.
+UPLOAD_ENCODING = "ISO-8859-1"
+# The column that holds the path of an uploaded file.
+SOURCE_FILE = "source_file"
+
 
 def _ddl(names: Iterable[str], types: Mapping[str, str]) -> str:
     return ", ".join(f"{name} {types.get(name, 'string')}" for name in names)

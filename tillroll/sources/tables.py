@@ -1,11 +1,8 @@
-"""The four input tables, each stored as ``<name>.parquet`` in one data folder."""
+"""The four input tables, each stored as ``<name>.parquet`` in one data folder, and their streams."""
 
-from collections.abc import Sequence
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+
+from tillroll.schema import POLL_SCHEMA, RAW_SCHEMA
 
 
 def read_raw_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,8 +25,11 @@ def read_polls(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/run_polls.parquet")
 
 
-def small_table(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
-    """A few computed rows as a table. Going through Arrow needs no Python worker."""
-    struct = StructType.fromDDL(schema)
-    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+def stream_raw_lines(spark: SparkSession, inbox: str, **options: str) -> DataFrame:
+    """Raw lines from the Parquet files that arrive in a folder."""
+    return spark.readStream.schema(RAW_SCHEMA).options(**options).parquet(inbox)
+
+
+def stream_polls(spark: SparkSession, inbox: str, **options: str) -> DataFrame:
+    """Status polls from the Parquet files that arrive in a folder."""
+    return spark.readStream.schema(POLL_SCHEMA).options(**options).parquet(inbox)

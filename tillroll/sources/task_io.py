@@ -1,12 +1,13 @@
-"""The two things that tasks do with plain files, because Spark has no source or sink for them.
+"""What tasks do with plain files: read a range of bytes, and write a file byte for byte.
 
-Files are reached through Arrow, which speaks ``file``, ``hdfs``, ``s3``, ``gs`` and ``abfs``.
+Spark has no source or sink for either. Files are reached through Arrow, which speaks ``file``,
+``hdfs``, ``s3``, ``gs`` and ``abfs``.
 """
 
+import io
 import re
 import sys
 import uuid
-from collections.abc import Iterator
 from typing import BinaryIO
 from urllib.parse import quote
 
@@ -16,7 +17,7 @@ from pyspark import cloudpickle
 # Sent along with each task, so that executors need not have the library installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# A record up to its line end. It does not match while a quoted field is still open.
+# A record up to its line end, after any empty lines. It does not match while a quote is open.
 _FIELD = rb'(?:"[^"]*+")*+(?!")[^,\n]*+'
 _COMPLETE_RECORD = re.compile(rb"(?:\r?\n)*+%s(?:,%s)*+\n" % (_FIELD, _FIELD))
 
@@ -26,6 +27,12 @@ def locate(path: str) -> tuple[FileSystem, str]:
     return FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", path), safe=":/@"))
 
 
+def open_file(path: str) -> BinaryIO:
+    """Open a full Hadoop path for reading at any position."""
+    files, inner_path = locate(path)
+    return io.BufferedReader(files.open_input_file(inner_path))
+
+
 def write_whole(files: FileSystem, folder: str, name: str, content: bytes) -> None:
     """Write a file that gets its name only once it is complete."""
     hidden = f"{folder}/.{uuid.uuid4().hex}"
@@ -34,18 +41,46 @@ def write_whole(files: FileSystem, folder: str, name: str, content: bytes) -> No
     files.move(hidden, f"{folder}/{name}")
 
 
-def cut_between_records(stream: BinaryIO, piece_bytes: int) -> Iterator[tuple[int, bytes]]:
-    """Stream a CSV file as smaller files with its header, each after the count of earlier records."""
-    header, pending, records_before = b"", b"", 0
-    while chunk := stream.read(max(piece_bytes, len(pending))):
-        pending += chunk
-        ends = [0]
-        while record := _COMPLETE_RECORD.match(pending, ends[-1]):
-            ends.append(record.end())
-        records = len(ends) - (1 if header else 2)
-        if records > 0:
-            yield records_before, header + pending[: ends[-1]]
-            header = header or pending[: ends[1]]
-            pending, records_before = pending[ends[-1] :], records_before + records
-    if pending:
-        yield records_before, header + pending
+def read_header(file: BinaryIO) -> bytes:
+    """A CSV file's bytes up to the end of its first record."""
+    file.seek(0)
+    head = b""
+    while more := file.read(max(len(head), io.DEFAULT_BUFFER_SIZE)):
+        head += more
+        if header := _COMPLETE_RECORD.match(head):
+            return header.group()
+    return head
+
+
+def read_piece(file: BinaryIO, start: int, end: int) -> bytes:
+    """The records between two positions of a CSV file, under its header."""
+    header = read_header(file) if start else b""
+    file.seek(start)
+    return header + file.read(end - start)
+
+
+def probe_block(file: BinaryIO, start: int, end: int) -> dict[str, dict]:
+    """Where records end in a block, both if it starts ``outside`` and ``inside`` a quoted field.
+
+    The block is the whole lines that follow the line feeds from ``start`` up to ``end``. The first
+    block has the file's first line too.
+    """
+    file.seek(start)
+    if start:
+        file.readline(end - start)
+        file.seek(-1, io.SEEK_CUR)
+    has_lines = not start or file.read(1) == b"\n"
+    first = file.tell()
+    lines = file.read(end - first) + file.readline() if has_lines else b""
+    return {"outside": _find_records(lines, first), "inside": _find_records(b'"' + lines, first - 1)}
+
+
+def _find_records(lines: bytes, offset: int) -> dict:
+    records = position = 0
+    while record := _COMPLETE_RECORD.match(lines, position):
+        records, position = records + 1, record.end()
+    return {
+        "records": records,
+        "last_end": offset + position if records else None,
+        "ends_inside": bool(lines[position:].strip()),
+    }

@@ -2,36 +2,40 @@
 
 A stream has no quartiles, so lines are clipped to fences that were stored beforehand. Published
 rows therefore never change, but they drift from what a full rebuild would give until the fences
-are stored anew. Repeats are found in the curated table itself rather than in streaming state, so
-nothing has to be forgotten and no line is ever too late.
+are stored anew. Repeats are found in a stored table rather than in streaming state, so nothing has
+to be forgotten and no line is ever too late.
 """
 
-from collections.abc import Callable
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillroll.common.scratch import scratch_path, scratch_scope, stage
 from tillroll.datasets import BASELINE_END, landed_before
 from tillroll.functions.dates import month_start
-from tillroll.operators.cleaning import accepted, judge
+from tillroll.operators.cleaning import accepted, judge, with_required
 from tillroll.operators.curation import curate_with
-from tillroll.operators.duplicates import LINE_KEY, distinct_lines, line_key
+from tillroll.operators.duplicates import LINE_KEY, line_key
 from tillroll.operators.fences import Fences
 from tillroll.plans.stored_fences import read_fences, store_fences
 from tillroll.reports.aggregates import sums
-from tillroll.schema import CURATED_SCHEMA
-from tillroll.sources.replay import backfill
-from tillroll.sources.scratch import scratch_path, scratch_scope, stage
+from tillroll.schema import CURATED_SCHEMA, FIELDS
+from tillroll.sources.replay import replay_raw_lines
 from tillroll.sources.stores import DistinctTable, KeyedTable
 from tillroll.sources.tables import read_raw_lines
-from tillroll.streaming.runner import start, stream_raw_lines
+from tillroll.streaming.runner import start
 
 _TOTALS_KEYS = ("month_start", "region", "category")
 _TOTALS_SCHEMA = (
     "month_start date, region string, category string, "
     "line_count bigint, loss_lines bigint, sales double, profit double"
 )
+_COUNTED_SCHEMA = (
+    f"{LINE_KEY} binary, order_date date, region string, category string, "
+    "is_loss boolean, sales double, profit double"
+)
 
 
 def curated_table(spark: SparkSession, output: str) -> DistinctTable:
@@ -48,10 +52,10 @@ def totals_table(spark: SparkSession, output: str) -> KeyedTable:
 def start_curation(
     raw: DataFrame, fences: Fences, output: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Append each unseen accepted line of a stream to the ``curated_table``."""
+    """Append each unseen accepted line of a stream to the curated table."""
 
     def curate(batch: DataFrame, batch_id: int) -> None:
-        _add_unseen_lines(batch, batch_id, fences, output)
+        _add_unseen_lines(curated_table(batch.sparkSession, output), batch, batch_id, fences)
 
     return start(raw.writeStream.foreachBatch(curate), output, interval)
 
@@ -59,10 +63,16 @@ def start_curation(
 def start_dashboard_totals(
     raw: DataFrame, fences: Fences, output: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Like ``start_curation``, and add each batch's new lines to the ``totals_table`` as well."""
+    """Add each unseen accepted line of a stream to the totals of its order month.
+
+    A narrow table beside the totals remembers which lines have been counted.
+    """
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        increments = _add_unseen_lines(batch, batch_id, fences, output).select(
+        spark = batch.sparkSession
+        counted = DistinctTable(spark, f"{output}/counted", _COUNTED_SCHEMA, LINE_KEY, "order_date")
+        unseen = _add_unseen_lines(counted, batch, batch_id, fences, ["region", "category"])
+        increments = unseen.select(
             month_start("order_date").alias("month_start"),
             "region",
             "category",
@@ -71,17 +81,23 @@ def start_dashboard_totals(
             "sales",
             "profit",
         )
-        totals_table(batch.sparkSession, output).merge(batch_id, increments, _added_up)
+        totals_table(spark, output).merge(batch_id, increments, _added_up)
 
     return start(raw.writeStream.foreachBatch(update), output, interval)
 
 
-def _add_unseen_lines(batch: DataFrame, batch_id: int, fences: Fences, output: str) -> DataFrame:
-    spark = batch.sparkSession
-    clean = accepted(judge(distinct_lines(batch).select("*", line_key())))
-    with scratch_scope(spark):
-        curated = curate_with(stage(clean, "batch"), fences)
-        return curated_table(spark, output).insert_unseen(batch_id, curated)
+def _add_unseen_lines(
+    table: DistinctTable,
+    batch: DataFrame,
+    batch_id: int,
+    fences: Fences,
+    keep: Sequence[str] = FIELDS,
+) -> DataFrame:
+    """Curate a batch's distinct lines, store those that the table lacks, and return them."""
+    clean = accepted(judge(batch.select(line_key(), *with_required(keep)).distinct()))
+    with scratch_scope(batch.sparkSession):
+        clean = stage(clean, "batch") if table.batch_ids() else clean
+        return table.insert_unseen(batch_id, curate_with(clean, fences))
 
 
 def _added_up(increments: DataFrame) -> DataFrame:
@@ -89,24 +105,18 @@ def _added_up(increments: DataFrame) -> DataFrame:
     return increments.groupBy(*_TOTALS_KEYS).agg(*figures)
 
 
-def _backfill_with_frozen_fences(
-    raw: DataFrame, frozen_on: str, job: Callable[[DataFrame, Fences, str], StreamingQuery]
-) -> str:
-    """Store the fences as of a day, stream all history through a job, and return its output."""
-    spark = raw.sparkSession
-    output = scratch_path(spark, "stream")
-    store_fences(landed_before(raw, frozen_on), f"{output}/fences")
-    fences = read_fences(spark, f"{output}/fences")
-    backfill(raw, "landed_at", lambda inbox: job(stream_raw_lines(spark, inbox), fences, output))
-    return output
+def _frozen_fences(raw: DataFrame, day: str, output: str) -> Fences:
+    store_fences(landed_before(raw, day), f"{output}/fences")
+    return read_fences(raw.sparkSession, f"{output}/fences")
 
 
 def stream_curate_frozen_fences(
     spark: SparkSession, data_dir: str, frozen_on: str = BASELINE_END
 ) -> DataFrame:
     """A data folder's lines as ``start_curation`` publishes them with the fences of one day."""
-    raw = read_raw_lines(spark, data_dir)
-    output = _backfill_with_frozen_fences(raw, frozen_on, start_curation)
+    output = scratch_path(spark, "stream")
+    fences = _frozen_fences(read_raw_lines(spark, data_dir), frozen_on, output)
+    start_curation(replay_raw_lines(spark, data_dir), fences, output).awaitTermination()
     return curated_table(spark, output).read().drop(LINE_KEY)
 
 
@@ -114,6 +124,7 @@ def stream_dashboard_totals(
     spark: SparkSession, data_dir: str, frozen_on: str = BASELINE_END
 ) -> DataFrame:
     """A data folder's totals as ``start_dashboard_totals`` keeps them with one day's fences."""
-    raw = read_raw_lines(spark, data_dir)
-    output = _backfill_with_frozen_fences(raw, frozen_on, start_dashboard_totals)
+    output = scratch_path(spark, "stream")
+    fences = _frozen_fences(read_raw_lines(spark, data_dir), frozen_on, output)
+    start_dashboard_totals(replay_raw_lines(spark, data_dir), fences, output).awaitTermination()
     return totals_table(spark, output).read()

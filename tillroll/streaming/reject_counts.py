@@ -4,13 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillroll.common.scratch import scratch_path
 from tillroll.operators.cleaning import judge, outcome_counts
-from tillroll.schema import ORIGIN, REQUIRED_FIELDS
-from tillroll.sources.replay import backfill
-from tillroll.sources.scratch import scratch_path
+from tillroll.sources.replay import replay_raw_lines
 from tillroll.sources.stores import KeyedTable
-from tillroll.sources.tables import read_raw_lines
-from tillroll.streaming.runner import start, stream_raw_lines
+from tillroll.streaming.runner import start
 
 _SCHEMA = (
     "landed_date date, line_count bigint, null_measure_lines bigint, bad_measure_lines bigint, "
@@ -47,9 +45,5 @@ def start_reject_counts(raw: DataFrame, output: str, interval: str | None = None
 def stream_daily_reject_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table that ``start_reject_counts`` keeps for a data folder's raw lines."""
     output = scratch_path(spark, "reject-counts")
-    backfill(
-        read_raw_lines(spark, data_dir).select(*ORIGIN, *REQUIRED_FIELDS),
-        "landed_at",
-        lambda inbox: start_reject_counts(stream_raw_lines(spark, inbox), output),
-    )
+    start_reject_counts(replay_raw_lines(spark, data_dir), output).awaitTermination()
     return reject_counts_table(spark, output).read()

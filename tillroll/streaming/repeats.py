@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillroll.common.filesystem import make_folder
+from tillroll.common.scratch import scratch_path
 from tillroll.operators.duplicates import COPIES, LINE_KEY, distinct_lines, line_key
 from tillroll.schema import RAW_SCHEMA
-from tillroll.sources.replay import backfill
-from tillroll.sources.scratch import scratch_path
+from tillroll.sources.replay import replay_in_order
 from tillroll.sources.tables import read_raw_lines
-from tillroll.streaming.runner import start, stream_raw_lines
+from tillroll.streaming.runner import start
 
 MEMORY_SPAN = "24 hours"
 SALTS = 256
@@ -49,10 +50,8 @@ def read_passed_lines(spark: SparkSession, output: str) -> DataFrame:
 def stream_dedup_within_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct line of a data folder, and how many of its copies the stream lets through."""
     output = scratch_path(spark, "deduplicated")
-    backfill(
-        read_raw_lines(spark, data_dir),
-        "landed_at",
-        lambda inbox: start_deduplication(stream_raw_lines(spark, inbox), output),
-    )
+    make_folder(spark, f"{output}/lines")
+    for arrived in replay_in_order(read_raw_lines(spark, data_dir)):
+        start_deduplication(arrived, output).awaitTermination()
     passed = distinct_lines(read_passed_lines(spark, output))
     return passed.withColumnRenamed(COPIES, "passed_count")

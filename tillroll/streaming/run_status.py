@@ -4,13 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillroll.common.scratch import scratch_path, scratch_scope, stage
 from tillroll.monitoring.polls import STATUS_SCHEMA, combine_statuses, run_statuses
 from tillroll.schema import POLL_SCHEMA
-from tillroll.sources.replay import backfill
-from tillroll.sources.scratch import scratch_path, scratch_scope, stage
+from tillroll.sources.replay import replay_polls
 from tillroll.sources.stores import DistinctTable, KeyedTable
-from tillroll.sources.tables import read_polls
-from tillroll.streaming.runner import start, stream_polls
+from tillroll.streaming.runner import start
 
 
 def status_table(spark: SparkSession, output: str) -> KeyedTable:
@@ -36,9 +35,5 @@ def start_run_status(polls: DataFrame, output: str, interval: str | None = None)
 def stream_run_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """The statuses that ``start_run_status`` arrives at for a data folder's polls."""
     output = scratch_path(spark, "run-status")
-    backfill(
-        read_polls(spark, data_dir),
-        "polled_at",
-        lambda inbox: start_run_status(stream_polls(spark, inbox), output),
-    )
+    start_run_status(replay_polls(spark, data_dir), output).awaitTermination()
     return status_table(spark, output).read().drop("failed_polls", "first_final", "last_answered")
