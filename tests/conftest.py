@@ -2,9 +2,8 @@ import os
 
 import pytest
 
-from tillroll.common.session import build_session
-
-pytest.register_assert_rewrite("tests.support")
+from tests.support.settings import CLUSTER_LIKE
+from tillroll.common.session import build_session, configured
 
 
 @pytest.fixture(scope="session")
@@ -17,7 +16,7 @@ def spark(tmp_path_factory):
             "spark.sql.session.timeZone": "America/Los_Angeles",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.ui.showConsoleProgress": "false",
-            "spark.driver.memory": "4g",
+            "spark.driver.memory": "8g",
         },
     )
     session.sparkContext.setLogLevel("ERROR")
@@ -31,29 +30,6 @@ def data_root():
 
 
 @pytest.fixture
-def configure(spark):
-    """Change session settings for one test."""
-    previous = {}
-
-    def change(settings):
-        for name, value in settings.items():
-            previous.setdefault(name, spark.conf.get(name, None))
-            spark.conf.set(name, value)
-
-    yield change
-    for name, value in previous.items():
-        if value is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, value)
-
-
-@pytest.fixture
-def cluster_like(configure):
-    """Plan small inputs like large ones: nothing is broadcast and no partitions are merged."""
-    configure(
-        {
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        }
-    )
+def cluster_like(spark):
+    with configured(spark, CLUSTER_LIKE):
+        yield

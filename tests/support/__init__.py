@@ -1 +1,5 @@
-"""Builders of test input, and plain Python versions of the jobs to compare them with."""
+"""Builders of test input, and the versions without Spark that results are compared with."""
+
+import pytest
+
+pytest.register_assert_rewrite("tests.support.compare", "tests.support.expectations")

@@ -7,7 +7,7 @@ here, which checks the promises of an estimate or a model.
 import math
 import tempfile
 from bisect import bisect_left, bisect_right
-from collections import defaultdict
+from collections import Counter, defaultdict
 from datetime import date, timedelta
 from pathlib import Path
 
@@ -16,6 +16,7 @@ import numpy as np
 from tests.support import plain_csv
 from tests.support.builders import raw_rows, write_data_folder
 from tests.support.compare import assert_same_rows, defined_rows
+from tillroll.quality.labels import LABEL_FIELDS
 from tillroll.schema import CLIPPED_MEASURES, FEATURES, FIELDS
 from tillroll.sql_definitions import sql_definition
 
@@ -123,6 +124,31 @@ def approx_active_customers(rows, data_dir):
             assert abs(row[estimate] - exact) <= (max(2, 0.05 * exact) if exact else 0)
 
 
+def label_variants(rows, data_dir):
+    def tidy(label):
+        try:
+            return label.encode("latin-1").decode("utf-8").strip(" ")
+        except UnicodeError:
+            return label.strip(" ")
+
+    clean, expected = defined_rows("clean_order_lines", data_dir), []
+    for name in LABEL_FIELDS:
+        labels = [line[name] for line in clean if line[name] is not None]
+        standards = {}
+        for spelling, _ in Counter(sorted(map(tidy, labels))).most_common():
+            standards.setdefault(spelling.lower(), spelling)
+        expected += [
+            {
+                "field_name": name,
+                "label": label,
+                "standard_label": standards[tidy(label).lower()],
+                "line_count": count,
+            }
+            for label, count in Counter(labels).items()
+        ]
+    assert_same_rows(rows, expected)
+
+
 def stream_dedup_within_day(rows, data_dir):
     copies_by_line = _grouped(defined_rows("raw_order_lines", data_dir), *FIELDS)
     for row, copies in _paired(rows, copies_by_line, *FIELDS):

@@ -54,6 +54,12 @@ def random_line(rng: random.Random, texts=ODD_TEXTS):
     return fields
 
 
+def day_first_lines():
+    days = [datetime(2023, 3, 1) + timedelta(days=offset) for offset in [*range(25), 2]]
+    lines = [line(order_date=f"{day:%d-%m-%Y}", ship_date="6/1/2023") for day in days]
+    return [*lines, line(order_date="03-25-2023", ship_date="01-04-2023"), line(sales="abc")]
+
+
 def messy_raw_lines(rng):
     lines = [random_line(rng, ODD_TEXTS + _BEYOND_LATIN_1) for _ in range(500)]
     lines += [line(sales=text, row_id="n") for text in ODD_NUMBERS + _BEYOND_LATIN_1]
@@ -69,6 +75,8 @@ def messy_raw_lines(rng):
         landed_at = rng.choice(times) + timedelta(hours=rng.choice([0, 0, 23, 24, 49, 4000]))
         rows += raw_rows(lines[start : start + 5], upload_id, landed_at)
     rows += raw_rows([line(row_id="early")], 999, datetime(1969, 12, 31))
+    rows += raw_rows(day_first_lines(), 1000) + raw_rows(day_first_lines()[:15], 1001)
+    rows += raw_rows([line(sales="1 200", profit="($14.20)", discount="20%")], 1002)
     rng.shuffle(rows)
     return rows
 

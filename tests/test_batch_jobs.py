@@ -9,15 +9,15 @@ from tests.support.builders import line, raw_table, upload_bytes, write_uploads
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.failures import stopped_before_storing
 from tillroll.common.filesystem import OverlapError
-from tillroll.operators.cleaning import clean_lines
+from tillroll.operators.cleaning import ISO_DATE_READERS, clean_lines
 from tillroll.operators.curation import run_curation
 from tillroll.plans.corrections import apply_corrections, current_lines_table
 from tillroll.plans.curate_lines import curate_table
 from tillroll.plans.curate_uploads import curate_folder, curate_valid_files
 from tillroll.plans.merge import LineStore
-from tillroll.plans.publish import latest_year_bands, publish
-from tillroll.plans.quarantine import recover_iso_dates, split_lines
-from tillroll.plans.rebuild import rebuild
+from tillroll.plans.publish import latest_year_bands, publish_table
+from tillroll.plans.quarantine import recover_lines, split_lines
+from tillroll.plans.rebuild import rebuild_table
 from tillroll.plans.run_log import read_run_log, record_run
 from tillroll.plans.stored_fences import read_fences, store_fences
 from tillroll.schema import FEATURE_TITLES, REQUIRED_TITLES, TITLES, SchemaError
@@ -134,13 +134,14 @@ def test_every_line_ends_up_accepted_recovered_or_in_quarantine(spark, tmp_path)
     dates = {"good": "1/9/2023", "iso": "2023-01-09", "late": "2023-02-01", "junk": "soon"}
     raw = raw_table(spark, [line(row_id=name, order_date=text) for name, text in dates.items()] * 2)
     assert split_lines(raw, f"{tmp_path}/run").count() == 3
-    recovered = recover_iso_dates(spark, f"{tmp_path}/run/quarantine", f"{tmp_path}/retry")
+    quarantine = f"{tmp_path}/run/quarantine"
+    recovered = recover_lines(spark, quarantine, f"{tmp_path}/retry", ISO_DATE_READERS)
     remaining = spark.read.parquet(f"{tmp_path}/retry/quarantine").select("row_id", "reject_reason")
     assert spark.read.parquet(f"{tmp_path}/run/accepted").select("row_id").collect() == [("good",)]
     assert recovered.select("row_id", "record_no").collect() == [("iso", 2)]
     assert dict(remaining.collect()) == {"late": "ship_before_order", "junk": "bad_date"}
     with pytest.raises(OverlapError):
-        recover_iso_dates(spark, f"{tmp_path}/run/quarantine", f"{tmp_path}/run")
+        recover_lines(spark, quarantine, f"{tmp_path}/run", ISO_DATE_READERS)
 
 
 def test_the_run_log_follows_each_run(spark, tmp_path):
@@ -169,9 +170,9 @@ def test_the_run_log_follows_each_run(spark, tmp_path):
 
 def test_a_rebuild_reports_restated_lines(spark, tmp_path):
     early = sales_lines(1, 2, 3, 100)
-    assert rebuild(raw_table(spark, early), str(tmp_path)).collect() == [(2023, 0, 4, 0, 0, 12)]
+    assert rebuild_table(raw_table(spark, early), str(tmp_path)).collect() == [(2023, 0, 4, 0, 0, 12)]
     grown = raw_table(spark, early + sales_lines(50, 60))
-    assert rebuild(grown, str(tmp_path)).collect() == [(2023, 4, 6, 1, 12, 216)]
+    assert rebuild_table(grown, str(tmp_path)).collect() == [(2023, 4, 6, 1, 12, 216)]
 
 
 def test_stored_fences_read_back(spark, tmp_path):
@@ -214,8 +215,8 @@ def test_corrections_do_not_depend_on_order_or_repeats_of_batches(spark, tmp_pat
 def test_publishing_replaces_the_table_and_a_report_reads_one_year(spark, tmp_path, capsys):
     lines = [line(order_date=f"1/1/{year}") for year in (2021, 2022, 2023)]
     curated = run_curation(raw_table(spark, lines)).curated()
-    publish(curated, str(tmp_path), "shop_lines")
-    publish(curated.where("order_year < 2023"), str(tmp_path), "shop_lines")
+    publish_table(curated, str(tmp_path), "shop_lines")
+    publish_table(curated.where("order_year < 2023"), str(tmp_path), "shop_lines")
     assert dict(spark.table("shop_lines").dtypes) == dict(curated.dtypes)
     report = latest_year_bands(spark, "shop_lines")
     assert report.collect() == [(2022, 1, "Workshop", "Medium", 1, 0, 100, 20)]

@@ -11,8 +11,10 @@ from tests.support.builders import (
     write_data_folder,
     write_uploads,
 )
-from tillroll.cli import main
+from tillroll.catalog import named_queries
+from tillroll.cli.main import main
 from tillroll.plans.corrections import current_lines_table
+from tillroll.plans.dashboard import REPORTS
 from tillroll.sources.sinks import read_export
 from tillroll.streaming.curation import curated_table
 
@@ -61,7 +63,7 @@ def test_rebuilding_mending_and_merging(spark, run, tmp_path):
     run("rebuild @raw @rebuilt")
     run("export @rebuilt @csv")
     run("quarantine @raw @split")
-    run("recover-iso-dates @split/quarantine @retry")
+    run("recover @split/quarantine @retry --iso-dates --formatted-numbers")
     run("merge @raw @store --batch-id monday")
     assert len(read_export(spark, f"{tmp_path}/csv").collect()) == 1
     assert spark.read.parquet(f"{tmp_path}/retry/recovered").first().row_id == "2"
@@ -81,3 +83,25 @@ def test_a_named_query_is_shown_or_stored(spark, run, tmp_path, capsys):
     run("query parse_measures @data --output @result")
     assert "9999-99-99" in capsys.readouterr().out
     assert spark.read.parquet(f"{tmp_path}/result").count() == 2
+
+
+def test_the_dashboard_is_built_from_a_curated_table(spark, run, tmp_path):
+    spellings = [line(row_id="3"), line(row_id="4", category="WORKSHOP ")]
+    pq.write_table(arrow_table("raw_order_lines", raw_rows(spellings)), tmp_path / "raw/2.parquet")
+
+    def categories():
+        counts = pq.read_table(tmp_path / "tables/monthly_trend").to_pylist()
+        return {row["category"]: row["line_count"] for row in counts}
+
+    run("curate-lines @raw @curated")
+    run("dashboard @curated @tables")
+    assert all(pq.read_table(tmp_path / "tables" / name).num_rows for name in REPORTS)
+    assert categories() == {"Workshop": 2, "WORKSHOP ": 1}
+    run("dashboard @curated @tables --only monthly_trend --standard-labels")
+    assert categories() == {"Workshop": 3}
+
+
+def test_the_help_lists_every_query(capsys):
+    with pytest.raises(SystemExit, match="0"):
+        main(["query", "--help"])
+    assert set(named_queries()) <= set(capsys.readouterr().out.splitlines())

@@ -7,12 +7,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from tillroll.common.frames import small_table
+from tillroll.common.session import configured
 from tillroll.functions.dates import parse_date, parse_day_first
 from tillroll.functions.features import feature_columns
 from tillroll.functions.headers import clean_title
-from tillroll.functions.numbers import parse_number
+from tillroll.functions.numbers import parse_formatted_amount, parse_fraction, parse_number
 from tillroll.functions.object_keys import key_in_path, request_columns
-from tillroll.functions.text import fingerprint, null_if_spelled
+from tillroll.functions.text import fingerprint, mend_encoding, null_if_spelled
 from tillroll.schema import FEATURES
 
 TEXT = "text"
@@ -40,9 +41,22 @@ def test_numbers(assert_maps):
     assert_maps(parse_number(F.col(TEXT)).cast("string"), {"-0": "0.0"})
 
 
+def test_formatted_numbers_on_request(assert_maps):
+    amounts = {"$1,234.50": 1234.5, "-€1 200": -1200, "(14.20)": -14.2, "($5)": -5, "1e3": 1000}
+    doubtful = [None, "12,5", "0,125", "1,2345", "(-5)", "(5", "$", "20%", "1.2.3", "$5\n"]
+    assert_maps(parse_formatted_amount(F.col(TEXT)), amounts | dict.fromkeys(doubtful))
+    fractions = {"20%": 0.2, "-7.5%": -0.075, "0.3": 0.3, "%": None, "20%%": None, "$5": None}
+    assert_maps(parse_fraction(F.col(TEXT)), fractions)
+
+
+def test_only_utf8_that_was_read_as_latin_1_is_mended(assert_maps):
+    texts = ["Köln", "Brevà Ford", "注文", "plain", "Ã", "Ã© and €"]
+    misread = {text.encode().decode("latin-1"): text for text in texts}
+    assert_maps(mend_encoding(F.col(TEXT)), misread | {text: text for text in [None, *texts]})
+
+
 @pytest.mark.parametrize("policy", ["CORRECTED", "LEGACY", "EXCEPTION"])
-def test_dates_are_month_first_under_any_parser_policy(assert_maps, configure, policy):
-    configure({"spark.sql.legacy.timeParserPolicy": policy})
+def test_dates_are_month_first_under_any_parser_policy(spark, assert_maps, policy):
     readable = {
         "01-09-2023": date(2023, 1, 9),
         "1/13/2023": date(2023, 1, 13),
@@ -54,7 +68,8 @@ def test_dates_are_month_first_under_any_parser_policy(assert_maps, configure, p
         None, "1-9-2023", "2023-01-09", "1/13/23", "2/29/2023", "02-30-2023", "13/1/2023",
         " 1/13/2023", "01-09-2023\n", "1/5/2023 10:00", "1-1/2023", "20230109", "1/1/0000",
     ]
-    assert_maps(parse_date(F.col(TEXT)), readable | dict.fromkeys(unreadable))
+    with configured(spark, {"spark.sql.legacy.timeParserPolicy": policy}):
+        assert_maps(parse_date(F.col(TEXT)), readable | dict.fromkeys(unreadable))
 
 
 def test_other_date_forms_on_request(assert_maps):

@@ -1,4 +1,10 @@
-"""Every named query, end to end, against a version that does not use Spark."""
+"""Every named query, end to end, against a version that does not use Spark.
+
+A query on so few rows leaves most cores idle, so each data folder's queries run side by side in a
+fixture. Each test then picks up the rows, or the failure, of its own query.
+"""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -6,36 +12,70 @@ from tests.support.builders import write_data_folder
 from tests.support.compare import rows_of
 from tests.support.expectations import check_query
 from tests.support.messy import messy_tables, unfenced_tables
+from tests.support.settings import CLUSTER_LIKE
 from tillroll.catalog import named_queries
+from tillroll.common.session import configured
 from tillroll.schema import SchemaError
 
 QUERIES = named_queries()
+QUERIES_AT_ONCE = 6
+
+
+def check_selected(request, spark, data_dir):
+    """Run and check the query of each selected test that uses the requesting fixture."""
+
+    def check(name):
+        rows = rows_of(QUERIES[name](spark, data_dir))
+        check_query(name, rows, data_dir)
+        return rows
+
+    tests = [test for test in request.session.items if request.fixturename in test.fixturenames]
+    names = [test.callspec.params["name"] for test in tests]
+    with ThreadPoolExecutor(QUERIES_AT_ONCE) as pool:
+        return {name: pool.submit(check, name) for name in names}
+
+
+@pytest.fixture(scope="module")
+def on_sample(request, spark, data_root):
+    return check_selected(request, spark, f"{data_root}/sf0.001")
+
+
+@pytest.fixture(scope="module")
+def on_larger_sample(request, spark, data_root):
+    return check_selected(request, spark, f"{data_root}/sf0.01")
 
 
 @pytest.fixture(scope="module")
-def messy_dir(tmp_path_factory):
-    return write_data_folder(tmp_path_factory.mktemp("messy"), **messy_tables())
+def on_messy(request, spark, tmp_path_factory):
+    data_dir = write_data_folder(tmp_path_factory.mktemp("messy"), **messy_tables())
+    with configured(spark, CLUSTER_LIKE):
+        return check_selected(request, spark, data_dir)
 
 
-def check(spark, name, data_dir):
-    rows = rows_of(QUERIES[name](spark, data_dir))
-    check_query(name, rows, data_dir)
-    return rows
+@pytest.fixture(scope="module")
+def on_empty(request, spark, tmp_path_factory):
+    return check_selected(request, spark, write_data_folder(tmp_path_factory.mktemp("empty")))
+
+
+@pytest.fixture(scope="module")
+def on_unfenced(request, spark, tmp_path_factory):
+    data_dir = write_data_folder(tmp_path_factory.mktemp("unfenced"), **unfenced_tables())
+    return check_selected(request, spark, data_dir)
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_on_sample_data(spark, data_root, name):
-    check(spark, name, f"{data_root}/sf0.001")
+def test_on_sample_data(on_sample, name):
+    on_sample[name].result()
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_on_messy_data(spark, cluster_like, messy_dir, name):
-    assert check(spark, name, messy_dir)
+def test_on_messy_data(on_messy, name):
+    assert on_messy[name].result()
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if name != "curate_csv_uploads"])
-def test_on_empty_tables(spark, tmp_path, name):
-    check(spark, name, write_data_folder(tmp_path))
+def test_on_empty_tables(on_empty, name):
+    on_empty[name].result()
 
 
 def test_the_folder_job_stops_without_any_header(spark, tmp_path):
@@ -53,8 +93,8 @@ def test_the_folder_job_stops_without_any_header(spark, tmp_path):
         "customer_segments",
     ],
 )
-def test_without_fences(spark, tmp_path, name):
-    assert check(spark, name, write_data_folder(tmp_path, **unfenced_tables()))
+def test_without_fences(on_unfenced, name):
+    assert on_unfenced[name].result()
 
 
 @pytest.mark.parametrize(
@@ -65,5 +105,5 @@ def test_without_fences(spark, tmp_path, name):
         "customer_segments",
     ],
 )
-def test_estimates_and_models_keep_their_accuracy_on_more_data(spark, data_root, name):
-    check(spark, name, f"{data_root}/sf0.01")
+def test_estimates_and_models_keep_their_accuracy_on_more_data(on_larger_sample, name):
+    on_larger_sample[name].result()

@@ -16,7 +16,7 @@ from tests.support.builders import (
 )
 from tests.support.compare import rows_of
 from tests.support.expectations import check_query
-from tests.support.failures import stopped_before_storing
+from tests.support.failures import stopped_after_storing, stopped_before_storing
 from tests.support.messy import messy_tables
 from tillroll.datasets import landed_before
 from tillroll.operators.duplicates import COPIES, distinct_lines
@@ -58,14 +58,16 @@ def deliver(inbox, table, rows):
     pq.write_table(arrow_table(table, rows), inbox / f"{len(list(inbox.iterdir()))}.parquet")
 
 
-def feed_with_a_stop(inbox, table, start, last_stored_column):
-    """Deliver a table in three shuffled parts; the second batch fails before its last write."""
+def feed_with_stops(inbox, table, start, last_stored_column):
+    """Deliver a table in three shuffled parts; the second fails before and after its last write."""
     rows = random.Random(8).sample(TABLES[table], len(TABLES[table]))
     deliver(inbox, table, rows[0::3])
     start().awaitTermination()
     deliver(inbox, table, rows[1::3])
     with stopped_before_storing(last_stored_column):
         start().awaitTermination()
+    with stopped_after_storing(last_stored_column):
+        start().awaitTermination()
     deliver(inbox, table, rows[2::3])
     start().awaitTermination()
 
@@ -81,7 +83,7 @@ def test_curated_lines(spark, data_dir, fences, inbox, output):
     def start():
         return start_curation(stream_raw_lines(spark, str(inbox)), fences, output)
 
-    feed_with_a_stop(inbox, "raw_order_lines", start, "profit_per_unit")
+    feed_with_stops(inbox, "raw_order_lines", start, "profit_per_unit")
     curated = curated_table(spark, output).read().drop("line_key")
     check_query("stream_curate_frozen_fences", rows_of(curated), data_dir)
 
@@ -90,7 +92,7 @@ def test_dashboard_totals(spark, data_dir, fences, inbox, output):
     def start():
         return start_dashboard_totals(stream_raw_lines(spark, str(inbox)), fences, output)
 
-    feed_with_a_stop(inbox, "raw_order_lines", start, "loss_lines")
+    feed_with_stops(inbox, "raw_order_lines", start, "loss_lines")
     check_query("stream_dashboard_totals", rows_of(totals_table(spark, output).read()), data_dir)
 
 
@@ -98,7 +100,7 @@ def test_reject_counts(spark, data_dir, inbox, output):
     def start():
         return start_reject_counts(stream_raw_lines(spark, str(inbox)), output)
 
-    feed_with_a_stop(inbox, "raw_order_lines", start, "reject_rate")
+    feed_with_stops(inbox, "raw_order_lines", start, "reject_rate")
     counts = reject_counts_table(spark, output).read()
     check_query("stream_daily_reject_counts", rows_of(counts), data_dir)
 
@@ -107,7 +109,7 @@ def test_run_status(spark, data_dir, inbox, output):
     def start():
         return start_run_status(stream_polls(spark, str(inbox)), output)
 
-    feed_with_a_stop(inbox, "run_polls", start, "poll_count")
+    feed_with_stops(inbox, "run_polls", start, "poll_count")
     statuses = status_table(spark, output).read().drop("failed_polls", "first_final", "last_answered")
     check_query("stream_run_status", rows_of(statuses), data_dir)
 

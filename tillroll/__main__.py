@@ -1,3 +1,3 @@
-from tillroll.cli import main
+from tillroll.cli.main import main
 
 main()

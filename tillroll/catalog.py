@@ -23,3 +23,8 @@ def named_queries() -> dict[str, Query]:
                 if function.__module__ == found.name and parameters[:2] == ["spark", "data_dir"]:
                     queries[name] = function
     return queries
+
+
+def purpose(function: Callable) -> str:
+    """What a query or a job is for: the first line of its docstring."""
+    return inspect.getdoc(function).partition("\n")[0]

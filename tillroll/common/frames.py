@@ -33,6 +33,11 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores) if scan.rdd.getNumPartitions() <= cores else scan
 
 
+def drain(rows: DataFrame) -> None:
+    """Compute all rows and discard them, for the sake of what computing them does."""
+    rows.write.save(format="noop", mode="append")
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache rows for the length of a block. Lineage stays, so a lost block is computed again."""

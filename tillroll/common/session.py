@@ -1,7 +1,7 @@
 """The Spark session that the command line runs on, and settings that jobs borrow."""
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -30,11 +30,22 @@ def build_session(
 
 
 @contextmanager
-def batched_file_listing(spark: SparkSession) -> Iterator[None]:
-    """Have file streams look up each batch's files with one task per core, not one per file."""
-    previous = spark.conf.get(_LISTING_TASKS)
-    spark.conf.set(_LISTING_TASKS, min(int(previous), spark.sparkContext.defaultParallelism))
+def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change settings of a session for the length of a block."""
+    previous = {name: spark.conf.get(name, None) for name in settings}
     try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
         yield
     finally:
-        spark.conf.set(_LISTING_TASKS, previous)
+        for name, value in previous.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+def batched_file_listing(spark: SparkSession) -> AbstractContextManager[None]:
+    """Have file streams look up each batch's files with one task per core, not one per file."""
+    tasks = min(int(spark.conf.get(_LISTING_TASKS)), spark.sparkContext.defaultParallelism)
+    return configured(spark, {_LISTING_TASKS: str(tasks)})

@@ -5,12 +5,32 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Numbers as a spreadsheet shows them: $1,234.50, -1 200, (14.20) for a negative amount, and 20%.
+_UNSIGNED = r"[$£€]?(?:[1-9]\d{0,2}(?:[, ]\d{3})++|\d+)(?:\.\d+)?"
+_AMOUNT = rf"^(?:-?{_UNSIGNED}|\({_UNSIGNED}\))\z"
+_PERCENTAGE = r"^-?\d+(?:\.\d+)?%\z"
+
 
 def parse_number(text: Column) -> Column:
     """Read text as a double. Junk and NaN give null, infinities stay, minus zero becomes zero."""
     return F.nanvl(text.try_cast("double"), F.lit(None)) + 0.0
 
 
+def parse_formatted_amount(text: Column) -> Column:
+    """``parse_number`` that also takes currency signs, groups of three digits and brackets.
+
+    A comma that does not set off three digits, as in ``12,5``, is not guessed at.
+    """
+    plain = F.regexp_replace(F.replace(text, F.lit("("), F.lit("-")), r"[^-.\d]", "")
+    return parse_number(F.when(text.rlike(_AMOUNT), plain).otherwise(text))
+
+
+def parse_fraction(text: Column) -> Column:
+    """``parse_number`` that also takes ``20%`` as 0.2."""
+    hundredths = F.replace(text, F.lit("%"), F.lit("e-2"))
+    return parse_number(F.when(text.rlike(_PERCENTAGE), hundredths).otherwise(text))
+
+
 def is_finite(value: Column) -> Column:
     """Whether a value is neither infinite nor NaN."""
     return F.abs(value) < math.inf

@@ -1,6 +1,7 @@
 """Expressions over raw text fields."""
 
-from collections.abc import Sequence
+import string
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -9,15 +10,20 @@ from pyspark.sql import functions as F
 NULL_SPELLINGS = ("", "NULL", "null", "N/A", "n/a", "NA", "na", "NaN", "nan")
 
 
+def sql_array(texts: Iterable[str]) -> str:
+    """SQL for an array of constant texts that hold no quote or backslash."""
+    items = ", ".join(f"'{text}'" for text in texts)
+    return f"array({items})"
+
+
 def is_null_spelling(name: str) -> Column:
     """Whether the named column spells out a missing value; null where it is null already."""
-    # An IN list per field would generate a method too large for the JVM to compile.
-    return F.expr(f"array_contains(array{NULL_SPELLINGS}, `{name}`)")
+    return F.expr(_spells_null(name))
 
 
 def null_if_spelled(name: str) -> Column:
     """The named column with every spelling of a missing value turned into null."""
-    return F.when(~is_null_spelling(name), F.col(name))
+    return F.expr(f"if({_spells_null(name)}, NULL, `{name}`)")
 
 
 def fingerprint(names: Sequence[str]) -> Column:
@@ -28,3 +34,20 @@ def fingerprint(names: Sequence[str]) -> Column:
     """
     texts = ", ".join(f"coalesce(`{name}`, string(X'FE'))" for name in names)
     return F.unhex(F.sha2(F.expr(f"concat_ws(string(X'FF'), {texts})"), 256))
+
+
+def shape(text: Column) -> Column:
+    """Text with 9 for every ASCII digit and a for every ASCII letter, so that formats group."""
+    marks = "9" * len(string.digits) + "a" * len(string.ascii_letters)
+    return F.translate(text, string.digits + string.ascii_letters, marks)
+
+
+def mend_encoding(text: Column) -> Column:
+    """Undo the reading of UTF-8 as Latin-1, which turns é into Ã©. Other text stays as it is."""
+    original_bytes = F.when(~text.rlike(r"[^\x00-\xff]"), F.encode(text, "ISO-8859-1"))
+    return F.coalesce(F.try_validate_utf8(original_bytes.cast("string")), text)
+
+
+def _spells_null(name: str) -> str:
+    # An IN list per field would generate a method too large for the JVM to compile.
+    return f"array_contains({sql_array(NULL_SPELLINGS)}, `{name}`)"

@@ -65,5 +65,5 @@ def project_totals(totals: Mapping[int, float]) -> list[float]:
 
 
 def monthly_sales_forecast(spark: SparkSession, data_dir: str, year: int = 2024) -> DataFrame:
-    """``forecast_year`` for a data folder's curated lines."""
+    """A year of monthly sales per sub-category as forecast beforehand, beside what happened."""
     return forecast_year(load_curated(spark, data_dir, "sub_category"), year)

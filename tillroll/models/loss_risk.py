@@ -60,7 +60,7 @@ def _predictors() -> dict[str, Column]:
 
 
 def loss_risk_model(spark: SparkSession, data_dir: str, scored_from: int = 2024) -> DataFrame:
-    """Train on a data folder's order years before ``scored_from`` and score the later lines."""
+    """Each line's chance of a loss from the year ``scored_from`` on, learned from earlier years."""
     clean = load_traceable(spark, data_dir, "sub_category")
     curated = curate_with(clean, find_fences(clean))
     is_past = F.col("order_year") < scored_from

@@ -68,5 +68,5 @@ def _fit(points: DataFrame, segments: int) -> KMeansModel:
 
 
 def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``segment_customers`` for a data folder's curated lines."""
+    """Customers in five groups of similar buying habits, for campaigns to address."""
     return segment_customers(load_curated(spark, data_dir, "customer_id"))

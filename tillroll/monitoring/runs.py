@@ -71,6 +71,27 @@ def publish_lag(polls: DataFrame, uploads: DataFrame) -> DataFrame:
     )
 
 
+def overwrites(polls: DataFrame, uploads: DataFrame) -> DataFrame:
+    """Each successful run, and whether it replaced the output of a run that had seen more files.
+
+    All runs write to the same place, so a slow run undoes one that started later and ended sooner.
+    ``overtaken_by`` names the first such run to end.
+    """
+    successes = _started_runs(polls, uploads).where(F.col("state") == SUCCEEDED)
+    columns = ["upload_id", "run_id", "run_started_at", "finished_at"]
+    # Runs that start together see the same files. With the slowest first, none overtakes another.
+    latest_first = [F.desc("run_started_at"), F.desc("finished_at"), "upload_id"]
+    walked = with_running(
+        stage(successes.select(columns), "successes"),
+        keys=[],
+        order=latest_first,
+        first_to_end=running_min(F.struct("finished_at", "run_id")),
+    )
+    is_stale = F.col("first_to_end.finished_at") < F.col("finished_at")
+    overtaken_by = F.when(is_stale, F.col("first_to_end.run_id"))
+    return walked.select(*columns, is_stale.alias("is_stale"), overtaken_by.alias("overtaken_by"))
+
+
 def _started_runs(polls: DataFrame, uploads: DataFrame) -> DataFrame:
     """The uploads that started a run, each with that run's ``state`` and ``finished_at``."""
     statuses = run_statuses(polls.distinct()).select("run_id", "state", "finished_at")
@@ -79,15 +100,20 @@ def _started_runs(polls: DataFrame, uploads: DataFrame) -> DataFrame:
 
 
 def run_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``outcomes`` of a data folder's runs."""
+    """How each run ended and how long it took, worked out from the log of status polls."""
     return outcomes(read_polls(spark, data_dir), read_uploads(spark, data_dir))
 
 
 def daily_run_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``daily_health`` of a data folder's runs."""
+    """Successes, failures, durations and bytes per day, for whoever operates the job."""
     return daily_health(read_polls(spark, data_dir), read_uploads(spark, data_dir))
 
 
 def upload_publish_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``publish_lag`` of a data folder's uploads."""
+    """How long each file took to reach the dashboard, and whether it missed its own run."""
     return publish_lag(read_polls(spark, data_dir), read_uploads(spark, data_dir))
+
+
+def stale_overwrites(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Successful runs, flagged where they put older data over that of a run that started later."""
+    return overwrites(read_polls(spark, data_dir), read_uploads(spark, data_dir))

@@ -6,15 +6,15 @@ are row-local, so they apply to streams as they do to tables.
 """
 
 import operator
-from collections.abc import Iterable, Sequence
-from functools import reduce
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.common.frames import with_costly_columns
 from tillroll.functions.dates import parse_date
-from tillroll.functions.numbers import parse_number
+from tillroll.functions.numbers import parse_formatted_amount, parse_fraction, parse_number
 from tillroll.functions.text import null_if_spelled
 from tillroll.operators.duplicates import COPIES, first_copies
 from tillroll.schema import DATES, FIELDS, MEASURES, REQUIRED_FIELDS
@@ -30,21 +30,32 @@ REJECT_REASONS = (NULL_MEASURE, BAD_MEASURE, BAD_DATE, SHIP_BEFORE_ORDER)
 REASON = "_reject_reason"
 PARSED = {name: f"_parsed_{name}" for name in MEASURES + DATES}
 
+# How each measure and date is read from its text. A reader gives null for what it cannot read.
+Readers = Mapping[str, Callable[[Column], Column]]
+MEASURE_READERS = dict.fromkeys(MEASURES, parse_number)
+DATE_READERS = dict.fromkeys(DATES, parse_date)
+ISO_DATE_READERS = dict.fromkeys(DATES, partial(parse_date, iso_dates=True))
+FORMATTED_NUMBER_READERS = {
+    "sales": parse_formatted_amount,
+    "quantity": parse_formatted_amount,
+    "discount": parse_fraction,
+    "profit": parse_formatted_amount,
+}
 
-def judge(lines: DataFrame, iso_dates: bool = False) -> DataFrame:
-    """Add the ``PARSED`` measures and dates, and the ``REASON``, which is null for a good line."""
-    parsed = with_costly_columns(lines, parsed_measures() | parsed_dates(iso_dates))
-    return parsed.withColumn(REASON, F.coalesce(measure_fault(), date_fault()))
 
+def judge(lines: DataFrame, readers: Readers | None = None) -> DataFrame:
+    """Add the ``PARSED`` measures and dates, and the ``REASON``, which is null for a good line.
 
-def parsed_measures() -> dict[str, Column]:
-    """The four measures as numbers, under their ``PARSED`` names."""
-    return {PARSED[name]: parse_number(F.col(name)) for name in MEASURES}
+    ``readers`` take the place of the usual readers of the fields that they name.
+    """
+    readers = {**MEASURE_READERS, **DATE_READERS, **(readers or {})}
+    parsed = with_costly_columns(lines, parsed_columns(readers))
+    return parsed.withColumn(REASON, F.coalesce(measure_fault(), date_fault()))
 
 
-def parsed_dates(iso_dates: bool = False) -> dict[str, Column]:
-    """The two dates as dates, under their ``PARSED`` names."""
-    return {PARSED[name]: parse_date(F.col(name), iso_dates) for name in DATES}
+def parsed_columns(readers: Readers) -> dict[str, Column]:
+    """What some readers make of their fields, under the fields' ``PARSED`` names."""
+    return {PARSED[name]: read(F.col(name)) for name, read in readers.items()}
 
 
 def measure_fault() -> Column:

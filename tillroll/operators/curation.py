@@ -17,6 +17,7 @@ from tillroll.functions.features import feature_columns
 from tillroll.functions.numbers import is_outside
 from tillroll.operators.cleaning import (
     BAD_DATE,
+    ISO_DATE_READERS,
     REASON,
     REJECT_REASONS,
     judge,
@@ -114,8 +115,14 @@ def run_curation(
     """
     require_columns(raw.columns)
     fields = fields or [name for name in FIELDS if name in raw.columns]
-    distinct = distinct_lines(raw, fields, with_required(fields if keep is None else keep))
-    judged = stage(typed(judge(distinct, rules.iso_dates)), "judged-lines")
+    carried = with_required(fields if keep is None else keep)
+    return curate_distinct(distinct_lines(raw, fields, carried), rules)
+
+
+def curate_distinct(distinct: DataFrame, rules: Rules = Rules()) -> Curation:
+    """``run_curation`` for raw lines whose repeats are gone already and counted in ``COPIES``."""
+    readers = ISO_DATE_READERS if rules.iso_dates else None
+    judged = stage(typed(judge(distinct, readers)), "judged-lines")
     fences = find_fences(_without_rejects(judged), rules.exact_quartiles, rules.iqr_factor)
     return Curation(judged, fences)
 

@@ -37,7 +37,7 @@ def _latest_versions(versions: DataFrame) -> DataFrame:
 
 
 def upsert_corrected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The table that results when a data folder's clean lines are applied year by year."""
+    """The current version of each order line, after corrections are applied year by year."""
     path = scratch_path(spark, "current-lines")
     for year, batch in yearly_batches(clean_lines(read_raw_lines(spark, data_dir))):
         apply_corrections(batch, path, year)

@@ -16,14 +16,14 @@ def curate_table(raw: DataFrame, output: str, rules: Rules = Rules()) -> Curatio
 
 
 def curate_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The curated table of a data folder, as ``curate_table`` writes it with exact fences."""
+    """The table that all reports read: clean lines, clipped to exact fences, with features."""
     output = scratch_path(spark, "curated")
     curate_table(read_raw_lines(spark, data_dir), output)
     return spark.read.parquet(output)
 
 
 def export_dashboard_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A data folder's curated lines as the dashboard gets them: exported as CSV and read back."""
+    """The curated lines as the dashboard gets them: exported as CSV and read back."""
     folder = scratch_path(spark, "export")
     write_export(run_curation(read_raw_lines(spark, data_dir)).curated(), folder)
     return read_export(spark, folder)

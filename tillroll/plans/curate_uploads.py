@@ -110,13 +110,16 @@ def _log_cleaning(run: Curation) -> None:
 
 
 def curate_csv_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run ``curate_folder`` on a data folder's archived files; the rows before CSV trims them."""
+    """The whole batch job on the uploaded files, read by position: the rows that it exports.
+
+    They are returned as they were before the CSV writer trimmed their text.
+    """
     run = curate_folder(spark, restored_folder(spark, data_dir), scratch_path(spark, "dashboard"))
     return run.curated().to(StructType.fromDDL(CURATED_SCHEMA))
 
 
 def curate_validated_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run ``curate_valid_files`` on a data folder's archived files; the rows, without extras."""
+    """The whole batch job behind a validation layer, which keeps odd layouts from misaligning."""
     output = scratch_path(spark, "validated")
     curate_valid_files(spark, restored_folder(spark, data_dir), output)
     return spark.read.schema(CURATED_SCHEMA).parquet(f"{output}/curated")

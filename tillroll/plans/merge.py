@@ -49,7 +49,7 @@ class LineStore:
 
 
 def merge_new_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ledger of a new ``LineStore`` that is given a data folder's lines year by year."""
+    """What each year's uploads add to a store of clean lines that is never rebuilt."""
     store = LineStore(spark, scratch_path(spark, "line-store"))
     for year, batch in yearly_batches(spread(read_raw_lines(spark, data_dir))):
         store.merge(year, batch)

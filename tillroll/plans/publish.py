@@ -20,7 +20,7 @@ _REVENUE_BANDS = """
 """
 
 
-def publish(curated: DataFrame, path: str, table: str = DEFAULT_TABLE) -> None:
+def publish_table(curated: DataFrame, path: str, table: str = DEFAULT_TABLE) -> None:
     """Replace a table in the session's catalog with Parquet at ``path``, a folder per year."""
     location = qualified(curated.sparkSession, path)
     writer = curated.write.options(path=location, partitionOverwriteMode="static")
@@ -34,6 +34,7 @@ def latest_year_bands(spark: SparkSession, table: str = DEFAULT_TABLE) -> DataFr
 
 
 def publish_sql_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``publish`` a data folder's curated lines and answer ``latest_year_bands`` from the table."""
-    publish(run_curation(read_raw_lines(spark, data_dir)).curated(), scratch_path(spark, "published"))
+    """The latest year's revenue bands, answered from the table that SQL users get."""
+    curated = run_curation(read_raw_lines(spark, data_dir)).curated()
+    publish_table(curated, scratch_path(spark, "published"))
     return latest_year_bands(spark)

@@ -1,10 +1,19 @@
-"""Keeping rejected lines so that they can be mended, and recovering those with ISO dates."""
+"""Keeping rejected lines so that they can be mended, and recovering them under wider rules."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.common.filesystem import require_apart
 from tillroll.common.scratch import scratch_path
-from tillroll.operators.cleaning import accepted, clean_lines, judge, rejected, rejected_lines
+from tillroll.operators.cleaning import (
+    FORMATTED_NUMBER_READERS,
+    ISO_DATE_READERS,
+    Readers,
+    accepted,
+    clean_lines,
+    judge,
+    rejected,
+    rejected_lines,
+)
 from tillroll.sources.sinks import replace_table
 from tillroll.sources.tables import read_raw_lines
 
@@ -15,8 +24,8 @@ def split_lines(raw: DataFrame, output: str) -> DataFrame:
     return replace_table(rejected_lines(raw), f"{output}/quarantine")
 
 
-def recover_iso_dates(spark: SparkSession, quarantine: str, output: str) -> DataFrame:
-    """Judge a quarantine table again with ISO dates allowed, and return the recovered lines.
+def recover_lines(spark: SparkSession, quarantine: str, output: str, readers: Readers) -> DataFrame:
+    """Judge a quarantine table again with more lenient readers, and return the recovered lines.
 
     They go to ``output/recovered``. The lines that still fail go to ``output/quarantine``, with
     the reason that now applies. The given table stays as it is, so a stopped run loses nothing.
@@ -24,18 +33,28 @@ def recover_iso_dates(spark: SparkSession, quarantine: str, output: str) -> Data
     recovered, remaining = f"{output}/recovered", f"{output}/quarantine"
     require_apart(spark, quarantine, recovered)
     require_apart(spark, quarantine, remaining)
-    judged = judge(spark.read.parquet(quarantine).drop("reject_reason"), iso_dates=True)
+    judged = judge(spark.read.parquet(quarantine).drop("reject_reason"), readers)
     replace_table(rejected(judged), remaining)
     return replace_table(accepted(judged), recovered)
 
 
+def _quarantine_and_recover(raw: DataFrame, readers: Readers) -> DataFrame:
+    spark = raw.sparkSession
+    quarantine = scratch_path(spark, "quarantine")
+    replace_table(rejected_lines(raw), quarantine)
+    return recover_lines(spark, quarantine, scratch_path(spark, "recovery"), readers)
+
+
 def quarantine_rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The quarantine that ``split_lines`` writes for a data folder."""
+    """The lines that cleaning drops, as uploaded and with the reason, for uploaders to mend."""
     return split_lines(read_raw_lines(spark, data_dir), scratch_path(spark, "split"))
 
 
 def replay_iso_dated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lines that ``recover_iso_dates`` gets back from a data folder's quarantine."""
-    quarantine = scratch_path(spark, "quarantine")
-    replace_table(rejected_lines(read_raw_lines(spark, data_dir)), quarantine)
-    return recover_iso_dates(spark, quarantine, scratch_path(spark, "recovery"))
+    """The quarantined lines that become usable once dates may be written as yyyy-MM-dd."""
+    return _quarantine_and_recover(read_raw_lines(spark, data_dir), ISO_DATE_READERS)
+
+
+def replay_formatted_number_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quarantined lines that become usable once $1,234, (14.20) and 20% count as numbers."""
+    return _quarantine_and_recover(read_raw_lines(spark, data_dir), FORMATTED_NUMBER_READERS)

@@ -9,20 +9,21 @@ from pyspark.sql import functions as F
 from tillroll.common.filesystem import is_complete
 from tillroll.common.scratch import scratch_path, stage
 from tillroll.datasets import BASELINE_END, landed_before
-from tillroll.operators.curation import Rules, run_curation
-from tillroll.operators.duplicates import LINE_KEY, line_key
-from tillroll.schema import CLIPPED_MEASURES, FIELDS
+from tillroll.operators.curation import Rules, curate_distinct
+from tillroll.operators.duplicates import LINE_KEY, distinct_lines, line_key
+from tillroll.schema import CLIPPED_MEASURES, FIELDS, require_columns
 from tillroll.sources.sinks import replace_table
 from tillroll.sources.tables import read_raw_lines
 
 
-def rebuild(raw: DataFrame, output: str, rules: Rules = Rules()) -> DataFrame:
+def rebuild_table(raw: DataFrame, output: str, rules: Rules = Rules()) -> DataFrame:
     """Replace the curated table at ``output``, and compare old and new per order year.
 
     The table carries each line's ``line_key``, by which the next rebuild knows the line again.
     """
     spark = raw.sparkSession
-    curated = run_curation(raw.select("*", line_key()), rules, [*FIELDS, LINE_KEY]).curated()
+    require_columns(raw.columns, FIELDS)
+    curated = curate_distinct(distinct_lines(raw).select("*", line_key()), rules).curated()
     if is_complete(spark, output):
         before = stage(_published(spark.read.parquet(output), "before"), "published")
     else:
@@ -48,7 +49,7 @@ def _published(curated: DataFrame, name: str) -> DataFrame:
 def rebuild_after_new_uploads(
     spark: SparkSession, data_dir: str, new_from: str = BASELINE_END
 ) -> DataFrame:
-    """What changes when a table built before the day ``new_from`` is rebuilt from everything."""
+    """What a rebuild adds and restates, per year, after the uploads since ``new_from``."""
     raw, output = read_raw_lines(spark, data_dir), scratch_path(spark, "curated")
-    rebuild(landed_before(raw, new_from), output)
-    return rebuild(raw, output)
+    rebuild_table(landed_before(raw, new_from), output)
+    return rebuild_table(raw, output)

@@ -47,7 +47,7 @@ def read_run_log(spark: SparkSession, path: str) -> DataFrame:
 
 
 def run_step_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The steps that the run log holds after one run of ``curate_table`` on a data folder."""
+    """How many rows each step of a run received, removed and passed on, from the run log."""
     path, output = scratch_path(spark, "run-log"), scratch_path(spark, "curated")
     raw = read_raw_lines(spark, data_dir)
     record_run(spark, path, uuid.uuid4().hex, lambda: curate_table(raw, output))

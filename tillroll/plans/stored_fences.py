@@ -34,5 +34,5 @@ def read_fences(spark: SparkSession, path: str) -> Fences:
 
 
 def iqr_fences_exact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The table that ``store_fences`` writes for a data folder."""
+    """Reproducible quartiles and fences with the values they clip, as stored for later runs."""
     return store_fences(read_raw_lines(spark, data_dir), scratch_path(spark, "fences"))

@@ -1,72 +1,100 @@
-"""Why dates cost rows: the forms that cannot be read, and uploads written day first."""
+"""Uploads whose dashed dates were written day first: finding them, and reading them properly.
 
-import string
+Read month first, such an upload loses the lines dated after the 12th of a month. Worse, it keeps
+most of the others under a wrong date, and nothing in the curated table shows it.
+"""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.common.frames import with_costly_columns
+from tillroll.common.scratch import stage
 from tillroll.functions.dates import is_dashed, parse_date, parse_day_first
-from tillroll.functions.text import null_if_spelled
-from tillroll.operators.cleaning import BAD_DATE, REASON, judge
-from tillroll.operators.duplicates import distinct_lines
+from tillroll.operators.cleaning import accepted, judge
+from tillroll.operators.duplicates import first_copies
 from tillroll.schema import DATES
 from tillroll.sources.tables import read_raw_lines
 
-
-def unreadable_date_shapes(raw: DataFrame) -> DataFrame:
-    """The unreadable dates of lines rejected for them, counted by column and shape of text.
-
-    A shape writes 9 for every digit and a for every letter; a missing date has the shape ''.
-    """
-    lines = distinct_lines(judge(raw).where(F.col(REASON) == BAD_DATE), keep=DATES)
-    dates = lines.unpivot([], list(DATES), "field_name", "text")
-    text = null_if_spelled("text")
-    shape = F.translate(
-        text,
-        string.digits + string.ascii_letters,
-        "9" * len(string.digits) + "a" * len(string.ascii_letters),
-    )
-    return (
-        dates.where(parse_date(F.col("text")).isNull())
-        .groupBy("field_name", F.coalesce(shape, F.lit("")).alias("shape"))
-        .agg(F.count("*").alias("failure_count"), F.min(text).alias("example"))
-    )
+# A few dates that are real only day first may be typing errors; this many are a habit.
+CONVINCING_DATES = 10
 
 
 def day_first_evidence(raw: DataFrame) -> DataFrame:
     """Per upload, how its dashed dates can be read, and the lines that each reading inverts."""
-    readings = {}
-    for name in DATES:
-        readings[f"{name}_dashed"] = is_dashed(F.col(name))
-        readings[f"{name}_usual"] = parse_date(F.col(name))
-        readings[f"{name}_swapped"] = parse_day_first(F.col(name))
-
-    def dashed_values(condition: str) -> Column:
-        """Count over both dates; ``{0}`` in the condition stands for the date's name."""
-        counts = (f"count_if({name}_dashed AND {condition.format(name)})" for name in DATES)
-        return F.expr(" + ".join(counts))
-
-    ordered, shipped = (F.coalesce(f"{name}_swapped", f"{name}_usual") for name in DATES)
+    readings = {f"{name}_readings": _readings(F.col(name)) for name in DATES}
+    ordered, shipped = map(F.col, readings)
+
+    def dates_that_are(kind: str) -> Column:
+        return (F.count_if(_kind(ordered) == kind) + F.count_if(_kind(shipped) == kind)).alias(kind)
+
+    def preferring_day_first(date: Column) -> Column:
+        return F.coalesce(date["day_first"], date["month_first"])
+
     return (
         with_costly_columns(raw, readings)
         .groupBy("upload_id")
         .agg(
-            dashed_values("{0}_usual IS NOT NULL AND {0}_swapped IS NULL").alias("month_first_only"),
-            dashed_values("{0}_usual IS NULL AND {0}_swapped IS NOT NULL").alias("day_first_only"),
-            dashed_values("{0}_usual != {0}_swapped").alias("ambiguous_values"),
-            F.expr("count_if(ship_date_usual < order_date_usual)").alias("inverted_lines"),
-            F.count_if(shipped < ordered).alias("inverted_if_day_first"),
+            dates_that_are("month_first_only"),
+            dates_that_are("day_first_only"),
+            dates_that_are("ambiguous_values"),
+            F.count_if(shipped["month_first"] < ordered["month_first"]).alias("inverted_lines"),
+            F.count_if(preferring_day_first(shipped) < preferring_day_first(ordered)).alias(
+                "inverted_if_day_first"
+            ),
         )
         .withColumn("looks_day_first", F.col("day_first_only") > F.col("month_first_only"))
     )
 
 
-def date_parse_failures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``unreadable_date_shapes`` of a data folder's raw lines."""
-    return unreadable_date_shapes(read_raw_lines(spark, data_dir))
+def read_day_first(raw: DataFrame, convincing_dates: int = CONVINCING_DATES) -> DataFrame:
+    """The clean lines of the uploads that are plainly day first, with dashed dates read that way.
+
+    ``usual_outcome`` tells what the usual rules make of each: 'rejected', 'misdated' or 'same'.
+    """
+    is_convincing = F.col("looks_day_first") & (F.col("day_first_only") >= convincing_dates)
+    uploads = stage(day_first_evidence(raw).where(is_convincing).select("upload_id"), "day-first")
+    lines = first_copies(raw.join(uploads, "upload_id", "left_semi"))
+
+    usual_dates = {f"usual_{name}": parse_date(F.col(name)) for name in DATES}
+    readers = dict.fromkeys(DATES, _parse_preferring_day_first)
+    clean = accepted(judge(lines.withColumns(usual_dates), readers))
+
+    ordered, shipped = map(F.col, usual_dates)
+    outcome = (
+        F.when((ordered == F.col("order_date")) & (shipped == F.col("ship_date")), "same")
+        .when(ordered <= shipped, "misdated")
+        .otherwise("rejected")
+    )
+    return clean.withColumn("usual_outcome", outcome).drop(*usual_dates)
+
+
+def _readings(text: Column) -> Column:
+    return F.struct(
+        is_dashed(text).alias("is_dashed"),
+        parse_date(text).alias("month_first"),
+        parse_day_first(text).alias("day_first"),
+    )
+
+
+def _kind(date: Column) -> Column:
+    """What a date's ``_readings`` say about the order of day and month; null if they say nothing."""
+    month_first, day_first = date["month_first"], date["day_first"]
+    return (
+        F.when(month_first != day_first, "ambiguous_values")
+        .when(month_first.isNull() & day_first.isNotNull(), "day_first_only")
+        .when(date["is_dashed"] & month_first.isNotNull() & day_first.isNull(), "month_first_only")
+    )
+
+
+def _parse_preferring_day_first(text: Column) -> Column:
+    return F.coalesce(parse_day_first(text), parse_date(text))
 
 
 def day_first_date_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``day_first_evidence`` of a data folder's raw lines."""
+    """Per upload, the evidence that its dashed dates are day first, and what that would change."""
     return day_first_evidence(read_raw_lines(spark, data_dir))
+
+
+def reread_day_first_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines of day-first uploads with their true dates, and which a usual run gets wrong."""
+    return read_day_first(read_raw_lines(spark, data_dir))

@@ -104,37 +104,37 @@ def repeated_files(files: DataFrame) -> DataFrame:
 
 
 def scan_csv_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The records of all archived files, read from a folder by position as the batch job does."""
+    """The records of all files as text, read from a folder by position as the batch job does."""
     records = read_by_position(spark, restored_folder(spark, data_dir))
     return records.select(restored_upload_id("_file"), *FIELDS)
 
 
 def union_uploads_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The records of all valid archived files, with their columns matched by name."""
+    """The records of all valid files in one table, however their columns were arranged."""
     pieces = archived_pieces(read_archived_files(spark, data_dir))
     return records_by_name(with_header(pieces), "upload_id").drop("record_no")
 
 
 def normalise_headers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``header_columns`` of a data folder's archived files."""
+    """Each file's column titles as safe names, flagged where two would collide."""
     return header_columns(read_archived_files(spark, data_dir))
 
 
 def validate_required_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``header_verdicts`` of a data folder's archived files."""
+    """Which files can be curated, and what the others lack, before any record is cleaned."""
     return header_verdicts(read_archived_files(spark, data_dir))
 
 
 def header_layout_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``layouts`` of a data folder's archived files."""
+    """Which column layouts came when, and how many records a read by position misaligns."""
     return layouts(archived_pieces(read_archived_files(spark, data_dir)))
 
 
 def csv_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``file_damage`` of a data folder's archived files."""
+    """Files that a lenient read damages silently: other encodings, and short or long records."""
     return file_damage(archived_pieces(read_archived_files(spark, data_dir)))
 
 
 def duplicate_file_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``repeated_files`` among a data folder's archived files."""
+    """Files that were sent again unchanged, which every run reads for nothing."""
     return repeated_files(read_archived_files(spark, data_dir))

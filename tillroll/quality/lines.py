@@ -6,14 +6,16 @@ from pyspark.sql import functions as F
 from tillroll.common.frames import spread
 from tillroll.functions.text import is_null_spelling
 from tillroll.operators.cleaning import (
+    DATE_READERS,
+    MEASURE_READERS,
+    Readers,
     clean_lines,
     date_fault,
     measure_fault,
-    parsed_dates,
-    parsed_measures,
+    parsed_columns,
 )
 from tillroll.operators.duplicates import COPIES, distinct_lines
-from tillroll.schema import DATES, FIELDS, MEASURES
+from tillroll.schema import FIELDS
 from tillroll.sources.tables import read_raw_lines
 
 _PLACE = ("upload_id", "record_no")
@@ -21,16 +23,18 @@ _PLACE = ("upload_id", "record_no")
 
 def measure_readings(raw: DataFrame) -> DataFrame:
     """Each raw row's measures as numbers, with a status that tells missing from unreadable."""
-    return _readings(raw, parsed_measures(), measure_fault()).toDF(*_PLACE, *MEASURES, "status")
+    return _readings(raw, MEASURE_READERS, measure_fault())
 
 
 def date_readings(raw: DataFrame) -> DataFrame:
     """Each raw row's dates, with a status that tells unreadable from shipped before ordered."""
-    return _readings(raw, parsed_dates(), date_fault()).toDF(*_PLACE, *DATES, "status")
+    return _readings(raw, DATE_READERS, date_fault())
 
 
-def _readings(raw: DataFrame, parsed: dict[str, Column], fault: Column) -> DataFrame:
-    return raw.withColumns(parsed).select(*_PLACE, *parsed, F.coalesce(fault, F.lit("ok")))
+def _readings(raw: DataFrame, readers: Readers, fault: Column) -> DataFrame:
+    parsed = parsed_columns(readers)
+    readings = raw.withColumns(parsed).select(*_PLACE, *parsed, F.coalesce(fault, F.lit("ok")))
+    return readings.toDF(*_PLACE, *readers, "status")
 
 
 def field_profile(raw: DataFrame) -> DataFrame:
@@ -64,25 +68,25 @@ def field_profile(raw: DataFrame) -> DataFrame:
 
 
 def clean_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A data folder's distinct, valid and typed lines, unclipped."""
+    """The distinct, valid and typed lines with their true values, before any clipping."""
     return clean_lines(read_raw_lines(spark, data_dir))
 
 
 def drop_duplicate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A data folder's distinct raw lines, valid or not, and how often each was sent."""
+    """Each raw line once, with its number of copies, so that sending a file again is harmless."""
     return distinct_lines(read_raw_lines(spark, data_dir)).withColumnRenamed(COPIES, "copy_count")
 
 
 def parse_measures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``measure_readings`` of a data folder's raw lines."""
+    """The four measures of each raw row as numbers, telling missing values from junk."""
     return measure_readings(read_raw_lines(spark, data_dir))
 
 
 def parse_mixed_dates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``date_readings`` of a data folder's raw lines."""
+    """Both dates of each raw row, read month first, and whether it ships before its order."""
     return date_readings(read_raw_lines(spark, data_dir))
 
 
 def raw_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``field_profile`` of a data folder's raw lines."""
+    """Nulls, stray blanks, variety and length of each raw field: a first look at the input."""
     return field_profile(spread(read_raw_lines(spark, data_dir)))

@@ -86,24 +86,24 @@ def fence_history(clean: DataFrame) -> DataFrame:
 
 
 def iqr_fences_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A data folder's fences from estimated quartiles, as the batch job finds them."""
+    """Quartiles and fences from a single pass, within one percent in rank, as in the batch job."""
     return fence_table(spark, find_fences(load_clean(spark, data_dir), exact=False))
 
 
 def clipped_value_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``clipped_values`` of a data folder's clean lines under their exact fences."""
+    """Every value that clipping changes, with the original that the curated table has lost."""
     clean = load_traceable(spark, data_dir, "order_id")
     return clipped_values(clean, find_fences(clean))
 
 
 def remove_outlier_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A data folder's clean lines ``without_outliers`` under their exact fences."""
+    """The clean lines without outliers, for analyses that must not see clipped values."""
     clean = load_traceable(spark, data_dir, *FIELDS)
     return without_outliers(clean, find_fences(clean))
 
 
 def winsorise_by_sub_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A data folder's measures clipped per sub-category, which spares ordinary costly goods."""
+    """Measures clipped to their own sub-category's fences, which spares ordinary costly goods."""
     clipped = clip_within_groups(load_traceable(spark, data_dir, "sub_category"), ["sub_category"])
     return clipped.select(
         "upload_id", "record_no", "sub_category", *CLIPPED_MEASURES, "was_clipped"
@@ -111,11 +111,11 @@ def winsorise_by_sub_category(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clipping_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``clipping_reconciliation`` of a data folder's clean lines under their exact fences."""
+    """True and clipped totals side by side, to reconcile the dashboard with the books."""
     run = load_curation(spark, data_dir, "category")
     return clipping_reconciliation(run.clean(), run.fences)
 
 
 def fence_drift_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``fence_history`` of a data folder's clean lines."""
+    """How the fences move as uploads pile up, to tell when stored ones need refreshing."""
     return fence_history(clean_lines(read_raw_lines(spark, data_dir), keep=()))

@@ -109,5 +109,5 @@ def _any_of(conditions: Iterable[str]) -> Column:
 
 
 def trim_outliers_until_stable(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``trimming_history`` of a data folder's clean lines."""
+    """Outlier removal repeated until none is left: each measure's stable range and its cost."""
     return trimming_history(load_clean(spark, data_dir))

@@ -89,20 +89,20 @@ def overlap_groups(raw: DataFrame) -> DataFrame:
 
 
 def line_provenance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``provenance`` of a data folder's clean lines."""
+    """Each clean line traced to the file that first brought it, and how often it was sent."""
     return provenance(read_raw_lines(spark, data_dir), read_uploads(spark, data_dir))
 
 
 def upload_quality_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``scorecard`` of a data folder's uploads."""
+    """For each uploader to see: how many lines were new and usable, repeated or rejected."""
     return scorecard(read_raw_lines(spark, data_dir), read_uploads(spark, data_dir))
 
 
 def conflicting_line_versions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``version_conflicts`` among a data folder's raw lines."""
+    """Order lines that the dashboard counts more than once because their versions differ."""
     return version_conflicts(read_raw_lines(spark, data_dir))
 
 
 def overlapping_upload_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``overlap_groups`` of a data folder's uploads."""
+    """Uploads grouped by the lines they share, so that related files are looked at together."""
     return overlap_groups(read_raw_lines(spark, data_dir))

@@ -76,10 +76,10 @@ def cohort_retention(curated: DataFrame) -> DataFrame:
 
 
 def customer_value_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``customer_value`` of a data folder's curated lines."""
+    """How recently, how often and for how much each customer buys, and their longest pause."""
     return customer_value(load_curated(spark, data_dir, "customer_id", "customer_name", "order_id"))
 
 
 def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``cohort_retention`` of a data folder's curated lines."""
+    """How many of each month's new customers come back in later months, and what they spend."""
     return cohort_retention(load_curated(spark, data_dir, "customer_id"))

@@ -80,11 +80,11 @@ def activity_estimates(curated: DataFrame) -> DataFrame:
 
 
 def dashboard_kpi_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``kpi_cube`` of a data folder's curated lines."""
+    """The headline figures for every setting of the year, region, segment and category filters."""
     fields = ("region", "segment", "category", "order_id", "customer_id")
     return kpi_cube(load_curated(spark, data_dir, *fields))
 
 
 def approx_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``activity_estimates`` of a data folder's curated lines."""
+    """Estimated customers and orders per region, month and year, for tiles that must be cheap."""
     return activity_estimates(load_dated(spark, data_dir, "region", "customer_id", "order_id"))

@@ -55,10 +55,10 @@ def delivery_times(curated: DataFrame) -> DataFrame:
 
 
 def order_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``order_totals`` of a data folder's curated lines."""
+    """The curated lines rolled up to orders, with value, size and processing time."""
     return order_totals(load_curated(spark, data_dir, "order_id", "customer_id", "product_id"))
 
 
 def delivery_by_ship_mode(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``delivery_times`` of a data folder's curated lines."""
+    """Typical and worst days from order to shipping, to compare shipping services."""
     return delivery_times(load_dated(spark, data_dir, "ship_mode", "region"))

@@ -51,10 +51,10 @@ def sales_pareto(curated: DataFrame) -> DataFrame:
 
 
 def top_and_bottom_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``profit_extremes`` of a data folder's curated lines."""
+    """The ten products that earn most and the ten that earn least in each category."""
     return profit_extremes(load_curated(spark, data_dir, "category", "product_id", "product_name"))
 
 
 def product_sales_pareto(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``sales_pareto`` of a data folder's curated lines."""
+    """All products by sales with their cumulative share, to show how few bring in the most."""
     return sales_pareto(load_curated(spark, data_dir, "product_id"))

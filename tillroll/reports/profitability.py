@@ -68,20 +68,20 @@ def margin_percentiles(curated: DataFrame) -> DataFrame:
 
 
 def category_profit_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``category_rollup`` of a data folder's curated lines."""
+    """Sales and profit from the grand total down to sub-categories, for drilling down."""
     return category_rollup(load_curated(spark, data_dir, "category", "sub_category"))
 
 
 def state_sales_shares(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``state_shares`` of a data folder's curated lines."""
+    """Sales and profit per state for a map, with each state's share and rank in its region."""
     return state_shares(load_curated(spark, data_dir, "country", "region", "state", "order_id"))
 
 
 def discount_band_profitability(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``discount_profitability`` of a data folder's curated lines."""
+    """Losses per sub-category and discount band, to show where discounts go too far."""
     return discount_profitability(load_curated(spark, data_dir, "sub_category"))
 
 
 def approx_margin_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``margin_percentiles`` of a data folder's curated lines."""
+    """The estimated spread of margins per sub-category and discount band, for box plots."""
     return margin_percentiles(load_curated(spark, data_dir, "sub_category"))

@@ -80,15 +80,15 @@ def weekday_matrix(curated: DataFrame) -> DataFrame:
 
 
 def monthly_sales_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``monthly_trend`` of a data folder's curated lines."""
+    """Each category's monthly sales beside earlier periods, to tell growth from season."""
     return monthly_trend(load_curated(spark, data_dir, "category"))
 
 
 def rolling_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``rolling_sales`` of a data folder's curated lines."""
+    """Each region's daily sales, smoothed over 7 and 28 days, and its active customers."""
     return rolling_sales(load_curated(spark, data_dir, "region", "customer_id"))
 
 
 def weekday_revenue_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``weekday_matrix`` of a data folder's curated lines."""
+    """Sales by day of the week for each quarter and revenue band, laid out for a heat map."""
     return weekday_matrix(load_curated(spark, data_dir))

@@ -66,15 +66,15 @@ def log_validation_report(curated: DataFrame) -> None:
 
 
 def numeric_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``summary_statistics`` of a data folder's curated lines."""
+    """Count, mean, deviation and range of six curated columns, to check a run's plausibility."""
     return summary_statistics(load_curated(spark, data_dir))
 
 
 def value_distributions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``distributions`` of a data folder's curated lines."""
+    """Curated lines per band, loss flag, year and category, to spot a lopsided run."""
     return distributions(load_curated(spark, data_dir, "category"))
 
 
 def feature_null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``null_counts`` of a data folder's curated lines."""
+    """The number of curated lines, and of those for which a feature could not be computed."""
     return null_counts(load_curated(spark, data_dir))

@@ -113,7 +113,7 @@ def _frozen_fences(raw: DataFrame, day: str, output: str) -> Fences:
 def stream_curate_frozen_fences(
     spark: SparkSession, data_dir: str, frozen_on: str = BASELINE_END
 ) -> DataFrame:
-    """A data folder's lines as ``start_curation`` publishes them with the fences of one day."""
+    """Lines curated as they arrive, with the fences of one day, so that no published row moves."""
     output = scratch_path(spark, "stream")
     fences = _frozen_fences(read_raw_lines(spark, data_dir), frozen_on, output)
     start_curation(replay_raw_lines(spark, data_dir), fences, output).awaitTermination()
@@ -123,7 +123,7 @@ def stream_curate_frozen_fences(
 def stream_dashboard_totals(
     spark: SparkSession, data_dir: str, frozen_on: str = BASELINE_END
 ) -> DataFrame:
-    """A data folder's totals as ``start_dashboard_totals`` keeps them with one day's fences."""
+    """Monthly totals kept current by a stream, in which late orders count in their own month."""
     output = scratch_path(spark, "stream")
     fences = _frozen_fences(read_raw_lines(spark, data_dir), frozen_on, output)
     start_dashboard_totals(replay_raw_lines(spark, data_dir), fences, output).awaitTermination()

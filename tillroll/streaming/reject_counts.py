@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillroll.common.frames import drain
 from tillroll.common.scratch import scratch_path
 from tillroll.operators.cleaning import judge, outcome_counts
 from tillroll.sources.replay import replay_raw_lines
@@ -36,14 +37,19 @@ def start_reject_counts(raw: DataFrame, output: str, interval: str | None = None
     """
 
     def store(changed: DataFrame, batch_id: int) -> None:
-        reject_counts_table(changed.sparkSession, output).upsert(batch_id, changed)
+        table = reject_counts_table(changed.sparkSession, output)
+        if table.has(batch_id):
+            # Spark does not go past a batch until it has run that batch's update of the state.
+            drain(changed)
+        else:
+            table.upsert(batch_id, changed)
 
     writer = daily_reject_counts(raw).writeStream.outputMode("update")
     return start(writer.foreachBatch(store), output, interval)
 
 
 def stream_daily_reject_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The table that ``start_reject_counts`` keeps for a data folder's raw lines."""
+    """Lines per day of arrival and reason for rejection, kept current to watch input quality."""
     output = scratch_path(spark, "reject-counts")
     start_reject_counts(replay_raw_lines(spark, data_dir), output).awaitTermination()
     return reject_counts_table(spark, output).read()

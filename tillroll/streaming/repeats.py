@@ -48,7 +48,7 @@ def read_passed_lines(spark: SparkSession, output: str) -> DataFrame:
 
 
 def stream_dedup_within_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each distinct line of a data folder, and how many of its copies the stream lets through."""
+    """Each distinct line, and how many copies pass a stream that remembers only the last day."""
     output = scratch_path(spark, "deduplicated")
     make_folder(spark, f"{output}/lines")
     for arrived in replay_in_order(read_raw_lines(spark, data_dir)):

@@ -33,7 +33,7 @@ def start_run_status(polls: DataFrame, output: str, interval: str | None = None)
 
 
 def stream_run_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The statuses that ``start_run_status`` arrives at for a data folder's polls."""
+    """The live state of every run, kept current from polls that may come late or twice."""
     output = scratch_path(spark, "run-status")
     start_run_status(replay_polls(spark, data_dir), output).awaitTermination()
     return status_table(spark, output).read().drop("failed_polls", "first_final", "last_answered")
