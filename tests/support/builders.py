@@ -62,7 +62,8 @@ def arrow_table(name, rows):
 
 
 def raw_table(spark, lines, **origin):
-    return spark.createDataFrame(arrow_table("raw_order_lines", raw_rows(lines, **origin)), RAW_SCHEMA)
+    rows = arrow_table("raw_order_lines", raw_rows(lines, **origin))
+    return spark.createDataFrame(rows, RAW_SCHEMA)
 
 
 def csv_bytes(records, encoding="latin-1", **dialect):

@@ -27,8 +27,8 @@ def assert_same_rows(actual, expected):
     assert len(actual) == len(expected)
     for got, wanted in zip(sorted(actual, key=_order), sorted(expected, key=_order), strict=True):
         assert list(got) == list(wanted)
-        differing = {name: (got[name], wanted[name]) for name in got if not _same(got[name], wanted[name])}
-        assert not differing, got
+        missed = {name: wanted[name] for name in got if not _same(got[name], wanted[name])}
+        assert not missed, got
 
 
 def _order(row):

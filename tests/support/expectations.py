@@ -9,6 +9,7 @@ import tempfile
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 from datetime import date, timedelta
+from itertools import product, starmap
 from pathlib import Path
 
 import numpy as np
@@ -37,7 +38,8 @@ def _files(data_dir):
 def _defined_over(name, records):
     """A SQL definition over records that were cut from files."""
     with tempfile.TemporaryDirectory() as folder:
-        return defined_rows(name, write_data_folder(Path(folder), raw_order_lines=raw_rows(records)))
+        data_dir = write_data_folder(Path(folder), raw_order_lines=raw_rows(records))
+        return defined_rows(name, data_dir)
 
 
 def _only(rows, names):
@@ -169,7 +171,9 @@ def curate_validated_uploads(rows, data_dir):
     # The definition compares the 21 fields only, so row_id carries a number for it and the extras.
     records = plain_csv.union_uploads_by_name(_files(data_dir))
     variants = list(_grouped(records, "row_id", "extras").items())
-    numbered = [row | {"row_id": str(no)} for no, (_, alike) in enumerate(variants) for row in alike]
+    numbered = [
+        row | {"row_id": str(no)} for no, (_, alike) in enumerate(variants) for row in alike
+    ]
     expected = _defined_over("curate_order_lines", numbered)
     for row in expected:
         (row_id, _), _ = variants[int(row["row_id"])]
@@ -184,7 +188,7 @@ def curate_csv_uploads(rows, data_dir):
         finish = int if measure == "quantity" else float
         values = sorted(line[measure] for line in clean)
         extremes = [extreme(row[measure] for row in rows) for extreme in (min, max)]
-        allowed = (_fences(a, b) for a in _near_rank(values, 0.25) for b in _near_rank(values, 0.75))
+        allowed = starmap(_fences, product(_near_rank(values, 0.25), _near_rank(values, 0.75)))
         fitting = [
             (low, high)
             for low, high in allowed
@@ -225,7 +229,11 @@ def monthly_sales_forecast(rows, data_dir):
     for line in known:
         sales[line["sub_category"], line["order_year"], line["order_month"]] += line["sales"]
     expected = [
-        {"sub_category": name, "month_start": date(2024, no, 1), "actual_sales": sales[name, 2024, no]}
+        {
+            "sub_category": name,
+            "month_start": date(2024, no, 1),
+            "actual_sales": sales[name, 2024, no],
+        }
         for name in {line["sub_category"] for line in past}
         for no in range(1, 13)
     ]

@@ -4,7 +4,7 @@ import random
 from datetime import datetime, timedelta
 
 from tests.support.builders import csv_bytes, line, raw_rows, upload_bytes
-from tillroll.schema import FIELDS, TITLES
+from tillroll.schema import DATES, FIELDS, MEASURES, TITLES
 
 ODD_TEXTS = [
     None, "", "NULL", "null", "N/A", "NA", "nan", " NA", "Null", "None", " ", "\t", " padded ",
@@ -49,8 +49,8 @@ def random_line(rng: random.Random, texts=ODD_TEXTS):
         profit=rng.choice(["20", f"{rng.gauss(10, 40) * rng.choice([1, 1, 30]):.4f}"]),
     )
     for name in rng.sample(FIELDS, rng.choice([0, 0, 1, 2, 3])):
-        is_number = name in ("sales", "quantity", "discount", "profit")
-        fields[name] = rng.choice(ODD_NUMBERS if is_number else ODD_DATES if "date" in name else texts)
+        odd_values = ODD_NUMBERS if name in MEASURES else ODD_DATES if name in DATES else texts
+        fields[name] = rng.choice(odd_values)
     return fields
 
 
@@ -83,7 +83,9 @@ def messy_raw_lines(rng):
 
 def messy_files(rng):
     def lines(count=12):
-        return [random_line(rng) | {"note": rng.choice(ODD_TEXTS), "zone": "z"} for _ in range(count)]
+        return [
+            random_line(rng) | {"note": rng.choice(ODD_TEXTS), "zone": "z"} for _ in range(count)
+        ]
 
     header, good = ",".join(TITLES).encode(), ",".join(line().values()).encode()
     usual = upload_bytes(lines(40))
@@ -102,7 +104,9 @@ def messy_files(rng):
         upload_bytes(lines(), (*TITLES, "")),
         upload_bytes(lines(), ("---", *TITLES)),
         upload_bytes([line()], delimiter=";"),
-        upload_bytes(lines()).replace(b"Order Date", b'"Order\nDate"').replace(b"Sales", b"Sales ($)"),
+        upload_bytes(lines())
+        .replace(b"Order Date", b'"Order\nDate"')
+        .replace(b"Sales", b"Sales ($)"),
         csv_bytes([fields.values() for fields in lines()]),
         b"\r\n\n" + header + b"\n" + good + b"\r\n\r\n" + good + b",,x\n1,2\r\n" + b"," * 20,
         header + b'\n""\n,\n5" nail,a""b,\\\n#7,"""","a\n\nb"\n\x85,\x00,\xff\n',
@@ -123,17 +127,14 @@ def messy_uploads(rng):
         "uploads/1678588200000_a_b.csv", "uploads/5_", "uploads/007_x/20%+#é\n.csv", "uploads/_a",
         "uploads/12345678901234_a.csv", "uploads/9999999999999_uploads/1_b", "old/uploads/1_a", "",
     ]
-
-    def moment():
-        return rng.choice([None, *(_CLOCK_CHANGE + timedelta(minutes=50.01 * n) for n in range(-9, 9))])
-
+    moments = [None, *(_CLOCK_CHANGE + timedelta(minutes=50.01 * n) for n in range(-9, 9))]
     return [
         {
             "upload_id": upload_id,
             "object_key": rng.choice(keys),
             "run_id": rng.choice([None, *(f"run-{n}" for n in range(40))]),
-            "run_started_at": moment(),
-            "landed_at": moment(),
+            "run_started_at": rng.choice(moments),
+            "landed_at": rng.choice(moments),
             "size_bytes": rng.choice([None, 0, 700]),
         }
         for upload_id in range(0, 220, 2)
@@ -141,7 +142,9 @@ def messy_uploads(rng):
 
 
 def messy_polls(rng):
-    states = [None, "", "RUNNING", "RUNNING", "STOPPING", "succeeded", "SUCCEEDED", "FAILED", "TIMEOUT"]
+    states = [
+        None, "", "RUNNING", "RUNNING", "STOPPING", "succeeded", "SUCCEEDED", "FAILED", "TIMEOUT",
+    ]
     polls = [
         {
             "poll_id": poll_id,

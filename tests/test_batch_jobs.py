@@ -39,8 +39,10 @@ MESSY_UPLOAD = (
 EXPORTED_RECORDS = [
     '"Café ""XL"", red\nlarge",2023-01-09,2023-01-13,100.0,2,0.0,10.0,'
     "2023,1,1,Monday,4,10.0,Medium,false,None,50.0,5.0\n",
-    ",2023-03-31,2023-03-31,200.0,3,0.2,-20.0,2023,3,1,Friday,0,-10.0,Medium,true,Low,66.67,-6.67\n",
-    "Saw,2023-12-31,2024-01-02,300.0,4,0.5,30.0,2023,12,4,Sunday,2,10.0,Medium,false,High,75.0,7.5\n",
+    ",2023-03-31,2023-03-31,200.0,3,0.2,-20.0,"
+    "2023,3,1,Friday,0,-10.0,Medium,true,Low,66.67,-6.67\n",
+    "Saw,2023-12-31,2024-01-02,300.0,4,0.5,30.0,"
+    "2023,12,4,Sunday,2,10.0,Medium,false,High,75.0,7.5\n",
     "Bench,2024-02-28,2024-03-01,600.0,5,0.1,40.0,"
     "2024,2,1,Wednesday,2,6.67,High,false,Low,120.0,8.0\n",
 ]
@@ -84,7 +86,7 @@ def test_the_folder_job_end_to_end(spark, tmp_path, caplog):
         ([*REQUIRED_TITLES, "---"], r"\[''\] are empty or collide"),
     ],
 )
-def test_an_unusable_common_header_stops_the_job_before_it_writes(spark, tmp_path, titles, complaint):
+def test_an_unusable_header_stops_the_job_before_it_writes(spark, tmp_path, titles, complaint):
     unusable = upload_bytes([line()], titles)
     files = {"1_a.csv": upload_bytes([line()] * 9), "2_b.csv": unusable, "3_c.csv": unusable}
     output = write_uploads(tmp_path / "out", {"earlier.csv": b"kept"})
@@ -126,8 +128,9 @@ def test_an_export_has_a_header_in_every_file_and_replaces_the_last(spark, tmp_p
     write_export(curated.repartition(3), str(tmp_path))
     headers = [part.read_text().partition("\n")[0] for part in tmp_path.glob("part*")]
     assert headers == [",".join(TITLES + FEATURE_TITLES)] * 3
-    write_export(curated.where("sales < 5"), str(tmp_path), single_file=True)
-    assert_same_rows(rows_of(read_export(spark, str(tmp_path))), rows_of(curated.where("sales < 5")))
+    fewer = curated.where("sales < 5")
+    write_export(fewer, str(tmp_path), single_file=True)
+    assert_same_rows(rows_of(read_export(spark, str(tmp_path))), rows_of(fewer))
 
 
 def test_every_line_ends_up_accepted_recovered_or_in_quarantine(spark, tmp_path):
@@ -170,8 +173,8 @@ def test_the_run_log_follows_each_run(spark, tmp_path):
 
 def test_a_rebuild_reports_restated_lines(spark, tmp_path):
     early = sales_lines(1, 2, 3, 100)
-    assert rebuild_table(raw_table(spark, early), str(tmp_path)).collect() == [(2023, 0, 4, 0, 0, 12)]
-    grown = raw_table(spark, early + sales_lines(50, 60))
+    first, grown = raw_table(spark, early), raw_table(spark, early + sales_lines(50, 60))
+    assert rebuild_table(first, str(tmp_path)).collect() == [(2023, 0, 4, 0, 0, 12)]
     assert rebuild_table(grown, str(tmp_path)).collect() == [(2023, 4, 6, 1, 12, 216)]
 
 

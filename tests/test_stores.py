@@ -1,6 +1,7 @@
 """Stored tables and scratch space."""
 
 import shutil
+from collections import Counter
 from datetime import date
 from pathlib import Path
 
@@ -60,7 +61,7 @@ def test_a_keyed_table_merges_each_batch_once_across_snapshots(spark, tmp_path,
                 small_table(spark, rows, SCHEMA),
                 lambda both: both.groupBy("key").agg(F.sum("amount").alias("amount")),
             )
-        assert sorted(map(tuple, table.read().collect()), key=repr) == sorted(expected.items(), key=repr)
+        assert Counter(map(tuple, table.read().collect())) == Counter(expected.items())
     assert len({Path(file).parent for file in table.read().inputFiles()}) == 2
 
 

@@ -33,7 +33,7 @@ from tillroll.streaming.curation import (
 from tillroll.streaming.ingest import IngestTables, start_ingest
 from tillroll.streaming.reject_counts import reject_counts_table, start_reject_counts
 from tillroll.streaming.repeats import read_passed_lines, start_deduplication
-from tillroll.streaming.run_status import start_run_status, status_table
+from tillroll.streaming.run_status import read_statuses, start_run_status
 
 TABLES = messy_tables(seed=21)
 
@@ -110,8 +110,7 @@ def test_run_status(spark, data_dir, inbox, output):
         return start_run_status(stream_polls(spark, str(inbox)), output)
 
     feed_with_stops(inbox, "run_polls", start, "poll_count")
-    statuses = status_table(spark, output).read().drop("failed_polls", "first_final", "last_answered")
-    check_query("stream_run_status", rows_of(statuses), data_dir)
+    check_query("stream_run_status", rows_of(read_statuses(spark, output)), data_dir)
 
 
 def test_ingest_takes_each_file_once(spark, inbox, output):
@@ -119,7 +118,8 @@ def test_ingest_takes_each_file_once(spark, inbox, output):
         files = stream_files(spark, str(inbox), piece_bytes=1000)
         start_ingest(files, output, piece_bytes=1000).awaitTermination()
 
-    write_uploads(inbox, {"1_small.csv": upload_bytes([line(), line(sales="abc")]), "2_notes": b"hi"})
+    small = upload_bytes([line(), line(sales="abc")])
+    write_uploads(inbox, {"1_small.csv": small, "2_notes": b"hi"})
     with stopped_before_storing("reject_reason"):
         catch_up()
     write_uploads(inbox, {"3_large.csv": upload_bytes([line()] * 40 + [line(ship_date="?")])})
@@ -165,12 +165,10 @@ def test_a_backfill_in_many_periods_keeps_the_promises_on_repeats(spark, data_di
     assert len(remembered) > 3 and max(remembered) < len(passed) / 2
 
 
-def test_history_in_many_files_is_replayed_in_bounded_batches(spark, data_dir, tmp_path, monkeypatch):
+def test_a_long_history_is_replayed_in_bounded_batches(spark, data_dir, tmp_path, monkeypatch):
     monkeypatch.setattr("tillroll.sources.replay.BATCH_BYTES_PER_CORE", 1)
     read_polls(spark, data_dir).repartition(3).write.parquet(f"{tmp_path}/run_polls.parquet")
     query = start_run_status(replay_polls(spark, str(tmp_path)), f"{tmp_path}/out")
     query.awaitTermination()
-    statuses = status_table(spark, f"{tmp_path}/out").read()
-    shown = statuses.drop("failed_polls", "first_final", "last_answered")
-    check_query("stream_run_status", rows_of(shown), data_dir)
+    check_query("stream_run_status", rows_of(read_statuses(spark, f"{tmp_path}/out")), data_dir)
     assert query.lastProgress.batchId == 2

@@ -4,7 +4,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import WEEKDAYS
-from tillroll.functions.text import sql_array
 
 # Band limits: sales from which revenue is 'Medium' and 'High', and the greatest 'Low' discount.
 MEDIUM_REVENUE_FROM = 100
@@ -15,7 +14,7 @@ _FROM_DATES = {
     "order_year": "year(order_date)",
     "order_month": "month(order_date)",
     "order_quarter": "quarter(order_date)",
-    "order_dayofweek": f"{sql_array(WEEKDAYS)}[weekday(order_date)]",
+    "order_dayofweek": f"elt(weekday(order_date) + 1, {', '.join(map(repr, WEEKDAYS))})",
     "delivery_days": "datediff(ship_date, order_date)",
 }
 _FROM_MEASURES = {

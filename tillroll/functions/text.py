@@ -1,7 +1,7 @@
 """Expressions over raw text fields."""
 
 import string
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -10,12 +10,6 @@ from pyspark.sql import functions as F
 NULL_SPELLINGS = ("", "NULL", "null", "N/A", "n/a", "NA", "na", "NaN", "nan")
 
 
-def sql_array(texts: Iterable[str]) -> str:
-    """SQL for an array of constant texts that hold no quote or backslash."""
-    items = ", ".join(f"'{text}'" for text in texts)
-    return f"array({items})"
-
-
 def is_null_spelling(name: str) -> Column:
     """Whether the named column spells out a missing value; null where it is null already."""
     return F.expr(_spells_null(name))
@@ -49,5 +43,5 @@ def mend_encoding(text: Column) -> Column:
 
 
 def _spells_null(name: str) -> str:
-    # An IN list per field would generate a method too large for the JVM to compile.
-    return f"array_contains({sql_array(NULL_SPELLINGS)}, `{name}`)"
+    # Repeated for every field, IN or array_contains generates more code than the JVM can compile.
+    return f"find_in_set(`{name}`, '{','.join(NULL_SPELLINGS)}') > 0"

@@ -22,7 +22,7 @@ GROWTH_LIMITS = (0.5, 2.0)
 
 
 def forecast_year(curated: DataFrame, year: int) -> DataFrame:
-    """Twelve months of forecast and actual sales for each sub-category that sold before ``year``."""
+    """Forecast and actual sales by month, for each sub-category that sold before ``year``."""
     # Months are numbered from January of the forecast year, so training months are negative.
     month, sales = F.col("month"), F.col("sales")
     number = (F.col("order_year") - year) * 12 + F.col("order_month") - 1

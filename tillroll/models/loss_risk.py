@@ -32,7 +32,8 @@ def score_loss_risk(training: DataFrame, lines: DataFrame) -> DataFrame:
     # Lines with equal predictors become one weighted row, so the iterations never see the lines.
     cells = training.withColumns(predictors).groupBy(*predictors, label).count()
     cells = stage(cells, "training-cells")
-    line_count, loss_rate = cells.selectExpr("sum(count)", "sum(label * count) / sum(count)").first()
+    totals = cells.selectExpr("sum(count)", "sum(label * count) / sum(count)")
+    line_count, loss_rate = totals.first()
     if loss_rate in (None, 0, 1):
         return lines.withColumn("loss_probability", F.lit(loss_rate).cast("double"))
 
@@ -44,7 +45,8 @@ def score_loss_risk(training: DataFrame, lines: DataFrame) -> DataFrame:
     )
     model = regression.fit(hasher.transform(cells))
     scored = model.transform(hasher.transform(lines.withColumns(predictors)))
-    return scored.select(*lines.columns, vector_to_array("probability")[1].alias("loss_probability"))
+    chance = vector_to_array("probability")[1]
+    return scored.select(*lines.columns, chance.alias("loss_probability"))
 
 
 def _predictors() -> dict[str, Column]:

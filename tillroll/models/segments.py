@@ -29,7 +29,9 @@ def customer_traits(curated: DataFrame) -> DataFrame:
         (F.count_if(F.col("discount_band") == "High") / F.count("*")).alias("high_discount_share"),
     )
     recency = recency_days(curated, "last_order_date")
-    return customers.select("customer_id", recency, "line_count", "avg_sales", "high_discount_share")
+    return customers.select(
+        "customer_id", recency, "line_count", "avg_sales", "high_discount_share"
+    )
 
 
 def segment_customers(curated: DataFrame, segments: int = 5) -> DataFrame:
@@ -43,7 +45,7 @@ def segment_customers(curated: DataFrame, segments: int = 5) -> DataFrame:
 
 
 def _standardised_axes(traits: DataFrame) -> list[Column]:
-    """The traits in which customers differ, at mean 0 and variance 1. Infinite values count as 0."""
+    """The traits in which customers differ, at mean 0 and variance 1. Infinities count as 0."""
     axes = [
         F.col("recency_days"),
         F.log("line_count"),

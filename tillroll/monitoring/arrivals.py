@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import month_start
-from tillroll.operators.cleaning import clean_lines
+from tillroll.operators.cleaning import clean_arrivals
 from tillroll.sources.tables import read_raw_lines
 
 WAITING_DAYS = (0, 7, 30, 90)
@@ -26,4 +26,4 @@ def arrival_shares(clean: DataFrame) -> DataFrame:
 
 def month_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How complete each order month was 0, 7, 30 and 90 days on, to tell when to trust it."""
-    return arrival_shares(clean_lines(read_raw_lines(spark, data_dir), keep=()))
+    return arrival_shares(clean_arrivals(read_raw_lines(spark, data_dir)))

@@ -16,7 +16,7 @@ from tillroll.common.frames import with_costly_columns
 from tillroll.functions.dates import parse_date
 from tillroll.functions.numbers import parse_formatted_amount, parse_fraction, parse_number
 from tillroll.functions.text import null_if_spelled
-from tillroll.operators.duplicates import COPIES, first_copies
+from tillroll.operators.duplicates import COPIES, first_arrivals, first_copies
 from tillroll.schema import DATES, FIELDS, MEASURES, REQUIRED_FIELDS
 
 # Why a line is rejected, in the order in which the rules apply.
@@ -62,7 +62,7 @@ def measure_fault() -> Column:
     """What is wrong with a line's raw and ``PARSED`` measures; null if nothing is."""
     missing = _any_null(null_if_spelled(name) for name in MEASURES)
     unreadable = _any_null(F.col(PARSED[name]) for name in MEASURES)
-    return F.when(missing, NULL_MEASURE).when(unreadable, BAD_MEASURE)
+    return F.when(unreadable, F.when(missing, NULL_MEASURE).otherwise(BAD_MEASURE))
 
 
 def date_fault() -> Column:
@@ -112,6 +112,11 @@ def clean_lines(raw: DataFrame, keep: Sequence[str] = FIELDS) -> DataFrame:
     return accepted(judge(first_copies(raw, with_required(keep))))
 
 
+def clean_arrivals(raw: DataFrame) -> DataFrame:
+    """The measures and dates of the ``clean_lines``, each with the time that it first landed."""
+    return accepted(judge(first_arrivals(raw, REQUIRED_FIELDS)))
+
+
 def rejected_lines(raw: DataFrame) -> DataFrame:
     """The distinct rejected lines, each with the origin of its first copy and its reason.
 

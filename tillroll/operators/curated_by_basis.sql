@@ -15,7 +15,9 @@ WITH clipped_values AS (
     JOIN clipped_measures m USING (upload_id, record_no)
 ), with_ratios AS (
     SELECT *, [
-               coalesce(round(try_cast(ratio::VARCHAR AS DECIMAL(38, 20)), 2)::VARCHAR::DOUBLE, ratio)
+               coalesce(
+                   round(try_cast(ratio::VARCHAR AS DECIMAL(38, 20)), 2)::VARCHAR::DOUBLE, ratio
+               )
                FOR ratio IN [
                    profit / nullif(sales, 0) * 100,
                    sales / nullif(quantity, 0),

@@ -1,6 +1,6 @@
 """Removal of exact repeats among raw lines.
 
-Lines are compared as uploaded: exact text in every field, with nulls equal. Both operators are
+Lines are compared as uploaded: exact text in every field, with nulls equal. All operators are
 aggregations, so copies collapse inside each task and a line sent a billion times reaches the
 shuffle once per task.
 """
@@ -44,6 +44,12 @@ def first_copies(raw: DataFrame, keep: Sequence[str] = FIELDS) -> DataFrame:
     return firsts.select(*(f"first.{name}" for name in ORIGIN), *keep, COPIES)
 
 
+def first_arrivals(raw: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """``first_copies`` with only the ``landed_at`` of the origin, which takes no sorting."""
+    firsts = raw.groupBy(*_identity(FIELDS, keep)).agg(F.min("landed_at").alias("landed_at"))
+    return firsts.select("landed_at", *keep)
+
+
 def _identity(fields: Sequence[str], keep: Sequence[str]) -> list[Column | str]:
     """Grouping columns. Fields that nobody reads later cross the shuffle only as a fingerprint."""
     return list(keep) if set(fields) <= set(keep) else [line_key(fields), *keep]

@@ -14,7 +14,9 @@ WITH numbered AS (
 ), unspelled AS (
     SELECT upload_id, record_no, landed_at,
            list_filter(
-               [COLUMNS(* EXCLUDE (upload_id, record_no, landed_at, copy_no, copy_count, upload_count))],
+               [COLUMNS(* EXCLUDE (
+                   upload_id, record_no, landed_at, copy_no, copy_count, upload_count
+               ))],
                lambda text: text NOT IN ('', 'NULL', 'null', 'N/A', 'n/a', 'NA', 'na', 'NaN', 'nan')
            )[1] AS '\0',
            copy_no, copy_count, upload_count

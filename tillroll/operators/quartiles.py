@@ -101,7 +101,7 @@ def _narrowed(inside: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def _count_cells(values: DataFrame, group: Sequence[str], *cell: str) -> DataFrame:
-    """Each cell's ``size``, ``low`` and ``high``, the values ``below`` it and its group's ``total``."""
+    """Cells with ``size``, ``low``, ``high``, the count ``below`` and the group's ``total``."""
     cells = values.groupBy(*group, *map(F.expr, cell)).agg(
         *map(F.expr, ("count(*) AS size", "min(value) AS low", "max(value) AS high"))
     )

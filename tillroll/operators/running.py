@@ -50,7 +50,8 @@ def with_running(
     sliced = stage(ranged.withColumn("_slice", F.spark_partition_id()), "sliced")
     slice_keys = [*keys, "_slice"]
     earlier = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    so_far = Window.partitionBy(slice_keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    own_slice = Window.partitionBy(slice_keys).orderBy(*order)
+    so_far = own_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
     totals, carries, results = [], {}, {}
     for name, (value, aggregate, combine) in columns.items():

@@ -14,7 +14,8 @@ from tillroll.sources.tables import read_raw_lines
 
 def current_lines_table(spark: SparkSession, path: str) -> KeyedTable:
     """The latest version of each (order_id, row_id), and how many versions there have been."""
-    return KeyedTable(spark, path, f"{ORIGIN_SCHEMA}, {CLEAN_SCHEMA}, version_count bigint", LINE_ID)
+    schema = f"{ORIGIN_SCHEMA}, {CLEAN_SCHEMA}, version_count bigint"
+    return KeyedTable(spark, path, schema, LINE_ID)
 
 
 def apply_corrections(clean: DataFrame, path: str, batch_id: BatchId) -> None:

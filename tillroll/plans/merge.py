@@ -37,15 +37,17 @@ class LineStore:
             self.ledger.append(batch_id, self._ledger_entry(batch_id, judged, added))
 
     def _ledger_entry(self, batch_id: BatchId, judged: DataFrame, added: DataFrame) -> DataFrame:
-        rejected_copies = F.when(F.isnotnull(REASON), F.col(COPIES))
-        counts = judged.agg(
-            F.lit(str(batch_id)).alias("batch_id"),
-            F.zeroifnull(F.sum(COPIES)).alias("lines_read"),
-            F.zeroifnull(F.sum(rejected_copies)).alias("lines_rejected"),
-            added.groupBy().count().scalar().alias("lines_added"),
-            self.lines.read().groupBy().count().scalar().alias("lines_stored"),
+        """The batch's counts. The store's size comes from the ledger, not from counting it."""
+        read = judged.select(
+            F.col(COPIES).alias("lines_read"),
+            F.when(F.isnotnull(REASON), F.col(COPIES)).alias("lines_rejected"),
         )
-        return counts.withColumn("lines_known", F.expr("lines_read - lines_rejected - lines_added"))
+        new = added.selectExpr("1L AS lines_added", "1L AS lines_stored")
+        earlier = self.ledger.read().selectExpr("0L AS lines_added", "lines_added AS lines_stored")
+        counts = read.unionByName(new.unionByName(earlier), allowMissingColumns=True)
+        totals = counts.agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in counts.columns))
+        known = F.expr("lines_read - lines_rejected - lines_added")
+        return totals.withColumns({"batch_id": F.lit(str(batch_id)), "lines_known": known})
 
 
 def merge_new_uploads(spark: SparkSession, data_dir: str) -> DataFrame:

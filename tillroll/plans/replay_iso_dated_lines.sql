@@ -9,7 +9,8 @@ WITH iso AS (
     FROM raw_order_lines
 ), retried AS (
     SELECT judged.* EXCLUDE (copy_no, copy_count, upload_count, reject_reason) REPLACE (
-               coalesce(order_date, days[1]) AS order_date, coalesce(ship_date, days[2]) AS ship_date
+               coalesce(order_date, days[1]) AS order_date,
+               coalesce(ship_date, days[2]) AS ship_date
            )
     FROM judged_rows judged
     JOIN iso USING (upload_id, record_no)

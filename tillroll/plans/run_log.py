@@ -18,7 +18,9 @@ RUN_LOG_SCHEMA = (
 _NO_STEP = (None,) * len(Step._fields)
 
 
-def record_run(spark: SparkSession, path: str, run_id: str, job: Callable[[], Curation]) -> Curation:
+def record_run(
+    spark: SparkSession, path: str, run_id: str, job: Callable[[], Curation]
+) -> Curation:
     """Run a job and keep its rows in the run log current. Other run ids are left alone.
 
     The run has a single row with status RUNNING while it lasts, or FAILED and the error if it
@@ -26,9 +28,9 @@ def record_run(spark: SparkSession, path: str, run_id: str, job: Callable[[], Cu
     """
 
     def record(status: str, steps: Sequence[tuple] = (_NO_STEP,), error: str | None = None) -> None:
-        rows = small_table(spark, [(*step, status, error, run_id) for step in steps], RUN_LOG_SCHEMA)
-        writer = rows.coalesce(1).write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(path, mode="overwrite", partitionBy="run_id")
+        rows = [(*step, status, error, run_id) for step in steps]
+        writer = small_table(spark, rows, RUN_LOG_SCHEMA).coalesce(1).write.partitionBy("run_id")
+        writer.option("partitionOverwriteMode", "dynamic").parquet(path, mode="overwrite")
 
     record("RUNNING")
     try:

@@ -16,8 +16,8 @@ def store_fences(raw: DataFrame, path: str, rules: Rules = Rules()) -> DataFrame
     """Replace the table at ``path`` with the fences of raw lines and how many values they clip."""
     run = run_curation(raw, rules, keep=())
     sides = [
-        F.array(F.count_if(F.col(measure) < lower), F.count_if(F.col(measure) > upper)).alias(measure)
-        for measure, (lower, upper) in fixed_bounds(run.fences).items()
+        F.array(F.count_if(F.col(name) < lower), F.count_if(F.col(name) > upper)).alias(name)
+        for name, (lower, upper) in fixed_bounds(run.fences).items()
     ]
     clipped = run.clean().agg(*sides).first()
     rows = [(measure, *fence, *clipped[measure]) for measure, fence in run.fences.items()]

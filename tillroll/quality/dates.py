@@ -77,7 +77,7 @@ def _readings(text: Column) -> Column:
 
 
 def _kind(date: Column) -> Column:
-    """What a date's ``_readings`` say about the order of day and month; null if they say nothing."""
+    """What a date's ``_readings`` say about the order of day and month; null if nothing."""
     month_first, day_first = date["month_first"], date["day_first"]
     return (
         F.when(month_first != day_first, "ambiguous_values")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillroll.datasets import load_clean, load_curation, load_traceable
 from tillroll.functions.dates import month_start
 from tillroll.functions.numbers import clip, is_finite, is_outside
-from tillroll.operators.cleaning import clean_lines
+from tillroll.operators.cleaning import clean_arrivals
 from tillroll.operators.fences import (
     Fences,
     clip_within_groups,
@@ -118,4 +118,4 @@ def clipping_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fence_drift_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the fences move as uploads pile up, to tell when stored ones need refreshing."""
-    return fence_history(clean_lines(read_raw_lines(spark, data_dir), keep=()))
+    return fence_history(clean_arrivals(read_raw_lines(spark, data_dir)))

@@ -30,7 +30,7 @@ _SMALL_PAGES = {"parquet.page.row.count.limit": "1000"}
 
 @dataclass(frozen=True)
 class _Remainder:
-    """The ``count`` values of a measure from ``low`` to ``high``, above ``skipped`` smaller ones."""
+    """A measure's ``count`` values from ``low`` to ``high``, above ``skipped`` smaller ones."""
 
     measure: str
     count: int

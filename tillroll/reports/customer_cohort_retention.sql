@@ -1,7 +1,8 @@
 -- uses: curate_order_lines
 WITH lines AS (
     SELECT customer_id, order_date, sales,
-           date_trunc('month', min(order_date) OVER (PARTITION BY customer_id))::DATE AS cohort_month
+           date_trunc('month', min(order_date) OVER (PARTITION BY customer_id))::DATE
+               AS cohort_month
     FROM curate_order_lines
     WHERE customer_id IS NOT NULL
 ), cohorts AS (

@@ -1,6 +1,7 @@
 -- uses: curate_order_lines
 WITH lines AS (
-    SELECT *, order_date - lag(order_date) OVER (PARTITION BY customer_id ORDER BY order_date) AS gap
+    SELECT *,
+           order_date - lag(order_date) OVER (PARTITION BY customer_id ORDER BY order_date) AS gap
     FROM curate_order_lines
     WHERE customer_id IS NOT NULL
 )

@@ -9,7 +9,7 @@ from tillroll.reports.aggregates import line_count, loss_lines, margin_pct, sums
 
 FILTERS = ("order_year", "region", "segment", "category")
 # 2**14 registers have a standard error of 0.8 percent: five percent is six deviations away.
-SKETCH_LOG_REGISTERS = 14
+LOG_REGISTERS = 14
 
 
 def kpi_cube(curated: DataFrame) -> DataFrame:
@@ -71,7 +71,7 @@ def activity_estimates(curated: DataFrame) -> DataFrame:
     year, month = ["region", "order_year"], ["region", "order_year", "order_month"]
     sketches = curated.groupBy(month).agg(
         line_count(),
-        *(F.hll_sketch_agg(ids, SKETCH_LOG_REGISTERS).alias(name) for name, ids in sketched.items()),
+        *(F.hll_sketch_agg(ids, LOG_REGISTERS).alias(name) for name, ids in sketched.items()),
     )
     return sketches.groupingSets([month, year], *month).agg(
         *sums("line_count"),

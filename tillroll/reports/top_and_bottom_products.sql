@@ -4,7 +4,8 @@ WITH lines AS (
     FROM curate_order_lines
     WHERE product_id IS NOT NULL
 ), products AS (
-    SELECT category, product_id, first(product_name ORDER BY uses DESC, product_name) AS product_name,
+    SELECT category, product_id,
+           first(product_name ORDER BY uses DESC, product_name) AS product_name,
            count(*) AS line_count, sum(sales) AS sales, sum(profit) AS profit
     FROM lines
     GROUP BY category, product_id

@@ -1 +1 @@
-"""Reading and writing: input tables, uploaded CSV files, scratch space and stored tables."""
+"""Reading and writing: input tables, uploaded CSV files, exports and stored tables."""

@@ -1,4 +1,4 @@
-"""The four input tables, each stored as ``<name>.parquet`` in one data folder, and their streams."""
+"""The four input tables, stored as ``<name>.parquet`` in one data folder, and their streams."""
 
 from pyspark.sql import DataFrame, SparkSession
 

@@ -72,7 +72,10 @@ def probe_block(file: BinaryIO, start: int, end: int) -> dict[str, dict]:
     has_lines = not start or file.read(1) == b"\n"
     first = file.tell()
     lines = file.read(end - first) + file.readline() if has_lines else b""
-    return {"outside": _find_records(lines, first), "inside": _find_records(b'"' + lines, first - 1)}
+    return {
+        "outside": _find_records(lines, first),
+        "inside": _find_records(b'"' + lines, first - 1),
+    }
 
 
 def _find_records(lines: bytes, offset: int) -> dict:

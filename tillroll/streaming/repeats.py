@@ -19,9 +19,10 @@ SALTS = 256
 def without_recent_repeats(raw: DataFrame, span: str = MEMORY_SPAN) -> DataFrame:
     """Let through one of the copies of a line that land within ``span`` of each other.
 
-    The stream must be in order of ``landed_at`` to within ``span``. Streaming deduplication does
-    not combine before it shuffles, so a first stage spreads the copies of a line over ``SALTS``
-    keys; the second then sees no more than that many copies of it per batch.
+    The stream must be in order of ``landed_at`` to within ``span``: Spark discards older rows.
+
+    Streaming deduplication does not combine before it shuffles, so a first stage spreads the copies
+    of a line over ``SALTS`` keys; the second then sees no more than that many of them per batch.
     """
     # A watermark needs a zoned time after 1970. Time elapsed since the year 0 is one, in any zone.
     elapsed = F.col("landed_at") - F.lit("0000-01-01").cast("timestamp_ntz")

@@ -13,10 +13,15 @@ from tillroll.streaming.runner import start
 
 
 def status_table(spark: SparkSession, output: str) -> KeyedTable:
-    """The current status of each run."""
+    """The status of each run, with the polls that later ones have to be compared with."""
     return KeyedTable(spark, f"{output}/status", STATUS_SCHEMA, ["run_id"])
 
 
+def read_statuses(spark: SparkSession, output: str) -> DataFrame:
+    """Each run's current state, when it finished, and when and how often it was polled."""
+    return status_table(spark, output).read().drop("failed_polls", "first_final", "last_answered")
+
+
 def start_run_status(polls: DataFrame, output: str, interval: str | None = None) -> StreamingQuery:
     """Fold each batch's unseen polls into the ``status_table``, however late or often they come."""
 
@@ -36,4 +41,4 @@ def stream_run_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live state of every run, kept current from polls that may come late or twice."""
     output = scratch_path(spark, "run-status")
     start_run_status(replay_polls(spark, data_dir), output).awaitTermination()
-    return status_table(spark, output).read().drop("failed_polls", "first_final", "last_answered")
+    return read_statuses(spark, output)
