@@ -21,6 +21,8 @@ def build_session(
             "spark.python.sql.dataFrameDebugging.enabled": "false",
             "spark.sql.adaptive.enabled": "true",
             "spark.sql.adaptive.skewJoin.enabled": "true",
+            # Streams and reports repeat their plans; kept classes stay compiled to machine code.
+            "spark.sql.codegen.cache.maxEntries": "1000",
             # The JVM never compiles a longer method, as files with many columns would generate.
             "spark.sql.codegen.hugeMethodLimit": "8000",
             "spark.sql.session.timeZone": "UTC",

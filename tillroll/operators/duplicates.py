@@ -36,6 +36,13 @@ def distinct_lines(
     return counted.select(*keep, COPIES)
 
 
+def keyed_lines(raw: DataFrame, keep: Sequence[str] = FIELDS) -> DataFrame:
+    """``distinct_lines`` with their ``line_key``, by which a later run can know them again."""
+    if set(FIELDS) <= set(keep):
+        return distinct_lines(raw, keep=keep).select("*", line_key())
+    return raw.groupBy(line_key(), *keep).agg(F.count("*").alias(COPIES))
+
+
 def first_copies(raw: DataFrame, keep: Sequence[str] = FIELDS) -> DataFrame:
     """The first copy of each line to arrive: its origin, the fields to ``keep`` and ``COPIES``."""
     firsts = raw.groupBy(*_identity(FIELDS, keep)).agg(

@@ -10,7 +10,7 @@ from tillroll.common.filesystem import is_complete
 from tillroll.common.scratch import scratch_path, stage
 from tillroll.datasets import BASELINE_END, landed_before
 from tillroll.operators.curation import Rules, curate_distinct
-from tillroll.operators.duplicates import LINE_KEY, distinct_lines, line_key
+from tillroll.operators.duplicates import LINE_KEY, keyed_lines
 from tillroll.schema import CLIPPED_MEASURES, FIELDS, require_columns
 from tillroll.sources.sinks import replace_table
 from tillroll.sources.tables import read_raw_lines
@@ -23,7 +23,7 @@ def rebuild_table(raw: DataFrame, output: str, rules: Rules = Rules()) -> DataFr
     """
     spark = raw.sparkSession
     require_columns(raw.columns, FIELDS)
-    curated = curate_distinct(distinct_lines(raw).select("*", line_key()), rules).curated()
+    curated = curate_distinct(keyed_lines(raw), rules).curated()
     if is_complete(spark, output):
         before = stage(_published(spark.read.parquet(output), "before"), "published")
     else:

@@ -17,7 +17,7 @@ from tillroll.datasets import BASELINE_END, landed_before
 from tillroll.functions.dates import month_start
 from tillroll.operators.cleaning import accepted, judge, with_required
 from tillroll.operators.curation import curate_with
-from tillroll.operators.duplicates import LINE_KEY, line_key
+from tillroll.operators.duplicates import LINE_KEY, keyed_lines
 from tillroll.operators.fences import Fences
 from tillroll.plans.stored_fences import read_fences, store_fences
 from tillroll.reports.aggregates import sums
@@ -94,7 +94,7 @@ def _add_unseen_lines(
     keep: Sequence[str] = FIELDS,
 ) -> DataFrame:
     """Curate a batch's distinct lines, store those that the table lacks, and return them."""
-    clean = accepted(judge(batch.select(line_key(), *with_required(keep)).distinct()))
+    clean = accepted(judge(keyed_lines(batch, with_required(keep))))
     with scratch_scope(batch.sparkSession):
         clean = stage(clean, "batch") if table.batch_ids() else clean
         return table.insert_unseen(batch_id, curate_with(clean, fences))
