@@ -29,6 +29,16 @@ def sorted_quartiles(values):
     return Quartiles(count, *(ascending[math.ceil(count * part) - 1] for part in (0.25, 0.75)))
 
 
+def trimmed_by_sorting(values):
+    history, left = [], [value for value in values if math.isfinite(value)]
+    while not history or history[-1][-1]:
+        count, q1, q3 = sorted_quartiles(left)
+        lower, upper = q1 - 1.5 * (q3 - q1), q3 + 1.5 * (q3 - q1)
+        left = [value for value in left if lower <= value <= upper]
+        history.append((len(history) + 1, count, lower, upper, count - len(left)))
+    return history
+
+
 @pytest.mark.parametrize("name", SAMPLES)
 def test_exact_quartiles(spark, cluster_like, name):
     rows = [(value, -value, None) for value in SAMPLES[name]] + [(None, None, None)]
@@ -63,6 +73,16 @@ def test_fences(quartiles, factor, limits):
     assert Fence.around(quartiles, factor)[-2:] == limits
 
 
+@pytest.mark.parametrize("name", SAMPLES)
+def test_repeated_trimming(spark, cluster_like, name):
+    columns = {"profit": [-value for value in SAMPLES[name]], "sales": SAMPLES[name]}
+    rows = [(*pair, None) for pair in zip(*columns.values(), strict=True)]
+    table = small_table(spark, rows, "profit double, sales double, quantity double")
+    assert sorted(trimming_history(table).collect()) == [
+        (measure, *row) for measure, values in columns.items() for row in trimmed_by_sorting(values)
+    ]
+
+
 def test_trimmed_values_stay_out_when_the_fences_widen_again(spark, cluster_like):
     rows = [(float(value), math.inf, None) for value in (3, 5, 10, 12, 13, 14, 16, 17, 27)]
     table = small_table(spark, rows, "sales double, profit double, quantity double")

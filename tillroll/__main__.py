@@ -1,3 +1,6 @@
+"""The command line, for ``python -m tillroll`` and ``spark-submit``."""
+
 from tillroll.cli.main import main
 
-main()
+if __name__ == "__main__":
+    main()

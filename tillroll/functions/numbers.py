@@ -46,6 +46,11 @@ def clip(value: Column, lower: Column, upper: Column) -> Column:
     return F.when(value < lower, lower).when(value > upper, upper).otherwise(value)
 
 
+def magnitude(name: str) -> Column:
+    """A number that values within about one percent of each other share, sign aside; null for 0."""
+    return F.expr(f"rint(ln(abs({name})) * 100)")
+
+
 def comparable(total: Column | str) -> Column:
     """A sum of doubles rounded for ranking, so that the order of addition cannot break a tie."""
     return F.round(total, 6)

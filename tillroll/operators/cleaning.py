@@ -5,9 +5,8 @@ the rejected lines and all counts are then filters and aggregates of that one re
 are row-local, so they apply to streams as they do to tables.
 """
 
-import operator
 from collections.abc import Callable, Iterable, Mapping, Sequence
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -61,7 +60,7 @@ def parsed_columns(readers: Readers) -> dict[str, Column]:
 def measure_fault() -> Column:
     """What is wrong with a line's raw and ``PARSED`` measures; null if nothing is."""
     missing = _any_null(null_if_spelled(name) for name in MEASURES)
-    unreadable = _any_null(F.col(PARSED[name]) for name in MEASURES)
+    unreadable = _any_null(PARSED[name] for name in MEASURES)
     return F.when(unreadable, F.when(missing, NULL_MEASURE).otherwise(BAD_MEASURE))
 
 
@@ -74,14 +73,10 @@ def date_fault() -> Column:
 
 def typed(judged: DataFrame) -> DataFrame:
     """Put the parsed values in place of the raw ones, and null in place of its spellings."""
-
-    def cleaned(name: str, data_type: str) -> Column | str:
-        if name in PARSED:
-            return F.col(PARSED[name]).alias(name)
-        is_text = data_type == "string" and name != REASON
-        return null_if_spelled(name).alias(name) if is_text else name
-
-    return judged.select(*(cleaned(*column) for column in judged.drop(*PARSED.values()).dtypes))
+    texts = [name for name, data_type in judged.dtypes if data_type == "string" and name != REASON]
+    unspelled = {name: null_if_spelled(name) for name in texts if name not in PARSED}
+    parsed = {name: judged[parsed_name] for name, parsed_name in PARSED.items()}
+    return judged.withColumns(unspelled | parsed).drop(*PARSED.values())
 
 
 def accepted(judged: DataFrame) -> DataFrame:
@@ -130,5 +125,5 @@ def with_required(keep: Sequence[str]) -> list[str]:
     return [*keep, *(name for name in REQUIRED_FIELDS if name not in keep)]
 
 
-def _any_null(columns: Iterable[Column]) -> Column:
-    return reduce(operator.or_, (column.isNull() for column in columns))
+def _any_null(columns: Iterable[Column | str]) -> Column:
+    return F.greatest(*map(F.isnull, columns))

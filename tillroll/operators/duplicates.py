@@ -16,10 +16,12 @@ from tillroll.schema import FIELDS, ORIGIN
 COPIES = "_copies"
 LINE_KEY = "line_key"
 
+_FINGERPRINT = "_fingerprint"
 
-def line_key(fields: Sequence[str] = FIELDS) -> Column:
+
+def line_key() -> Column:
     """The identity of a raw line, as the column ``line_key``."""
-    return fingerprint(fields).alias(LINE_KEY)
+    return fingerprint(FIELDS).alias(LINE_KEY)
 
 
 def arrival_order() -> Column:
@@ -33,7 +35,7 @@ def distinct_lines(
     """One row per combination of ``fields``: those to ``keep`` (default all) and ``COPIES``."""
     keep = fields if keep is None else keep
     counted = raw.groupBy(*_identity(fields, keep)).agg(F.count("*").alias(COPIES))
-    return counted.select(*keep, COPIES)
+    return counted.drop(_FINGERPRINT)
 
 
 def keyed_lines(raw: DataFrame, keep: Sequence[str] = FIELDS) -> DataFrame:
@@ -48,7 +50,7 @@ def first_copies(raw: DataFrame, keep: Sequence[str] = FIELDS) -> DataFrame:
     firsts = raw.groupBy(*_identity(FIELDS, keep)).agg(
         F.min(arrival_order()).alias("first"), F.count("*").alias(COPIES)
     )
-    return firsts.select(*(f"first.{name}" for name in ORIGIN), *keep, COPIES)
+    return firsts.selectExpr(*(f"first.{name}" for name in ORIGIN), *keep, COPIES)
 
 
 def first_arrivals(raw: DataFrame, keep: Sequence[str]) -> DataFrame:
@@ -59,4 +61,6 @@ def first_arrivals(raw: DataFrame, keep: Sequence[str]) -> DataFrame:
 
 def _identity(fields: Sequence[str], keep: Sequence[str]) -> list[Column | str]:
     """Grouping columns. Fields that nobody reads later cross the shuffle only as a fingerprint."""
-    return list(keep) if set(fields) <= set(keep) else [line_key(fields), *keep]
+    if set(fields) <= set(keep):
+        return list(keep)
+    return [fingerprint(fields).alias(_FINGERPRINT), *keep]

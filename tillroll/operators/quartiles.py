@@ -19,11 +19,11 @@ from pyspark.sql import functions as F
 
 from tillroll.common.frames import join_on_groups
 from tillroll.common.scratch import stage
+from tillroll.functions.numbers import magnitude
 
 # A rank error of a quarter of a percent leaves room within the one percent that is promised.
 SKETCH_ACCURACY = 400
 
-_CELLS_PER_LOG_UNIT = 100
 _CELLS_PER_BRACKET = 65_536
 # A bracket is a target, its ``rank`` among the values inside, and their ``low`` and ``high``.
 _TARGET = ("measure", "quarter", "value_count")
@@ -89,20 +89,19 @@ def measure_values(rows: DataFrame, measures: Sequence[str], keys: Sequence[str]
 
 
 def _first_brackets(values: DataFrame, keys: Sequence[str]) -> DataFrame:
-    magnitude = f"rint(ln(abs(value)) * {_CELLS_PER_LOG_UNIT})"
-    cells = _count_cells(values, [*keys, "measure"], "signum(value)", magnitude)
+    cells = _count_cells(values, [*keys, "measure"], F.signum("value"), magnitude("value"))
     targets = cells.selectExpr("*", "total AS value_count", "explode(array(1, 3)) AS quarter")
     return _cell_at_rank(targets, keys, "(quarter * value_count + 3) div 4")
 
 
 def _narrowed(inside: DataFrame, keys: Sequence[str]) -> DataFrame:
-    position = f"floor((value - low) / (high - low) * {_CELLS_PER_BRACKET})"
+    position = F.expr(f"floor((value - low) / (high - low) * {_CELLS_PER_BRACKET})")
     return _cell_at_rank(_count_cells(inside, [*keys, *_TARGET, "rank"], position), keys, "rank")
 
 
-def _count_cells(values: DataFrame, group: Sequence[str], *cell: str) -> DataFrame:
+def _count_cells(values: DataFrame, group: Sequence[str], *cell: Column) -> DataFrame:
     """Cells with ``size``, ``low``, ``high``, the count ``below`` and the group's ``total``."""
-    cells = values.groupBy(*group, *map(F.expr, cell)).agg(
+    cells = values.groupBy(*group, *cell).agg(
         *map(F.expr, ("count(*) AS size", "min(value) AS low", "max(value) AS high"))
     )
     peers = f"PARTITION BY {', '.join(group)}"

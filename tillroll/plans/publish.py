@@ -8,6 +8,8 @@ from tillroll.operators.curation import run_curation
 from tillroll.sources.tables import read_raw_lines
 
 DEFAULT_TABLE = "curated_order_lines"
+# The named query publishes from scratch space, so it must not take the place of the real table.
+PREVIEW_TABLE = f"{DEFAULT_TABLE}_preview"
 
 _LATEST_YEAR = "SELECT max(order_year) FROM IDENTIFIER(:table)"
 _REVENUE_BANDS = """
@@ -36,5 +38,5 @@ def latest_year_bands(spark: SparkSession, table: str = DEFAULT_TABLE) -> DataFr
 def publish_sql_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest year's revenue bands, answered from the table that SQL users get."""
     curated = run_curation(read_raw_lines(spark, data_dir)).curated()
-    publish_table(curated, scratch_path(spark, "published"))
-    return latest_year_bands(spark)
+    publish_table(curated, scratch_path(spark, "published"), PREVIEW_TABLE)
+    return latest_year_bands(spark, PREVIEW_TABLE)

@@ -1,15 +1,13 @@
 """Removing outliers again and again, until a measure's range is stable.
 
-The lines are read once, into a table of distinct values with the ranks that each one covers. What
-is left after any number of removals is a range of ranks. So each repetition takes two small
-lookups, which Parquet statistics narrow to a few pages, instead of a pass over the lines.
+What is left after any number of removals is a range of ranks. So the repetitions need no pass over
+the lines each: all of them together are one question to a histogram.
 """
 
-import math
-from collections.abc import Iterable
-from dataclasses import dataclass
+from functools import partial
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.common.frames import small_table
@@ -17,95 +15,49 @@ from tillroll.common.scratch import stage
 from tillroll.datasets import load_clean
 from tillroll.functions.numbers import is_finite
 from tillroll.operators.fences import IQR_FACTOR, Fence
+from tillroll.operators.histogram import Histogram, answer_exactly
 from tillroll.operators.quartiles import Quartiles, measure_values
-from tillroll.operators.running import running_sum, with_running
 from tillroll.schema import CLIPPED_MEASURES
 
 HISTORY_SCHEMA = (
     "measure string, round_no int, value_count bigint, "
     "lower_fence double, upper_fence double, removed_count bigint"
 )
-_SMALL_PAGES = {"parquet.page.row.count.limit": "1000"}
 
 
-@dataclass(frozen=True)
-class _Remainder:
-    """A measure's ``count`` values from ``low`` to ``high``, above ``skipped`` smaller ones."""
-
-    measure: str
-    count: int
-    skipped: int = 0
-    low: float = -math.inf
-    high: float = math.inf
-
-    def quartile_ranks(self) -> list[int]:
-        return [self.skipped + (quarter * self.count + 3) // 4 for quarter in (1, 3)]
-
-    def trimmed(self, fence: Fence, below: int, above: int) -> "_Remainder":
-        low, high = max(self.low, fence.lower_fence), min(self.high, fence.upper_fence)
-        return _Remainder(self.measure, self.count - below - above, self.skipped + below, low, high)
+class _Removal(NamedTuple):
+    value_count: int
+    lower_fence: float
+    upper_fence: float
+    removed_count: int
 
 
 def trimming_history(clean: DataFrame, factor: float = IQR_FACTOR) -> DataFrame:
     """Each measure's fences and removals, one row per repetition, until nothing is removed."""
-    finite = measure_values(clean, CLIPPED_MEASURES).where(is_finite(F.col("value")))
-    counts = stage(finite.groupBy("measure", "value").agg(F.count("*").alias("size")), "values")
-    ranked = with_running(counts, ["measure"], ["value"], last_rank=running_sum(F.col("size")))
-    ranked = ranked.withColumn("first_rank", F.expr("last_rank - size + 1"))
-    ranks = stage(ranked, "ranks", **_SMALL_PAGES)
-
-    history = []
-    unstable = [_Remainder(*row) for row in counts.groupBy("measure").sum("size").collect()]
-    repetition = 0
-    while unstable:
-        repetition += 1
-        fences = _look_up_fences(ranks, unstable, factor)
-        outliers = _count_outliers(ranks, fences)
-        unstable = []
-        for rest, fence in fences.items():
-            below, above = outliers.get(rest.measure, (0, 0))
-            limits = fence.lower_fence, fence.upper_fence
-            history.append((rest.measure, repetition, rest.count, *limits, below + above))
-            if below or above:
-                unstable.append(rest.trimmed(fence, below, above))
+    measures = stage(clean.select(*CLIPPED_MEASURES), "measures")
+    finite = measure_values(measures, CLIPPED_MEASURES).where(is_finite(F.col("value")))
+    history = [
+        (measure, number, *removal)
+        for measure, removals in answer_exactly(finite, partial(_trim, factor=factor)).items()
+        for number, removal in enumerate(removals, start=1)
+    ]
     return small_table(clean.sparkSession, history, HISTORY_SCHEMA)
 
 
-def _look_up_fences(
-    ranks: DataFrame, remainders: list[_Remainder], factor: float
-) -> dict[_Remainder, Fence]:
-    wanted = _any_of(
-        f"measure = '{rest.measure}' AND first_rank <= {rank} AND last_rank >= {rank}"
-        for rest in remainders
-        for rank in rest.quartile_ranks()
-    )
-    found = ranks.where(wanted).collect()
-    fences = {}
-    for rest in remainders:
-        values = [row.value for row in found if row.measure == rest.measure]
-        fences[rest] = Fence.around(Quartiles(rest.count, min(values), max(values)), factor)
-    return fences
-
-
-def _count_outliers(ranks: DataFrame, fences: dict[_Remainder, Fence]) -> dict[str, list[int]]:
-    """How many of each measure's remaining values lie below and above its fences, if any do."""
-    below = _any_of(
-        f"measure = '{rest.measure}'"
-        f" AND value >= double('{rest.low}') AND value < double('{fence.lower_fence}')"
-        for rest, fence in fences.items()
-    )
-    above = _any_of(
-        f"measure = '{rest.measure}'"
-        f" AND value > double('{fence.upper_fence}') AND value <= double('{rest.high}')"
-        for rest, fence in fences.items()
-    )
-    sizes = (F.sum(F.when(side, F.col("size")).otherwise(0)) for side in (below, above))
-    counted = ranks.where(below | above).groupBy("measure").agg(*sizes)
-    return {measure: sides for measure, *sides in counted.collect()}
-
-
-def _any_of(conditions: Iterable[str]) -> Column:
-    return F.expr(" OR ".join(conditions))
+def _trim(values: Histogram, factor: float) -> list[_Removal]:
+    """All removals from one measure. The ranks above ``skipped`` and up to ``last`` remain."""
+    removals = []
+    skipped, last = 0, values.count
+    while (count := last - skipped) > 0:
+        q1, q3 = (values.value_at(skipped + (quarter * count + 3) // 4) for quarter in (1, 3))
+        fence = Fence.around(Quartiles(count, q1, q3), factor)
+        skipped = max(skipped, values.count_below(fence.lower_fence))
+        last = min(last, values.count_up_to(fence.upper_fence))
+        removed = count - (last - skipped)
+        removals.append(_Removal(count, fence.lower_fence, fence.upper_fence, removed))
+        if removed == 0:
+            break
+    return removals
 
 
 def trim_outliers_until_stable(spark: SparkSession, data_dir: str) -> DataFrame:

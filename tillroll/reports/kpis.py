@@ -45,7 +45,9 @@ def _distinct_counts(curated: DataFrame) -> DataFrame:
     The sixteenfold expansion and its deduplication then happen there, without a shuffle.
     """
     ids = curated.unpivot(list(FILTERS), ["order_id", "customer_id"], "kind", "id")
-    memberships = ids.where("id IS NOT NULL").distinct().repartition("id")
+    # Naming the number keeps Spark from merging partitions that are about to grow sixteenfold.
+    partitions = int(curated.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    memberships = ids.where("id IS NOT NULL").distinct().repartition(partitions, "id")
     subsets = memberships.withColumn("rolled_up", F.explode(F.sequence(F.lit(0), F.lit(15))))
     masked = {
         name: F.when(F.bit_get("rolled_up", F.lit(bit)) == 0, F.col(name))

@@ -9,11 +9,10 @@ from tillroll.schema import CURATED_SCHEMA, FEATURE_TITLES, TITLES
 _EXPORT_OPTIONS = {"header": True, "escape": '"', "encoding": "UTF-8", "lineSep": "\n"}
 
 
-def replace_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
+def replace_table(rows: DataFrame, path: str) -> DataFrame:
     """Replace the Parquet table at ``path`` and return what is now stored there."""
-    writer = rows.write.option("partitionOverwriteMode", "static").partitionBy(*partition_by)
-    writer.parquet(path, mode="overwrite")
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(rows.columns)
+    rows.write.parquet(path, mode="overwrite")
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def write_export(
