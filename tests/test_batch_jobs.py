@@ -10,7 +10,7 @@ from tests.support.compare import assert_same_rows, rows_of
 from tests.support.failures import stopped_before_storing
 from tillroll.common.filesystem import OverlapError
 from tillroll.operators.cleaning import ISO_DATE_READERS, clean_lines
-from tillroll.operators.curation import run_curation
+from tillroll.operators.curation import Rules, run_curation
 from tillroll.plans.corrections import apply_corrections, current_lines_table
 from tillroll.plans.curate_lines import curate_table
 from tillroll.plans.curate_uploads import curate_folder, curate_valid_files
@@ -95,6 +95,16 @@ def test_an_unusable_header_stops_the_job_before_it_writes(spark, tmp_path, titl
     assert [path.read_bytes() for path in (tmp_path / "out").iterdir()] == [b"kept"]
 
 
+def test_unusual_columns_pass_through_and_uploaded_features_are_recomputed(spark, tmp_path):
+    titles = ("Order_Year", "2023", "Value", *REQUIRED_TITLES)
+    fields = line(order_year="stale", value="kept") | {"2023": "n/a"}
+    uploads = write_uploads(tmp_path / "uploads", {"1_a.csv": upload_bytes([fields], titles)})
+    curate_folder(spark, uploads, f"{tmp_path}/out", Rules(exact_quartiles=True))
+    exported = spark.read.csv(f"{tmp_path}/out", header=True)
+    assert exported.columns == [*titles, *FEATURE_TITLES[1:]]
+    assert exported.first()[:3] == ("2023", None, "kept")
+
+
 @pytest.mark.parametrize("output", ["uploads", "uploads/out", ".", "other/../uploads/"])
 def test_the_output_may_not_overlap_the_input(spark, tmp_path, output):
     uploads = write_uploads(tmp_path / "uploads", {"1_a.csv": MESSY_UPLOAD})
@@ -178,6 +188,13 @@ def test_a_rebuild_reports_restated_lines(spark, tmp_path):
     assert rebuild_table(grown, str(tmp_path)).collect() == [(2023, 4, 6, 1, 12, 216)]
 
 
+def test_a_rebuild_leaves_alone_a_table_that_it_did_not_write(spark, tmp_path):
+    curate_table(raw_table(spark, sales_lines(1)), str(tmp_path))
+    with pytest.raises(SchemaError, match="line_key"):
+        rebuild_table(raw_table(spark, sales_lines(2, 3)), str(tmp_path))
+    assert spark.read.parquet(str(tmp_path)).count() == 1
+
+
 def test_stored_fences_read_back(spark, tmp_path):
     stored = store_fences(raw_table(spark, sales_lines(*range(1, 9), 100)), f"{tmp_path}/all")
     assert read_fences(spark, f"{tmp_path}/all")["sales"] == (9, 3, 7, -3, 13)

@@ -25,7 +25,9 @@ def rebuild_table(raw: DataFrame, output: str, rules: Rules = Rules()) -> DataFr
     require_columns(raw.columns, FIELDS)
     curated = curate_distinct(keyed_lines(raw), rules).curated()
     if is_complete(spark, output):
-        before = stage(_published(spark.read.parquet(output), "before"), "published")
+        earlier = spark.read.parquet(output)
+        require_columns(earlier.columns, [LINE_KEY])
+        before = stage(_published(earlier, "before"), "published")
     else:
         before = _published(curated.where(F.lit(False)), "before")
     after = _published(replace_table(curated, output), "after")

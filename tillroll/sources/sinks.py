@@ -23,8 +23,9 @@ def write_export(
     Text loses its leading and trailing blanks. ``single_file`` has one task write everything, so
     it suits only exports small enough for a desktop tool.
     """
-    header = [title for title in (*titles, *FEATURE_TITLES) if title.lower() in curated.columns]
-    titled = curated.select([title.lower() for title in header]).toDF(*header)
+    title_of = {title.lower(): title for title in (*titles, *FEATURE_TITLES)}
+    names = [name for name in title_of if name in curated.columns]
+    titled = curated.select(names).toDF(*(title_of[name] for name in names))
     parts = titled.repartition(1) if single_file else titled
     parts.write.options(**_EXPORT_OPTIONS).csv(folder, mode="overwrite")
 
