@@ -55,7 +55,9 @@ def output(tmp_path):
 
 
 def deliver(inbox, table, rows):
-    pq.write_table(arrow_table(table, rows), inbox / f"{len(list(inbox.iterdir()))}.parquet")
+    name = f"{len(list(inbox.iterdir()))}.parquet"
+    pq.write_table(arrow_table(table, rows), inbox / f".{name}")
+    (inbox / f".{name}").rename(inbox / name)
 
 
 def feed_with_stops(inbox, table, start, last_stored_column):
@@ -113,6 +115,17 @@ def test_run_status(spark, data_dir, inbox, output):
     check_query("stream_run_status", rows_of(read_statuses(spark, output)), data_dir)
 
 
+def test_with_an_interval_a_stream_keeps_watching(spark, inbox, output):
+    query = start_reject_counts(stream_raw_lines(spark, str(inbox)), output, interval="1 second")
+    try:
+        for count in (1, 2):
+            deliver(inbox, "raw_order_lines", raw_rows([line()]))
+            query.processAllAvailable()
+            assert reject_counts_table(spark, output).read().first().line_count == count
+    finally:
+        query.stop()
+
+
 def test_ingest_takes_each_file_once(spark, inbox, output):
     def catch_up():
         files = stream_files(spark, str(inbox), piece_bytes=1000)
