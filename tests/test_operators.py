@@ -39,6 +39,15 @@ def test_running_aggregates_continue_across_slices(spark, cluster_like, keys):
     assert sorted(map(tuple, result.collect()), key=repr) == sorted(expected, key=repr)
 
 
+@pytest.mark.parametrize("keys", [[], ["key"]])
+def test_running_aggregates_share_a_hot_group_evenly(spark, keys):
+    rows = spark.range(24_000).selectExpr("id", "if(id % 3 = 0, 0, id) AS key")
+    numbered = with_running(rows, keys, ["id"], number=running_count())
+    per_task = numbered.withColumn("task", F.spark_partition_id()).groupBy("task")
+    sizes = [size for _, size in per_task.agg(F.count_if(F.col("number") > 0)).collect()]
+    assert len(sizes) == 8 and max(sizes) < 1.5 * 3000
+
+
 def test_components_of_a_long_chain_a_hub_and_a_loner(spark, cluster_like):
     chain = random.Random(2).sample(range(-100, 400), 500)
     edges = [*pairwise(chain), *((2000, leaf) for leaf in range(1000, 1300)), (9001, 9001)] * 2

@@ -13,8 +13,8 @@ def build_session(
 ) -> SparkSession:
     """Start a session, or join the running one. Sizing is left to the cluster's configuration.
 
-    The library gives no broadcast hints. It relies on adaptive execution to broadcast a side of
-    a join once it is measured to be small, and to split hot keys otherwise.
+    Where a side of a join grows with the data, the library relies on adaptive execution to
+    broadcast it once it is measured to be small, and to split hot keys otherwise.
     """
     builder = SparkSession.builder.appName("tillroll").config(
         map={
@@ -33,6 +33,11 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session gives a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 @contextmanager
 def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change settings of a session for the length of a block."""

@@ -126,4 +126,5 @@ def with_required(keep: Sequence[str]) -> list[str]:
 
 
 def _any_null(columns: Iterable[Column | str]) -> Column:
+    """Whether any column is null: true is greater than false."""
     return F.greatest(*map(F.isnull, columns))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tillroll.common.frames import join_on_groups
 from tillroll.common.scratch import stage
+from tillroll.common.session import shuffle_partitions
 
 
 class Running(NamedTuple):
@@ -46,7 +47,8 @@ def with_running(
     ``rows`` should be stored: it is sampled to find the slices before it is shuffled, and a task
     that is run again must send each row to the same slice.
     """
-    ranged = rows.repartitionByRange(*keys, *order)
+    slices = shuffle_partitions(rows.sparkSession)
+    ranged = rows.repartitionByRange(slices, *keys, *order)
     sliced = stage(ranged.withColumn("_slice", F.spark_partition_id()), "sliced")
     slice_keys = [*keys, "_slice"]
     earlier = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
@@ -61,7 +63,9 @@ def with_running(
         results[name] = combine(F.col(carry), aggregate(value).over(so_far))
 
     carried = sliced.groupBy(slice_keys).agg(*totals).withColumns(carries)
-    # Only a group that straddles the start of a slice carries anything into it.
+    # Only the group that straddles the start of a slice carries anything into it. That leaves at
+    # most one row per slice, whatever the size of the input, which is safe to broadcast.
     straddling = carried.dropna(how="all", subset=list(carries))
-    joined = join_on_groups(sliced, straddling, slice_keys, "left")
-    return joined.withColumns(results).drop("_slice", *carries)
+    joined = join_on_groups(sliced, F.broadcast(straddling), slice_keys, "left")
+    # Hashing would put several slices in one partition and leave others empty.
+    return joined.repartitionById(slices, "_slice").withColumns(results).drop("_slice", *carries)

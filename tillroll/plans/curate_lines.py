@@ -16,7 +16,7 @@ def curate_table(raw: DataFrame, output: str, rules: Rules = Rules()) -> Curatio
 
 
 def curate_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The table that all reports read: clean lines, clipped to exact fences, with features."""
+    """The basis of all reports: clean lines, clipped to exact fences, with features."""
     output = scratch_path(spark, "curated")
     curate_table(read_raw_lines(spark, data_dir), output)
     return spark.read.parquet(output)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.common.frames import join_on_groups
+from tillroll.common.session import shuffle_partitions
 from tillroll.datasets import load_curated, load_dated
 from tillroll.reports.aggregates import line_count, loss_lines, margin_pct, sums
 
@@ -46,7 +47,7 @@ def _distinct_counts(curated: DataFrame) -> DataFrame:
     """
     ids = curated.unpivot(list(FILTERS), ["order_id", "customer_id"], "kind", "id")
     # Naming the number keeps Spark from merging partitions that are about to grow sixteenfold.
-    partitions = int(curated.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(curated.sparkSession)
     memberships = ids.where("id IS NOT NULL").distinct().repartition(partitions, "id")
     subsets = memberships.withColumn("rolled_up", F.explode(F.sequence(F.lit(0), F.lit(15))))
     masked = {
