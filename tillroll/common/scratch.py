@@ -13,11 +13,14 @@ from contextvars import ContextVar
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.common import filesystem
+from tillroll.common.session import configured
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 # Building dictionaries is about half the work of a write, which a short-lived table never repays.
 _QUICK_TO_WRITE = {"parquet.enable.dictionary": "false"}
+# Once a table is written nothing reads the shuffles behind it, so their disk space is given back.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 _application_folders: dict[str, str] = {}
@@ -32,7 +35,8 @@ def stage(rows: DataFrame, label: str, *partition_by: str, **options: str) -> Da
 
 def write_scratch(rows: DataFrame, path: str, *partition_by: str, **options: str) -> None:
     """Write rows to a ``scratch_path``."""
-    rows.write.options(**_QUICK_TO_WRITE, **options).partitionBy(*partition_by).parquet(path)
+    with configured(rows.sparkSession, _FREE_SHUFFLES):
+        rows.write.options(**_QUICK_TO_WRITE, **options).partitionBy(*partition_by).parquet(path)
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:

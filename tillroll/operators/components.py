@@ -6,11 +6,14 @@ even a long chain needs only logarithmically many passes (Boegeholz, Brand and T
 connected component analysis", ICDE 2020). Neighbours are only ever aggregated, never gathered.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.common.scratch import stage
 
+# The first passes go by the nodes' own order, which settles stars around their lowest node at once.
+_ORDERED_PASSES = 2
+
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Each ``node`` with the lowest node of its ``component`` and the component's ``size``.
@@ -40,9 +43,11 @@ def _simple_graph(edges: DataFrame) -> DataFrame:
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
-    lower_end = F.least(
-        *(F.struct(F.xxhash64(end, F.lit(seed)), F.col(end).alias("node")) for end in "ab")
-    )
+    def ranked(end: str) -> Column:
+        rank = F.lit(0) if seed <= _ORDERED_PASSES else F.xxhash64(end, F.lit(seed))
+        return F.struct(rank.alias("rank"), F.col(end).alias("node"))
+
+    lower_end = F.least(ranked("a"), ranked("b"))
     offers = edges.select(F.explode(F.array("a", "b")).alias("node"), lower_end.alias("offer"))
     return stage(offers.groupBy("node").agg(F.min("offer")["node"].alias("leader")), "leaders")
 
