@@ -45,10 +45,13 @@ class BlockRules:
     high_stop_density: float = 0.2
     stop_words: frozenset[str] = STOP_WORDS
 
+    def is_plain(self, block: Block) -> bool:
+        """Whether a block is neither furniture nor mostly links."""
+        return not block.is_furniture and block.link_density <= self.max_link_density
+
     def judge(self, block: Block, in_article: bool) -> Label:
-        """A block's label without regard to its neighbours."""
-        is_title = in_article and block.tag == "h1"
-        if block.is_furniture or (block.link_density > self.max_link_density and not is_title):
+        """A block's label without regard to its neighbours. An article's title may be a link."""
+        if not (self.is_plain(block) or (in_article and block.tag == "h1")):
             return Label.BAD
         if len(block.text) < self.short_length:
             return Label.DOUBTFUL
@@ -86,9 +89,10 @@ def extract_page(page: str, rules: BlockRules = BlockRules()) -> str:
         blocks = [block for block in within if not block.is_furniture]
     labels = [rules.judge(block, article is not None) for block in blocks]
 
-    undecided = [place for place, label in enumerate(labels) if label in _UNDECIDED]
-    if undecided and Label.GOOD not in labels:
-        labels[max(undecided, key=lambda place: len(blocks[place].text))] = Label.GOOD
+    if Label.GOOD not in labels:
+        plain = {place: len(own.text) for place, own in enumerate(blocks) if rules.is_plain(own)}
+        if plain:
+            labels[max(plain, key=plain.get)] = Label.GOOD
     kept = _inherit(blocks, labels, article is not None)
     return " ".join(block.text for block, keep in zip(blocks, kept, strict=True) if keep)
 
