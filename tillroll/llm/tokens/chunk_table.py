@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from tillroll.llm.common.arrays import as_objects, binary_rows, list_rows
 
 IDS = pa.list_(pa.int32())
-MAX_TABLE_BYTES = 8 << 20
+MAX_TABLE_BYTES = 32 << 20
 
 
 class ChunkTable:

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.common.scratch import stage
+from tillroll.common.session import configured
 from tillroll.llm.common.slices import sliced, text_of
 from tillroll.llm.tokens.bit_packing import bits_needed
 from tillroll.llm.tokens.chunk_table import with_ends
@@ -21,6 +22,9 @@ from tillroll.llm.tokens.shard_format import HEADER_FIELDS, MAGIC, TokenShard, s
 from tillroll.llm.tokens.word_pieces import WordEncoder
 from tillroll.operators.running import running_sum, with_running
 
+# The more text a task has, the more of its words it finds in its table instead of segmenting them.
+_LARGE_TASKS = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "64m"}
+
 
 def write_token_files(
     docs: DataFrame, folder: str, tokenizer_file: str, end_id: int, tokens_per_file: int = 1 << 23
@@ -51,7 +55,8 @@ def write_token_files(
     ordered = texts.repartitionByRange(*order).sortWithinPartitions(*order).drop("version")
     # Only the text sink writes bytes as they are. It adds a line feed, and names the file.
     files = ordered.mapInArrow(to_files, "content binary").select(F.col("content").cast("string"))
-    files.write.options(maxRecordsPerFile=1, compression="none").text(f"{folder}/shards")
+    with configured(docs.sparkSession, _LARGE_TASKS):
+        files.write.options(maxRecordsPerFile=1, compression="none").text(f"{folder}/shards")
     _list_shards(docs.sparkSession, folder).write.parquet(f"{folder}/manifest")
 
 

@@ -1,5 +1,9 @@
 """Encoding with a file of the ``tokenizers`` library, with exactly that library's results."""
 
+import os
+import string
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
@@ -10,21 +14,34 @@ from tillroll.llm.tokens.chunk_table import IDS, ChunkTable
 
 _CHUNKS_PER_CALL = 256
 
-# The first bytes of the characters that are certainly not white space in UTF-8.
-_VISIBLE = np.arange(256) > SPACE
-_VISIBLE[[0xC2, 0xE1, 0xE2, 0xE3]] = False
+# Tables by byte. The last is of the first bytes of characters that are certainly not white space.
+_IS_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
+_IS_PRINTED = (np.arange(256) > SPACE) & (np.arange(256) < 127)
+_IS_VISIBLE = (np.arange(256) > SPACE) & ~np.isin(np.arange(256), [0xC2, 0xE1, 0xE2, 0xE3])
+
+# A text with every kind of place at which texts are cut.
+_TRIAL = "Of, it's 1 000 ... = = end.\nIn.Two,, a.) b\n\nc:\n d   e\t f\r\n  é ΑΣ 中 文 \u0301x "
+
+
+def _before_words(data: np.ndarray) -> np.ndarray:
+    """The last space before each word."""
+    spaces = np.flatnonzero(data[:-1] == SPACE)
+    return spaces[_IS_VISIBLE[data[spaces + 1]]]
+
 
-# Texts that show whether a tokenizer gives the same ids when they are cut before their words.
-_TRIAL_TEXTS = [
-    "One of the best in New York, isn't it ? 1 000 . . . = = - -",
-    " a  b   c \n d\n\n e\t f\r\n  g é Σ ΑΣ ß 中 文 \u0301x ",
-]
+def _around_words(data: np.ndarray) -> np.ndarray:
+    """Also the full stop or comma after a word, and the end of a line."""
+    marks = np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(",")))
+    breaks = np.flatnonzero(data[1:] == ord("\n"))
+    ends = np.concatenate([marks[_IS_LETTER[data[marks]]], breaks[_IS_PRINTED[data[breaks]]]])
+    return np.concatenate([_before_words(data), ends + 1])
 
 
 class WordEncoder:
     """Encodes slices of texts through a table of their words, without any special ids.
 
-    Texts stay whole if the tokenizer looks across spaces, and are never truncated or padded.
+    Texts are cut only at kinds of places where the tokenizer splits them anyway, and so stay whole
+    if it looks across spaces. They are never truncated or padded.
     """
 
     def __init__(self, tokenizer_file: str):
@@ -32,21 +49,34 @@ class WordEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self.largest_id = max(self._tokenizer.get_vocab().values())
-        self._separators = [
-            (token.content, number)
-            for number, token in self._tokenizer.get_added_tokens_decoder().items()
-            if not (token.lstrip or token.rstrip or token.single_word or token.normalized)
-        ]
-        self._table, self._cuts_words = ChunkTable(self._segment), True
-        if self.encode(pa.array(_TRIAL_TEXTS)) != self._one_by_one(_TRIAL_TEXTS):
-            self._table, self._cuts_words, self._separators = ChunkTable(self._segment), False, []
+        self._cut = next(filter(self._is_safe, (_around_words, _before_words)), None)
+        added = self._tokenizer.get_added_tokens_decoder().items() if self._cut else ()
+        self._separators = [(own.content, number) for number, own in added if not own.normalized]
+        self._table = ChunkTable(self._segment)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each non-null text."""
+        # A task has one core, so the library's own threads would only cost time.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         data, bounds = flat_bytes(texts)
-        spaces = np.flatnonzero(data[:-1] == SPACE)
-        cuts = spaces[_VISIBLE[data[spaces + 1]]] if self._cuts_words else bounds
-        return self._table.encode(data, bounds, cuts)
+        return self._table.encode(data, bounds, self._cut(data) if self._cut else bounds)
+
+    def _is_safe(self, cut: Callable[[np.ndarray], np.ndarray]) -> bool:
+        """Whether cutting leaves added tokens whole, and the words that the model sees the same."""
+        normaliser, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+
+        def chunks(text: str) -> list[str]:
+            data = np.frombuffer(text.encode(), np.uint8)
+            return [own.tobytes().decode() for own in np.split(data, np.sort(cut(data)))]
+
+        def words(text: str) -> list[str]:
+            normalised = text if normaliser is None else normaliser.normalize_str(text)
+            return [word for word, _ in splitter.pre_tokenize_str(normalised)]
+
+        for own in self._tokenizer.get_added_tokens_decoder().values():
+            if own.lstrip or own.rstrip or own.single_word or len(chunks(own.content)) > 1:
+                return False
+        return splitter is not None and sum(map(words, chunks(_TRIAL)), []) == words(_TRIAL)
 
     def _segment(self, chunks: list[bytes]) -> pa.ListArray:
         texts = [chunk.decode() for chunk in chunks]
