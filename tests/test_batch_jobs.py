@@ -1,5 +1,6 @@
 """What the batch jobs write, log and refuse, and how they behave when they are run again."""
 
+import gzip
 import logging
 from datetime import datetime
 
@@ -13,13 +14,14 @@ from tillroll.operators.cleaning import ISO_DATE_READERS, clean_lines
 from tillroll.operators.curation import Rules, run_curation
 from tillroll.plans.corrections import apply_corrections, current_lines_table
 from tillroll.plans.curate_lines import curate_table
-from tillroll.plans.curate_uploads import curate_folder, curate_valid_files
+from tillroll.plans.curate_uploads import curate_folder
 from tillroll.plans.merge import LineStore
 from tillroll.plans.publish import latest_year_bands, publish_table
 from tillroll.plans.quarantine import recover_lines, split_lines
 from tillroll.plans.rebuild import rebuild_table
 from tillroll.plans.run_log import read_run_log, record_run
 from tillroll.plans.stored_fences import read_fences, store_fences
+from tillroll.plans.validated_uploads import curate_valid_files
 from tillroll.schema import FEATURE_TITLES, REQUIRED_TITLES, TITLES, SchemaError
 from tillroll.sources.sinks import read_export, write_export
 
@@ -121,7 +123,8 @@ def test_the_validating_job_refuses_files_and_carries_extras(spark, tmp_path):
         "4_partial.csv": upload_bytes(sales_lines(9), ("Sales", "Profit", "Order_Date")),
         "5_empty.csv": b"",
     }
-    curate_valid_files(spark, write_uploads(tmp_path / "uploads", files), f"{tmp_path}/out")
+    uploads = write_uploads(tmp_path / "uploads", files)
+    curate_valid_files(spark, uploads, f"{tmp_path}/out", fixed_schema=True)
     curated = spark.read.parquet(f"{tmp_path}/out/curated").select("sales", "extras")
     assert curated.orderBy(curated.columns).collect() == [
         (1, None), (1, "Channel=web"), (2, None), (3, None),
@@ -133,6 +136,44 @@ def test_the_validating_job_refuses_files_and_carries_extras(spark, tmp_path):
     ]
 
 
+def test_added_columns_become_columns_of_their_own(spark, tmp_path):
+    lines = [line(a="1|b=2"), line(a="1", b="2"), line(a="NA", is_loss="stale", extras='"{')]
+    files = {
+        "1_upper.csv": upload_bytes(lines, ("A", *TITLES, "B", "Is_Loss", "Extras")),
+        "2_lower.csv": upload_bytes(lines[:2], ("b", "a", *TITLES, "2024")),
+        "3_refused.csv": upload_bytes(lines, ("Unseen", "Sales")),
+    }
+    curate_valid_files(spark, write_uploads(tmp_path / "uploads", files), f"{tmp_path}/out")
+    curated = spark.read.parquet(f"{tmp_path}/out/curated")
+    assert curated.columns[32:] == ["2024", "a", "b", "extras"]
+    assert curated.orderBy("a").select("a", "b", "is_loss", "extras").collect() == [
+        (None, None, False, '"{'), ("1", "2", False, None), ("1|b=2", None, False, None),
+    ]
+
+
+def test_damaged_compressed_files_are_refused_whole_and_stop_only_the_trusting_job(spark, tmp_path):
+    packed = gzip.compress(upload_bytes(sales_lines(*range(900))))
+    # The last three files are deliberately corrupted for the test.
+    files = {
+        "1_a.csv.gz": gzip.compress(upload_bytes(sales_lines(1, 2, 2))),
+        "2_b.csv": upload_bytes(sales_lines(2, 3)),
+        "3_empty.csv.gz": gzip.compress(b""),
+        "4_cut.csv.gz": packed[:-20],
+        "5_checksum.csv.gz": packed[:-8] + bytes(8),
+        "6_plain.csv.GZ": upload_bytes(sales_lines(4)),
+    }
+    uploads = write_uploads(tmp_path / "uploads", files)
+    curate_valid_files(spark, uploads, f"{tmp_path}/out", contributions=True)
+    accounts = sorted(spark.read.parquet(f"{tmp_path}/out/contributions").collect())
+    assert [row[1:-1] for row in accounts] == [
+        (True, "ok", 3, 2, 3), (False, "ok", 2, 1, 3), (True, "missing_columns", 0, 0, 0),
+        *[(True, "unreadable", 0, 0, 0)] * 3,
+    ]
+    assert spark.read.parquet(f"{tmp_path}/out/refused_files").count() == 4
+    with pytest.raises(SchemaError, match="3 compressed files are damaged"):
+        curate_folder(spark, uploads, f"{tmp_path}/csv")
+
+
 def test_an_export_has_a_header_in_every_file_and_replaces_the_last(spark, tmp_path):
     curated = run_curation(raw_table(spark, sales_lines(*range(30)))).curated()
     write_export(curated.repartition(3), str(tmp_path))
@@ -215,7 +256,7 @@ def test_a_stopped_merge_is_completed_without_loss_or_doubles(spark, tmp_path):
     assert sorted(store.ledger.read().collect()) == [
         ("a", 5, 2, 1, 2, 2), ("b", 2, 0, 1, 1, 3), ("c", 5, 2, 3, 0, 3),
     ]
-    stored = store.lines.read().drop("line_key")
+    stored = store.lines.read().drop("line_key", "withdrawn_upload_id")
     assert_same_rows(rows_of(stored), rows_of(clean_lines(first.union(second))))
 
 

@@ -1,8 +1,9 @@
 """Access to paths through the session's Hadoop file systems, so that any scheme works."""
 
+import uuid
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 class OverlapError(ValueError):
@@ -41,6 +42,45 @@ def names_like(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return [entry.getPath().getName() for entry in files.globStatus(matching)]
 
 
+def last_name(spark: SparkSession, folder: str, pattern: str) -> str | None:
+    """The greatest of the ``names_like`` a pattern, without fetching the others."""
+    files, matching = resolve(spark, f"{folder}/{pattern}")
+    ascending = files.globStatus(matching)
+    return ascending[-1].getPath().getName() if len(ascending) else None
+
+
+def listed_files(scan: DataFrame) -> DataFrame:
+    """The URI, as ``value``, of every file that a scan has listed. They never leave the JVM."""
+    spark = scan.sparkSession
+    uris = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
+    as_text = spark._jvm.org.apache.spark.sql.Encoders.STRING()
+    return DataFrame(spark._jsparkSession.createDataset(uris, as_text).toDF(), spark)
+
+
+def write_note(spark: SparkSession, folder: str, name: str, text: str) -> None:
+    """Write a small new file, which gets its name only once it is complete."""
+    hidden = f"{folder}/.{uuid.uuid4().hex}"
+    files, hadoop_path = resolve(spark, hidden)
+    stream = files.create(hadoop_path)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+    move(spark, hidden, f"{folder}/{name}")
+
+
+def read_note(spark: SparkSession, folder: str, name: str) -> str | None:
+    """The text of a small file; None if there is no such file."""
+    files, hadoop_path = resolve(spark, f"{folder}/{name}")
+    if not files.exists(hadoop_path):
+        return None
+    stream = files.open(hadoop_path)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """Whether a Spark write to a folder has finished."""
     files, marker = resolve(spark, f"{folder}/_SUCCESS")

@@ -5,11 +5,11 @@ from the accepted lines only, and the features are computed from the clipped val
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tillroll.common.scratch import stage
@@ -18,10 +18,11 @@ from tillroll.functions.numbers import is_outside
 from tillroll.operators.cleaning import (
     BAD_DATE,
     ISO_DATE_READERS,
+    PARSED,
     REASON,
     REJECT_REASONS,
+    accepted,
     judge,
-    typed,
     with_required,
 )
 from tillroll.operators.duplicates import COPIES, distinct_lines
@@ -70,35 +71,33 @@ class Tally:
 
 @dataclass(frozen=True)
 class Curation:
-    """The outcome of one run: the distinct lines, stored with their verdicts, and their fences."""
+    """The outcome of one run: the stored accepted lines, what cleaning removed, and the fences."""
 
-    judged: DataFrame
+    lines: DataFrame
+    cleaning: Tally
     fences: Fences
 
     def clean(self) -> DataFrame:
         """The accepted lines, unclipped."""
-        return _without_rejects(self.judged)
+        return self.lines
 
     def curated(self) -> DataFrame:
         """The accepted lines, clipped and with their features."""
-        return curate_with(self.clean(), self.fences)
+        return curate_with(self.lines, self.fences)
 
     @cached_property
     def tally(self) -> Tally:
-        """Everything that the run removes or changes, counted in a single pass."""
-        reason, copies = F.col(REASON), F.zeroifnull(F.sum(COPIES))
-        removed = [(copies - F.count("*")).alias("duplicate")]
-        removed += [F.count_if(reason == name).alias(name) for name in REJECT_REASONS]
-        unreadable = [
-            F.count_if((reason == BAD_DATE) & F.isnull(name)).alias(name) for name in DATES
-        ]
-        clipped = [
-            F.count_if(reason.isNull() & is_outside(F.col(measure), *pair)).alias(measure)
-            for measure, pair in fixed_bounds(self.fences).items()
-        ]
-        groups = map(F.struct, (removed, unreadable, clipped))
-        rows_read, *counts = self.judged.agg(copies, *groups).first()
-        return Tally(rows_read, *(group.asDict() for group in counts))
+        """Everything that the run removes or changes."""
+        return self.tally_with()[0]
+
+    def tally_with(self, *aggregates: Column) -> tuple[Tally, list]:
+        """The tally and the values of some aggregates over the curated lines, in a single pass."""
+        bounds = fixed_bounds(self.fences)
+        outside = F.struct([is_outside(F.col(name), *bounds[name]).alias(name) for name in bounds])
+        clipped = F.struct([F.count_if(F.col("_outside")[name]).alias(name) for name in bounds])
+        marked = curate_with(self.lines.withColumn("_outside", outside), self.fences)
+        counts, *values = marked.agg(clipped, *aggregates).first()
+        return replace(self.cleaning, values_clipped=counts.asDict()), values
 
 
 def run_curation(
@@ -109,7 +108,7 @@ def run_curation(
 ) -> Curation:
     """Judge the distinct lines of a table of raw lines and find their fences.
 
-    The raw lines are scanned and shuffled once; everything after that reads the stored verdicts.
+    The raw lines are scanned and shuffled once; all that follows reads the stored clean lines.
     ``fields`` are the columns that make up a line, by default those of the usual 21 that ``raw``
     has. ``keep`` narrows what is carried along beside the measures and dates.
     """
@@ -122,9 +121,14 @@ def run_curation(
 def curate_distinct(distinct: DataFrame, rules: Rules = Rules()) -> Curation:
     """``run_curation`` for raw lines whose repeats are gone already and counted in ``COPIES``."""
     readers = ISO_DATE_READERS if rules.iso_dates else None
-    judged = stage(typed(judge(distinct, readers)), "judged-lines")
-    fences = find_fences(_without_rejects(judged), rules.exact_quartiles, rules.iqr_factor)
-    return Curation(judged, fences)
+    # The counts ride on the tasks that write, each of which counts once however often it runs.
+    counts = Observation()
+    lines = stage(accepted(judge(distinct, readers).observe(counts, *_counts())), "clean-lines")
+    fences = find_fences(lines, rules.exact_quartiles, rules.iqr_factor)
+    found = counts.get
+    removed = {name: found[name] for name in ("duplicate", *REJECT_REASONS)}
+    cleaning = Tally(found["read"], removed, {name: found[name] for name in DATES}, {})
+    return Curation(lines, cleaning, fences)
 
 
 def curate_with(clean: DataFrame, fences: Fences) -> DataFrame:
@@ -132,5 +136,15 @@ def curate_with(clean: DataFrame, fences: Fences) -> DataFrame:
     return clip_measures(clean, fixed_bounds(fences)).withColumns(feature_columns())
 
 
-def _without_rejects(judged: DataFrame) -> DataFrame:
-    return judged.where(F.isnull(REASON)).drop(REASON, COPIES)
+def _counts() -> list[Column]:
+    reason, copies = F.col(REASON), F.coalesce(F.sum(COPIES), F.lit(0))
+
+    def lines_with(condition: Column, name: str) -> Column:
+        return F.count(F.when(condition, True)).alias(name)
+
+    return [
+        copies.alias("read"),
+        (copies - F.count("*")).alias("duplicate"),
+        *(lines_with(reason == name, name) for name in REJECT_REASONS),
+        *(lines_with((reason == BAD_DATE) & F.isnull(PARSED[name]), name) for name in DATES),
+    ]

@@ -47,7 +47,8 @@ def keyed_lines(raw: DataFrame, keep: Sequence[str] = FIELDS) -> DataFrame:
 
 def first_copies(raw: DataFrame, keep: Sequence[str] = FIELDS) -> DataFrame:
     """The first copy of each line to arrive: its origin, the fields to ``keep`` and ``COPIES``."""
-    firsts = raw.groupBy(*_identity(FIELDS, keep)).agg(
+    # This aggregate sorts by its keys. With a hash in front, the sort rarely has to compare texts.
+    firsts = raw.groupBy(F.xxhash64(*FIELDS), *_identity(FIELDS, keep)).agg(
         F.min(arrival_order()).alias("first"), F.count("*").alias(COPIES)
     )
     return firsts.selectExpr(*(f"first.{name}" for name in ORIGIN), *keep, COPIES)

@@ -1,8 +1,4 @@
-"""The batch job from the upload folder to the data set behind the dashboard, in two flavours.
-
-``curate_folder`` trusts all files to share one layout. ``curate_valid_files`` trusts none: it
-checks each header, refuses unusable files and matches the other files' columns by name.
-"""
+"""The batch job from the upload folder to the dashboard's CSV, trusting files to share a layout."""
 
 import logging
 from collections import Counter
@@ -13,26 +9,20 @@ from pyspark.sql.types import StructType
 
 from tillroll.common.filesystem import require_apart
 from tillroll.common.scratch import scratch_path
-from tillroll.operators.csv_files import (
-    most_common_header,
-    records_by_name,
-    refused_files,
-    with_header,
-)
-from tillroll.operators.curation import Curation, Rules, run_curation
-from tillroll.reports.validation import log_validation_report
+from tillroll.operators.csv_files import most_common_header, records_by_position, with_header
+from tillroll.operators.curation import Curation, Rules, Tally, run_curation
+from tillroll.operators.fences import Fences
+from tillroll.reports.validation import log_validation_report, report_aggregates
 from tillroll.schema import (
     CURATED_SCHEMA,
-    FIELDS,
     REQUIRED_TITLES,
     UPLOAD_ENCODING,
     SchemaError,
     require_columns,
 )
 from tillroll.sources.archive import restored_folder
-from tillroll.sources.pieces import in_pieces
-from tillroll.sources.sinks import replace_table, write_export
-from tillroll.sources.upload_folder import read_by_position, read_files, read_headers
+from tillroll.sources.sinks import write_export
+from tillroll.sources.upload_folder import in_pieces, list_uploads
 
 log = logging.getLogger(__name__)
 
@@ -50,47 +40,36 @@ def curate_folder(
     """Curate every record of the folder ``uploads`` and replace ``output`` with CSV.
 
     Files are read by position, and the most common header names the columns. If that header is
-    unusable, a ``SchemaError`` stops the run before anything is written.
+    unusable or a compressed file is damaged, a ``SchemaError`` stops the run before it writes.
     """
     require_apart(spark, uploads, output)
-    titles = most_common_header(with_header(read_headers(spark, uploads), encoding))
+    pieces = in_pieces(list_uploads(spark, uploads), multiline=multiline)
+    titles, n_unreadable = most_common_header(with_header(pieces.where("is_first"), encoding))
+    if n_unreadable:
+        raise SchemaError(f"{n_unreadable} compressed files are damaged; validation can list them")
     log.info("columns: %s", titles)
     require_columns(titles, REQUIRED_TITLES)
     _require_distinct_names(titles)
 
     fields = [title.lower() for title in titles]
-    records = read_by_position(spark, uploads, fields, encoding, multiline=multiline)
-    run = run_curation(records, rules, fields)
+    run = run_curation(records_by_position(pieces, fields, encoding), rules, fields)
     curated = run.curated()
-    _log_cleaning(run)
-    log_validation_report(curated)
+    tally, figures = run.tally_with(*report_aggregates())
+    log_cleaning(tally, run.fences)
+    log_validation_report(curated, *figures)
     write_export(curated, output, titles, single_file)
     return run
 
 
-def curate_valid_files(
-    spark: SparkSession,
-    uploads: str,
-    output: str,
-    rules: Rules = Rules(),
-    *,
-    encoding: str = UPLOAD_ENCODING,
-) -> Curation:
-    """Curate the valid files of ``uploads``, and replace two Parquet tables under ``output``.
-
-    ``curated`` carries the values of unusual columns in ``extras``. ``refused_files`` lists the
-    other files, with the columns that they have and lack.
-    """
-    require_apart(spark, uploads, output)
-    headed = with_header(read_headers(spark, uploads, with_empty=True), encoding)
-    refused = replace_table(refused_files(headed), f"{output}/refused_files")
-    log.info("refused %d files", refused.count())
-
-    records = records_by_name(with_header(in_pieces(read_files(spark, uploads)), encoding))
-    run = run_curation(records, rules, [*FIELDS, "extras"])
-    _log_cleaning(run)
-    replace_table(run.curated(), f"{output}/curated")
-    return run
+def log_cleaning(tally: Tally, fences: Fences) -> None:
+    """Log what each step removed, the unreadable dates, and the fences with what they clipped."""
+    for step in tally.steps():
+        log.info("step %d, %s: %d rows in, %d removed, %d out, %d values clipped", *step)
+    for name, count in tally.unreadable_dates.items():
+        log.log(logging.WARNING if count else logging.INFO, "unreadable %s: %d", name, count)
+    for measure, fence in fences.items():
+        limits, clipped = fence[-2:], tally.values_clipped[measure]
+        log.info("fences of %s: %s to %s, %d values clipped", measure, *limits, clipped)
 
 
 def _require_distinct_names(titles: Sequence[str]) -> None:
@@ -99,16 +78,6 @@ def _require_distinct_names(titles: Sequence[str]) -> None:
         raise SchemaError(f"the columns {unusable} are empty or collide once cleaned, in {titles}")
 
 
-def _log_cleaning(run: Curation) -> None:
-    for step in run.tally.steps():
-        log.info("step %d, %s: %d rows in, %d removed, %d out, %d values clipped", *step)
-    for name, count in run.tally.unreadable_dates.items():
-        log.log(logging.WARNING if count else logging.INFO, "unreadable %s: %d", name, count)
-    for measure, fence in run.fences.items():
-        limits, clipped = fence[-2:], run.tally.values_clipped[measure]
-        log.info("fences of %s: %s to %s, %d values clipped", measure, *limits, clipped)
-
-
 def curate_csv_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole batch job on the uploaded files, read by position: the rows that it exports.
 
@@ -116,10 +85,3 @@ def curate_csv_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     run = curate_folder(spark, restored_folder(spark, data_dir), scratch_path(spark, "dashboard"))
     return run.curated().to(StructType.fromDDL(CURATED_SCHEMA))
-
-
-def curate_validated_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole batch job behind a validation layer, which keeps odd layouts from misaligning."""
-    output = scratch_path(spark, "validated")
-    curate_valid_files(spark, restored_folder(spark, data_dir), output)
-    return spark.read.schema(CURATED_SCHEMA).parquet(f"{output}/curated")

@@ -2,7 +2,7 @@
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.datasets import load_curated
@@ -22,15 +22,7 @@ log = logging.getLogger(__name__)
 
 def summary_statistics(curated: DataFrame) -> DataFrame:
     """Count, mean, sample deviation and range of the numeric columns, one row each, in one pass."""
-    rows = [
-        F.expr(
-            f"struct('{name}' AS measure, count({name}) AS value_count,"
-            f" avg({name}) AS mean_value, stddev_samp({name}) AS stddev_value,"
-            f" double(min({name})) AS min_value, double(max({name})) AS max_value)"
-        )
-        for name in SUMMARISED
-    ]
-    return curated.agg(F.array(rows).alias("rows")).select(F.inline("rows"))
+    return curated.agg(_summaries().alias("rows")).select(F.inline("rows"))
 
 
 def distributions(curated: DataFrame) -> DataFrame:
@@ -46,16 +38,20 @@ def distributions(curated: DataFrame) -> DataFrame:
 
 def null_counts(curated: DataFrame) -> DataFrame:
     """One row with the number of lines and the nulls in each checked feature."""
-    nulls = (F.count_if(F.isnull(name)).alias(f"{name}_nulls") for name in NULL_CHECKED)
-    return curated.agg(F.count("*").alias("total_rows"), *nulls)
+    return curated.agg(*_null_counts())
+
 
+def report_aggregates() -> list[Column]:
+    """The ``totals`` and ``summaries`` of the logged report, to ride on a pass over the lines."""
+    return [F.struct(_null_counts()), _summaries()]
 
-def log_validation_report(curated: DataFrame) -> None:
+
+def log_validation_report(curated: DataFrame, totals: Row, summaries: list[Row]) -> None:
     """Log totals, schema, numeric summary, the first values of each distribution, and nulls."""
-    nulls = null_counts(curated).first().asDict()
+    nulls = totals.asDict()
     log.info("curated %d rows of %d columns", nulls.pop("total_rows"), len(curated.columns))
     log.info("schema: %s", curated.schema.simpleString())
-    for summary in summary_statistics(curated).collect():
+    for summary in summaries:
         log.info("summary of %s: count %d, mean %s, stddev %s, min %s, max %s", *summary)
     if "category" not in curated.columns:
         log.warning("the input has no Category column, so there is no category distribution")
@@ -65,6 +61,21 @@ def log_validation_report(curated: DataFrame) -> None:
     log.info("nulls in features: %s", nulls)
 
 
+def _summaries() -> Column:
+    rows = (
+        f"struct('{name}' AS measure, count({name}) AS value_count,"
+        f" avg({name}) AS mean_value, stddev_samp({name}) AS stddev_value,"
+        f" double(min({name})) AS min_value, double(max({name})) AS max_value)"
+        for name in SUMMARISED
+    )
+    return F.array(*map(F.expr, rows))
+
+
+def _null_counts() -> list[Column]:
+    nulls = (F.count_if(F.isnull(name)).alias(f"{name}_nulls") for name in NULL_CHECKED)
+    return [F.count("*").alias("total_rows"), *nulls]
+
+
 def numeric_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, mean, deviation and range of six curated columns, to check a run's plausibility."""
     return summary_statistics(load_curated(spark, data_dir))

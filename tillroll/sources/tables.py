@@ -1,9 +1,13 @@
 """The four input tables, stored as ``<name>.parquet`` in one data folder, and their streams."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from tillroll.schema import POLL_SCHEMA, RAW_SCHEMA
 
+# By default a stream passes over files that are a week older than its newest, without a word.
+_ANY_FILE_AGE = {"maxFileAge": "3650000d"}
+
 
 def read_raw_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Uploaded records, split into the 21 text fields but not cleaned, with their origin."""
@@ -25,11 +29,16 @@ def read_polls(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/run_polls.parquet")
 
 
+def file_stream(spark: SparkSession, **options: str) -> DataStreamReader:
+    """A reader that takes each file once, however old its modification time is."""
+    return spark.readStream.options(**_ANY_FILE_AGE, **options)
+
+
 def stream_raw_lines(spark: SparkSession, inbox: str, **options: str) -> DataFrame:
     """Raw lines from the Parquet files that arrive in a folder."""
-    return spark.readStream.schema(RAW_SCHEMA).options(**options).parquet(inbox)
+    return file_stream(spark, **options).schema(RAW_SCHEMA).parquet(inbox)
 
 
 def stream_polls(spark: SparkSession, inbox: str, **options: str) -> DataFrame:
     """Status polls from the Parquet files that arrive in a folder."""
-    return spark.readStream.schema(POLL_SCHEMA).options(**options).parquet(inbox)
+    return file_stream(spark, **options).schema(POLL_SCHEMA).parquet(inbox)
