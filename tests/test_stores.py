@@ -47,8 +47,8 @@ def test_a_distinct_table_takes_each_key_once(spark, tmp_path):
     assert table.read().count() == 3
 
 
-def test_a_keyed_table_merges_each_batch_once_across_snapshots(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(KeyedTable, "SNAPSHOT_EVERY", 3)
+def test_a_keyed_table_merges_each_batch_once_across_compactions(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(KeyedTable, "MAX_FOLDERS", 2)
     table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"])
     expected = {}
     for batch_id in (9, 10, 2, "b-1", 30, 4, 5, 6):
@@ -62,7 +62,46 @@ def test_a_keyed_table_merges_each_batch_once_across_snapshots(spark, tmp_path,
                 lambda both: both.groupBy("key").agg(F.sum("amount").alias("amount")),
             )
         assert Counter(map(tuple, table.read().collect())) == Counter(expected.items())
-    assert len({Path(file).parent for file in table.read().inputFiles()}) == 2
+    assert max(Counter(Path(folder).name for folder in table.live_folders()).values()) == 2
+
+
+def test_expiry_loses_no_write_and_forgets_no_batch(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(KeyedTable, "MAX_FOLDERS", 2)
+    table = KeyedTable(spark, f"{tmp_path}/old", SCHEMA, ["key"])
+    for batch_id in range(6):
+        table.append(batch_id, small_table(spark, [("a", batch_id)], SCHEMA))
+
+    # A copy without everything that may be expired.
+    live = {Path(folder).parent.name for folder in table.live_folders()}
+    expired = {path.name for path in (tmp_path / "old/data").iterdir()} - live
+    expired |= {path.name for path in sorted((tmp_path / "old/log").glob("*.json"))[:-1]}
+    shutil.copytree(tmp_path / "old", tmp_path / "new", ignore=lambda *_: expired)
+    table = KeyedTable(spark, f"{tmp_path}/new", SCHEMA, ["key"])
+    for batch_id in (6, 0, 5):
+        table.append(batch_id, small_table(spark, [("a", batch_id)], SCHEMA))
+        assert table.read().collect() == [("a", 6)]
+    assert len(live) == 1 and len(expired) == 10
+
+
+def test_the_files_that_a_batch_reads_stay_few_over_fifty_batches(spark, tmp_path, monkeypatch):
+    schema, opened, scan = "key int, day date", [], DistinctTable._scan
+
+    def counting_scan(table, folders):
+        rows = scan(table, folders)
+        opened[-1].update(rows.inputFiles())
+        return rows
+
+    monkeypatch.setattr(DistinctTable, "_scan", counting_scan)
+    table = DistinctTable(spark, str(tmp_path), schema, "key", "day")
+    for number in range(50):
+        opened.append(set())
+        # Every batch repeats a key, adds one to the first month, and starts a month of its own.
+        first, own = date(2020, 1, 1), date(2021 + number, 1, 1)
+        rows = [(0, first), (number + 1, first), (-number - 1, own)]
+        table.insert_unseen(number, small_table(spark, rows, schema))
+    assert max(map(len, opened[25:])) <= max(map(len, opened[:10])) <= table.MAX_FOLDERS + 2
+    assert sorted(row.key for row in table.read().collect()) == list(range(-50, 51))
+    assert sorted(row.key for row in table.added_by(3).collect()) == [-4, 4]
 
 
 def test_a_scope_frees_only_its_own_scratch_tables(spark):

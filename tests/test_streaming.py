@@ -1,6 +1,9 @@
 """Streams that are stopped, restarted and fed out of order must end with the batch result."""
 
+import gzip
+import os
 import random
+import time
 from datetime import datetime, timedelta
 
 import pyarrow.parquet as pq
@@ -32,7 +35,7 @@ from tillroll.streaming.curation import (
 )
 from tillroll.streaming.ingest import IngestTables, start_ingest
 from tillroll.streaming.reject_counts import reject_counts_table, start_reject_counts
-from tillroll.streaming.repeats import read_passed_lines, start_deduplication
+from tillroll.streaming.repeats import read_late_lines, read_passed_lines, start_deduplication
 from tillroll.streaming.run_status import read_statuses, start_run_status
 
 TABLES = messy_tables(seed=21)
@@ -55,9 +58,15 @@ def output(tmp_path):
 
 
 def deliver(inbox, table, rows):
-    name = f"{len(list(inbox.iterdir()))}.parquet"
-    pq.write_table(arrow_table(table, rows), inbox / f".{name}")
-    (inbox / f".{name}").rename(inbox / name)
+    """Add a file that is dated a month before the one delivered last, as in a backfill."""
+    number = len(list(inbox.iterdir()))
+    pq.write_table(arrow_table(table, rows), inbox / f".{number}")
+    backdate(inbox / f".{number}", months=number)
+    (inbox / f".{number}").rename(inbox / f"{number}.parquet")
+
+
+def backdate(path, months):
+    os.utime(path, (time.time() - months * timedelta(days=31).total_seconds(),) * 2)
 
 
 def feed_with_stops(inbox, table, start, last_stored_column):
@@ -129,24 +138,31 @@ def test_with_an_interval_a_stream_keeps_watching(spark, inbox, output):
 def test_ingest_takes_each_file_once(spark, inbox, output):
     def catch_up():
         files = stream_files(spark, str(inbox), piece_bytes=1000)
-        start_ingest(files, output, piece_bytes=1000).awaitTermination()
+        start_ingest(files, output).awaitTermination()
 
     small = upload_bytes([line(), line(sales="abc")])
-    write_uploads(inbox, {"1_small.csv": small, "2_notes": b"hi"})
+    write_uploads(inbox, {"1_small.csv": small, "2_notes": b"hi", "4_empty": b""})
     with stopped_before_storing("reject_reason"):
         catch_up()
     write_uploads(inbox, {"3_large.csv": upload_bytes([line()] * 40 + [line(ship_date="?")])})
+    backdate(inbox / "3_large.csv", months=1)
+    catch_up()
+    write_uploads(inbox, {"5_good.gz": gzip.compress(upload_bytes([line()])), "6_cut.gz": b"\x1f"})
+    catch_up()
+    write_uploads(inbox, {"7_alone": b""})
     catch_up()
     catch_up()
 
     tables = IngestTables(spark, output)
-    assert sorted(row.record_no for row in tables.accepted.read().collect()) == [1, *range(1, 41)]
+    accepted = sorted(row.record_no for row in tables.accepted.read().collect())
+    assert accepted == [1, 1, *range(1, 41)]
     rejected = tables.quarantine.read().select("source_file", "record_no", "reject_reason")
     assert sorted(rejected.collect()) == [
         (f"file:{inbox}/1_small.csv", 2, "bad_measure"),
         (f"file:{inbox}/3_large.csv", 41, "bad_date"),
     ]
-    assert tables.refused_files.read().select("file_name").collect() == [("notes",)]
+    refused = sorted(row.file_name for row in tables.refused_files.read().collect())
+    assert refused == ["alone", "cut.gz", "empty", "notes"]
 
 
 def test_repeats_are_suppressed_for_a_day_and_then_forgotten(spark, inbox, output):
@@ -164,6 +180,11 @@ def test_repeats_are_suppressed_for_a_day_and_then_forgotten(spark, inbox, outpu
     passed = read_passed_lines(spark, output).select("upload_id", "row_id")
     assert sorted(passed.collect()) == [(0, "1"), (23, "2"), (100, "3"), (101, "1")]
 
+    assert read_late_lines(spark, output).collect() == []
+    send(50, [line(row_id="late")])
+    assert read_late_lines(spark, output).select("upload_id", "row_id").collect() == [(50, "late")]
+    assert read_passed_lines(spark, output).count() == 4
+
 
 def test_a_backfill_in_many_periods_keeps_the_promises_on_repeats(spark, data_dir, output):
     deliveries = replay_in_order(read_raw_lines(spark, data_dir), batch_rows=200)

@@ -1,5 +1,7 @@
 """A table with the current version of each order line, kept up to date as corrections arrive."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,8 +26,18 @@ def apply_corrections(clean: DataFrame, path: str, batch_id: BatchId) -> None:
     Each clean line must come in one batch only, as from a ``LineStore``; that is what keeps an old
     version that is sent again from coming back. The order of the batches does not matter.
     """
-    versions = clean.dropna(subset=LINE_ID).selectExpr(*ORIGIN, *FIELDS, "1L AS version_count")
-    current_lines_table(clean.sparkSession, path).merge(batch_id, versions, _latest_versions)
+    table = current_lines_table(clean.sparkSession, path)
+    table.merge(batch_id, _versions(clean), _latest_versions)
+
+
+def restate_current_lines(clean: DataFrame, path: str) -> None:
+    """Work the table out anew from all clean lines, after some of them have been withdrawn."""
+    table = current_lines_table(clean.sparkSession, path)
+    table.replace(f"restated-{uuid.uuid4().hex}", _latest_versions(_versions(clean)))
+
+
+def _versions(clean: DataFrame) -> DataFrame:
+    return clean.dropna(subset=LINE_ID).selectExpr(*ORIGIN, *FIELDS, "1L AS version_count")
 
 
 def _latest_versions(versions: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from tillroll.operators.cleaning import REASON, judge, typed
 from tillroll.operators.duplicates import COPIES, LINE_KEY, first_copies, line_key
 from tillroll.schema import CLEAN_SCHEMA, ORIGIN_SCHEMA
 from tillroll.sources.replay import yearly_batches
-from tillroll.sources.stores import BatchId, BatchTable, DistinctTable
+from tillroll.sources.stores import BatchId, DistinctTable, PartitionedTable
 from tillroll.sources.tables import read_raw_lines
 
 LEDGER_SCHEMA = (
@@ -22,10 +22,10 @@ class LineStore:
     """The clean ``lines`` of all batches so far, each once, and a ``ledger`` of the batches."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        schema = f"{ORIGIN_SCHEMA}, {CLEAN_SCHEMA}, {LINE_KEY} binary"
+        schema = f"{ORIGIN_SCHEMA}, {CLEAN_SCHEMA}, {LINE_KEY} binary, withdrawn_upload_id bigint"
         self._spark = spark
         self.lines = DistinctTable(spark, f"{path}/lines", schema, LINE_KEY, "order_date")
-        self.ledger = BatchTable(spark, f"{path}/ledger", LEDGER_SCHEMA)
+        self.ledger = PartitionedTable(spark, f"{path}/ledger", LEDGER_SCHEMA, F.lit(0))
 
     def merge(self, batch_id: BatchId, raw: DataFrame) -> None:
         """Add a batch's unseen clean lines. Delivering it again only completes a stopped merge."""
@@ -33,7 +33,9 @@ class LineStore:
             return
         with scratch_scope(self._spark):
             judged = stage(typed(judge(first_copies(raw).select("*", line_key()))), "batch")
-            added = self.lines.insert_unseen(batch_id, judged.where(F.isnull(REASON)))
+            nobody = F.lit(None).cast("bigint")
+            clean = judged.where(F.isnull(REASON)).withColumn("withdrawn_upload_id", nobody)
+            added = self.lines.insert_unseen(batch_id, clean)
             self.ledger.append(batch_id, self._ledger_entry(batch_id, judged, added))
 
     def _ledger_entry(self, batch_id: BatchId, judged: DataFrame, added: DataFrame) -> DataFrame:

@@ -46,7 +46,8 @@ def curated_table(spark: SparkSession, output: str) -> DistinctTable:
 
 def totals_table(spark: SparkSession, output: str) -> KeyedTable:
     """Lines, losses, sales and profit per order month, region and category."""
-    return KeyedTable(spark, f"{output}/totals", _TOTALS_SCHEMA, _TOTALS_KEYS)
+    by_year = F.year("month_start")
+    return KeyedTable(spark, f"{output}/totals", _TOTALS_SCHEMA, _TOTALS_KEYS, by_year)
 
 
 def start_curation(
@@ -96,7 +97,7 @@ def _add_unseen_lines(
     """Curate a batch's distinct lines, store those that the table lacks, and return them."""
     clean = accepted(judge(keyed_lines(batch, with_required(keep))))
     with scratch_scope(batch.sparkSession):
-        clean = stage(clean, "batch") if table.batch_ids() else clean
+        clean = stage(clean, "batch") if table.live_folders() else clean
         return table.insert_unseen(batch_id, curate_with(clean, fences))
 
 

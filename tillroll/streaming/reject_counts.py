@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillroll.common.frames import drain
-from tillroll.common.scratch import scratch_path
+from tillroll.common.scratch import scratch_path, scratch_scope, stage
 from tillroll.operators.cleaning import judge, outcome_counts
 from tillroll.sources.replay import replay_raw_lines
 from tillroll.sources.stores import KeyedTable
@@ -27,7 +26,8 @@ def daily_reject_counts(raw: DataFrame) -> DataFrame:
 
 def reject_counts_table(spark: SparkSession, output: str) -> KeyedTable:
     """The stored ``daily_reject_counts`` of a stream."""
-    return KeyedTable(spark, f"{output}/reject_counts", _SCHEMA, ["landed_date"])
+    by_year = F.year("landed_date")
+    return KeyedTable(spark, f"{output}/reject_counts", _SCHEMA, ["landed_date"], by_year)
 
 
 def start_reject_counts(raw: DataFrame, output: str, interval: str | None = None) -> StreamingQuery:
@@ -37,12 +37,10 @@ def start_reject_counts(raw: DataFrame, output: str, interval: str | None = None
     """
 
     def store(changed: DataFrame, batch_id: int) -> None:
-        table = reject_counts_table(changed.sparkSession, output)
-        if table.has(batch_id):
-            # Spark does not go past a batch until it has run that batch's update of the state.
-            drain(changed)
-        else:
-            table.upsert(batch_id, changed)
+        # Even a batch that is stored already must run, once, for Spark to update its state.
+        with scratch_scope(changed.sparkSession):
+            days = stage(changed, "changed-days")
+            reject_counts_table(changed.sparkSession, output).append(batch_id, days)
 
     writer = daily_reject_counts(raw).writeStream.outputMode("update")
     return start(writer.foreachBatch(store), output, interval)

@@ -1,16 +1,19 @@
 """Suppressing doubled lines and quick re-uploads, while remembering only recent lines."""
 
-from pyspark.sql import DataFrame, SparkSession
+import json
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillroll.common.filesystem import make_folder
-from tillroll.common.scratch import scratch_path
+from tillroll.common.filesystem import read_note
+from tillroll.common.scratch import scratch_path, scratch_scope, stage
 from tillroll.operators.duplicates import COPIES, LINE_KEY, distinct_lines, line_key
 from tillroll.schema import RAW_SCHEMA
 from tillroll.sources.replay import replay_in_order
+from tillroll.sources.stores import BatchTable
 from tillroll.sources.tables import read_raw_lines
-from tillroll.streaming.runner import start
+from tillroll.streaming.runner import checkpoint_of, start
 
 MEMORY_SPAN = "24 hours"
 SALTS = 256
@@ -24,12 +27,9 @@ def without_recent_repeats(raw: DataFrame, span: str = MEMORY_SPAN) -> DataFrame
     Streaming deduplication does not combine before it shuffles, so a first stage spreads the copies
     of a line over ``SALTS`` keys; the second then sees no more than that many of them per batch.
     """
-    # A watermark needs a zoned time after 1970. Time elapsed since the year 0 is one, in any zone.
-    elapsed = F.col("landed_at") - F.lit("0000-01-01").cast("timestamp_ntz")
-    clock = F.timestamp_seconds(elapsed.cast("decimal(20, 6)")).alias("clock")
     salt = F.pmod(F.xxhash64("upload_id", "record_no"), F.lit(SALTS)).alias("salt")
     return (
-        raw.select("*", line_key(), clock, salt)
+        raw.select("*", line_key(), _clock().alias("clock"), salt)
         .withWatermark("clock", span)
         .dropDuplicatesWithinWatermark([LINE_KEY, "salt"])
         .dropDuplicatesWithinWatermark([LINE_KEY])
@@ -38,20 +38,57 @@ def without_recent_repeats(raw: DataFrame, span: str = MEMORY_SPAN) -> DataFrame
 
 
 def start_deduplication(raw: DataFrame, output: str, interval: str | None = None) -> StreamingQuery:
-    """Append a stream's rows ``without_recent_repeats`` to the Parquet table ``output/lines``."""
-    writer = without_recent_repeats(raw).writeStream.format("parquet")
-    return start(writer.option("path", f"{output}/lines"), output, interval)
+    """Store a stream's rows ``without_recent_repeats``, and set aside those that come too late.
+
+    A row is too late if it landed more than a day before the newest row of an earlier batch. Its
+    copies may be forgotten by then, so it cannot be judged. It is kept among the late lines.
+    """
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        is_late = F.unix_millis(_clock()) <= _watermark_millis(spark, output, batch_id)
+        with scratch_scope(spark):
+            rows = stage(batch.where(F.col("passed") | is_late), "batch")
+            passed, late = (rows.where(own).drop("passed") for own in ("passed", "NOT passed"))
+            _table(spark, output, "lines").append(batch_id, passed)
+            if not late.isEmpty():
+                dropped = late.exceptAll(passed.where(is_late))
+                _table(spark, output, "late_lines").append(batch_id, dropped)
+
+    passing = without_recent_repeats(raw).withColumn("passed", F.lit(True))
+    both = passing.union(raw.withColumn("passed", F.lit(False)))
+    return start(both.writeStream.foreachBatch(store), output, interval)
 
 
 def read_passed_lines(spark: SparkSession, output: str) -> DataFrame:
     """The rows that ``start_deduplication`` has let through."""
-    return spark.read.schema(RAW_SCHEMA).parquet(f"{output}/lines")
+    return _table(spark, output, "lines").read()
+
+
+def read_late_lines(spark: SparkSession, output: str) -> DataFrame:
+    """The rows that came too late for ``start_deduplication`` to judge, and have not passed."""
+    return _table(spark, output, "late_lines").read()
+
+
+def _table(spark: SparkSession, output: str, name: str) -> BatchTable:
+    return BatchTable(spark, f"{output}/{name}", RAW_SCHEMA)
+
+
+def _clock() -> Column:
+    """A watermark needs a zoned time after 1970. Time since the year 0 is one, in any zone."""
+    elapsed = F.col("landed_at") - F.lit("0000-01-01").cast("timestamp_ntz")
+    return F.timestamp_seconds(elapsed.cast("decimal(20, 6)"))
+
+
+def _watermark_millis(spark: SparkSession, output: str, batch_id: int) -> int:
+    """A batch's watermark, which Spark notes in the checkpoint before it runs the batch."""
+    offsets = read_note(spark, f"{checkpoint_of(output)}/offsets", str(batch_id))
+    return json.loads(offsets.splitlines()[1])["batchWatermarkMs"]
 
 
 def stream_dedup_within_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct line, and how many copies pass a stream that remembers only the last day."""
     output = scratch_path(spark, "deduplicated")
-    make_folder(spark, f"{output}/lines")
     for arrived in replay_in_order(read_raw_lines(spark, data_dir)):
         start_deduplication(arrived, output).awaitTermination()
     passed = distinct_lines(read_passed_lines(spark, output))
