@@ -6,7 +6,6 @@ from tests.support.builders import line, raw_table
 from tillroll.common.frames import small_table
 from tillroll.monitoring.arrivals import arrival_shares
 from tillroll.monitoring.runs import overwrites
-from tillroll.operators.cleaning import clean_arrivals
 from tillroll.quality.dates import read_day_first
 from tillroll.quality.labels import with_standard_labels
 from tillroll.schema import POLL_SCHEMA
@@ -16,7 +15,9 @@ def test_only_uploads_with_enough_evidence_are_read_day_first(spark):
     habit = ["13-01-2023", "14-01-2023", "02-01-2023", "01-01-2023"]
     lines = [line(order_date=text, ship_date="3/1/2023") for text in habit]
     lines += [line(order_date="15-01-2023", ship_date="3/1/2023", upload_id=2)]
-    reread = read_day_first(raw_table(spark, lines), convincing_dates=2)
+    mixed = [f"{n}-01-2023" for n in range(13, 25)] + [f"01-{n}-2023" for n in range(13, 20)]
+    lines += [line(order_date=text, ship_date="3/2/2023", upload_id=3) for text in mixed]
+    reread = read_day_first(raw_table(spark, lines))
     assert dict(reread.select("order_date", "usual_outcome").collect()) == {
         date(2023, 1, 13): "rejected",
         date(2023, 1, 14): "rejected",
@@ -35,8 +36,20 @@ def test_tidied_spellings_count_together_towards_the_standard_label(spark, clust
 def test_a_line_that_is_sent_again_does_not_make_its_month_late(spark):
     landings = [("a", 1, 31), ("a", 12, 1), ("b", 2, 7), ("c", 2, 8), ("d", 6, 1)]
     lines = [line(row_id=name, landed_at=datetime(2023, *day)) for name, *day in landings]
-    shares = arrival_shares(clean_arrivals(raw_table(spark, lines)))
-    assert shares.collect() == [(date(2023, 1, 1), 4, 0.25, 0.5, 0.75, 0.75, 121)]
+    shares = arrival_shares(raw_table(spark, lines))
+    assert shares.collect() == [(date(2023, 1, 1), 4, 0.25, 0.5, 0.75, 0.75, 121, 303)]
+
+
+def test_a_month_has_no_share_for_a_wait_that_has_not_passed(spark):
+    landings = [("1/9/2023", 1, 20), ("1/10/2023", 2, 8), ("2/1/2023", 2, 8)]
+    lines = [
+        line(order_date=ordered, ship_date="2/2/2023", landed_at=datetime(2023, *day))
+        for ordered, *day in landings
+    ]
+    assert sorted(arrival_shares(raw_table(spark, lines)).collect()) == [
+        (date(2023, 1, 1), 2, 0.5, 0.5, None, None, None, 7),
+        (date(2023, 2, 1), 1, None, None, None, None, None, -21),
+    ]
 
 
 def test_a_run_is_stale_only_if_a_later_one_succeeded_sooner(spark, cluster_like):

@@ -5,7 +5,6 @@ growth and season are learned from the total of all, and each gets its recent sh
 """
 
 from collections.abc import Mapping
-from statistics import fmean
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,11 +13,13 @@ from tillroll.common.scratch import stage
 from tillroll.datasets import load_curated
 from tillroll.functions.numbers import is_finite
 
-HISTORY_MONTHS = 60
-# A month counts half as much towards a sub-category's share as the same month a year later.
-SHARE_HALF_LIFE_MONTHS = 12
-# Yearly growth is not extrapolated beyond halving or doubling.
+# A month counts this much against the same month a year later, towards a sub-category's share and
+# towards the total's growth and season. However old a month is, it is never cut off.
+SHARE_WEIGHT_PER_YEAR = 0.5
+TOTAL_WEIGHT_PER_YEAR = 0.8
+# Yearly growth is not extrapolated beyond halving or doubling, and fades with each further year.
 GROWTH_LIMITS = (0.5, 2.0)
+GROWTH_KEPT_PER_YEAR = 0.9
 
 
 def forecast_year(curated: DataFrame, year: int) -> DataFrame:
@@ -30,38 +31,51 @@ def forecast_year(curated: DataFrame, year: int) -> DataFrame:
     monthly = known.groupBy("sub_category", number.alias("month")).agg(F.sum(sales).alias("sales"))
     monthly = stage(monthly, "monthly-sales")
 
-    is_usable = month.between(-HISTORY_MONTHS, -1) & is_finite(sales) & (sales > 0)
+    # Net returns count like sales. Only infinite sums, which teach nothing, are passed over.
+    is_usable = (month < 0) & is_finite(sales)
     totals = dict(monthly.where(is_usable).groupBy(month).agg(F.sum(sales)).collect())
-    weight = F.pow(2.0, month / SHARE_HALF_LIFE_MONTHS)
-    all_weighted = sum(total * 2 ** (no / SHARE_HALF_LIFE_MONTHS) for no, total in totals.items())
-    share = F.try_divide(F.sum(F.when(is_usable, sales * weight)), F.lit(all_weighted))
-    shares = monthly.where(month < 0).groupBy("sub_category").agg(share.alias("share"))
+    latest, fade = max(totals, default=0), SHARE_WEIGHT_PER_YEAR ** (1 / 12)
+    all_weighted = sum(total * fade ** (latest - no) for no, total in totals.items())
+    weighted = F.sum(F.when(is_usable, sales * F.pow(fade, latest - month)))
+    share = F.try_divide(weighted, F.lit(all_weighted)).alias("share")
+    shares = monthly.where(month < 0).groupBy("sub_category").agg(share)
 
+    expected = F.col("share") * F.col("total")
     grid = shares.select("*", F.posexplode(F.lit(project_totals(totals))).alias("month", "total"))
     return grid.join(monthly, ["sub_category", "month"], "left").select(
         "sub_category",
         F.make_date(F.lit(year), month + 1, F.lit(1)).alias("month_start"),
         F.zeroifnull(sales).alias("actual_sales"),
-        (F.zeroifnull("share") * F.col("total")).alias("forecast_sales"),
+        F.greatest(F.when(is_finite(expected), expected), F.lit(0.0)).alias("forecast_sales"),
     )
 
 
 def project_totals(totals: Mapping[int, float]) -> list[float]:
-    """Totals for the months 0 to 11, from positive totals of earlier months.
+    """Totals for the months 0 to 11, from the totals of all earlier months that have lines.
 
-    Each is the mean of the same month in earlier years, grown to the present. Growth compares only
-    months seen in consecutive years, so a history that starts mid-year does not inflate it.
+    Each is a weighted mean of the same month in earlier years, grown to the present. Growth
+    compares only months seen in consecutive years, so a mid-year start does not inflate it.
     """
     if not totals:
         return [0.0] * 12
+
+    def weighted_sum(values: Mapping[int, float]) -> float:
+        latest, fade = max(values, default=0), TOTAL_WEIGHT_PER_YEAR ** (1 / 12)
+        return sum(value * fade ** (latest - no) for no, value in values.items())
+
     repeated = [month for month in totals if month - 12 in totals]
-    growth = 1.0
-    if repeated:
-        growth = sum(totals[no] for no in repeated) / sum(totals[no - 12] for no in repeated)
-        growth = min(max(growth, GROWTH_LIMITS[0]), GROWTH_LIMITS[1])
-    grown = {no: totals.get(no, 0.0) * growth ** -(no // 12) for no in range(min(totals), 0)}
-    seasons = ([value for no, value in grown.items() if no % 12 == month] for month in range(12))
-    return [fmean(season or grown.values()) for season in seasons]
+    now, before = (weighted_sum({no: totals[no - lag] for no in repeated}) for lag in (0, 12))
+    growth = min(max(now / before, GROWTH_LIMITS[0]), GROWTH_LIMITS[1]) if before > 0 else 1.0
+
+    def level(month: int) -> float:
+        years = (1 - GROWTH_KEPT_PER_YEAR ** -(month // 12)) / (1 - GROWTH_KEPT_PER_YEAR)
+        return growth**-years
+
+    seasons = ([no for no in totals if no % 12 == month] or totals for month in range(12))
+    return [
+        weighted_sum({no: totals[no] for no in own}) / weighted_sum({no: level(no) for no in own})
+        for own in seasons
+    ]
 
 
 def monthly_sales_forecast(spark: SparkSession, data_dir: str, year: int = 2024) -> DataFrame:

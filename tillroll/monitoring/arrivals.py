@@ -10,20 +10,29 @@ from tillroll.sources.tables import read_raw_lines
 WAITING_DAYS = (0, 7, 30, 90)
 
 
-def arrival_shares(clean: DataFrame) -> DataFrame:
-    """Per order month, the share of its lines that had arrived some days after its last day."""
+def arrival_shares(raw: DataFrame) -> DataFrame:
+    """Per order month, the share of its clean lines that had arrived some days after its last day.
+
+    ``days_observed`` counts the whole days between the month and the latest upload, and is negative
+    while the month is running. A share is null until its wait has been observed, and so is
+    ``days_until_complete`` until the longest has.
+    """
     days_late = F.datediff(F.col("landed_at").cast("date"), F.last_day("order_date"))
-    shares = (
-        (F.count_if(days_late <= days) / F.count("*")).alias(f"share_after_{days}d")
-        for days in WAITING_DAYS
-    )
-    return clean.groupBy(month_start("order_date").alias("month_start")).agg(
+    shares = {days: f"share_after_{days}d" for days in WAITING_DAYS}
+    months = clean_arrivals(raw).groupBy(month_start("order_date").alias("month_start"))
+    figures = months.agg(
         F.count("*").alias("line_count"),
-        *shares,
+        *(F.avg((days_late <= days).cast("int")).alias(name) for days, name in shares.items()),
         F.greatest(F.max(days_late), F.lit(0)).alias("days_until_complete"),
     )
+    today = raw.agg(F.max("landed_at").cast("date")).scalar()
+    observed = figures.withColumn("days_observed", F.datediff(today, F.last_day("month_start")) - 1)
+    waits = [*shares.items(), (max(WAITING_DAYS), "days_until_complete")]
+    return observed.withColumns(
+        {name: F.when(F.col("days_observed") >= days, F.col(name)) for days, name in waits}
+    )
 
 
 def month_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How complete each order month was 0, 7, 30 and 90 days on, to tell when to trust it."""
-    return arrival_shares(clean_arrivals(read_raw_lines(spark, data_dir)))
+    return arrival_shares(read_raw_lines(spark, data_dir))

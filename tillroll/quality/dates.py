@@ -15,8 +15,8 @@ from tillroll.operators.duplicates import first_copies
 from tillroll.schema import DATES
 from tillroll.sources.tables import read_raw_lines
 
-# A few dates that are real only day first may be typing errors; this many are a habit.
-CONVINCING_DATES = 10
+# Two dates that are real only day first reach these odds, if none speaks against them. One doesn't.
+MIN_ODDS = 3.0
 
 
 def day_first_evidence(raw: DataFrame) -> DataFrame:
@@ -46,12 +46,14 @@ def day_first_evidence(raw: DataFrame) -> DataFrame:
     )
 
 
-def read_day_first(raw: DataFrame, convincing_dates: int = CONVINCING_DATES) -> DataFrame:
+def read_day_first(raw: DataFrame, min_odds: float = MIN_ODDS) -> DataFrame:
     """The clean lines of the uploads that are plainly day first, with dashed dates read that way.
 
+    An upload is taken if its dates that are real only day first outweigh those that are real only
+    month first by ``min_odds``, with one added to both counts to allow for a typing error.
     ``usual_outcome`` tells what the usual rules make of each: 'rejected', 'misdated' or 'same'.
     """
-    is_convincing = F.col("looks_day_first") & (F.col("day_first_only") >= convincing_dates)
+    is_convincing = F.col("day_first_only") + 1 >= min_odds * (F.col("month_first_only") + 1)
     uploads = stage(day_first_evidence(raw).where(is_convincing).select("upload_id"), "day-first")
     lines = first_copies(raw.join(uploads, "upload_id", "left_semi"))
 
@@ -95,6 +97,8 @@ def day_first_date_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return day_first_evidence(read_raw_lines(spark, data_dir))
 
 
-def reread_day_first_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+def reread_day_first_uploads(
+    spark: SparkSession, data_dir: str, min_odds: float = MIN_ODDS
+) -> DataFrame:
     """The lines of day-first uploads with their true dates, and which a usual run gets wrong."""
-    return read_day_first(read_raw_lines(spark, data_dir))
+    return read_day_first(read_raw_lines(spark, data_dir), min_odds)

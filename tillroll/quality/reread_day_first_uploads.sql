@@ -3,7 +3,8 @@ WITH copies AS (
     SELECT raw.*, [*COLUMNS(* EXCLUDE (upload_id, record_no, landed_at))] AS line
     FROM raw_order_lines raw
     WHERE upload_id IN (
-        SELECT upload_id FROM day_first_date_audit WHERE looks_day_first AND day_first_only >= 10
+        SELECT upload_id FROM day_first_date_audit
+        WHERE day_first_only + 1 >= 3 * (month_first_only + 1)
     )
 ), swapped AS (
     SELECT upload_id, record_no,

@@ -46,7 +46,9 @@ def sales_pareto(curated: DataFrame) -> DataFrame:
         rank_no=running_count(),
         cumulative_sales=running_sum(F.col("sales")),
     )
-    total = products.agg(F.sum("sales")).scalar()
+    # The last running sum is the total; adding up in another order could miss it by a rounding.
+    ranked = stage(ranked, "ranked-products")
+    total = ranked.agg(F.max_by("cumulative_sales", "rank_no")).scalar()
     return ranked.withColumn("cumulative_share", F.try_divide("cumulative_sales", total))
 
 
