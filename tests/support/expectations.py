@@ -21,17 +21,19 @@ from tillroll.quality.labels import LABEL_FIELDS
 from tillroll.schema import CLIPPED_MEASURES, FEATURES, FIELDS
 from tillroll.sql_definitions import sql_definition
 
+_NULL_SPELLINGS = ("NULL", "null", "N/A", "n/a", "NA", "na", "NaN", "nan")
+
 
 def check_query(name, rows, data_dir):
     if sql_definition(name):
         assert_same_rows(rows, defined_rows(name, data_dir))
     elif hasattr(plain_csv, name):
-        assert_same_rows(rows, getattr(plain_csv, name)(_files(data_dir)))
+        assert_same_rows(rows, getattr(plain_csv, name)(plain_files(data_dir)))
     else:
         globals()[name](rows, data_dir)
 
 
-def _files(data_dir):
+def plain_files(data_dir):
     return [plain_csv.PlainFile(**row) for row in defined_rows("csv_files", data_dir)]
 
 
@@ -162,28 +164,76 @@ def stream_dedup_within_day(rows, data_dir):
 
 
 def stream_csv_ingest(rows, data_dir):
-    judged = _defined_over("judged_rows", plain_csv.union_uploads_by_name(_files(data_dir)))
+    judged = _defined_over("judged_rows", plain_csv.union_uploads_by_name(plain_files(data_dir)))
     good = [row for row in judged if row["reject_reason"] is None]
     assert_same_rows(rows, _only(good, ["upload_id", *FIELDS]))
 
 
+def curated_records(records):
+    """The curated lines of records that have ``extras``, each with the first record behind it."""
+    # The definition compares the 21 fields only, so row_id carries a number for the whole record.
+    firsts = [alike[0] for alike in _grouped(records, *FIELDS, "extras").values()]
+    numbered = [record | {"row_id": str(no)} for no, record in enumerate(firsts)]
+    for line in _defined_over("curate_order_lines", numbered):
+        record = firsts[int(line["row_id"])]
+        yield line | {"row_id": _unspelled(record["row_id"])}, record
+
+
+def _unspelled(text):
+    return None if text in _NULL_SPELLINGS else text
+
+
 def curate_validated_uploads(rows, data_dir):
-    # The definition compares the 21 fields only, so row_id carries a number for it and the extras.
-    records = plain_csv.union_uploads_by_name(_files(data_dir))
-    variants = list(_grouped(records, "row_id", "extras").items())
-    numbered = [
-        row | {"row_id": str(no)} for no, (_, alike) in enumerate(variants) for row in alike
+    records = plain_csv.union_uploads_by_name(plain_files(data_dir))
+    assert_same_rows(rows, [line for line, _ in curated_records(records)])
+
+
+def curate_extra_columns(rows, data_dir):
+    files = [file for file in plain_files(data_dir) if file.status == "ok"]
+    names = {name for file in files for name in file.lowered} - {*FIELDS, *FEATURES}
+    added = [
+        frozenset(pair for pair in zip(file.lowered, record) if pair[1] and pair[0] not in FIELDS)
+        for file in files
+        for record in file.records
+    ]
+    named = zip(plain_csv.union_uploads_by_name(files), added, strict=True)
+    records = [record | {"extras": pairs} for record, pairs in named]
+    sales = defaultdict(list)
+    for line, record in curated_records(records):
+        for name in names:
+            sales[name, _unspelled(dict(record["extras"]).get(name))].append(line["sales"])
+    expected = [
+        {"column_name": name, "column_value": value, "line_count": len(own), "sales": sum(own)}
+        for (name, value), own in sales.items()
     ]
-    expected = _defined_over("curate_order_lines", numbered)
-    for row in expected:
-        (row_id, _), _ = variants[int(row["row_id"])]
-        is_missing = row_id in ("NULL", "null", "N/A", "n/a", "NA", "na", "NaN", "nan")
-        row["row_id"] = None if is_missing else row_id
     assert_same_rows(rows, expected)
 
 
+def publish_star_schema(rows, data_dir):
+    facts = [row for row in defined_rows("curated_by_basis", data_dir) if row["basis"] == "all"]
+    described = {
+        "customer_id": ("customer_name", "segment"),
+        "product_id": ("product_name", "category", "sub_category"),
+    }
+    for identity, attributes in described.items():
+        for ((member,), lines), name in product(_grouped(facts, identity).items(), attributes):
+            values = sorted(line[name] for line in lines if None not in (member, line[name]))
+            commonest = Counter(values).most_common(1)[0][0] if values else None
+            for line in lines:
+                line[name] = commonest
+
+    place = ("country", "region", "state", "city", "postal_code")
+    keys = {"customer_key": ["customer_id"], "product_key": ["product_id"], "place_key": place}
+    shown = [name for name in rows[0] if name not in keys] if rows else []
+    assert_same_rows(_only(rows, shown), _only(facts, shown))
+    for key, identity in keys.items():
+        numbers, members = _grouped(rows, key), _grouped(rows, *identity)
+        assert len(numbers) == len(members) == len(_grouped(rows, key, *identity))
+        assert (None,) not in numbers
+
+
 def curate_csv_uploads(rows, data_dir):
-    clean = _defined_over("clean_order_lines", plain_csv.scan_csv_uploads(_files(data_dir)))
+    clean = _defined_over("clean_order_lines", plain_csv.scan_csv_uploads(plain_files(data_dir)))
     for measure in CLIPPED_MEASURES:
         finish = int if measure == "quantity" else float
         values = sorted(line[measure] for line in clean)

@@ -57,6 +57,9 @@ def test_from_raw_lines_to_export_and_sql(spark, run, tmp_path):
     run("publish @curated @published --table published_lines")
     assert read_export(spark, f"{tmp_path}/csv").count() == 1
     assert spark.table("published_lines").count() == 1
+    assert spark.table("published_lines_by_category").collect() == [("Workshop", 1, 1)]
+    run("star-schema @curated @star")
+    assert spark.read.parquet(f"{tmp_path}/star/facts").count() == 1
 
 
 def test_rebuilding_mending_and_merging(spark, run, tmp_path):
@@ -68,6 +71,8 @@ def test_rebuilding_mending_and_merging(spark, run, tmp_path):
     assert len(read_export(spark, f"{tmp_path}/csv").collect()) == 1
     assert spark.read.parquet(f"{tmp_path}/retry/recovered").first().row_id == "2"
     assert current_lines_table(spark, f"{tmp_path}/store/current").read().first().row_id == "1"
+    run("withdraw @store 1 7")
+    assert current_lines_table(spark, f"{tmp_path}/store/current").read().collect() == []
 
 
 def test_streaming_with_stored_fences(spark, run, tmp_path):
@@ -86,7 +91,8 @@ def test_a_named_query_is_shown_or_stored(spark, run, tmp_path, capsys):
 
 
 def test_the_dashboard_is_built_from_a_curated_table(spark, run, tmp_path):
-    spellings = [line(row_id="3"), line(row_id="4", category="WORKSHOP ")]
+    spellings = [line(row_id="3"), line(row_id="4", category="WORKSHOP ", product_id="P-2")]
+    spellings += [line(order_id="SO-2", category="Yard", product_id=own) for own in ("P-1", "P-2")]
     pq.write_table(arrow_table("raw_order_lines", raw_rows(spellings)), tmp_path / "raw/2.parquet")
 
     def categories():
@@ -96,9 +102,9 @@ def test_the_dashboard_is_built_from_a_curated_table(spark, run, tmp_path):
     run("curate-lines @raw @curated")
     run("dashboard @curated @tables")
     assert all(pq.read_table(tmp_path / "tables" / name).num_rows for name in REPORTS)
-    assert categories() == {"Workshop": 2, "WORKSHOP ": 1}
+    assert categories() == {"Workshop": 2, "WORKSHOP ": 1, "Yard": 2}
     run("dashboard @curated @tables --only monthly_trend --standard-labels")
-    assert categories() == {"Workshop": 3}
+    assert categories() == {"Workshop": 3, "Yard": 2}
 
 
 def test_the_help_lists_every_query(capsys):

@@ -10,19 +10,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.catalog import named_queries
+from tillroll.common.frames import small_table
 from tillroll.common.session import batched_file_listing
 from tillroll.operators.cleaning import FORMATTED_NUMBER_READERS, ISO_DATE_READERS
 from tillroll.operators.curation import Curation, Rules
 from tillroll.plans import stored_fences
-from tillroll.plans.corrections import apply_corrections
+from tillroll.plans.corrections import apply_corrections, restate_current_lines
 from tillroll.plans.curate_lines import curate_table
-from tillroll.plans.curate_uploads import curate_folder, curate_valid_files
+from tillroll.plans.curate_uploads import curate_folder
 from tillroll.plans.dashboard import refresh_dashboard
-from tillroll.plans.merge import LineStore
-from tillroll.plans.publish import publish_table
+from tillroll.plans.publish import define_report_views, publish_table
 from tillroll.plans.quarantine import recover_lines, split_lines
 from tillroll.plans.rebuild import rebuild_table
 from tillroll.plans.run_log import read_run_log, record_run
+from tillroll.plans.star_schema import write_star_schema
+from tillroll.plans.validated_uploads import curate_valid_files
+from tillroll.plans.withdrawals import RevocableStore
 from tillroll.quality.labels import with_standard_labels
 from tillroll.sources.sinks import replace_table, write_export
 from tillroll.sources.tables import stream_polls, stream_raw_lines
@@ -69,7 +72,14 @@ def curate_uploads(spark: SparkSession, args: Namespace) -> None:
 
 def curate_valid_uploads(spark: SparkSession, args: Namespace) -> None:
     """Refuse a folder's unusable files, and curate the rest with columns matched by name."""
-    job = partial(curate_valid_files, spark, args.source, encoding=args.encoding)
+    job = partial(
+        curate_valid_files,
+        spark,
+        args.source,
+        encoding=args.encoding,
+        fixed_schema=args.fixed_schema,
+        contributions=args.contributions,
+    )
     _run_curating_job(spark, args, job)
 
 
@@ -95,8 +105,14 @@ def export(spark: SparkSession, args: Namespace) -> None:
 
 
 def publish(spark: SparkSession, args: Namespace) -> None:
-    """Publish a curated table in the catalog, for SQL users."""
+    """Publish a curated table in the catalog, with views of its distributions, for SQL users."""
     publish_table(spark.read.parquet(args.source), args.output, args.table)
+    log.info("views: %s", ", ".join(define_report_views(spark, args.table).values()))
+
+
+def star_schema(spark: SparkSession, args: Namespace) -> None:
+    """Split a curated table into facts and their customers, products, places and calendar."""
+    write_star_schema(spark.read.parquet(args.source), args.output)
 
 
 def dashboard(spark: SparkSession, args: Namespace) -> None:
@@ -122,10 +138,17 @@ def recover(spark: SparkSession, args: Namespace) -> None:
 
 def merge(spark: SparkSession, args: Namespace) -> None:
     """Add one batch of raw lines to a store of clean lines, and apply its corrections."""
-    store = LineStore(spark, args.output)
+    store = RevocableStore(spark, args.output)
     store.merge(args.batch_id, spark.read.parquet(args.source))
-    apply_corrections(store.lines.read([args.batch_id]), f"{args.output}/current", args.batch_id)
-    store.ledger.read([args.batch_id]).show()
+    apply_corrections(store.lines.added_by(args.batch_id), f"{args.output}/current", args.batch_id)
+    store.ledger.added_by(args.batch_id).show()
+
+
+def withdraw(spark: SparkSession, args: Namespace) -> None:
+    """Take uploads back out of a store, keeping the lines that other uploads also sent."""
+    store = RevocableStore(spark, args.store)
+    store.withdraw(small_table(spark, [(own,) for own in args.upload_id], "upload_id bigint"))
+    restate_current_lines(store.lines.read(), f"{args.store}/current")
 
 
 def stream(spark: SparkSession, args: Namespace) -> None:

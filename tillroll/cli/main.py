@@ -55,18 +55,28 @@ def build_parser() -> ArgumentParser:
         default=True,
         help="whether records may span lines; large files are read faster if not",
     )
-    command(commands.curate_valid_uploads, _paths, _rules, _run_log, _encoding)
+    by_name = command(commands.curate_valid_uploads, _paths, _rules, _run_log, _encoding)
+    by_name.add_argument(
+        "--fixed-schema", action="store_true", help="put all added columns into one, extras"
+    )
+    by_name.add_argument(
+        "--contributions", action="store_true", help="also write what each file contributed"
+    )
     command(commands.curate_lines, _paths, _rules, _run_log)
     command(commands.rebuild, _paths, _rules)
     command(commands.store_fences, _paths, _rules)
     command(commands.export, _paths, _csv)
     command(commands.publish, _paths).add_argument("--table", default=DEFAULT_TABLE)
+    command(commands.star_schema, _paths)
     command(commands.dashboard, _paths, _reports)
     command(commands.quarantine, _paths)
     command(commands.recover, _paths, _iso_dates).add_argument(
         "--formatted-numbers", action="store_true", help="accept $1,234, (14.20) and 20%% as well"
     )
     command(commands.merge, _paths).add_argument("--batch-id", required=True)
+    withdraw = command(commands.withdraw)
+    withdraw.add_argument("store", help="the output of merge")
+    withdraw.add_argument("upload_id", type=int, nargs="+")
     command(commands.stream, _stream_jobs)
     status = command(commands.status)
     status.add_argument("run_log")

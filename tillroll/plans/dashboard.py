@@ -10,7 +10,16 @@ from collections.abc import Callable, Iterable
 from pyspark.sql import DataFrame
 
 from tillroll.common.scratch import scratch_scope
-from tillroll.reports import customers, kpis, orders, products, profitability, trends, validation
+from tillroll.reports import (
+    baskets,
+    customers,
+    kpis,
+    orders,
+    products,
+    profitability,
+    trends,
+    validation,
+)
 from tillroll.sources.sinks import replace_table
 
 REPORTS: dict[str, Callable[[DataFrame], DataFrame]] = {
@@ -28,6 +37,7 @@ REPORTS: dict[str, Callable[[DataFrame], DataFrame]] = {
     "margin_percentiles": profitability.margin_percentiles,
     "profit_extremes": products.profit_extremes,
     "sales_pareto": products.sales_pareto,
+    "product_pairs": baskets.product_pairs,
     "order_totals": orders.order_totals,
     "delivery_times": orders.delivery_times,
     "customer_value": customers.customer_value,

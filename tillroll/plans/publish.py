@@ -1,10 +1,16 @@
-"""Publishing curated lines as a table that SQL users can query by name."""
+"""Publishing curated lines as a table and views that SQL users can query by name."""
+
+import re
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillroll.common.filesystem import qualified
-from tillroll.common.scratch import scratch_path
+from tillroll.common.scratch import scratch_path, stage
+from tillroll.datasets import BASELINE_END, landed_before
 from tillroll.operators.curation import run_curation
+from tillroll.reports.validation import DIMENSIONS
 from tillroll.sources.tables import read_raw_lines
 
 DEFAULT_TABLE = "curated_order_lines"
@@ -20,6 +26,13 @@ _REVENUE_BANDS = """
     WHERE order_year = :year
     GROUP BY ALL
 """
+_DISTRIBUTION_VIEW = """
+    CREATE VIEW IF NOT EXISTS {table}_by_{dimension} AS
+    SELECT dimension_value, bigint(row_number() OVER (ORDER BY dimension_value)) AS sort_no,
+           count(*) AS line_count
+    FROM (SELECT string({dimension}) AS dimension_value FROM {table})
+    GROUP BY dimension_value
+"""
 
 
 def publish_table(curated: DataFrame, path: str, table: str = DEFAULT_TABLE) -> None:
@@ -29,6 +42,19 @@ def publish_table(curated: DataFrame, path: str, table: str = DEFAULT_TABLE) ->
     writer.saveAsTable(table, "parquet", "overwrite", partitionBy="order_year")
 
 
+def define_report_views(spark: SparkSession, table: str = DEFAULT_TABLE) -> dict[str, str]:
+    """Define a view ``<table>_by_<dimension>`` for each distribution, and return their names.
+
+    The views go by the table's name, so they follow it when it is published anew.
+    """
+    if not re.fullmatch(r"\w+(\.\w+)*", table):
+        raise ValueError(f"{table!r} is not a plain table name")
+    dimensions = [name for name in DIMENSIONS if name in spark.table(table).columns]
+    for dimension in dimensions:
+        spark.sql(_DISTRIBUTION_VIEW.format(table=table, dimension=dimension))
+    return {dimension: f"{table}_by_{dimension}" for dimension in dimensions}
+
+
 def latest_year_bands(spark: SparkSession, table: str = DEFAULT_TABLE) -> DataFrame:
     """Lines, losses, sales and profit per quarter, category and band. Reads one year's folder."""
     (year,) = spark.sql(_LATEST_YEAR, {"table": table}).first()
@@ -40,3 +66,25 @@ def publish_sql_table(spark: SparkSession, data_dir: str) -> DataFrame:
     curated = run_curation(read_raw_lines(spark, data_dir)).curated()
     publish_table(curated, scratch_path(spark, "published"), PREVIEW_TABLE)
     return latest_year_bands(spark, PREVIEW_TABLE)
+
+
+def publish_report_views(
+    spark: SparkSession, data_dir: str, new_from: str = BASELINE_END
+) -> DataFrame:
+    """The five distributions as their SQL views show them, before and after a new publication."""
+    raw, table = read_raw_lines(spark, data_dir), f"{PREVIEW_TABLE}_with_views"
+    path = scratch_path(spark, "published")
+    publish_table(run_curation(landed_before(raw, new_from)).curated(), path, table)
+    views = define_report_views(spark, table)
+
+    def shown(number: int) -> DataFrame:
+        publication = F.lit(number).alias("publication_no")
+        answers = (
+            spark.table(view).select(publication, F.lit(dimension).alias("dimension"), "*")
+            for dimension, view in views.items()
+        )
+        return stage(reduce(DataFrame.union, answers), "distributions")
+
+    first = shown(1)
+    publish_table(run_curation(raw).curated(), path, table)
+    return first.union(shown(2))
