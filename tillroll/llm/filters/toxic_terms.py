@@ -2,8 +2,8 @@
 
 A *term* is a word, or a stem such as ``abcde*`` that stands for all words beginning with it.
 Candidates are the terms found mostly in toxic documents. Most of those only happen to stand beside
-a real insult, so every toxic document then shares one unit of blame among its suspicious words, and
-a term is kept only if it collects enough of it.
+a real insult, so every toxic document then shares one unit of blame among its suspicious words, in
+proportion to how many toxic documents each is found in. A term is kept if it gets enough of it.
 """
 
 from collections import Counter
@@ -25,20 +25,22 @@ from tillroll.llm.filters.toxic_grammar import ENGLISH, Symbol
 _WORDS = alphabet(NOT_ALPHANUMERIC)
 _STEM_BYTES = range(4, 9)
 _WILDCARD = b"*"
+# An English insult weighs as if it were found in so many toxic documents: it takes all the blame.
+_KNOWN_WEIGHT = 1e6
 # Typographic quotes become plain ones, and other signs beyond ASCII become spaces.
 _PLAIN_SIGNS = (("[“”„«»]", '"'), (r"[^\x00-\x7f\pL\pM\pN]", " "))
 
 
 @dataclass(frozen=True)
 class TermRule:
-    """What a term needs: toxic documents, their share of all that hold it, and blame.
+    """What a term needs: toxic documents, their share of all that hold it, and blame from each.
 
     Only the ``max_candidates`` terms with most toxic documents are tried, which bounds the model.
     """
 
     min_documents: int = 3
     min_precision: float = 0.6
-    min_blame: float = 1.5
+    min_blame: float = 0.1
     max_candidates: int = 50_000
 
 
@@ -67,17 +69,19 @@ def learn_insults(examples: DataFrame, rule: TermRule) -> list[bytes]:
         & (F.col("toxic") >= rule.min_precision * F.col("total"))
     )
     best = likely.select("term", "toxic").orderBy(F.desc("toxic"), "term").take(rule.max_candidates)
-    candidates = pa.array(_without_loose_stems({bytes(term): n for term, n in best}), pa.binary())
+    documents = _without_loose_stems({bytes(term): count for term, count in best})
+    candidates, weights = pa.array(list(documents), pa.binary()), np.array([*documents.values()])
 
     def share_blame(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         blame = np.zeros(len(candidates))
         for piece in sliced(batches):
-            blame += _blame(plain_words(piece["text"])[1], candidates)
+            blame += _blame(plain_words(piece["text"])[1], candidates, weights)
         yield pa.record_batch({"term": candidates, "blame": blame}).filter(blame > 0)
 
     shares = examples.where("label = 1").mapInArrow(share_blame, "term binary, blame double")
-    totals = shares.groupBy("term").agg(F.round(F.sum("blame"), 6).alias("blame"))
-    return sorted(bytes(row.term) for row in totals.collect() if row.blame >= rule.min_blame)
+    totals = shares.groupBy("term").agg(F.round(F.sum("blame"), 6)).collect()
+    means = {bytes(term): blame / documents[bytes(term)] for term, blame in totals}
+    return sorted(term for term, blame in means.items() if blame >= rule.min_blame)
 
 
 def _terms(vocabulary: list[bytes]) -> Iterator[tuple[np.ndarray, pa.Array]]:
@@ -113,7 +117,7 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch({"term": numbered.dictionary, "toxic": in_toxic, "total": total})
 
 
-def _without_loose_stems(documents: Mapping[bytes, int]) -> list[bytes]:
+def _without_loose_stems(documents: Mapping[bytes, int]) -> dict[bytes, int]:
     """Leave out each stem that finds hardly more toxic documents than a single narrower term."""
     narrower: Counter[bytes] = Counter()
     for term, count in documents.items():
@@ -121,16 +125,18 @@ def _without_loose_stems(documents: Mapping[bytes, int]) -> list[bytes]:
             stem = term.removesuffix(_WILDCARD)[:size] + _WILDCARD
             if stem != term:
                 narrower[stem] = max(narrower[stem], count)
-    return [term for term, count in documents.items() if narrower[term] < 0.9 * count]
+    return {term: count for term, count in documents.items() if narrower[term] < 0.9 * count}
 
 
-def _blame(words: Words, candidates: pa.Array) -> np.ndarray:
-    """Each candidate's blame for some toxic texts. English insults take their share away."""
-    known = classify_words(words.vocabulary, candidates[:0]) != Symbol.WORD
-    suspicious = (classify_words(words.vocabulary, candidates) == Symbol.INSULT)[words.codes]
+def _blame(words: Words, candidates: pa.Array, weights: np.ndarray) -> np.ndarray:
+    """Each candidate's blame for some toxic texts. A word weighs as much as its heaviest term."""
+    known = classify_words(words.vocabulary, candidates[:0])
+    places, terms = map(np.concatenate, zip(*_matches(words.vocabulary, candidates), strict=True))
+    places, terms = (own[known[places] == Symbol.WORD] for own in (places, terms))
+    of_words = _KNOWN_WEIGHT * (known == Symbol.INSULT)
+    np.maximum.at(of_words, places, weights[terms])
+
+    suspicious = of_words[words.codes] > 0
     rows, codes = distinct_pairs(owners(words.bounds)[suspicious], words.codes[suspicious])
-    of_words = np.bincount(codes, 1 / np.bincount(rows)[rows], len(known)) * ~known
-    blame = np.zeros(len(candidates))
-    for places, terms in _matches(words.vocabulary, candidates):
-        np.add.at(blame, terms, of_words[places])
-    return blame
+    shares = of_words[codes] / np.bincount(rows, of_words[codes])[rows]
+    return np.bincount(terms, np.bincount(codes, shares, len(known))[places], len(candidates))
