@@ -10,7 +10,7 @@ ODD_TEXTS = [
     " \t\r\n\x0b\x0c ",
     "x",
     "12345 ?!",
-    "nul\x00 inside, a hard space, ▁ a marker and ́ a lone accent",
+    "nul\x00 inside, a\u00a0hard space, ▁ a marker and \u0301 a lone accent",
     "İSTANBUL ΟΔΟΣ Straße 中文 😀😀 <|endoftext|> <s> </s>",
     "  two  spaces \n\n and an end ",
     "a" * 5000,

@@ -25,7 +25,7 @@ quick = settings(max_examples=150, deadline=None, database=None)
 @given(st.lists(st.text("aB é\n\t\x00", max_size=12), min_size=2, max_size=6))
 def test_words_are_those_of_a_plain_split(texts):
     words = split_words(pa.array(texts)[1:], alphabet(WHITE_SPACE))
-    found = [[words.vocabulary[code] for code in words.codes[a:b]] for a, b in pairwise(words.bounds)]
+    found = [[words.vocabulary[n] for n in words.codes[a:b]] for a, b in pairwise(words.bounds)]
     assert found == [text.encode().lower().split() for text in texts[1:]]
 
 
@@ -59,10 +59,12 @@ def test_slices_are_small_and_keep_the_order():
 
 def test_bytes_that_are_not_utf8_are_read_as_replacement_characters(spark):
     rows = table(spark, [(b"a\xffb",), (None,)], "text binary")
-    assert sorted(text for (text,) in rows.select(text_of()).collect()) == ["", "a�b"]
+    assert sorted(text for (text,) in rows.select(text_of()).collect()) == ["", "a\ufffdb"]
 
 
-@pytest.mark.parametrize(("max_bytes", "most_passing"), [(1 << 20, 1500), (30_000, 45_000), (8, 60_000)])
+@pytest.mark.parametrize(
+    ("max_bytes", "most_passing"), [(1 << 20, 1500), (30_000, 45_000), (8, 60_000)]
+)
 def test_the_twice_filter_holds_every_repeat_at_any_size(spark, max_bytes, most_passing):
     # The first 500 values come again in another partition, and 500 more come twice in a row.
     values = spark.range(0, 60_000, 1, 4).union(spark.range(500))

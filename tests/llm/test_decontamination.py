@@ -42,8 +42,8 @@ def test_the_automaton_finds_exactly_the_windows(items, stream, window):
 def test_overlap_is_the_same_with_one_automaton_and_many(spark, cluster_like, words_per_automaton):
     rng = random.Random(1)
 
-    def text(n_words):
-        return "".join(rng.choice("abcdÉéA") + rng.choice([" ", ", ", "\n_"]) for _ in range(n_words))
+    def text(size):
+        return "".join(rng.choice("abcdÉéA") + rng.choice([" ", ", ", "\n_"]) for _ in range(size))
 
     items = [(9, text(40)), (10, text(8)), (11, text(3)), (11, text(4)), (None, text(3))]
     items += [items[1], (12, items[1][1]), (13, None), (14, "?!"), (15, "X")]
@@ -64,7 +64,8 @@ def test_contaminated_documents_go_and_stray_passages_are_cut_out(spark):
     rng = random.Random(2)
     item = " ".join(f"é{n}" for n in range(13))
     quoted, before = item.replace(" ", ", "), prose(rng, 247)
-    texts = [f"{before} {quoted}", f"{before} ({quoted}) End", item[:-1], None, ODD_TEXTS[-1] + item]
+    texts = [f"{before} {quoted}", f"{before} ({quoted}) End", item[:-1], None]
+    texts.append(ODD_TEXTS[-1] + item)
     kept = decontaminate(documents(spark, texts), table(spark, [(1, item)], ITEMS))
     expected = [(1, f"{before} () End"), (2, item[:-1]), (3, None), (4, ODD_TEXTS[-1])]
     assert sorted(kept.collect()) == expected

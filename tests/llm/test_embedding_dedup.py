@@ -47,8 +47,9 @@ def test_odd_vectors_are_alone_whatever_the_ids_and_columns(spark):
     odd = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf]] * 2
     rows = [(n, vector, 1) for n, vector in enumerate(odd)]
     good = [1.0, 2.0]
-    rows += [(20, good, None), (21, good, None), (None, good, 1), *[(30, good, 1), (31, good, 1)] * 2]
-    vectors = table(spark, [(*row, "x", "y") for row in rows], f"{SCHEMA}, kept string, node string")
+    rows += [(20, good, None), (21, good, None), (None, good, 1)]
+    rows += [(30, good, 1), (31, good, 1)] * 2
+    vectors = table(spark, [(*row, 7, 8) for row in rows], f"{SCHEMA}, kept int, node int")
     alone = [(n, 0, n, True) for n in (*range(len(odd)), 20, 21, None)]
     expected = [*alone, (30, 1, 30, True), (31, 1, 30, False)]
     assert Counter(link_embeddings(vectors, 0.93).collect()) == Counter(expected)

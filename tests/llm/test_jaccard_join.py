@@ -50,7 +50,8 @@ def test_copies_chains_and_boilerplate(spark, cluster_like, similarity, block_sh
         chain.append(edited(rng, chain[-1], 2))
     texts += chain + [edited(rng, popular, rng.randrange(4)) for _ in range(120)]
     texts += [f"{boilerplate} {prose(rng, rng.randrange(12))}" for _ in range(60)]
-    texts += [popular.upper(), popular.replace(" ", "\n\t"), "a b " * 9, "b a " * 30, *ODD_TEXTS * 2]
+    texts += [popular.upper(), popular.replace(" ", "\n\t"), "a b " * 9, "b a " * 30]
+    texts += ODD_TEXTS * 2
     rng.shuffle(texts)
     groups = assert_equals_all_pairs(spark, texts, similarity, block_shingles)
     assert max(links for _, links in groups.values()) > 50
@@ -61,7 +62,8 @@ def test_sets_of_every_size_just_on_and_just_below_the_threshold(spark, threshol
     texts = []
     for common in range(1, 70):
         spare = common // threshold - common
-        for case, (left, right) in enumerate([(0, spare), (0, spare + 1), (spare // 2, -(-spare // 2))]):
+        own_words = [(0, spare), (0, spare + 1), (spare // 2, spare - spare // 2)]
+        for case, (left, right) in enumerate(own_words):
             words = [f"{common}-{case}-{n}" for n in range(left + common + right)]
             texts += [" ".join(words[: left + common]), " ".join(words[left:])]
     groups = assert_equals_all_pairs(spark, texts, Similarity(1, threshold))

@@ -36,7 +36,7 @@ def plain_result(rows, rule):
 def test_lines_go_as_a_plain_count_says(spark, cluster_like, rule):
     rng = random.Random(1)
     shared = [prose(rng, 9) for _ in range(40)] + ["é" * 39, "é" * 40, "É" * 40, "short", ""]
-    spellings = [str, str, str.upper, " \t{}\r".format, "{} ".format]
+    spellings = [str, str, str.upper, " \t{}\r".format, "{}\u00a0".format]
 
     def line():
         return rng.choice(spellings)(rng.choice(shared)) if rng.random() < 0.7 else prose(rng, 9)

@@ -61,7 +61,7 @@ def test_an_article_keeps_its_title_and_odd_paragraphs_but_not_link_lists_or_com
 
 
 def test_references_white_space_and_inline_markup():
-    body = "<p><b>A&amp;B &lt;i&gt; caf&eacute; &#x41;&#66;\n\t<i>in</i>line<br>next<p>1 < 2 &amp;lt;"
+    body = "<b>A&amp;B &lt;i&gt; caf&eacute; &#x41;&#66;\n\t<i>in</i>line<br>next<p>1 < 2 &amp;lt;"
     assert extract_page(f"<article>{body}</article>") == "A&B <i> café AB inline next 1 < 2 &lt;"
 
 

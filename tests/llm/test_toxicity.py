@@ -83,7 +83,8 @@ def test_labels_teach_new_insults_by_their_stem_but_not_the_words_beside_them(sp
 def test_odd_texts_score_lowest_and_an_insult_is_found_at_the_end_of_a_long_one(spark):
     texts = [*ODD_TEXTS, ODD_TEXTS[-1] + "You idiot"]
     found = by_id(score_toxicity(documents(spark, texts), ToxicityModel()))
-    assert [round(found[n].toxicity_score, 6) for n in sorted(found)] == [0] * len(ODD_TEXTS) + [0.8]
+    scores = [found[n].toxicity_score for n in sorted(found)]
+    assert scores == pytest.approx([0] * len(ODD_TEXTS) + [0.8])
 
 
 def test_empty_tables_repeated_rows_and_clashing_columns(spark):
