@@ -60,6 +60,17 @@ def test_an_article_keeps_its_title_and_odd_paragraphs_but_not_link_lists_or_com
     assert extract_page(page) == f"Ferries {KEYWORDS} Yes."
 
 
+@pytest.mark.parametrize("wrapper", ["form", "div class=content-sidebar-wrap"])
+def test_a_wrapper_of_the_whole_page_is_not_furniture(wrapper):
+    article = f"<div id=nav-push><div><h1>Ferries</h1><p>{LONG}<p>{LONG}</div></div>"
+    page = f"<{wrapper}>{MENU}{article}<div class=sidebar>{OTHER}</div>"
+    assert extract_page(page) == f"Ferries {LONG} {LONG}"
+
+
+def test_a_page_with_nothing_but_furniture_has_no_text():
+    assert extract_page(f"<header><h1>Site</h1></header><article></article><footer>{LONG}") == ""
+
+
 def test_references_white_space_and_inline_markup():
     body = "<b>A&amp;B &lt;i&gt; caf&eacute; &#x41;&#66;\n\t<i>in</i>line<br>next<p>1 < 2 &amp;lt;"
     assert extract_page(f"<article>{body}</article>") == "A&B <i> café AB inline next 1 < 2 &lt;"

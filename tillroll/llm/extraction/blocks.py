@@ -8,6 +8,7 @@ import html
 import re
 from collections import Counter
 from dataclasses import dataclass, field
+from itertools import accumulate
 from typing import NamedTuple
 
 _MARKUP = re.compile(
@@ -80,12 +81,30 @@ class _Element(NamedTuple):
     block_tag: str
     block_number: int
     parent_number: int
-    first_block: int | None = None
+    first_block: int = 0
+    is_container: bool = False
 
 
 def split_blocks(page: str) -> tuple[list[Block], list[Container]]:
-    """The page's blocks of visible text in order, and its containers of content."""
-    reader, position = _Reader(), 0
+    """The page's blocks of visible text in order, and its containers of content.
+
+    An element around the title that holds most of the page's text is a wrapper, even if it is a
+    form or has a name such as "content-sidebar-wrap". Such a page is read once more, knowing that.
+    """
+    reader = _read(page, _Reader())
+    sizes = [0, *accumulate(len(own.text) * (1 - own.link_density) for own in reader.blocks)]
+    wrappers = {
+        number
+        for number, own in reader.around_titles.items()
+        if 2 * (sizes[own.stop] - sizes[own.start]) > sizes[-1]
+    }
+    if wrappers and not any(own.tag == "h1" and not own.is_furniture for own in reader.blocks):
+        reader = _read(page, _Reader(wrappers))
+    return reader.blocks, reader.containers
+
+
+def _read(page: str, reader: "_Reader") -> "_Reader":
+    position = 0
     for markup in _MARKUP.finditer(page):
         if markup.start() > position:
             reader.add_text(page[position : markup.start()])
@@ -97,7 +116,7 @@ def split_blocks(page: str) -> tuple[list[Block], list[Container]]:
             reader.open(tag.lower(), attributes, position)
     reader.add_text(page[position:])
     reader.finish()
-    return reader.blocks, reader.containers
+    return reader
 
 
 def _purpose(tag: str, attributes: str) -> str:
@@ -122,12 +141,15 @@ def _purpose(tag: str, attributes: str) -> str:
 
 @dataclass
 class _Reader:
+    wrappers: set[int] = field(default_factory=set)
+    around_titles: dict[int, range] = field(default_factory=dict)
     blocks: list[Block] = field(default_factory=list)
     containers: list[Container] = field(default_factory=list)
     _stack: list[_Element] = field(default_factory=lambda: [_Element("", "", "", 0, 0)])
     _open_tags: Counter = field(default_factory=Counter)
     _texts: list[str] = field(default_factory=list)
     _linked: int = 0
+    _last_title: int = -1
 
     def add_text(self, text: str) -> None:
         text = html.unescape(_LONG_NUMBER.sub(r"&#\1", text)) if "&" in text else text
@@ -148,14 +170,15 @@ class _Reader:
 
         # Within program listings, class names are those of syntax highlighting.
         purpose = _purpose(tag, "" if self._open_tags["pre"] and tag == "span" else attributes)
+        purpose = "content" if number in self.wrappers else purpose
         parent, within = self._stack[-1], self._region(tag, purpose)
         if within != parent.within and "content" not in (within, purpose):
             self._end_block()
         if tag in _INLINE:
-            self._stack.append(parent._replace(tag=tag, within=within, first_block=None))
+            self._stack.append(parent._replace(tag=tag, within=within, is_container=False))
         else:
-            first = len(self.blocks) if purpose == within == "content" else None
-            self._stack.append(_Element(tag, within, tag, number, parent.block_number, first))
+            place = (number, parent.block_number, len(self.blocks))
+            self._stack.append(_Element(tag, within, tag, *place, purpose == within == "content"))
         self._open_tags[tag] += 1
 
     def close(self, tag: str) -> None:
@@ -189,11 +212,15 @@ class _Reader:
 
     def _pop(self) -> _Element:
         element = self._stack[-1]
-        if element.tag not in _INLINE or element.within != self._stack[-2].within:
+        is_block, is_region = element.tag not in _INLINE, element.within != self._stack[-2].within
+        if is_block or is_region:
             self._end_block()
-        if element.first_block is not None:
-            own = range(element.first_block, len(self.blocks))
+        own = range(element.first_block, len(self.blocks))
+        if element.is_container:
             self.containers.append(Container(element.tag, own))
+        may_wrap = element.within in ("furniture", "form") and element.tag not in _FURNITURE_TAGS
+        if is_block and may_wrap and self._last_title in own:
+            self.around_titles[element.block_number] = own
         self._open_tags[element.tag] -= 1
         return self._stack.pop()
 
