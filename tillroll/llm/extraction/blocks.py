@@ -231,5 +231,6 @@ class _Reader:
             own = self._stack[-1]
             is_furniture = own.within not in ("", "content")
             density = self._linked / len(text)
+            self._last_title = len(self.blocks) if own.block_tag == "h1" else self._last_title
             self.blocks.append(Block(text, density, own.block_tag, own.parent_number, is_furniture))
         self._texts, self._linked = [], 0
