@@ -15,12 +15,12 @@ from tests.llm.support import ODD_TEXTS, by_id, documents, prose, table
 from tillroll.llm.tokens.bit_packing import bits_needed, pack, unpack
 from tillroll.llm.tokens.chunk_table import IDS, ChunkTable
 from tillroll.llm.tokens.sentence_pieces import PieceEncoder, decode_pieces, encode_pieces
-from tillroll.llm.tokens.shard_format import DamagedShardError, TokenShard, shard_bytes
+from tillroll.llm.tokens.shard_format import DamagedShardError, ShardWriter, TokenShard
 from tillroll.llm.tokens.token_files import read_manifest, read_token_files, write_token_files
 from tillroll.llm.tokens.vocabularies import PIECE_MODEL, WORD_TOKENIZER, tokenizer_file
 from tillroll.llm.tokens.word_pieces import WordEncoder
 
-PARTS = [*" \n\r\t▁ 　́\x85'é1.Σ中😀", " ", "  ", "the", "s", "<|startoftext|>"]
+PARTS = [*" \n\r\t▁\u00a0\u3000\u0301\x85'é1.Σ中😀", " ", "  ", "the", "s", "<|startoftext|>"]
 awkward_texts = st.lists(st.lists(st.sampled_from(PARTS), max_size=14).map("".join), min_size=1)
 thorough = settings(max_examples=300, deadline=None, database=None)
 
@@ -39,7 +39,8 @@ def test_marked_words_give_the_ids_of_the_whole_text():
 
 @pytest.mark.parametrize("name", [WORD_TOKENIZER, "byte_bpe_50k.json"])
 def test_words_give_the_ids_of_the_whole_text(name):
-    tokenizer, encoder = Tokenizer.from_file(tokenizer_file(name)), WordEncoder(tokenizer_file(name))
+    path = tokenizer_file(name)
+    tokenizer, encoder = Tokenizer.from_file(path), WordEncoder(path)
 
     @thorough
     @given(awkward_texts)
@@ -58,9 +59,10 @@ def test_a_chunk_is_segmented_once_while_the_table_has_room(max_bytes, expected)
         asked.extend(chunks)
         return pa.array([list(chunk) for chunk in chunks], IDS)
 
-    chunks = ChunkTable(segment, max_bytes)
+    chunks = ChunkTable(max_bytes)
     for text in (b"abacab", b"cdaadc"):
-        ids = chunks.encode(np.frombuffer(text, np.uint8), np.array([0, 2, 2, 6]), np.arange(6))
+        data, bounds = np.frombuffer(text, np.uint8), np.array([0, 2, 2, 6])
+        ids = chunks.encode(data, bounds, np.arange(6), segment)
         assert ids.to_pylist() == [list(text[:2]), [], list(text[2:])]
     assert b"".join(asked) == expected
 
@@ -90,11 +92,12 @@ def test_any_range_unpacks_at_any_width(data, width):
     packed = pack(np.array(values, np.uint32), width)
     number = sum(value << width * place for place, value in enumerate(values))
     assert packed == number.to_bytes(-(-width * len(values) // 8), "little")
-    assert unpack(np.frombuffer(packed, np.uint8), width, start, stop).tolist() == values[start:stop]
+    unpacked = unpack(np.frombuffer(packed, np.uint8), width, start, stop)
+    assert unpacked.tolist() == values[start:stop]
 
 
 def test_the_width_is_the_least_that_fits():
-    assert [bits_needed(largest) for largest in (0, 1, 31_999, 65_535, 65_536)] == [1, 1, 15, 16, 17]
+    assert list(map(bits_needed, (0, 1, 31_999, 65_535, 65_536))) == [1, 1, 15, 16, 17]
     with pytest.raises(ValueError, match="15 bits"):
         pack(np.array([1 << 15]), 15)
 
@@ -102,7 +105,10 @@ def test_the_width_is_the_least_that_fits():
 def test_a_shard_gives_random_access_and_notices_damage():
     rng = np.random.default_rng(1)
     rows = [rng.integers(0, 1 << 15, size).tolist() for size in (3, 1, 70_001, 5, 140_000, 9)]
-    content = shard_bytes(pa.array([None, -4, 0, 2, 7, 8]), pa.array(rows, IDS), 15, place=0)
+    writer = ShardWriter(width=15)
+    writer.add(pa.array([None, -4, 0, 2]), pa.array(rows[:4], IDS))
+    writer.add(pa.array([7, 8]), pa.array(rows[4:], IDS))
+    content = writer.content(place=0)
     shard, flat = TokenShard(content), [own for row in rows for own in row]
     assert len(content) < len(flat) * 15 / 8 + 300
     assert [shard.document(doc_id).tolist() for doc_id in (-4, 0, 2, 7, 8)] == rows[1:]

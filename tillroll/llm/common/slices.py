@@ -18,13 +18,19 @@ def text_of(column: Column | str = "text") -> Column:
 
 def sliced(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The rows in their order, in slices of at most ``SLICE_BYTES`` or of a single row."""
-    for batch in batches:
+
+    def halved(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         if len(batch) > 1 and batch.nbytes > SLICE_BYTES:
-            half = len(batch) // 2
-            yield from sliced([batch[:half], batch[half:]])
+            yield from halved(batch[: len(batch) // 2])
+            yield from halved(batch[len(batch) // 2 :])
         elif len(batch):
             yield batch
 
+    for batch in batches:
+        yield from halved(batch)
+        # Workers outlive their tasks, and Arrow would keep the most that it has ever needed.
+        pa.default_memory_pool().release_unused()
+
 
 def by_slices(function: Callable[..., pa.Array], result_type: str, *columns: Column) -> Column:
     """A column that ``function`` computes from Arrow slices of other columns.

@@ -17,32 +17,40 @@ from tillroll.llm.common.arrays import as_objects, binary_rows, list_rows
 IDS = pa.list_(pa.int32())
 MAX_TABLE_BYTES = 32 << 20
 
+# New chunks are segmented so many at a time.
+_RUN_CHUNKS = 256
+
+Segment = Callable[[list[bytes]], pa.ListArray]
+
 
 class ChunkTable:
-    """The chunks seen so far, with the ids that ``segment`` gave them.
+    """The chunks seen so far, with their ids.
 
     A full table takes no more. It then holds the common chunks, which came early, and the others
     are segmented once for each slice that has them.
     """
 
-    def __init__(
-        self, segment: Callable[[list[bytes]], pa.ListArray], max_bytes: int = MAX_TABLE_BYTES
-    ):
-        self._segment = segment
+    def __init__(self, max_bytes: int = MAX_TABLE_BYTES):
         self._max_bytes = max_bytes
         self._chunks = pa.array([], pa.large_binary())
         self._ids = pa.array([], IDS)
 
-    def encode(self, data: np.ndarray, bounds: np.ndarray, cuts: np.ndarray) -> pa.ListArray:
-        """The ids of texts, given as bytes and bounds, that may be cut before these positions."""
+    def encode(
+        self, data: np.ndarray, bounds: np.ndarray, cuts: np.ndarray, segment: Segment
+    ) -> pa.ListArray:
+        """The ids of texts, given as bytes and bounds, that may be cut before these positions.
+
+        The table doesn't keep ``segment``. That would tie it to its owner in a cycle, and leave
+        both in a worker's memory long after their task has ended.
+        """
         is_edge = np.zeros(len(data) + 1, bool)
         is_edge[cuts] = is_edge[bounds] = True
         edges = np.flatnonzero(is_edge)
         chunks = binary_rows(data, edges).dictionary_encode()
-        ids = self._ids_of(chunks.dictionary).take(chunks.indices)
+        ids = self._ids_of(chunks.dictionary, segment).take(chunks.indices)
         return list_rows(ids.values, ids.offsets.to_numpy()[np.searchsorted(edges, bounds)])
 
-    def _ids_of(self, distinct: pa.Array) -> pa.ListArray:
+    def _ids_of(self, distinct: pa.Array, segment: Segment) -> pa.ListArray:
         # Looking the table up in the slice, not the other way round, hashes the smaller side.
         wanted_by = pc.index_in(self._chunks, distinct).fill_null(-1).to_numpy()
         rows = np.full(len(distinct), -1)
@@ -52,7 +60,8 @@ class ChunkTable:
             return self._ids.take(rows)
 
         rows[rows < 0] = len(self._chunks) + np.arange(len(new))
-        ids = pa.concat_arrays([self._ids, self._segment(as_objects(new))])
+        runs = (as_objects(new[at : at + _RUN_CHUNKS]) for at in range(0, len(new), _RUN_CHUNKS))
+        ids = pa.concat_arrays([self._ids, *map(segment, runs)])
         if self._chunks.nbytes + new.nbytes + ids.nbytes <= self._max_bytes:
             self._chunks, self._ids = pa.concat_arrays([self._chunks, new]), ids
         return ids.take(rows)

@@ -63,18 +63,18 @@ class PieceEncoder:
             and model.normalize("a") == f"{_MARKER}a"
             and not any(map(_CROSSES_WORDS.search, pieces))
         )
-        self._table = ChunkTable(self._segment_words if self._words_are_apart else self._segment)
+        self._table = ChunkTable()
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each non-null text."""
         if self._words_are_apart:
             marked = map(self._model.normalize, as_objects(texts.cast(pa.large_binary())))
             data, bounds = flat_bytes(pa.array(marked, pa.large_binary()))
-            cuts = _word_starts(data)
+            ids = self._table.encode(data, bounds, _word_starts(data), self._segment_words)
         else:
             data, bounds = flat_bytes(texts)
-            cuts = bounds
-        return with_ends(self._table.encode(data, bounds, cuts), self._begin, self._end)
+            ids = self._table.encode(data, bounds, bounds, self._segment)
+        return with_ends(ids, self._begin, self._end)
 
     def _segment(self, texts: list[bytes]) -> pa.ListArray:
         return pa.array(self._model.encode(texts, num_threads=1), IDS)

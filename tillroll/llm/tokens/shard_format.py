@@ -33,18 +33,36 @@ class DamagedShardError(ValueError):
     """A token file is not as it was written."""
 
 
-def shard_bytes(doc_ids: pa.Array, ids: pa.ListArray, width: int, place: int) -> bytes:
-    """The file of some documents in ascending order. ``place`` orders it among other files."""
-    flat, bounds = ids.flatten().to_numpy(), bounds_of(ids.value_lengths().to_numpy())
-    starts = bounds[np.searchsorted(bounds, np.arange(0, len(flat), BLOCK_TOKENS))]
-    starts = np.unique(np.append(starts, len(flat)))
-    blocks = [pack(flat[start:end], width) for start, end in pairwise(starts)]
-
-    sizes = (len(doc_ids), len(flat), doc_ids.null_count, len(blocks))
-    documents = np.rec.fromarrays([doc_ids.fill_null(0), bounds[1:]], _DOCUMENT)
-    offsets, sums = bounds_of(list(map(len, blocks))), [*map(zlib.crc32, blocks), 0]
-    index = documents.tobytes() + np.rec.fromarrays([starts, offsets, sums], _BLOCK).tobytes()
-    return b"".join([np.array((MAGIC, place, *sizes, width), _HEADER).tobytes(), index, *blocks])
+class ShardWriter:
+    """Gathers the documents of one file, in ascending order, and packs their ids as they come."""
+
+    def __init__(self, width: int):
+        self.n_tokens, self._width = 0, width
+        self._doc_ids, self._ends, self._block_starts, self._blocks = [], [], [], []
+
+    def add(self, doc_ids: pa.Array, ids: pa.ListArray) -> None:
+        """Append some documents, each with at least one id."""
+        flat, bounds = ids.flatten().to_numpy(), bounds_of(ids.value_lengths().to_numpy())
+        starts = bounds[np.searchsorted(bounds, np.arange(0, len(flat), BLOCK_TOKENS))]
+        for start, end in pairwise(np.unique(np.append(starts, len(flat)))):
+            self._block_starts.append(self.n_tokens + start)
+            self._blocks.append(pack(flat[start:end], self._width))
+        # A copy, so that the batch of texts that the ids came with can be freed.
+        self._doc_ids.append(pa.concat_arrays([doc_ids]))
+        self._ends.append(self.n_tokens + bounds[1:])
+        self.n_tokens += len(flat)
+
+    def content(self, place: int) -> bytes:
+        """The file. ``place`` orders it among other files."""
+        doc_ids, blocks = pa.concat_arrays(self._doc_ids), self._blocks
+        numbers = (place, len(doc_ids), self.n_tokens, doc_ids.null_count, len(blocks), self._width)
+        starts, offsets = [*self._block_starts, self.n_tokens], bounds_of(list(map(len, blocks)))
+        tables = (
+            np.array((MAGIC, *numbers), _HEADER),
+            np.rec.fromarrays([doc_ids.fill_null(0), np.concatenate(self._ends)], _DOCUMENT),
+            np.rec.fromarrays([starts, offsets, [*map(zlib.crc32, blocks), 0]], _BLOCK),
+        )
+        return b"".join([*(table.tobytes() for table in tables), *blocks])
 
 
 class TokenShard:

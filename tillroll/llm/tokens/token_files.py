@@ -6,6 +6,7 @@ a task that runs twice leaves one file. The manifest is written last and marks t
 """
 
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +19,7 @@ from tillroll.common.session import configured
 from tillroll.llm.common.slices import sliced, text_of
 from tillroll.llm.tokens.bit_packing import bits_needed
 from tillroll.llm.tokens.chunk_table import with_ends
-from tillroll.llm.tokens.shard_format import HEADER_FIELDS, MAGIC, TokenShard, shard_bytes
+from tillroll.llm.tokens.shard_format import HEADER_FIELDS, MAGIC, ShardWriter, TokenShard
 from tillroll.llm.tokens.word_pieces import WordEncoder
 from tillroll.operators.running import running_sum, with_running
 
@@ -38,16 +39,15 @@ def write_token_files(
     encoder = WordEncoder(tokenizer_file)
     width = bits_needed(max(encoder.largest_id, end_id))
 
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in sliced(batches):
-            ids = with_ends(encoder.encode(piece["text"]), [], [end_id])
-            yield pa.record_batch({"doc_id": piece["doc_id"], "ids": ids})
-
     def to_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        first_place = TaskContext.get().partitionId() << 32
-        for place, rows in enumerate(_filled(encode(batches), tokens_per_file), first_place):
-            content = shard_bytes(rows["doc_id"], rows["ids"], width, place)
-            yield pa.record_batch({"content": [content]})
+        places, shard = count(TaskContext.get().partitionId() << 32), ShardWriter(width)
+        for piece in sliced(batches):
+            shard.add(piece["doc_id"], with_ends(encoder.encode(piece["text"]), [], [end_id]))
+            if shard.n_tokens >= tokens_per_file:
+                yield pa.record_batch({"content": [shard.content(next(places))]})
+                shard = ShardWriter(width)
+        if shard.n_tokens:
+            yield pa.record_batch({"content": [shard.content(next(places))]})
 
     texts = docs.select(F.col("doc_id").cast("long"), text_of().alias("text"))
     texts = texts.withColumn("version", F.xxhash64("text"))
@@ -78,19 +78,6 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     return files.mapInArrow(_unpack, "doc_id long, start long, n_tokens long, ids binary")
 
 
-def _filled(pieces: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
-    """Runs of pieces joined into batches, all but the last with at least ``size`` ids."""
-    waiting, n_tokens = [], 0
-    for piece in pieces:
-        waiting.append(piece)
-        n_tokens += len(piece["ids"].values)
-        if n_tokens >= size:
-            full, waiting, n_tokens = pa.concat_batches(waiting), [], 0
-            yield full
-    if waiting:
-        yield pa.concat_batches(waiting)
-
-
 def _read_shards(spark: SparkSession, folder: str) -> DataFrame:
     files = spark.read.format("binaryFile").load(f"{folder}/shards").where("length > 0")
     return files.select(F.col("_metadata.file_name").alias("file"), "content")

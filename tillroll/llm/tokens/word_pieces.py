@@ -12,8 +12,6 @@ from tillroll.llm.common.arrays import flat_bytes, list_rows
 from tillroll.llm.common.words import SPACE
 from tillroll.llm.tokens.chunk_table import IDS, ChunkTable
 
-_CHUNKS_PER_CALL = 256
-
 # Tables by byte. The last is of the first bytes of characters that are certainly not white space.
 _IS_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
 _IS_PRINTED = (np.arange(256) > SPACE) & (np.arange(256) < 127)
@@ -52,14 +50,15 @@ class WordEncoder:
         self._cut = next(filter(self._is_safe, (_around_words, _before_words)), None)
         added = self._tokenizer.get_added_tokens_decoder().items() if self._cut else ()
         self._separators = [(own.content, number) for number, own in added if not own.normalized]
-        self._table = ChunkTable(self._segment)
+        self._table = ChunkTable()
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each non-null text."""
         # A task has one core, so the library's own threads would only cost time.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         data, bounds = flat_bytes(texts)
-        return self._table.encode(data, bounds, self._cut(data) if self._cut else bounds)
+        cuts = self._cut(data) if self._cut else bounds
+        return self._table.encode(data, bounds, cuts, self._segment)
 
     def _is_safe(self, cut: Callable[[np.ndarray], np.ndarray]) -> bool:
         """Whether cutting leaves added tokens whole, and the words that the model sees the same."""
@@ -80,9 +79,7 @@ class WordEncoder:
 
     def _segment(self, chunks: list[bytes]) -> pa.ListArray:
         texts = [chunk.decode() for chunk in chunks]
-        encode = self._at_once if self._separators else self._one_by_one
-        starts = range(0, len(texts), _CHUNKS_PER_CALL)
-        return pa.concat_arrays([encode(texts[at : at + _CHUNKS_PER_CALL]) for at in starts])
+        return self._at_once(texts) if self._separators else self._one_by_one(texts)
 
     def _one_by_one(self, texts: list[str]) -> pa.ListArray:
         encoded = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
