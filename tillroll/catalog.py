@@ -4,6 +4,7 @@ import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,14 +18,20 @@ def named_queries() -> dict[str, Query]:
     queries = {}
     for package in (importlib.import_module(f"tillroll.{name}") for name in _PACKAGES):
         for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            module = importlib.import_module(found.name)
-            for name, function in inspect.getmembers(module, inspect.isfunction):
-                parameters = list(inspect.signature(function).parameters)
-                if function.__module__ == found.name and parameters[:2] == ["spark", "data_dir"]:
-                    queries[name] = function
+            queries |= queries_in(importlib.import_module(found.name))
     return queries
 
 
+def queries_in(module: ModuleType) -> dict[str, Query]:
+    """The queries that a module defines."""
+    return {
+        name: function
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__
+        and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
+    }
+
+
 def purpose(function: Callable) -> str:
     """What a query or a job is for: the first line of its docstring."""
     return inspect.getdoc(function).partition("\n")[0]
