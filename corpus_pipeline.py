@@ -12,15 +12,16 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.common.scratch import scratch_scope, stage
+from tillroll.common.scratch import scratch_path, scratch_scope
 from tillroll.common.session import build_session
+from tillroll.llm.common.slices import text_of
 from tillroll.llm.dedup.jaccard import drop_near_duplicates
 from tillroll.llm.dedup.lines import drop_repeated_lines
 from tillroll.llm.filters.decontamination import decontaminate
 from tillroll.llm.filters.quality import keep_good
 from tillroll.llm.queries import MIN_SCORE, quality_model
 from tillroll.llm.tables import DOCUMENT_COLUMNS, read_benchmark, read_documents
-from tillroll.llm.tokens.sentence_pieces import encode_pieces
+from tillroll.llm.tokens.sentence_pieces import decode_pieces, encode_pieces
 from tillroll.llm.tokens.vocabularies import PIECE_MODEL, tokenizer_file
 
 
@@ -45,10 +46,13 @@ def remove_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add each document's SentencePiece ``ids``, between a begin and an end id, and their count."""
-    ids = encode_pieces("text", tokenizer_file(PIECE_MODEL))
-    encoded = docs.select(*DOCUMENT_COLUMNS, ids.alias("ids"))
-    return encoded.withColumn("n_tokens", F.size("ids").cast("long"))
+    """Add each document's SentencePiece ``ids``, their count, and whether they decode to it."""
+    model_file = tokenizer_file(PIECE_MODEL)
+    return encode_pieces(docs.select(*DOCUMENT_COLUMNS), model_file).select(
+        "*",
+        F.size("ids").cast("long").alias("n_tokens"),
+        (decode_pieces("ids", model_file) == text_of()).alias("is_lossless"),
+    )
 
 
 STAGES = [
@@ -64,7 +68,10 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The documents of a data folder that pass all stages, as they were left, with their ids."""
     docs = read_documents(spark, sf_dir)
     for name, function in STAGES:
-        docs = stage(function(spark, docs, sf_dir), name)
+        path = scratch_path(spark, name)
+        with scratch_scope(spark):
+            function(spark, docs, sf_dir).write.parquet(path)
+        docs = spark.read.parquet(path)
     return docs
 
 

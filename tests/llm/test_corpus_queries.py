@@ -18,6 +18,7 @@ import corpus_pipeline
 from tests.llm.support import ODD_TEXTS, by_id, prose, table
 from tests.support.compare import assert_same_rows, rows_of
 from tillroll.llm import queries
+from tillroll.llm.__main__ import main
 from tillroll.llm.tables import DOCUMENT_COLUMNS
 from tillroll.llm.tokens.vocabularies import PIECE_MODEL, WORD_TOKENIZER, tokenizer_file
 from tillroll.sql_definitions import sql_definition
@@ -86,7 +87,8 @@ def test_token_files_hold_the_librarys_ids(spark, data_dir):
     texts = dict(sorted((doc["doc_id"], doc["text"]) for doc in stored(data_dir, "documents")))
     ids = [[*tokenizer.encode(text, add_special_tokens=False).ids, 1] for text in texts.values()]
     sums = [zlib.crc32(np.array(own, "<u4")) for own in ids]
-    expected = zip(texts, accumulate(map(len, ids[:-1]), initial=0), map(len, ids), sums, strict=True)
+    starts = accumulate(map(len, ids[:-1]), initial=0)
+    expected = zip(texts, starts, map(len, ids), sums, strict=True)
     assert sorted(queries.packed_token_index(spark, data_dir).collect()) == list(expected)
 
 
@@ -98,6 +100,11 @@ def test_page_texts_are_the_articles(spark, data_dir):
         assert found[page["page_id"]] == (page["page_id"], page["url"], text, len(text))
 
 
+def test_a_query_runs_from_the_command_line(spark, data_dir, tmp_path):
+    main(["page_texts", data_dir, f"{tmp_path}/texts"])
+    assert spark.read.parquet(f"{tmp_path}/texts").count() == len(stored(data_dir, "pages"))
+
+
 def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     rng = random.Random(1)
     footer, item = prose(rng, 12), prose(rng, 30).rstrip(".")
@@ -108,7 +115,7 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     planted = [clean[0], f"{clean[1]} more", f"{prose(rng, 100)} {item}", f"{long} {item}"]
     texts = clean + junk + [f"{body}\n{footer}" for body in bodies] + planted
     inputs = {
-        "documents": ([(n, text, "en", "web", len(text)) for n, text in enumerate(texts)], DOCUMENTS),
+        "documents": ([(n, own, "en", "web", len(own)) for n, own in enumerate(texts)], DOCUMENTS),
         "labels": ([(n, int(n < 80)) for n in range(20, 100)], "doc_id long, quality int"),
         "benchmark": ([(1, item)], "item_id long, text string"),
     }
@@ -121,6 +128,7 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     model = SentencePieceProcessor(model_file=tokenizer_file(PIECE_MODEL))
     for row in found.values():
         assert (model.decode(row.ids), row.n_chars) == (row.text, len(row.text))
+        assert row.is_lossless
 
 
 @pytest.mark.parametrize("function", [function for _, function in corpus_pipeline.STAGES])
@@ -131,7 +139,7 @@ def test_a_stage_takes_odd_rows_clashing_columns_and_no_rows(spark, data_root, f
     schema = ", ".join([DOCUMENTS, *(f"{name} string" for name in extras)])
     docs = table(spark, [(*row, *extras) for row in rows], schema)
     result = function(spark, docs, f"{data_root}/sf0.001")
-    added = ["ids", "n_tokens"] if function is corpus_pipeline.tokenise else []
+    added = ["ids", "n_tokens", "is_lossless"] if function is corpus_pipeline.tokenise else []
     assert result.columns == [*DOCUMENT_COLUMNS, *added]
     assert set() < {row[:5] for row in result.collect()} <= set(rows)
     assert function(spark, docs.limit(0), f"{data_root}/sf0.001").collect() == []

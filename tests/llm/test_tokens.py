@@ -8,13 +8,14 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from tests.llm.support import ODD_TEXTS, by_id, documents, prose, table
 from tillroll.llm.tokens.bit_packing import bits_needed, pack, unpack
-from tillroll.llm.tokens.chunk_table import IDS, ChunkTable
-from tillroll.llm.tokens.sentence_pieces import PieceEncoder, decode_pieces, encode_pieces
+from tillroll.llm.tokens.chunk_table import IDS, ChunkTable, cut_into_chunks, shared_chunks
+from tillroll.llm.tokens.sentence_pieces import MarkedWords, decode_pieces, encode_pieces
 from tillroll.llm.tokens.shard_format import DamagedShardError, ShardWriter, TokenShard
 from tillroll.llm.tokens.token_files import read_manifest, read_token_files, write_token_files
 from tillroll.llm.tokens.vocabularies import PIECE_MODEL, WORD_TOKENIZER, tokenizer_file
@@ -27,12 +28,13 @@ thorough = settings(max_examples=300, deadline=None, database=None)
 
 def test_marked_words_give_the_ids_of_the_whole_text():
     model = SentencePieceProcessor(model_file=tokenizer_file(PIECE_MODEL))
-    encoder = PieceEncoder(model, add_ends=False)
+    words, known = MarkedWords(model), ChunkTable()
 
     @thorough
     @given(awkward_texts)
     def check(texts):
-        assert encoder.encode(pa.array(texts)).to_pylist() == model.encode(texts, num_threads=1)
+        ids = known.encode(words.cut(pa.array(texts)), words.segment)
+        assert ids.to_pylist() == model.encode(texts, num_threads=1)
 
     check()
 
@@ -59,23 +61,34 @@ def test_a_chunk_is_segmented_once_while_the_table_has_room(max_bytes, expected)
         asked.extend(chunks)
         return pa.array([list(chunk) for chunk in chunks], IDS)
 
-    chunks = ChunkTable(max_bytes)
+    chunks = ChunkTable(max_bytes=max_bytes)
     for text in (b"abacab", b"cdaadc"):
         data, bounds = np.frombuffer(text, np.uint8), np.array([0, 2, 2, 6])
-        ids = chunks.encode(data, bounds, np.arange(6), segment)
+        ids = chunks.encode(cut_into_chunks(data, bounds, np.arange(6)), segment)
         assert ids.to_pylist() == [list(text[:2]), [], list(text[2:])]
     assert b"".join(asked) == expected
 
 
-def test_pieces_of_odd_and_repeated_texts_equal_the_librarys(spark):
-    model_file, texts = tokenizer_file(PIECE_MODEL), ODD_TEXTS + ODD_TEXTS[:-1]
+@pytest.mark.parametrize(("max_chunks", "expected"), [(9, ["all", "two"]), (1, ["all"]), (0, [])])
+def test_the_corpus_table_has_the_most_widespread_words(spark, max_chunks, expected):
+    model = SentencePieceProcessor(model_file=tokenizer_file(PIECE_MODEL))
+    texts, words = ["all two one one", "two all", "all all own"], MarkedWords(model)
+    docs = spark.range(3, numPartitions=3).select(F.get(F.lit(texts), "id").alias("text"))
+    found = shared_chunks(docs, words.cut, words.segment, max_chunks).collect()
+    assert sorted(found) == [(f"▁{word}".encode(), model.encode(word)) for word in expected]
+
+
+@pytest.mark.parametrize("max_shared_words", [1000, 0])
+def test_pieces_of_odd_and_repeated_texts_equal_the_librarys(spark, max_shared_words):
+    model_file, texts = tokenizer_file(PIECE_MODEL), ODD_TEXTS + ODD_TEXTS[:-1] * 3
     model = SentencePieceProcessor(model_file=model_file)
-    encoded = documents(spark, texts).withColumn("text", encode_pieces("text", model_file))
-    found = by_id(encoded.withColumn("decoded", decode_pieces("text", model_file)))
+    docs = documents(spark, texts).withColumn("ids", F.lit("clashing"))
+    encoded = encode_pieces(docs, model_file, max_shared_words=max_shared_words)
+    found = by_id(encoded.withColumn("decoded", decode_pieces("ids", model_file)))
     for n, text in enumerate(texts):
         ids = model.encode(text or "", add_bos=True, add_eos=True)
-        assert found[n] == (n, ids, model.decode(ids))
-    assert documents(spark, []).select(encode_pieces("text", model_file)).collect() == []
+        assert found[n] == (n, text, ids, model.decode(ids))
+    assert encode_pieces(documents(spark, []), model_file).collect() == []
 
 
 def test_ids_that_are_missing_or_foreign_decode_to_something(spark):

@@ -62,8 +62,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def piece_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document as SentencePiece ids, and the text that those ids decode to."""
     model_file = tokenizer_file(PIECE_MODEL)
-    docs = tables.read_documents(spark, data_dir)
-    return docs.select("doc_id", encode_pieces("text", model_file).alias("ids")).select(
+    return encode_pieces(tables.read_documents(spark, data_dir), model_file).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         by_slices(_digests_of_ids, "string", F.col("ids")).alias("ids_sha256"),

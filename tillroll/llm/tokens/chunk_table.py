@@ -1,21 +1,29 @@
 """Tokenise texts through a table of their distinct chunks.
 
 Where no token crosses certain boundaries, a text's ids are those of its chunks one after another.
-Text repeats its words, so a task segments each distinct chunk once and joins the ids back by
-position. The table is the task's own: one table for the whole corpus would save some segmenting,
-but shuffle every word twice.
+Text repeats its words, so each distinct chunk is segmented once and its ids are joined back by
+position. That join happens within the tasks, because a shuffle of every word would move several
+times the corpus: each task starts from the corpus's table, if there is one, and adds what it lacks.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from tillroll.common.scratch import stage
 from tillroll.llm.common.arrays import as_objects, binary_rows, list_rows
+from tillroll.llm.common.slices import by_slices, sliced, text_of
 
 IDS = pa.list_(pa.int32())
 MAX_TABLE_BYTES = 32 << 20
+# The most chunks in a corpus's table and the longest of them, which bound what each task is sent.
+MAX_SHARED_CHUNKS = 500_000
+MAX_SHARED_CHUNK_BYTES = 40
 
 # New chunks are segmented so many at a time.
 _RUN_CHUNKS = 256
@@ -23,6 +31,14 @@ _RUN_CHUNKS = 256
 Segment = Callable[[list[bytes]], pa.ListArray]
 
 
+def cut_into_chunks(data: np.ndarray, bounds: np.ndarray, cuts: np.ndarray) -> pa.ListArray:
+    """Texts, given as bytes and bounds, as lists of the chunks between these positions."""
+    is_edge = np.zeros(len(data) + 1, bool)
+    is_edge[cuts] = is_edge[bounds] = True
+    edges = np.flatnonzero(is_edge)
+    return list_rows(binary_rows(data, edges), np.searchsorted(edges, bounds))
+
+
 class ChunkTable:
     """The chunks seen so far, with their ids.
 
@@ -30,25 +46,21 @@ class ChunkTable:
     are segmented once for each slice that has them.
     """
 
-    def __init__(self, max_bytes: int = MAX_TABLE_BYTES):
+    def __init__(self, shared: pa.Table | None = None, max_bytes: int = MAX_TABLE_BYTES):
+        shared = pa.table({"chunk": [], "ids": []}) if shared is None else shared
         self._max_bytes = max_bytes
-        self._chunks = pa.array([], pa.large_binary())
-        self._ids = pa.array([], IDS)
+        self._chunks = shared["chunk"].combine_chunks().cast(pa.large_binary())
+        self._ids = shared["ids"].combine_chunks().cast(IDS)
 
-    def encode(
-        self, data: np.ndarray, bounds: np.ndarray, cuts: np.ndarray, segment: Segment
-    ) -> pa.ListArray:
-        """The ids of texts, given as bytes and bounds, that may be cut before these positions.
+    def encode(self, texts: pa.ListArray, segment: Segment) -> pa.ListArray:
+        """The ids of texts that are ``cut_into_chunks``.
 
         The table doesn't keep ``segment``. That would tie it to its owner in a cycle, and leave
         both in a worker's memory long after their task has ended.
         """
-        is_edge = np.zeros(len(data) + 1, bool)
-        is_edge[cuts] = is_edge[bounds] = True
-        edges = np.flatnonzero(is_edge)
-        chunks = binary_rows(data, edges).dictionary_encode()
+        chunks = texts.values.dictionary_encode()
         ids = self._ids_of(chunks.dictionary, segment).take(chunks.indices)
-        return list_rows(ids.values, ids.offsets.to_numpy()[np.searchsorted(edges, bounds)])
+        return list_rows(ids.values, ids.offsets.take(texts.offsets).to_numpy())
 
     def _ids_of(self, distinct: pa.Array, segment: Segment) -> pa.ListArray:
         # Looking the table up in the slice, not the other way round, hashes the smaller side.
@@ -60,16 +72,49 @@ class ChunkTable:
             return self._ids.take(rows)
 
         rows[rows < 0] = len(self._chunks) + np.arange(len(new))
-        runs = (as_objects(new[at : at + _RUN_CHUNKS]) for at in range(0, len(new), _RUN_CHUNKS))
-        ids = pa.concat_arrays([self._ids, *map(segment, runs)])
+        ids = pa.concat_arrays([self._ids, _segmented(new, segment)])
         if self._chunks.nbytes + new.nbytes + ids.nbytes <= self._max_bytes:
             self._chunks, self._ids = pa.concat_arrays([self._chunks, new]), ids
         return ids.take(rows)
 
 
+def shared_chunks(
+    docs: DataFrame,
+    chunks_of: Callable[[pa.Array], pa.ListArray],
+    segment: Segment,
+    max_chunks: int = MAX_SHARED_CHUNKS,
+) -> DataFrame:
+    """The corpus's table: each ``chunk`` that several batches of rows hold, and its ``ids``.
+
+    A chunk of a single batch is segmented once anyway, by that batch's task. If more than
+    ``max_chunks`` are shared, the least widespread are left to the tasks as well.
+    """
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [chunks_of(piece.column(0)).values.unique() for piece in sliced([batch])]
+            chunks = pa.chunked_array(found, pa.large_binary()).unique()
+            yield pa.record_batch({"chunk": chunks.cast(pa.binary())})
+
+    held = docs.select(text_of().alias("text")).mapInArrow(distinct, "chunk binary")
+    counted = held.where(F.octet_length("chunk") <= MAX_SHARED_CHUNK_BYTES).groupBy("chunk").count()
+    # Ranks that go by the logarithm of the count are few enough to choose among without a sort.
+    rank = F.floor(4 * F.log2("count")).alias("rank")
+    shared = stage(counted.where("count > 1").select("chunk", rank), "shared-chunks")
+    sizes = dict(sorted(shared.groupBy("rank").count().collect(), reverse=True))
+    fitting = [own for own, total in zip(sizes, accumulate(sizes.values())) if total <= max_chunks]
+    ids = by_slices(lambda chunks: _segmented(chunks, segment), "array<int>", F.col("chunk"))
+    return shared.where(F.col("rank").isin(fitting)).select("chunk", ids.alias("ids"))
+
+
 def with_ends(rows: pa.ListArray, before: list[int], after: list[int]) -> pa.ListArray:
     """The rows that ``ChunkTable.encode`` gave, with further ids before and after each."""
     bounds, added = rows.offsets.to_numpy(), np.array(before + after, np.int32)
     positions = np.array([bounds[:-1]] * len(before) + [bounds[1:]] * len(after), np.int64).T
     ids = np.insert(rows.values.to_numpy(), positions.ravel(), np.tile(added, len(rows)))
     return list_rows(ids, bounds + len(added) * np.arange(len(bounds)))
+
+
+def _segmented(chunks: pa.Array, segment: Segment) -> pa.ListArray:
+    runs = (chunks[start : start + _RUN_CHUNKS] for start in range(0, len(chunks), _RUN_CHUNKS))
+    return pa.concat_arrays([segment(as_objects(run)) for run in runs])

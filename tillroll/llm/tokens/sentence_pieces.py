@@ -10,26 +10,47 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from tillroll.llm.common.arrays import as_objects, bounds_of, flat_bytes
 from tillroll.llm.common.slices import by_slices, text_of
-from tillroll.llm.tokens.chunk_table import IDS, ChunkTable, with_ends
+from tillroll.llm.tokens.chunk_table import (
+    IDS,
+    MAX_SHARED_CHUNKS,
+    ChunkTable,
+    cut_into_chunks,
+    shared_chunks,
+    with_ends,
+)
 
 _MARKER = "▁"
 _MARKER_BYTES = _MARKER.encode()
 _CROSSES_WORDS = re.compile(f"[^{_MARKER}]{_MARKER}")
 
 
-def encode_pieces(text: Column | str, model_file: str, add_ends: bool = True) -> Column:
-    """The ids of each text as an array, between the model's begin and end ids if ``add_ends``.
+def encode_pieces(
+    docs: DataFrame,
+    model_file: str,
+    add_ends: bool = True,
+    max_shared_words: int = MAX_SHARED_CHUNKS,
+) -> DataFrame:
+    """Add the ``ids`` of every row's text, between the model's begin and end ids if ``add_ends``.
 
-    A null or empty text has no ids of its own. Nothing is shuffled.
+    A null or empty text has no ids of its own, and repeated rows get the same. Only the distinct
+    words of each batch are shuffled. No result depends on ``max_shared_words``.
     """
-    encoder = PieceEncoder(SentencePieceProcessor(model_file=model_file), add_ends)
-    return by_slices(encoder.encode, "array<int>", text_of(text))
+    model = SentencePieceProcessor(model_file=model_file)
+    ends = (model.bos_id(), model.eos_id())
+    begin, end = ([own] if add_ends and own >= 0 else [] for own in ends)
+    words = MarkedWords(model)
+    table = ChunkTable(shared_chunks(docs, words.cut, words.segment, max_shared_words).toArrow())
+
+    def encode(texts: pa.Array) -> pa.ListArray:
+        return with_ends(table.encode(words.cut(texts), words.segment), begin, end)
+
+    return docs.withColumn("ids", by_slices(encode, "array<int>", text_of()))
 
 
 def decode_pieces(ids: Column | str, model_file: str) -> Column:
@@ -49,39 +70,33 @@ def decode_pieces(ids: Column | str, model_file: str) -> Column:
     return by_slices(decode, "string", F.col(ids) if isinstance(ids, str) else ids)
 
 
-class PieceEncoder:
-    """Encodes slices of texts through one table of marked words."""
+class MarkedWords:
+    """How a model's texts are cut into chunks, and how those are segmented."""
 
-    def __init__(self, model: SentencePieceProcessor, add_ends: bool):
+    def __init__(self, model: SentencePieceProcessor):
         pieces = model.id_to_piece(list(range(model.piece_size())))
         self._model = model
-        self._begin, self._end = (
-            [own] if add_ends and own >= 0 else [] for own in (model.bos_id(), model.eos_id())
-        )
         self._words_are_apart = (
             _MARKER in pieces
             and model.normalize("a") == f"{_MARKER}a"
             and not any(map(_CROSSES_WORDS.search, pieces))
         )
-        self._table = ChunkTable()
-
-    def encode(self, texts: pa.Array) -> pa.ListArray:
-        """The ids of each non-null text."""
-        if self._words_are_apart:
-            marked = map(self._model.normalize, as_objects(texts.cast(pa.large_binary())))
-            data, bounds = flat_bytes(pa.array(marked, pa.large_binary()))
-            ids = self._table.encode(data, bounds, _word_starts(data), self._segment_words)
-        else:
-            data, bounds = flat_bytes(texts)
-            ids = self._table.encode(data, bounds, bounds, self._segment)
-        return with_ends(ids, self._begin, self._end)
-
-    def _segment(self, texts: list[bytes]) -> pa.ListArray:
-        return pa.array(self._model.encode(texts, num_threads=1), IDS)
 
-    def _segment_words(self, words: list[bytes]) -> pa.ListArray:
+    def cut(self, texts: pa.Array) -> pa.ListArray:
+        """The chunks of each non-null text."""
+        if not self._words_are_apart:
+            data, bounds = flat_bytes(texts)
+            return cut_into_chunks(data, bounds, bounds)
+        marked = map(self._model.normalize, as_objects(texts.cast(pa.large_binary())))
+        data, bounds = flat_bytes(pa.array(marked, pa.large_binary()))
+        return cut_into_chunks(data, bounds, _word_starts(data))
+
+    def segment(self, chunks: list[bytes]) -> pa.ListArray:
+        """The ids of each chunk."""
+        if not self._words_are_apart:
+            return pa.array(self._model.encode(chunks, num_threads=1), IDS)
         # The model puts a word's first marker back by itself, unless nothing follows it.
-        bare = [word.removeprefix(_MARKER_BYTES) for word in words]
+        bare = [word.removeprefix(_MARKER_BYTES) for word in chunks]
         lone_marker = [self._model.piece_to_id(_MARKER)]
         found = self._model.encode(bare, num_threads=1)
         return pa.array([ids or lone_marker for ids in found], IDS)

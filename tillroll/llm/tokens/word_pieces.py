@@ -10,7 +10,7 @@ from tokenizers import Tokenizer
 
 from tillroll.llm.common.arrays import flat_bytes, list_rows
 from tillroll.llm.common.words import SPACE
-from tillroll.llm.tokens.chunk_table import IDS, ChunkTable
+from tillroll.llm.tokens.chunk_table import IDS, ChunkTable, cut_into_chunks
 
 # Tables by byte. The last is of the first bytes of characters that are certainly not white space.
 _IS_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
@@ -58,7 +58,7 @@ class WordEncoder:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         data, bounds = flat_bytes(texts)
         cuts = self._cut(data) if self._cut else bounds
-        return self._table.encode(data, bounds, cuts, self._segment)
+        return self._table.encode(cut_into_chunks(data, bounds, cuts), self._segment)
 
     def _is_safe(self, cut: Callable[[np.ndarray], np.ndarray]) -> bool:
         """Whether cutting leaves added tokens whole, and the words that the model sees the same."""
