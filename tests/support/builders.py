@@ -38,6 +38,7 @@ TABLE_SCHEMAS = {
         {"poll_id": pa.int64(), "run_id": pa.string(), "polled_at": _TIME, "state": pa.string()}
     ),
 }
+TABLE_SCHEMAS.update(rush_uploads=TABLE_SCHEMAS["uploads"], rush_polls=TABLE_SCHEMAS["run_polls"])
 
 _GOOD_VALUES = (
     "1", "SO-1", "01-09-2023", "1/13/2023", "Regular", "CU-1", "Ada Vale", "Trade", "Norland",
@@ -86,7 +87,7 @@ def write_uploads(folder: Path, files):
 
 
 def write_data_folder(folder: Path, **tables):
-    """Write all four input tables; those not given are empty."""
+    """Write all input tables; those not given are empty."""
     for name in TABLE_SCHEMAS:
         pq.write_table(arrow_table(name, tables.get(name, [])), folder / f"{name}.parquet")
     return str(folder)

@@ -153,6 +153,13 @@ def label_variants(rows, data_dir):
     assert_same_rows(rows, expected)
 
 
+def rush_stale_overwrites(rows, data_dir):
+    uploads, polls = (defined_rows(name, data_dir) for name in ("rush_uploads", "rush_polls"))
+    with tempfile.TemporaryDirectory() as folder:
+        as_usual = write_data_folder(Path(folder), uploads=uploads, run_polls=polls)
+        assert_same_rows(rows, defined_rows("stale_overwrites", as_usual))
+
+
 def stream_dedup_within_day(rows, data_dir):
     copies_by_line = _grouped(defined_rows("raw_order_lines", data_dir), *FIELDS)
     for row, copies in _paired(rows, copies_by_line, *FIELDS):

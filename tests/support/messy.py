@@ -164,6 +164,8 @@ def messy_tables(seed=7):
         "csv_files": messy_files(rng),
         "uploads": messy_uploads(rng),
         "run_polls": messy_polls(rng),
+        "rush_uploads": messy_uploads(rng),
+        "rush_polls": messy_polls(rng),
     }
 
 

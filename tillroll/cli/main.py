@@ -140,5 +140,5 @@ def _named_query(parser: ArgumentParser) -> None:
     parser.formatter_class = RawDescriptionHelpFormatter
     parser.epilog = "\n".join(f"{name}\n    {purpose(query)}" for name, query in queries.items())
     parser.add_argument("name", choices=queries, metavar="name", help="one of the queries below")
-    parser.add_argument("source", help="the folder that holds the four input tables")
+    parser.add_argument("source", help="the folder that holds the input tables")
     parser.add_argument("--output", help="replace this Parquet table with the result")

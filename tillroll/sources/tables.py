@@ -1,4 +1,4 @@
-"""The four input tables, stored as ``<name>.parquet`` in one data folder, and their streams."""
+"""The input tables, stored as ``<name>.parquet`` in one data folder, and their streams."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
@@ -19,14 +19,14 @@ def read_archived_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/csv_files.parquet")
 
 
-def read_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_uploads(spark: SparkSession, data_dir: str, table: str = "uploads") -> DataFrame:
     """Upload requests, each with the run that it started and the time its file arrived."""
-    return spark.read.parquet(f"{data_dir}/uploads.parquet")
+    return spark.read.parquet(f"{data_dir}/{table}.parquet")
 
 
-def read_polls(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_polls(spark: SparkSession, data_dir: str, table: str = "run_polls") -> DataFrame:
     """Logged answers to status polls: ``poll_id``, ``run_id``, ``polled_at`` and ``state``."""
-    return spark.read.parquet(f"{data_dir}/run_polls.parquet")
+    return spark.read.parquet(f"{data_dir}/{table}.parquet")
 
 
 def file_stream(spark: SparkSession, **options: str) -> DataStreamReader:
