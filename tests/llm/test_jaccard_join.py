@@ -7,8 +7,10 @@ from fractions import Fraction
 import pytest
 
 from tests.llm.support import ODD_TEXTS, by_id, documents, plain_groups, prose, table, word
-from tillroll.llm.dedup.jaccard import BLOCK_SHINGLES, drop_near_duplicates, link_documents
+from tillroll.llm.dedup.groups import compare_tiles
+from tillroll.llm.dedup.jaccard import drop_near_duplicates, link_documents
 from tillroll.llm.dedup.shingles import Similarity
+from tillroll.llm.dedup.verification import BLOCK_SHINGLES
 
 
 def assert_equals_all_pairs(spark, texts, similarity, block_shingles=BLOCK_SHINGLES):
@@ -70,6 +72,24 @@ def test_sets_of_every_size_just_on_and_just_below_the_threshold(spark, threshol
     assert [links for _, links in groups.values()] == [1, 1, 0, 0, 1, 1] * 69
 
 
+def test_groups_alone_need_few_tiles_for_a_crowd_of_near_copies(spark, monkeypatch):
+    rng, tile_counts = random.Random(4), []
+    template = prose(rng, 100)
+    texts = [f"{template} {number}" for number in range(500)]
+    texts += [edited(rng, template, 3) for _ in range(10)]
+
+    def counting(nodes, tiles, find_links):
+        tile_counts.append(tiles.count())
+        return compare_tiles(nodes, tiles, find_links)
+
+    monkeypatch.setattr("tillroll.llm.dedup.verification.compare_tiles", counting)
+    groups = assert_equals_all_pairs(spark, texts, Similarity(), block_shingles=5000)
+    found = by_id(link_documents(documents(spark, texts), block_shingles=5000, count_links=False))
+    assert {n: row.component_id for n, row in found.items()} == {n: groups[n][0] for n in groups}
+    assert len({least for least, _ in groups.values()}) > 1
+    assert sum(tile_counts[1:]) < tile_counts[0] / 5
+
+
 def test_long_texts_are_compared_whole(spark):
     rng = random.Random(2)
     start, end, other_end = (prose(rng, 30_000) for _ in range(3))

@@ -10,8 +10,7 @@ Feng, "An efficient partition based method for exact set similarity joins", VLDB
    settles most of a corpus before any text is shuffled.
 3. The other nodes index their segments, whole and with each one shingle deleted.
 4. Each spends its units where the index lists are shortest, and so avoids boilerplate.
-5. Nodes that probe the same lists are dealt into the same blocks. Blocks that find each other in
-   the index are verified from their words, a tile at a time.
+5. The nodes that find each other in the index are verified from their words, a tile at a time.
 """
 
 from collections.abc import Iterator
@@ -26,19 +25,17 @@ from tillroll.common.scratch import stage
 from tillroll.llm.common.arrays import ranges, record
 from tillroll.llm.common.bloom import join_few
 from tillroll.llm.common.slices import by_slices, sliced, text_of, unused_name, with_fields
-from tillroll.llm.dedup.groups import compare_tiles, copy_classes, duplicate_groups, one_row_per_id
+from tillroll.llm.dedup.groups import copy_classes, duplicate_groups, one_row_per_id
 from tillroll.llm.dedup.segments import BAND_BITS, Bands, cut_sets
 from tillroll.llm.dedup.shingles import Similarity, word_digests
-
-# A block holds about so many shingles, and a short text counts as the least number given here.
-BLOCK_SHINGLES = 1 << 19
-_LEAST_WEIGHT = 512
-# Groups too small to fill this many blocks are cut finer, so that many tasks still share them.
-_FINE_BLOCKS = 16
+from tillroll.llm.dedup.verification import BLOCK_SHINGLES, verified_links
 
 
 def link_documents(
-    docs: DataFrame, similarity: Similarity = Similarity(), block_shingles: int = BLOCK_SHINGLES
+    docs: DataFrame,
+    similarity: Similarity = Similarity(),
+    block_shingles: int = BLOCK_SHINGLES,
+    count_links: bool = True,
 ) -> DataFrame:
     """Each ``doc_id`` with its ``n_shingles``, its ``component_id`` and its ``n_links``.
 
@@ -46,6 +43,9 @@ def link_documents(
     counts the documents linked directly, exact copies too. A text that is null or has no word is
     alone. Rows that share an id are one document with the greatest of their texts. A row without
     an id links with nothing and has no component.
+
+    Counting links means verifying every pair in a group of near copies. Without ``count_links``
+    there is no ``n_links``, and a large group takes work in proportion to its size.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), text_of().alias("text"))
     texts = one_row_per_id(texts, "id", F.col("text"))
@@ -58,22 +58,17 @@ def link_documents(
     nodes = stage(nodes, "unsettled-texts")
     postings = stage(_postings(nodes, similarity, bands), "postings")
     probes = stage(_allocate(postings), "probes")
-    blocks = stage(_blocks(probes, unsettled, block_shingles), "blocks")
 
-    links = compare_tiles(
-        nodes.select("node", "copies", "text").join(blocks, "node"),
-        stage(_tiles(postings, probes, blocks), "tiles"),
-        lambda rows, left, right: similarity.links(rows["text"], left, right),
-    )
+    links = verified_links(nodes, postings, probes, similarity, block_shingles, count_links)
     groups = duplicate_groups(members.select("id", "digest", "n_shingles"), classes, links)
-    return groups.withColumnRenamed("id", "doc_id")
+    return (groups if count_links else groups.drop("n_links")).withColumnRenamed("id", "doc_id")
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One unchanged row for each group of ``link_documents``: that of its least ``doc_id``."""
     key = unused_name()
     rows = one_row_per_id(docs.withColumn(key, F.col("doc_id").cast("long")), key, text_of())
-    later = link_documents(rows, similarity).where("doc_id != component_id")
+    later = link_documents(rows, similarity, count_links=False).where("doc_id != component_id")
     losers = stage(later.select(F.col("doc_id").alias(key)), "near-duplicates")
     return join_few(rows, losers, key, "anti").drop(key)
 
@@ -190,26 +185,3 @@ def _allocate(postings: DataFrame) -> DataFrame:
     ranked = probes.withColumn("price", price).withColumn("rank", F.dense_rank().over(dearest))
     paid = ranked.where("rank > spare_units AND found > 0")
     return paid.select("node", "signature", "whole", "first_node")
-
-
-def _blocks(probes: DataFrame, nodes: DataFrame, capacity: int) -> DataFrame:
-    """A ``block`` for each node that probes a list. Those with one least candidate go together."""
-    anchors = probes.groupBy("node").agg(F.min("first_node").alias("anchor"))
-    anchored = anchors.join(nodes.select("node", "n_shingles"), "node")
-    load = F.sum(F.greatest("n_shingles", F.lit(_LEAST_WEIGHT))) / capacity
-    parts = F.greatest(F.ceil(load), F.least(F.ceil(8 * load), F.lit(_FINE_BLOCKS)))
-    groups = stage(anchored.groupBy("anchor").agg(parts.alias("parts")), "anchors")
-    block = F.xxhash64("anchor", F.pmod(F.xxhash64("node"), F.col("parts")))
-    return anchored.join(groups, "anchor").select("node", block.alias("block"))
-
-
-def _tiles(postings: DataFrame, probes: DataFrame, blocks: DataFrame) -> DataFrame:
-    """The pairs of blocks that find each other. Every link is found from both of its ends."""
-    keys = ["signature", "whole"]
-    asking, listed = (
-        stage(rows.join(blocks, "node").select(*keys, "block").distinct(), "block-lists")
-        for rows in (probes, postings)
-    )
-    found = asking.join(listed.withColumnRenamed("block", "partner"), keys)
-    found = found.select("block", "partner").distinct()
-    return found.intersect(found.select("partner", "block"))
