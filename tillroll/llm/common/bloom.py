@@ -2,8 +2,8 @@
 
 All bits of a hash lie in one 64-bit word (Putze, Sanders and Singler, "Cache-, hash- and
 space-efficient Bloom filters", 2007). Filters only ever decide which rows can skip a shuffle, so
-no result depends on their size. They never exceed ``MAX_BYTES``, which bounds what the driver
-gathers and sends out; with too many hashes for that, none is built and every row passes.
+no result depends on their size. They never exceed ``MAX_BYTES``, which bounds what is gathered
+in one place; with too many hashes for that, none is built and every row passes.
 """
 
 import math

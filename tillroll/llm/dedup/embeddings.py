@@ -21,7 +21,7 @@ from tillroll.llm.common.slices import by_slices, sliced
 from tillroll.llm.dedup.groups import compare_tiles, copy_classes, duplicate_groups, one_row_per_id
 from tillroll.operators.running import running_count, with_running
 
-# The driver gathers a square matrix of this many dimensions at most to find the principal axes.
+# Finding the principal axes gathers a square matrix in one place, of at most so many dimensions.
 MAX_ROTATED_DIMENSIONS = 2048
 
 _STRIP_ROWS = 128
