@@ -21,6 +21,7 @@ from tests.support.compare import rows_of
 from tests.support.expectations import check_query
 from tests.support.failures import stopped_after_storing, stopped_before_storing
 from tests.support.messy import messy_tables
+from tillroll.common.session import configured
 from tillroll.datasets import landed_before
 from tillroll.operators.duplicates import COPIES, distinct_lines
 from tillroll.plans.stored_fences import read_fences, store_fences
@@ -137,8 +138,10 @@ def test_with_an_interval_a_stream_keeps_watching(spark, inbox, output):
 
 def test_ingest_takes_each_file_once(spark, inbox, output):
     def catch_up():
-        files = stream_files(spark, str(inbox), piece_bytes=1000)
-        start_ingest(files, output).awaitTermination()
+        # Every other entry in the stream's log of files then repeats all earlier ones.
+        with configured(spark, {"spark.sql.streaming.fileSource.log.compactInterval": "2"}):
+            files = stream_files(spark, str(inbox), piece_bytes=1000)
+            start_ingest(files, output).awaitTermination()
 
     small = upload_bytes([line(), line(sales="abc")])
     write_uploads(inbox, {"1_small.csv": small, "2_notes": b"hi", "4_empty": b""})
@@ -147,7 +150,7 @@ def test_ingest_takes_each_file_once(spark, inbox, output):
     write_uploads(inbox, {"3_large.csv": upload_bytes([line()] * 40 + [line(ship_date="?")])})
     backdate(inbox / "3_large.csv", months=1)
     catch_up()
-    write_uploads(inbox, {"5_good.gz": gzip.compress(upload_bytes([line()])), "6_cut.gz": b"\x1f"})
+    write_uploads(inbox, {"5_a +%.gz": gzip.compress(upload_bytes([line()])), "6_cut.gz": b"\x1f"})
     catch_up()
     write_uploads(inbox, {"7_alone": b""})
     catch_up()

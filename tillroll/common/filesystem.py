@@ -50,11 +50,11 @@ def last_name(spark: SparkSession, folder: str, pattern: str) -> str | None:
 
 
 def listed_files(scan: DataFrame) -> DataFrame:
-    """The URI, as ``value``, of every file that a scan has listed. They never leave the JVM."""
+    """The ``uri`` of every file that a scan has listed. They never leave the JVM."""
     spark = scan.sparkSession
     uris = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
     as_text = spark._jvm.org.apache.spark.sql.Encoders.STRING()
-    return DataFrame(spark._jsparkSession.createDataset(uris, as_text).toDF(), spark)
+    return DataFrame(spark._jsparkSession.createDataset(uris, as_text).toDF(), spark).toDF("uri")
 
 
 def write_note(spark: SparkSession, folder: str, name: str, text: str) -> None:

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.common.filesystem import require_apart
+from tillroll.common.filesystem import listed_files, require_apart
 from tillroll.common.frames import with_costly_columns
 from tillroll.common.scratch import scratch_path, stage
 from tillroll.functions.csv_text import split_records
@@ -51,8 +51,8 @@ def curate_valid_files(
     require_apart(spark, uploads, output)
     listed = list_uploads(spark, uploads)
     pieces = in_pieces(listed)
-    firsts = with_header(pieces.where("is_first").union(empty_files(listed)), encoding)
-    files = stage(firsts.select(SOURCE_FILE, "names", "status"), "headers")
+    files = stage(_verdicts(pieces, encoding), "headers")
+    files = files.union(_verdicts(empty_files(listed_files(listed), files), encoding))
     refused = replace_table(refused_files(files), f"{output}/refused_files")
     log.info("refused %d files", refused.count())
 
@@ -79,6 +79,10 @@ def added_column_values(curated: DataFrame) -> DataFrame:
     return values.groupBy("column_name", "column_value").agg(line_count(), *sums("sales"))
 
 
+def _verdicts(pieces: DataFrame, encoding: str) -> DataFrame:
+    return with_header(pieces.where("is_first"), encoding).select(SOURCE_FILE, "names", "status")
+
+
 def _widened(curated: DataFrame, files: DataFrame) -> DataFrame:
     """The lines with a column for each added name. One that is named like a feature is left out."""
     names = files.where("status = 'ok'").select(F.explode(lower_case(F.col("names"))).alias("name"))

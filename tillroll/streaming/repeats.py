@@ -1,19 +1,17 @@
 """Suppressing doubled lines and quick re-uploads, while remembering only recent lines."""
 
-import json
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillroll.common.filesystem import read_note
 from tillroll.common.scratch import scratch_path, scratch_scope, stage
 from tillroll.operators.duplicates import COPIES, LINE_KEY, distinct_lines, line_key
 from tillroll.schema import RAW_SCHEMA
 from tillroll.sources.replay import replay_in_order
 from tillroll.sources.stores import BatchTable
 from tillroll.sources.tables import read_raw_lines
-from tillroll.streaming.runner import checkpoint_of, start
+from tillroll.streaming.checkpoint import watermark_millis
+from tillroll.streaming.runner import start
 
 MEMORY_SPAN = "24 hours"
 SALTS = 256
@@ -46,7 +44,7 @@ def start_deduplication(raw: DataFrame, output: str, interval: str | None = None
 
     def store(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        is_late = F.unix_millis(_clock()) <= _watermark_millis(spark, output, batch_id)
+        is_late = F.unix_millis(_clock()) <= watermark_millis(spark, output, batch_id)
         with scratch_scope(spark):
             rows = stage(batch.where(F.col("passed") | is_late), "batch")
             passed, late = (rows.where(own).drop("passed") for own in ("passed", "NOT passed"))
@@ -80,12 +78,6 @@ def _clock() -> Column:
     return F.timestamp_seconds(elapsed.cast("decimal(20, 6)"))
 
 
-def _watermark_millis(spark: SparkSession, output: str, batch_id: int) -> int:
-    """A batch's watermark, which Spark notes in the checkpoint before it runs the batch."""
-    offsets = read_note(spark, f"{checkpoint_of(output)}/offsets", str(batch_id))
-    return json.loads(offsets.splitlines()[1])["batchWatermarkMs"]
-
-
 def stream_dedup_within_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct line, and how many copies pass a stream that remembers only the last day."""
     output = scratch_path(spark, "deduplicated")
