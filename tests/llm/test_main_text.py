@@ -67,6 +67,20 @@ def test_a_wrapper_of_the_whole_page_is_not_furniture(wrapper):
     assert extract_page(page) == f"Ferries {LONG} {LONG}"
 
 
+@pytest.mark.parametrize("cell", ["div", "td"])
+def test_the_smallest_element_with_the_title_and_most_text_is_the_article(cell):
+    article = f"<h1>Ferries</h1><div>Short.</div><div>{KEYWORDS}</div>{LONG}<ul><li>one<li>two</ul>"
+    cells = "".join(f"<{cell}>{own}</{cell}>" for own in (MENU, MEDIUM, article, MEDIUM))
+    assert extract_page(f"<div id=main>{cells}") == f"Ferries Short. {KEYWORDS} {LONG} one two"
+
+
+def test_comments_are_known_by_their_heading_and_a_paragraph_may_be_mostly_a_link():
+    article = f"<h1>Ferries</h1><p><a href=/>The ferry</a> left.<h2>Comments</h2><p>{LONG}"
+    comments = f"<h3>2 Comments</h3><div><p>{OTHER}</div><div><p>{OTHER}</div>"
+    page = f"{MENU}<div>{article}</div><div>{comments}</div>"
+    assert extract_page(page) == f"Ferries The ferry left. Comments {LONG}"
+
+
 def test_a_page_with_nothing_but_furniture_has_no_text():
     assert extract_page(f"<header><h1>Site</h1></header><article></article><footer>{LONG}") == ""
 

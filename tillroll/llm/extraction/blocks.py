@@ -57,7 +57,10 @@ _DESCRIBING_NAMES = frozenset("category has layout no tag with without".split())
 
 
 class Block(NamedTuple):
-    """A run of text, the share of it within links, its element's tag, and that one's parent."""
+    """A run of text, the share of it within links, and its element's tag.
+
+    ``parent`` is the position in the page at which the element around that one opens.
+    """
 
     text: str
     link_density: float
@@ -67,10 +70,11 @@ class Block(NamedTuple):
 
 
 class Container(NamedTuple):
-    """An element that is marked as holding content, and the places of the blocks within it."""
+    """An element that holds a title or is marked as content, and the places of its blocks."""
 
     tag: str
     blocks: range
+    is_marked: bool
 
 
 class _Element(NamedTuple):
@@ -216,10 +220,11 @@ class _Reader:
         if is_block or is_region:
             self._end_block()
         own = range(element.first_block, len(self.blocks))
-        if element.is_container:
-            self.containers.append(Container(element.tag, own))
+        has_title = is_block and self._last_title in own
+        if element.is_container or (has_title and element.tag not in ("h1", "body", "html")):
+            self.containers.append(Container(element.tag, own, element.is_container))
         may_wrap = element.within in ("furniture", "form") and element.tag not in _FURNITURE_TAGS
-        if is_block and may_wrap and self._last_title in own:
+        if may_wrap and has_title:
             self.around_titles[element.block_number] = own
         self._open_tags[element.tag] -= 1
         return self._stack.pop()

@@ -6,9 +6,10 @@ link text. The second gives each block left undecided the label of its nearest d
 tells what is furniture or where the article is, that narrows down what the passes choose from.
 """
 
+import re
 from dataclasses import dataclass
 from enum import Enum
-from itertools import accumulate
+from itertools import accumulate, pairwise, takewhile
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -29,6 +30,12 @@ STOP_WORDS = frozenset(
     al como con del el esta fue ha las lo los más no o para pero por su sus una y
     """.split()
 )
+# The headings under which reader comments begin, in the same languages.
+_COMMENTS_BEGIN = re.compile(
+    r"(\d+ |readers?'? )?(comments|replies|kommentare|commentaires|comentarios)( \(\d+\))?:?"
+    r"|(1|one) comment|leave a (comment|reply)",
+    re.IGNORECASE,
+)
 
 Label = Enum("Label", "GOOD NEAR_GOOD DOUBTFUL BAD")
 _UNDECIDED = (Label.NEAR_GOOD, Label.DOUBTFUL)
@@ -39,6 +46,7 @@ class BlockRules:
     """The limits of the first pass. Lengths are in characters, densities from 0 to 1."""
 
     max_link_density: float = 0.5
+    max_paragraph_link_density: float = 0.8
     short_length: int = 70
     long_length: int = 200
     low_stop_density: float = 0.1
@@ -47,7 +55,8 @@ class BlockRules:
 
     def is_plain(self, block: Block) -> bool:
         """Whether a block is neither furniture nor mostly links."""
-        return not block.is_furniture and block.link_density <= self.max_link_density
+        limit = self.max_paragraph_link_density if block.tag == "p" else self.max_link_density
+        return not block.is_furniture and block.link_density <= limit
 
     def judge(self, block: Block, in_article: bool) -> Label:
         """A block's label without regard to its neighbours. An article's title may be a link."""
@@ -82,6 +91,7 @@ def main_text(page: Column | str, rules: BlockRules = BlockRules()) -> Column:
 def extract_page(page: str, rules: BlockRules = BlockRules()) -> str:
     """The result of ``main_text`` for one page."""
     blocks, containers = split_blocks(page)
+    blocks = _with_comments_marked(blocks)
     article = _article(blocks, containers)
     if article is not None:
         title = [block for block in blocks[: article.start][-1:] if block.tag == "h1"]
@@ -97,21 +107,35 @@ def extract_page(page: str, rules: BlockRules = BlockRules()) -> str:
     return " ".join(block.text for block, keep in zip(blocks, kept, strict=True) if keep)
 
 
+def _with_comments_marked(blocks: list[Block]) -> list[Block]:
+    """The blocks, as furniture from a heading such as "3 comments" that opens its own section."""
+    for place, (before, block) in enumerate(pairwise(blocks), 1):
+        opens_section = block.parent > before.parent and block.tag in HEADINGS - {"h1"}
+        if opens_section and not block.is_furniture and _COMMENTS_BEGIN.fullmatch(block.text):
+            section = takewhile(lambda own: own.parent >= block.parent, blocks[place:])
+            comments = [own._replace(is_furniture=True) for own in section]
+            return blocks[:place] + comments + blocks[place + len(comments) :]
+    return blocks
+
+
 def _article(blocks: list[Block], containers: list[Container]) -> range | None:
     """The blocks that the markup gives as the article, if that is credible.
 
     An ``article`` element with the page's title is. Any other container must hold a fair share of
-    the page's plain text. Among those, ``article`` elements go first, then the one with most text.
+    the page's plain text. Of those, an ``article`` element goes first, then the smallest one with
+    the title, then the one with most text.
     """
     own = [0 if block.is_furniture else 1 - block.link_density for block in blocks]
     sizes = [0, *accumulate(share * len(block.text) for share, block in zip(own, blocks))]
     titles = [0, *accumulate(block.tag == "h1" and not block.is_furniture for block in blocks)]
     credible = {}
-    for tag, places in containers:
-        size = sizes[places.stop] - sizes[places.start]
-        titled = tag == "article" and titles[places.stop] > titles[places.start]
-        if titled or size > sizes[-1] * (0.2 if tag == "article" else 0.5):
-            credible.setdefault(places, (titled, tag == "article", size))
+    for tag, places, is_marked in containers:
+        share = (sizes[places.stop] - sizes[places.start]) / (sizes[-1] or 1)
+        has_title = titles[places.stop] > titles[places.start]
+        if tag == "article" and (has_title or share > 0.2):
+            credible[places] = (True, has_title, share)
+        elif share > (0.5 if has_title else 0.75) and (is_marked or len(places) < len(blocks)):
+            credible.setdefault(places, (False, has_title, -share if has_title else share))
     return max(credible, key=credible.get, default=None)
 
 
