@@ -21,6 +21,11 @@ def test_without_any_hint_short_blocks_follow_their_decided_neighbours():
     assert extract_page(page) == f"Ferries {LONG} Short. {OTHER} {MEDIUM}"
 
 
+def test_a_lead_between_the_title_and_an_advert_stays():
+    page = f"<h1>Ferries</h1><div>{MEDIUM}</div><div class=ad>Buy</div><div>{LONG}</div>"
+    assert extract_page(page) == f"Ferries {MEDIUM} {LONG}"
+
+
 def test_short_paragraphs_at_the_ends_stay_with_their_siblings():
     page = f"{MENU}<div><p>First.<p>{LONG}<p>Last.</div><div><p>Printed today</div>"
     assert extract_page(page) == f"First. {LONG} Last."

@@ -62,6 +62,8 @@ class BlockRules:
         """A block's label without regard to its neighbours. An article's title may be a link."""
         if not (self.is_plain(block) or (in_article and block.tag == "h1")):
             return Label.BAD
+        if block.tag == "h1":
+            return Label.GOOD
         if len(block.text) < self.short_length:
             return Label.DOUBTFUL
         words = block.text.lower().split()
@@ -71,7 +73,7 @@ class BlockRules:
         if density >= self.low_stop_density:
             return Label.GOOD if in_article else Label.NEAR_GOOD
         # Tables, listings and paragraphs in other languages have no stop words either.
-        return Label.DOUBTFUL if in_article or block.tag in ("p", "pre", "h1") else Label.BAD
+        return Label.DOUBTFUL if in_article or block.tag in ("p", "pre") else Label.BAD
 
 
 def main_text(page: Column | str, rules: BlockRules = BlockRules()) -> Column:
@@ -99,10 +101,10 @@ def extract_page(page: str, rules: BlockRules = BlockRules()) -> str:
         blocks = [block for block in within if not block.is_furniture]
     labels = [rules.judge(block, article is not None) for block in blocks]
 
-    if Label.GOOD not in labels:
-        plain = {place: len(own.text) for place, own in enumerate(blocks) if rules.is_plain(own)}
-        if plain:
-            labels[max(plain, key=plain.get)] = Label.GOOD
+    # Where nothing but a title is clearly good, the longest plain block gives the others a start.
+    body = [place for place, own in enumerate(blocks) if rules.is_plain(own) and own.tag != "h1"]
+    if body and all(labels[place] is not Label.GOOD for place in body):
+        labels[max(body, key=lambda place: len(blocks[place].text))] = Label.GOOD
     kept = _inherit(blocks, labels, article is not None)
     return " ".join(block.text for block, keep in zip(blocks, kept, strict=True) if keep)
 
