@@ -65,6 +65,13 @@ def test_the_model_of_several_shards_does_not_depend_on_partitioning(spark, mode
     assert fitted(spark, 3000, partitions=7).weights == pytest.approx(model.weights)
 
 
+def test_a_text_without_evidence_gets_the_share_of_good_examples(spark):
+    labels = table(spark, [(n, int(n > 0)) for n in range(8)], LABELS)
+    model = fit_quality(documents(spark, "abcdefgh"), labels)
+    (row,) = score_quality(documents(spark, [None]), model).collect()
+    assert row.quality_score == pytest.approx(0.8)
+
+
 def test_the_end_of_a_long_text_counts(spark, model):
     text = prose(random.Random(4), 2000) + " BUY!! NOW!!" * 200_000
     assert score_quality(documents(spark, [text]), model).first().quality_score < 0.3

@@ -20,16 +20,19 @@ class Ftrl:
 
     alpha: float = 2.0
     beta: float = 0.1
-    l1: float = 0.02
+    l1: float = 0.1
     l2: float = 0.01
 
-    def fit(self, examples: Iterable[Example], n_features: int) -> np.ndarray:
-        """The weights after one update for each example: distinct features, values and a label."""
+    def fit(self, examples: Iterable[Example], n_features: int, offset: float = 0.0) -> np.ndarray:
+        """The weights after one update for each example: distinct features, values and a label.
+
+        ``offset`` is an intercept that is given, not learned.
+        """
         pulls, squares = np.zeros((2, n_features))
         for features, values, label in examples:
             pull, before = pulls[features], squares[features]
             weights = self._leader(pull, before)
-            gradient = (sigmoid(weights @ values) - label) * values
+            gradient = (sigmoid(offset + weights @ values) - label) * values
             after = before + gradient * gradient
             step = (np.sqrt(after) - np.sqrt(before)) / self.alpha
             pulls[features], squares[features] = pull + gradient - step * weights, after

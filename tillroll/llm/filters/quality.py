@@ -30,7 +30,6 @@ from tillroll.llm.filters.ftrl import Ftrl
 
 _ORDERS = (1, 2)
 _FEATURE_BITS = 18
-_INTERCEPT = 1 << _FEATURE_BITS
 _EXAMPLES_PER_SHARD = 2500
 _AS_WRITTEN = alphabet(WHITE_SPACE, keep_case=True)
 
@@ -43,21 +42,22 @@ _KINDS[[*string.ascii_lowercase.encode(), *range(128, 256)]] = ord("a")
 
 @dataclass(frozen=True)
 class QualityModel:
-    """A weight for each hashed feature and then the intercept, learned from so many examples."""
+    """A weight for each hashed feature and an intercept, learned from so many examples."""
 
     weights: np.ndarray
+    intercept: float
     n_examples: int
 
     def score(self, texts: pa.Array) -> pa.Array:
         """The results of ``score_quality`` for one slice."""
-        margins = _features(texts).dot(self.weights) + self.weights[_INTERCEPT]
-        return pa.array(sigmoid(margins.astype(np.float64)))
+        margins = _features(texts).dot(self.weights).astype(np.float64)
+        return pa.array(sigmoid(self.intercept + margins))
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     """Add ``quality_score`` to every row: the chance, from 0 to 1, that its text is good.
 
-    A text that is null or has no word is scored by the intercept alone. Nothing is shuffled, and
+    A text that is null or has no word gets the share of good examples. Nothing is shuffled, and
     repeated rows get the same score.
     """
     return docs.withColumn("quality_score", by_slices(model.score, "double", text_of()))
@@ -80,16 +80,18 @@ def fit_quality(
     """Learn from at most ``max_examples`` documents whose ``quality`` in ``labels`` is 0 or 1.
 
     Copies of a text count once. The examples are dealt into shards, each shard is learned by its
-    own task, and the weights are averaged. Without any example every text scores 0.5.
+    own task, and the weights are averaged. The intercept is held at the odds of a good example, so
+    that a short text needs evidence against it to be rejected. Without examples all score 0.5.
     """
     examples = labelled_sample(docs, labels, "quality", max_examples)
-    n_examples = examples.count()
+    n_examples, n_good = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
+    intercept = math.log((n_good + 1) / (n_examples - n_good + 1))
     shards = max(1, math.ceil(n_examples / _EXAMPLES_PER_SHARD))
 
     def learn(shard: pa.Table) -> pa.Table:
         ordered = shard.sort_by([("text", "ascending"), ("label", "ascending")])
         rows = [
-            (np.append(features, np.int32(_INTERCEPT)), np.append(values, np.float32(1)), label)
+            (features, values, label)
             for piece in sliced(ordered.to_batches())
             for (features, values), label in zip(
                 _features(piece["text"]), piece["label"].to_pylist(), strict=True
@@ -97,7 +99,7 @@ def fit_quality(
         ]
         random = np.random.default_rng(0)
         turns = (rows[place] for _ in range(epochs) for place in random.permutation(len(rows)))
-        weights = learner.fit(turns, _INTERCEPT + 1)
+        weights = learner.fit(turns, 1 << _FEATURE_BITS, intercept)
         return pa.table({"feature": np.flatnonzero(weights), "weight": weights[weights != 0]})
 
     dealt = examples.withColumn("shard", F.pmod(F.hash("text"), F.lit(shards)))
@@ -107,9 +109,9 @@ def fit_quality(
         .applyInArrow(learn, "feature long, weight double")
     )
     means = learned.groupBy("feature").agg((F.sum("weight") / shards).alias("weight")).toArrow()
-    weights = np.zeros(_INTERCEPT + 1, np.float32)
+    weights = np.zeros(1 << _FEATURE_BITS, np.float32)
     weights[means["feature"].to_numpy()] = means["weight"].to_numpy()
-    return QualityModel(weights, n_examples)
+    return QualityModel(weights, intercept, n_examples)
 
 
 def _features(texts: pa.Array) -> SparseRows:
