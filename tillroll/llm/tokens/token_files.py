@@ -24,7 +24,11 @@ from tillroll.llm.tokens.word_pieces import WordEncoder
 from tillroll.operators.running import running_sum, with_running
 
 # The more text a task has, the more of its words it finds in its table instead of segmenting them.
-_LARGE_TASKS = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "64m"}
+# It gets that text in small batches, because each batch is held several times outside the heap.
+_LARGE_TASKS = {
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64m",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
 
 
 def write_token_files(

@@ -56,6 +56,9 @@ class WordEncoder:
         """The ids of each non-null text."""
         # A task has one core, so the library's own threads would only cost time.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        # The table makes the model's own cache useless, and a worker would never free that cache.
+        if hasattr(self._tokenizer.model, "_resize_cache"):
+            self._tokenizer.model._resize_cache(0)
         data, bounds = flat_bytes(texts)
         cuts = self._cut(data) if self._cut else bounds
         return self._table.encode(cut_into_chunks(data, bounds, cuts), self._segment)
