@@ -72,11 +72,11 @@ def test_sets_of_every_size_just_on_and_just_below_the_threshold(spark, threshol
     assert [links for _, links in groups.values()] == [1, 1, 0, 0, 1, 1] * 69
 
 
-def test_groups_alone_need_few_tiles_for_a_crowd_of_near_copies(spark, monkeypatch):
+def test_a_crowd_of_near_copies_needs_few_tiles(spark, monkeypatch):
     rng, tile_counts = random.Random(4), []
     template = prose(rng, 100)
     texts = [f"{template} {number}" for number in range(500)]
-    texts += [edited(rng, template, 3) for _ in range(10)]
+    texts = [edited(rng, template, edits) for edits in (3, 2, 1) * 4] + texts + texts[:30]
 
     def counting(nodes, tiles, find_links):
         tile_counts.append(tiles.count())
@@ -84,10 +84,12 @@ def test_groups_alone_need_few_tiles_for_a_crowd_of_near_copies(spark, monkeypat
 
     monkeypatch.setattr("tillroll.llm.dedup.verification.compare_tiles", counting)
     groups = assert_equals_all_pairs(spark, texts, Similarity(), block_shingles=5000)
+    with_counts, tile_counts[:] = sum(tile_counts), []
     found = by_id(link_documents(documents(spark, texts), block_shingles=5000, count_links=False))
     assert {n: row.component_id for n, row in found.items()} == {n: groups[n][0] for n in groups}
     assert len({least for least, _ in groups.values()}) > 1
-    assert sum(tile_counts[1:]) < tile_counts[0] / 5
+    # The crowd fills 50 blocks, each of which would otherwise meet all 50.
+    assert max(with_counts, sum(tile_counts)) < 50 * 50 / 3
 
 
 def test_long_texts_are_compared_whole(spark):

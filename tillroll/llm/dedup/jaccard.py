@@ -44,8 +44,8 @@ def link_documents(
     alone. Rows that share an id are one document with the greatest of their texts. A row without
     an id links with nothing and has no component.
 
-    Counting links means verifying every pair in a group of near copies. Without ``count_links``
-    there is no ``n_links``, and a large group takes work in proportion to its size.
+    Counting links means verifying every pair in a group of near copies, except among very close
+    ones. Without ``count_links`` there is no ``n_links``, and far fewer pairs need verifying.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), text_of().alias("text"))
     texts = one_row_per_id(texts, "id", F.col("text"))

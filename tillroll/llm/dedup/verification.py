@@ -5,6 +5,8 @@ one. Candidates are looked for between anchors, which keeps a list of a million
 as one of two. Each anchor's nodes are then dealt into blocks of bounded size for the comparison.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,31 +33,70 @@ def verified_links(
 ) -> DataFrame:
     """The result of ``compare_tiles`` for all candidates.
 
-    Unless ``every_link`` is wanted, each block of a crowd first meets only the crowd's first block.
-    The nodes that this joins into a large component are not compared with each other again.
+    Crowds get a first pass of linear cost, and the nodes that it joins are not compared with each
+    other again. If ``every_link`` must be counted, it joins only nodes that are all linked.
     """
-
-    def compare(blocks: DataFrame, tiles: DataFrame) -> DataFrame:
-        return compare_tiles(
-            nodes.select("node", "copies", "text").join(blocks.select("node", "block"), "node"),
-            stage(tiles, "tiles"),
-            lambda rows, left, right: similarity.links(rows["text"], left, right),
-        )
-
     load = (F.greatest("n_shingles", F.lit(_LEAST_WEIGHT)) / block_shingles).alias("load")
     anchors = probes.groupBy("node").agg(_anchor(F.min("first_node"), is_joined=False))
     blocks = _blocks(anchors.join(nodes.select("node", load), "node"))
     crowds = blocks.where(F.col("parts") > _FINE_BLOCKS)
-    if every_link or crowds.isEmpty():
-        return compare(blocks, _tiles(postings, probes, blocks))
-
-    spokes = crowds.select("block", _block(F.lit(0)).alias("partner"))
-    early = compare(crowds, spokes.union(spokes.select("partner", "block")).distinct())
-    components = connected_components(crowds, early.selectExpr("node AS a", "root AS b"))
-    joined = F.when(F.col("size") * F.col("load") >= 1, _anchor(F.col("component"), is_joined=True))
-    anchors = blocks.join(components, "node", "left")
-    blocks = _blocks(anchors.select("node", "load", F.coalesce(joined, "anchor").alias("anchor")))
-    return early.union(compare(blocks, _tiles(postings, probes, blocks)))
+    if crowds.isEmpty():
+        return _compare(nodes, blocks, _tiles(postings, probes, blocks), similarity)
+
+    if every_link:
+        joined = stage(_cliques(nodes, crowds, postings, similarity), "joined")
+    else:
+        joined = stage(_large_components(nodes, crowds, similarity), "joined")
+    anchor = F.when(F.isnull("root"), F.col("anchor")).otherwise(_anchor(F.col("root"), True))
+    anchors = blocks.join(joined, "node", "left").select("node", "load", anchor.alias("anchor"))
+    blocks = _blocks(anchors)
+    return joined.union(_compare(nodes, blocks, _tiles(postings, probes, blocks), similarity))
+
+
+def _compare(
+    nodes: DataFrame, blocks: DataFrame, tiles: DataFrame, similarity: Similarity
+) -> DataFrame:
+    return compare_tiles(
+        nodes.select("node", "copies", "text").join(blocks.select("node", "block"), "node"),
+        stage(tiles, "tiles"),
+        lambda rows, left, right: similarity.links(rows["text"], left, right),
+    )
+
+
+def _cliques(
+    nodes: DataFrame, crowds: DataFrame, postings: DataFrame, similarity: Similarity
+) -> DataFrame:
+    """The links among the nodes that lie within half a link's distance of their crowd's centre.
+
+    Jaccard distance obeys the triangle inequality, so all those nodes link with each other. The
+    centre, their ``root``, is the node whose segments are shared most widely.
+    """
+    reach = postings.where("whole").groupBy("node").agg(F.sum("wholes").alias("reach"))
+    centre = F.max(F.struct("reach", "node"))["node"].alias("root")
+    centres = stage(crowds.join(reach, "node").groupBy("anchor").agg(centre), "centres")
+    hub = _block(F.lit(-1))
+    placed = crowds.join(centres, "anchor").withColumn(
+        "block", F.when(F.col("node") == F.col("root"), hub).otherwise(F.col("block"))
+    )
+    halfway = replace(similarity, threshold=(1 + similarity.threshold) / 2)
+    close = placed.join(_compare(nodes, placed, _spokes(placed, hub), halfway), "node", "semi")
+    members = stage(close.join(nodes.select("node", "copies"), "node"), "cliques")
+    totals = stage(members.groupBy("root").agg(F.sum("copies").alias("total")), "clique-sizes")
+    return members.join(totals, "root").selectExpr("node", "total - copies AS links", "root")
+
+
+def _large_components(nodes: DataFrame, crowds: DataFrame, similarity: Similarity) -> DataFrame:
+    """The nodes that their crowd's first block joins to at least a block's worth of others."""
+    found = _compare(nodes, crowds, _spokes(crowds, _block(F.lit(0))), similarity)
+    components = connected_components(crowds, found.selectExpr("node AS a", "root AS b"))
+    large = crowds.join(components, "node").where("size * load >= 1")
+    return large.selectExpr("node", "0L AS links", "component AS root")
+
+
+def _spokes(blocks: DataFrame, hub: Column) -> DataFrame:
+    """The tiles in which each block meets one other."""
+    spokes = blocks.select("block", hub.alias("partner"))
+    return spokes.union(spokes.select("partner", "block")).distinct()
 
 
 def _anchor(node: Column, is_joined: bool) -> Column:
