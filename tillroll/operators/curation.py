@@ -5,11 +5,11 @@ from the accepted lines only, and the features are computed from the clipped val
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import cached_property
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.common.scratch import stage
@@ -18,11 +18,10 @@ from tillroll.functions.numbers import is_outside
 from tillroll.operators.cleaning import (
     BAD_DATE,
     ISO_DATE_READERS,
-    PARSED,
     REASON,
     REJECT_REASONS,
-    accepted,
     judge,
+    typed,
     with_required,
 )
 from tillroll.operators.duplicates import COPIES, distinct_lines
@@ -71,19 +70,18 @@ class Tally:
 
 @dataclass(frozen=True)
 class Curation:
-    """The outcome of one run: the stored accepted lines, what cleaning removed, and the fences."""
+    """The outcome of one run: the distinct lines, stored with their verdicts, and their fences."""
 
-    lines: DataFrame
-    cleaning: Tally
+    judged: DataFrame
     fences: Fences
 
     def clean(self) -> DataFrame:
         """The accepted lines, unclipped."""
-        return self.lines
+        return _without_rejects(self.judged)
 
     def curated(self) -> DataFrame:
         """The accepted lines, clipped and with their features."""
-        return curate_with(self.lines, self.fences)
+        return curate_with(self.clean(), self.fences)
 
     @cached_property
     def tally(self) -> Tally:
@@ -92,12 +90,28 @@ class Curation:
 
     def tally_with(self, *aggregates: Column) -> tuple[Tally, list]:
         """The tally and the values of some aggregates over the curated lines, in a single pass."""
+        # No Observation counts these while the lines are written: once a session has had one,
+        # Spark 4.1 can no longer send that session's MLlib models to tasks.
         bounds = fixed_bounds(self.fences)
         outside = F.struct([is_outside(F.col(name), *bounds[name]).alias(name) for name in bounds])
-        clipped = F.struct([F.count_if(F.col("_outside")[name]).alias(name) for name in bounds])
-        marked = curate_with(self.lines.withColumn("_outside", outside), self.fences)
-        counts, *values = marked.agg(clipped, *aggregates).first()
-        return replace(self.cleaning, values_clipped=counts.asDict()), values
+        clipped = [F.count_if(F.col("_outside")[name]).alias(name) for name in bounds]
+        figures = (
+            F.count("*").alias("lines"),
+            F.sum(COPIES).alias("copies"),
+            F.struct([F.count_if(F.isnull(name)).alias(name) for name in DATES]).alias("undated"),
+            F.struct(F.struct(clipped), *aggregates).alias("measured"),
+        )
+        marked = curate_with(self.judged.withColumn("_outside", outside), self.fences)
+        nothing = marked.limit(0).agg(F.lit("").alias(REASON), *figures)
+        rows = marked.groupBy(REASON).agg(*figures).union(nothing).collect()
+        found = {row[REASON]: row for row in rows}
+        groups = {reason: found.get(reason, found[""]) for reason in (None, *REJECT_REASONS)}
+
+        read, distinct = (sum(row[name] or 0 for row in rows) for name in ("copies", "lines"))
+        removed = {"duplicate": read - distinct}
+        removed |= {reason: groups[reason].lines for reason in REJECT_REASONS}
+        counts, *values = groups[None].measured
+        return Tally(read, removed, groups[BAD_DATE].undated.asDict(), counts.asDict()), values
 
 
 def run_curation(
@@ -108,7 +122,7 @@ def run_curation(
 ) -> Curation:
     """Judge the distinct lines of a table of raw lines and find their fences.
 
-    The raw lines are scanned and shuffled once; all that follows reads the stored clean lines.
+    The raw lines are scanned and shuffled once; everything after that reads the stored verdicts.
     ``fields`` are the columns that make up a line, by default those of the usual 21 that ``raw``
     has. ``keep`` narrows what is carried along beside the measures and dates.
     """
@@ -121,14 +135,9 @@ def run_curation(
 def curate_distinct(distinct: DataFrame, rules: Rules = Rules()) -> Curation:
     """``run_curation`` for raw lines whose repeats are gone already and counted in ``COPIES``."""
     readers = ISO_DATE_READERS if rules.iso_dates else None
-    # The counts ride on the tasks that write, each of which counts once however often it runs.
-    counts = Observation()
-    lines = stage(accepted(judge(distinct, readers).observe(counts, *_counts())), "clean-lines")
-    fences = find_fences(lines, rules.exact_quartiles, rules.iqr_factor)
-    found = counts.get
-    removed = {name: found[name] for name in ("duplicate", *REJECT_REASONS)}
-    cleaning = Tally(found["read"], removed, {name: found[name] for name in DATES}, {})
-    return Curation(lines, cleaning, fences)
+    judged = stage(typed(judge(distinct, readers)), "judged-lines")
+    fences = find_fences(_without_rejects(judged), rules.exact_quartiles, rules.iqr_factor)
+    return Curation(judged, fences)
 
 
 def curate_with(clean: DataFrame, fences: Fences) -> DataFrame:
@@ -136,15 +145,5 @@ def curate_with(clean: DataFrame, fences: Fences) -> DataFrame:
     return clip_measures(clean, fixed_bounds(fences)).withColumns(feature_columns())
 
 
-def _counts() -> list[Column]:
-    reason, copies = F.col(REASON), F.coalesce(F.sum(COPIES), F.lit(0))
-
-    def lines_with(condition: Column, name: str) -> Column:
-        return F.count(F.when(condition, True)).alias(name)
-
-    return [
-        copies.alias("read"),
-        (copies - F.count("*")).alias("duplicate"),
-        *(lines_with(reason == name, name) for name in REJECT_REASONS),
-        *(lines_with((reason == BAD_DATE) & F.isnull(PARSED[name]), name) for name in DATES),
-    ]
+def _without_rejects(judged: DataFrame) -> DataFrame:
+    return judged.where(F.isnull(REASON)).drop(REASON, COPIES)
