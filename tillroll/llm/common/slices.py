@@ -1,12 +1,15 @@
 """Vectorised Python in tasks, fed with slices that are small enough to keep its memory flat."""
 
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import AbstractContextManager
 from uuid import uuid4
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.common.session import configured
+
 SLICE_BYTES = 2 << 20
 
 
@@ -16,6 +19,11 @@ def text_of(column: Column | str = "text") -> Column:
     return F.coalesce(F.make_valid_utf8(column.cast("string")), F.lit(""))
 
 
+def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """Send Python a few slices at a time. Each batch is held several times outside the heap."""
+    return configured(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": str(3 * SLICE_BYTES)})
+
+
 def sliced(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The rows in their order, in slices of at most ``SLICE_BYTES`` or of a single row."""
 
@@ -28,8 +36,9 @@ def sliced(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     for batch in batches:
         yield from halved(batch)
-        # Workers outlive their tasks, and Arrow would keep the most that it has ever needed.
+        # Workers outlive their tasks, and allocators would keep the most that they ever needed.
         pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
 
 
 def by_slices(function: Callable[..., pa.Array], result_type: str, *columns: Column) -> Column:

@@ -24,7 +24,14 @@ from tillroll.common.frames import spread
 from tillroll.common.scratch import stage
 from tillroll.llm.common.arrays import ranges, record
 from tillroll.llm.common.bloom import join_few
-from tillroll.llm.common.slices import by_slices, sliced, text_of, unused_name, with_fields
+from tillroll.llm.common.slices import (
+    by_slices,
+    sliced,
+    small_batches,
+    text_of,
+    unused_name,
+    with_fields,
+)
 from tillroll.llm.dedup.groups import copy_classes, duplicate_groups, one_row_per_id
 from tillroll.llm.dedup.segments import BAND_BITS, Bands, cut_sets
 from tillroll.llm.dedup.shingles import Similarity, word_digests
@@ -50,16 +57,15 @@ def link_documents(
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), text_of().alias("text"))
     texts = one_row_per_id(texts, "id", F.col("text"))
     bands = Bands(similarity.threshold)
-    members = stage(_profiles(texts, similarity, bands), "shingle-profiles")
-    classes = copy_classes(members, "n_shingles", "lowest_band", "own_band")
-
-    unsettled = stage(_unsettled(texts, classes, similarity, bands), "unsettled")
-    nodes = join_few(texts.withColumnRenamed("id", "node"), unsettled, "node", "inner")
-    nodes = stage(nodes, "unsettled-texts")
-    postings = stage(_postings(nodes, similarity, bands), "postings")
-    probes = stage(_allocate(postings), "probes")
-
-    links = verified_links(nodes, postings, probes, similarity, block_shingles, count_links)
+    with small_batches(docs.sparkSession):
+        members = stage(_profiles(texts, similarity, bands), "shingle-profiles")
+        classes = copy_classes(members, "n_shingles", "lowest_band", "own_band")
+        unsettled = stage(_unsettled(texts, classes, similarity, bands), "unsettled")
+        nodes = join_few(texts.withColumnRenamed("id", "node"), unsettled, "node", "inner")
+        nodes = stage(nodes, "unsettled-texts")
+        postings = stage(_postings(nodes, similarity, bands), "postings")
+        probes = stage(_allocate(postings), "probes")
+        links = verified_links(nodes, postings, probes, similarity, block_shingles, count_links)
     groups = duplicate_groups(members.select("id", "digest", "n_shingles"), classes, links)
     return (groups if count_links else groups.drop("n_links")).withColumnRenamed("id", "doc_id")
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tillroll.common.scratch import stage
 from tillroll.common.session import configured
-from tillroll.llm.common.slices import sliced, text_of
+from tillroll.llm.common.slices import sliced, small_batches, text_of
 from tillroll.llm.tokens.bit_packing import bits_needed
 from tillroll.llm.tokens.chunk_table import with_ends
 from tillroll.llm.tokens.shard_format import HEADER_FIELDS, MAGIC, ShardWriter, TokenShard
@@ -24,11 +24,7 @@ from tillroll.llm.tokens.word_pieces import WordEncoder
 from tillroll.operators.running import running_sum, with_running
 
 # The more text a task has, the more of its words it finds in its table instead of segmenting them.
-# It gets that text in small batches, because each batch is held several times outside the heap.
-_LARGE_TASKS = {
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64m",
-    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
-}
+_LARGE_TASKS = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "64m"}
 
 
 def write_token_files(
@@ -59,7 +55,7 @@ def write_token_files(
     ordered = texts.repartitionByRange(*order).sortWithinPartitions(*order).drop("version")
     # Only the text sink writes bytes as they are. It adds a line feed, and names the file.
     files = ordered.mapInArrow(to_files, "content binary").select(F.col("content").cast("string"))
-    with configured(docs.sparkSession, _LARGE_TASKS):
+    with configured(docs.sparkSession, _LARGE_TASKS), small_batches(docs.sparkSession):
         files.write.options(maxRecordsPerFile=1, compression="none").text(f"{folder}/shards")
     _list_shards(docs.sparkSession, folder).write.parquet(f"{folder}/manifest")
 
