@@ -24,11 +24,11 @@ from tillroll.llm.tokens.word_pieces import WordEncoder
 from tillroll.operators.running import running_sum, with_running
 
 # The more text a task has, the more of its words it finds in its table instead of segmenting them.
-_LARGE_TASKS = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "64m"}
+_LARGE_TASKS = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "40m"}
 
 
 def write_token_files(
-    docs: DataFrame, folder: str, tokenizer_file: str, end_id: int, tokens_per_file: int = 1 << 23
+    docs: DataFrame, folder: str, tokenizer_file: str, end_id: int, tokens_per_file: int = 1 << 22
 ) -> None:
     """Encode every text, append ``end_id``, and write all ids to a new folder by ``doc_id``.
 
