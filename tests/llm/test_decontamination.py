@@ -13,6 +13,7 @@ from tillroll.llm.filters.suffix_automaton import SuffixAutomaton
 
 ITEMS = "item_id long, text string"
 sequences = st.lists(st.integers(1, 3), min_size=1, max_size=12)
+one_and_many = pytest.mark.parametrize("limits", [Limits(), Limits(words_per_automaton=1)])
 
 
 def words_of(text):
@@ -38,8 +39,15 @@ def test_the_automaton_finds_exactly_the_windows(items, stream, window):
     assert flat == plain_occurrences(stream, items, window)
 
 
-@pytest.mark.parametrize("words_per_automaton", [1000, 25])
-def test_overlap_is_the_same_with_one_automaton_and_many(spark, cluster_like, words_per_automaton):
+@pytest.mark.parametrize(
+    "limits",
+    [
+        Limits(window=5, words_per_automaton=1000),
+        Limits(window=5, words_per_automaton=25),
+        Limits(window=5, words_per_automaton=3, bytes_per_task=300),
+    ],
+)
+def test_overlap_is_the_same_with_one_automaton_and_many(spark, cluster_like, limits):
     rng = random.Random(1)
 
     def text(size):
@@ -48,7 +56,6 @@ def test_overlap_is_the_same_with_one_automaton_and_many(spark, cluster_like, wo
     items = [(9, text(40)), (10, text(8)), (11, text(3)), (11, text(4)), (None, text(3))]
     items += [items[1], (12, items[1][1]), (13, None), (14, "?!"), (15, "X")]
     texts = [text(rng.randrange(60)) for _ in range(150)] + [items[0][1], *ODD_TEXTS[:-1]]
-    limits = Limits(window=5, words_per_automaton=words_per_automaton)
     found = by_id(find_contamination(documents(spark, texts), table(spark, items, ITEMS), limits))
 
     for n, words in enumerate(map(words_of, texts)):
@@ -60,21 +67,42 @@ def test_overlap_is_the_same_with_one_automaton_and_many(spark, cluster_like, wo
         assert found[n].contaminated == (bool(hit) and 20 * len(hit) >= len(words))
 
 
-def test_contaminated_documents_go_and_stray_passages_are_cut_out(spark):
+@one_and_many
+def test_contaminated_documents_go_and_stray_passages_are_cut_out(spark, limits):
     rng = random.Random(2)
     item = " ".join(f"é{n}" for n in range(13))
     quoted, before = item.replace(" ", ", "), prose(rng, 247)
     texts = [f"{before} {quoted}", f"{before} ({quoted}) End", item[:-1], None]
     texts.append(ODD_TEXTS[-1] + item)
-    kept = decontaminate(documents(spark, texts), table(spark, [(1, item)], ITEMS))
+    kept = decontaminate(documents(spark, texts), table(spark, [(1, item)], ITEMS), limits)
     expected = [(1, f"{before} () End"), (2, item[:-1]), (3, None), (4, ODD_TEXTS[-1])]
     assert sorted(kept.collect()) == expected
 
 
-def test_empty_tables_repeated_rows_and_clashing_columns(spark):
+def test_the_corpus_is_read_three_times_however_many_automata_there_are(spark):
+    rng = random.Random(3)
+    items = [(n, prose(rng, 20)) for n in range(60)]
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    docs = documents(spark, [text for _, text in items] + [items[7][1]] * 40)
+    docs, limits = docs.mapInArrow(counted, docs.schema), Limits(words_per_automaton=40)
+    found = by_id(find_contamination(docs, table(spark, items, ITEMS), limits))
+    assert [found[n].item_ids for n in range(100)] == [[str(n)] for n in [*range(60), *[7] * 40]]
+    assert rows_read.value <= 3 * 100
+
+
+@one_and_many
+def test_empty_tables_repeated_rows_and_clashing_columns(spark, limits):
     items, no_items = table(spark, [(1, "a b")], ITEMS), table(spark, [], ITEMS)
-    docs = table(spark, [("A b", "x", "y")] * 2, "text string, n_hit string, cut_text string")
-    found = find_contamination(docs, items).select("n_hit", "cut_text", "contaminated")
-    assert found.collect() == [(2, "y", True)] * 2
-    assert decontaminate(docs, no_items).collect() == docs.collect()
-    assert find_contamination(documents(spark, []), items).collect() == []
+    schema = "text string, n_hit string, cut_text string, digest string"
+    docs = table(spark, [("A b", "x", "y", "z")] * 2, schema)
+    found = find_contamination(docs, items, limits)
+    found = found.select("n_hit", "cut_text", "digest", "contaminated")
+    assert found.collect() == [(2, "y", "z", True)] * 2
+    assert decontaminate(docs, no_items, limits).collect() == docs.collect()
+    assert find_contamination(documents(spark, []), items, limits).collect() == []

@@ -23,7 +23,6 @@ from tillroll.llm.common.slices import by_slices, sliced
 
 MAX_BYTES = 64 << 20
 
-_BITS_PER_HASH = 16
 _USELESS_BITS_PER_HASH = 2
 _MAX_PROBES = 5
 _STRIPE_WORDS = 4096
@@ -53,11 +52,16 @@ class BloomFilter:
 
     def may_hold(self, hashes: Column) -> Column:
         """False only for hashes that are certainly not in the set."""
-        return F.lit(True) if self.words is None else by_slices(self._test, "boolean", hashes)
+        if self.words is None:
+            return F.lit(True)
+        return by_slices(lambda own: pa.array(self.test(own.to_numpy())), "boolean", hashes)
 
-    def _test(self, hashes: pa.Array) -> pa.Array:
-        places, masks = self.layout.locate(hashes.to_numpy())
-        return pa.array(self.words[places] & masks == masks)
+    def test(self, hashes: np.ndarray) -> np.ndarray:
+        """``may_hold`` for hashes that a task has computed itself."""
+        if self.words is None:
+            return np.ones(len(hashes), bool)
+        places, masks = self.layout.locate(hashes)
+        return self.words[places] & masks == masks
 
 
 def bloom_filter(
@@ -66,17 +70,18 @@ def bloom_filter(
     expected: int,
     seen: Literal["once", "twice"] = "once",
     max_bytes: int = MAX_BYTES,
+    bits_per_hash: int = 16,
 ) -> BloomFilter:
     """The filter of the hashes that the rows, about ``expected`` many, give at least once or twice.
 
     Each task fills both filters from its own rows. They are cut into stripes and merged in
     parallel: a bit is seen twice if one task saw it twice, or two tasks saw it once.
     """
-    n_words = max(1, min(expected * _BITS_PER_HASH // 64, max_bytes // 8))
-    bits_per_hash = 64 * n_words / max(expected, 1)
-    if bits_per_hash <= _USELESS_BITS_PER_HASH:
+    n_words = max(1, min(expected * bits_per_hash // 64, max_bytes // 8))
+    bits_granted = 64 * n_words / max(expected, 1)
+    if bits_granted <= _USELESS_BITS_PER_HASH:
         return BloomFilter()
-    layout = _Layout(n_words, min(_MAX_PROBES, round(bits_per_hash * math.log(2))))
+    layout = _Layout(n_words, min(_MAX_PROBES, round(bits_granted * math.log(2))))
 
     tasks = rows.select(hashes).coalesce(rows.sparkSession.sparkContext.defaultParallelism)
     partial = tasks.mapInArrow(lambda batches: _fill(batches, layout), _STRIPES)

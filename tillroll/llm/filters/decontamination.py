@@ -1,50 +1,37 @@
 """Find and remove passages of test items from training documents.
 
 Words are the runs of ASCII letters and digits and of non-ASCII characters, with A-Z lower-cased.
-Every task streams its documents' words through a suffix automaton of the items, so the corpus is
-not shuffled. An automaton holds a bounded number of words. A larger benchmark takes several, with
-one pass over the corpus for each and one join that brings their findings together.
+If the items are measured to fit one suffix automaton, every task streams its documents' words
+through it, and nothing is shuffled. A larger benchmark is shared among many automata, to which
+only the passages that may match travel (see ``item_shards``). The results are the same.
 """
 
-from collections import defaultdict
-from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
-from functools import reduce
-from itertools import pairwise, repeat
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.common.scratch import stage
-from tillroll.llm.common.arrays import record
+from tillroll.llm.common.bloom import join_few
 from tillroll.llm.common.slices import by_slices, text_of, unused_name, with_fields
-from tillroll.llm.common.words import NOT_ALPHANUMERIC, Words, alphabet, split_words
-from tillroll.llm.filters.suffix_automaton import SuffixAutomaton
-
-_WORDS = alphabet(NOT_ALPHANUMERIC)
-_UNKNOWN = 0
-_SPANS = "array<struct<start: long, end: long>>"
-_ARROW_SPANS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
-_FOUND = f"n_words long, n_hit long, hit_spans {_SPANS}, item_ids array<string>, cut_text string"
-
-Item = tuple[str | None, list[bytes]]
-Span = tuple[int, int]
+from tillroll.llm.filters.item_scanner import FINDINGS, ItemScanner
+from tillroll.llm.filters.item_shards import item_pieces, shard_count, sharded_hits
 
 
 @dataclass(frozen=True)
 class Limits:
-    """When an overlap counts, and how many words of items one automaton may hold.
+    """When an overlap counts, and about how many words of items one automaton holds.
 
     A document's word is *hit* if it lies within ``window`` consecutive words of an item, or within
     the whole of a shorter item. A document is *contaminated* once ``coverage`` of its words are.
+    Where there are several automata, a task matches about ``bytes_per_task`` of passages with one.
     """
 
     window: int = 13
     coverage: Fraction = Fraction(1, 20)
     words_per_automaton: int = 200_000
+    bytes_per_task: int = 16 << 20
 
 
 def find_contamination(docs: DataFrame, items: DataFrame, limits: Limits = Limits()) -> DataFrame:
@@ -77,123 +64,16 @@ def _is_contaminated(found: Column, limits: Limits) -> Column:
 
 def _scan(docs: DataFrame, items: DataFrame, limits: Limits) -> tuple[DataFrame, str]:
     """The documents with a struct of all that was found in them, and that column's name."""
-    result, digest, spans, names = (unused_name() for _ in range(4))
-    nothing = (F.array().cast(_SPANS), F.array().cast("array<string>"))
-
-    def found_by(shard: list[Item], *so_far: Column) -> Column:
-        return by_slices(_Scanner(shard, limits.window).scan, _FOUND, text_of(), *so_far)
-
-    keyed = docs.withColumn(digest, F.sha2(text_of(), 256))
-    shards, earlier = _shards(items, limits), []
-    last = next(shards)
-    for shard in shards:
-        hits = keyed.select(digest, found_by(last, *nothing).alias("found"))
-        hits = hits.where("found.n_hit > 0").select(digest, "found.hit_spans", "found.item_ids")
-        earlier.append(stage(hits.distinct(), "benchmark-hits"))
-        last = shard
-    if not earlier:
-        return docs.withColumn(result, found_by(last, *nothing)), result
-
-    gathered = reduce(DataFrame.union, earlier).groupBy(digest).agg(
-        F.flatten(F.collect_list("hit_spans")).alias(spans),
-        F.flatten(F.collect_list("item_ids")).alias(names),
-    )
-    joined = keyed.join(stage(gathered, "benchmark-hits"), digest, "left")
-    so_far = map(F.coalesce, (spans, names), nothing)
-    return joined.withColumn(result, found_by(last, *so_far)).drop(digest, spans, names), result
-
-
-def _shards(items: DataFrame, limits: Limits) -> Iterator[list[Item]]:
-    """The items' words in at least one shard. An item too long for one is cut, with overlaps."""
-    capacity, overlap = max(limits.words_per_automaton, limits.window), limits.window - 1
-    shard, size = [], 0
-    for name, text in items.select(F.col("item_id").cast("string"), text_of()).toLocalIterator():
-        words = text.encode().translate(_WORDS).split()
-        for start in range(0, max(len(words) - overlap, bool(words)), capacity - overlap):
-            piece = words[start : start + capacity]
-            if size + len(piece) > capacity:
-                yield shard
-                shard, size = [], 0
-            shard.append((name, piece))
-            size += len(piece)
-    yield shard
-
-
-class _Scanner:
-    """The automaton of one shard, behind a vectorised test that spares it most of the words."""
-
-    def __init__(self, items: list[Item], window: int):
-        distinct = dict.fromkeys(word for _, words in items for word in words)
-        self._symbols = {word: symbol for symbol, word in enumerate(distinct, _UNKNOWN + 1)}
-        coded = [(name, [self._symbols[word] for word in words]) for name, words in items]
-        self._automaton = SuffixAutomaton(coded, window)
-
-        pairs = {one << 32 | other for _, symbols in coded for one, other in pairwise(symbols)}
-        self._neighbours = np.array([*sorted(pairs), np.iinfo(np.int64).max])
-        self._shortest_window = np.full(len(distinct) + 1, window + 1)
-        for _, symbols in coded:
-            np.minimum.at(self._shortest_window, symbols, min(window, len(symbols)))
-
-    def scan(self, texts: pa.Array, known_spans: pa.Array, known_items: pa.Array) -> pa.Array:
-        """What each text shares with the items, together with what other shards have found."""
-        words = split_words(texts, _WORDS)
-        spans, names = defaultdict(list), defaultdict(set)
-        for row in np.flatnonzero(known_spans.value_lengths()).tolist():
-            spans[row] = [(span["start"], span["end"]) for span in known_spans[row].as_py()]
-            names[row] = set(known_items[row].as_py())
-        for row, offset, symbols in self._promising_runs(words):
-            for start, end, owners in self._automaton.occurrences(symbols):
-                spans[row].append((offset + start, offset + end))
-                names[row] |= owners
-
-        rows = range(len(texts))
-        merged = [_merged(spans.get(row, ())) for row in rows]
-        return record(
-            n_words=np.diff(words.bounds),
-            n_hit=[sum(end - start for start, end in own) for own in merged],
-            hit_spans=pa.array(merged, _ARROW_SPANS),
-            item_ids=pa.array([sorted(names[row] - {None}) for row in rows], pa.list_(pa.string())),
-            cut_text=pa.array([_cut(texts, words, row, merged[row]) for row in rows], pa.string()),
-        )
-
-    def _promising_runs(self, words: Words) -> Iterator[tuple[int, int, list[int]]]:
-        """Each run that could hold a window, as its row, its first position and its symbols.
-
-        No match goes across two words that are never neighbours in an item.
-        """
-        known = map(self._symbols.get, words.vocabulary, repeat(_UNKNOWN))
-        symbols = np.fromiter(known, np.int64)[words.codes]
-        both_known = np.flatnonzero((symbols[:-1] != _UNKNOWN) & (symbols[1:] != _UNKNOWN))
-        pairs = symbols[both_known] << 32 | symbols[both_known + 1]
-        breaks = np.ones(len(symbols) + 1, bool)
-        breaks[both_known + 1] = self._neighbours[np.searchsorted(self._neighbours, pairs)] != pairs
-        breaks[words.bounds] = True
-
-        runs = np.flatnonzero(breaks)
-        promising = np.diff(runs) >= np.minimum.reduceat(self._shortest_window[symbols], runs[:-1])
-        starts, ends = runs[:-1][promising], runs[1:][promising]
-        rows = np.searchsorted(words.bounds, starts, side="right") - 1
-        for row, start, end in zip(rows.tolist(), starts.tolist(), ends.tolist(), strict=True):
-            yield row, start - int(words.bounds[row]), symbols[start:end].tolist()
-
-
-def _merged(spans: Iterable[Span]) -> list[Span]:
-    merged: list[Span] = []
-    for start, end in sorted(spans):
-        if merged and start <= merged[-1][1]:
-            merged[-1] = (merged[-1][0], max(merged[-1][1], end))
-        else:
-            merged.append((start, end))
-    return merged
-
-
-def _cut(texts: pa.Array, words: Words, row: int, spans: list[Span]) -> str | None:
-    """A text without the spans, each from its first word to its last; None if there are none."""
-    if not spans:
-        return None
-    text, first = texts[row].as_py().encode(), words.bounds[row]
-    kept, position = [], 0
-    for start, end in spans:
-        kept.append(text[position : words.starts[first + start] - words.origins[row]])
-        position = words.ends[first + end - 1] - words.origins[row]
-    return b"".join([*kept, text[position:]]).decode()
+    result, digest, known = (unused_name() for _ in range(3))
+    pieces = item_pieces(items, limits.window, limits.words_per_automaton)
+    n_shards = shard_count(pieces, limits.words_per_automaton)
+    if n_shards <= 1:
+        scanner = ItemScanner(pieces.select("item_id", "text").collect(), limits.window)
+        return docs.withColumn(result, by_slices(scanner.scan, FINDINGS, text_of())), result
+
+    keyed = docs.withColumn(digest, F.unhex(F.sha2(text_of(), 256)))
+    texts = keyed.select(F.col(digest).alias("digest"), text_of().alias("text"))
+    hits = sharded_hits(texts, pieces, n_shards, limits.window, limits.bytes_per_task)
+    joined = join_few(keyed, stage(hits.toDF(digest, known), "benchmark-hits"), digest, "left")
+    findings = by_slices(ItemScanner([], limits.window).scan, FINDINGS, text_of(), F.col(known))
+    return joined.withColumn(result, findings).drop(digest, known), result
