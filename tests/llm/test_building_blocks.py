@@ -17,6 +17,7 @@ from tillroll.llm.common.examples import labelled_sample
 from tillroll.llm.common.slices import SLICE_BYTES, sliced, text_of
 from tillroll.llm.common.sparse import count_features
 from tillroll.llm.common.words import WHITE_SPACE, alphabet, hash_ngrams, ngram_bounds, split_words
+from tillroll.llm.dedup.groups import one_row_per_id
 
 quick = settings(max_examples=150, deadline=None, database=None)
 
@@ -84,6 +85,14 @@ def test_joining_few_equals_a_plain_join(spark, cluster_like, how):
     )
 
 
+def test_a_repeated_id_does_not_send_all_rows_through_an_aggregate(spark):
+    single = [(n, f"text {n}") for n in range(50)] + [(None, "no id")] * 2
+    rows = table(spark, [*single, (7, "an earlier text"), (8, None), *[single[9]] * 25])
+    found = one_row_per_id(rows, "doc_id", text_of())
+    assert Counter(map(tuple, found.collect())) == Counter(single)
+    assert "max_by" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_the_labelled_sample_is_bounded_and_independent_of_partitioning(spark):
     docs = table(spark, [(n, f"text {n}") for n in range(100)] * 2 + [(None, "no id")])
     rows = [(n, (0, 1, None, 7)[n % 4]) for n in range(400)] + [(None, 1)]

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.common.scratch import stage
+from tillroll.llm.common.bloom import join_few
 from tillroll.operators.components import connected_components
 
 # Takes a tile's rows and the places of two sets of them, and tells for each pair if it is linked.
@@ -20,12 +21,15 @@ FindLinks = Callable[[pa.RecordBatch, np.ndarray, np.ndarray], np.ndarray]
 
 
 def one_row_per_id(rows: DataFrame, key: str, order: Column) -> DataFrame:
-    """Of the rows that share a non-null key, the last in order. If none do, only keys shuffle."""
-    named = rows.where(F.col(key).isNotNull())
-    if not named.groupBy(key).count().where("count > 1").count():
+    """Of the rows that share a non-null key, the last in order. Of the others only keys shuffle."""
+    keys = rows.select(key).where(F.col(key).isNotNull())
+    repeated = keys.groupBy(key).count().where("count > 1").select(key)
+    if not repeated.count():
         return rows
-    last = named.groupBy(key).agg(F.max_by(F.struct("*"), order).alias("row"))
-    return last.select("row.*").union(rows.where(F.col(key).isNull()))
+    repeated = stage(repeated, "repeated-ids")
+    versions = join_few(rows, repeated, key, "inner").groupBy(key)
+    last = versions.agg(F.max_by(F.struct("*"), order).alias("row")).select("row.*")
+    return join_few(rows, repeated, key, "anti").union(stage(last, "last-versions"))
 
 
 def copy_classes(members: DataFrame, *shared: str) -> DataFrame:
