@@ -13,13 +13,13 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.common.scratch import stage
 from tillroll.llm.common.slices import by_slices, sliced
 from tillroll.llm.dedup.groups import compare_tiles, copy_classes, duplicate_groups, one_row_per_id
-from tillroll.operators.running import running_count, with_running
+from tillroll.operators.running import running_count, running_sum, with_running
 
 # Finding the principal axes gathers a square matrix in one place, of at most so many dimensions.
 MAX_ROTATED_DIMENSIONS = 2048
@@ -163,10 +163,23 @@ def _blocks(nodes: DataFrame, comparison: Comparison, block_size: int) -> DataFr
 
 
 def _tiles(blocks: DataFrame, threshold: float) -> DataFrame:
-    """The pairs of blocks that are no further apart on the first axis than linked vectors are."""
+    """The pairs of blocks that are no further apart on the first axis than linked vectors are.
+
+    Blocks are numbered along that axis, so a block's later partners end at the last that begins
+    within its reach. A running count of beginnings finds it without joining a label with itself.
+    """
     reach = math.sqrt(2 - 2 * threshold) + _TOLERANCE
-    spans = blocks.groupBy(*_GROUP, "block").agg(F.min("lead"), F.max("lead"))
-    one = spans.toDF(*_GROUP, "block", "low", "high")
-    other = spans.toDF(*_GROUP, "partner", "partner_low", "partner_high")
-    gap = F.expr("greatest(partner_low - high, low - partner_high)")
-    return one.join(other, _GROUP).where(gap <= reach).select("block", "partner")
+
+    def mark(lead: Column, begins: int) -> Column:
+        return F.struct(lead.alias("lead"), F.lit(begins).alias("begins"))
+
+    ends = F.array(mark(F.min("lead"), 1), mark(F.max("lead") + reach, 0))
+    spans = blocks.groupBy(*_GROUP, "number", "block").agg(ends.alias("ends"))
+    marks = stage(spans.select(*_GROUP, "number", "block", F.inline("ends")), "block-marks")
+    order = ["lead", F.desc("begins"), "number"]
+    counted = with_running(marks, _GROUP, order, begun=running_sum(F.col("begins")))
+    later = F.explode(F.sequence("number", F.col("begun") - 1)).alias("number")
+    reached = counted.where("begins = 0").select(*_GROUP, "block", later)
+    partners = marks.where("begins = 1").select(*_GROUP, "number", F.col("block").alias("partner"))
+    pairs = reached.join(partners, [*_GROUP, "number"]).select("block", "partner")
+    return pairs.union(pairs.where("block != partner").select("partner", "block"))
