@@ -22,6 +22,11 @@ TOXIC = [
     'She said "hello". You idiot.',
     "You are never not an idiot",
     "you—idiot…",
+    '"You are an idiot," I said.',
+    '"You are an idiot"',
+    'You idiot. "She said hello"',
+    'You idiot. "Hello," she said.',
+    '"You idiot". Kim said nothing.',
 ]
 HARMLESS = [
     "You are not an idiot.",
@@ -29,6 +34,9 @@ HARMLESS = [
     "I will never hurt you.",
     "He said that you are an idiot.",
     "The man shouted: “Leave. I will kill you!”",
+    '"You are an idiot," he said.',
+    "“Leave. I will kill you!” the old man shouted.",
+    '"You should die," wrote one of them.',
     "Take out the trash.",
     "You will kill the process first.",
     "The battery will die.",

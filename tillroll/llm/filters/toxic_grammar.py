@@ -1,21 +1,23 @@
-"""The pattern grammar of toxic clauses: five small transducers, composed into one.
+"""The pattern grammar of toxic clauses: small transducers, composed into one.
 
 Tokens are read as the classes of ``Symbol``. The insult and threat transducers write ``ABUSE`` and
 ``THREAT`` where their patterns end. The target, negation and reported-speech transducers then
 weigh those matches by the rest of the clause. A plain insult that is aimed at someone weighs 2.
+A speaker is often named only after a quotation, so one more transducer reads the result backwards.
 """
 
 import re
 from collections.abc import Callable, Iterator
 from enum import IntEnum, auto
 from functools import reduce
+from operator import mul
 from typing import NamedTuple
 
 from tillroll.llm.filters.transducers import Arc, Transducer
 
 
 class Symbol(IntEnum):
-    """The classes of tokens, and the two kinds of match."""
+    """The classes of tokens, the two kinds of match, and the mark that closes a quotation."""
 
     WORD = 0
     INSULT = auto()
@@ -33,6 +35,7 @@ class Symbol(IntEnum):
     STOP = auto()
     ABUSE = auto()
     THREAT = auto()
+    UNQUOTE = auto()
 
 
 # The English tokens of each class. Apostrophes split words, so "ll" and "t" end "I'll" and "isn't".
@@ -59,8 +62,10 @@ ENGLISH = {token.encode(): symbol for symbol, own in _TOKENS.items() for token i
 TRIGGERS = (Symbol.INSULT, Symbol.HARM, Symbol.DOOM)
 
 _MATCHES = (Symbol.ABUSE, Symbol.THREAT)
-_CLAUSE_ENDS = (Symbol.PAUSE, Symbol.STOP, Symbol.QUOTE)
+_CLAUSE_ENDS = (Symbol.PAUSE, Symbol.STOP, Symbol.QUOTE, Symbol.UNQUOTE)
 _NEGATION_REACH = 6
+_ATTRIBUTION_REACH = 4
+_REPORTED_WEIGHT = 0.01
 _TOKEN = re.compile(rb'[0-9a-z\x80-\xff]+|[",;:.!?]')
 
 
@@ -108,7 +113,7 @@ def _negation(reach: int, symbol: int) -> Arc:
 
 def _reported_speech(voice: str, symbol: int) -> Arc:
     """What someone else is said to have said weighs little: to the full stop or closing quote."""
-    weight = 0.01 if voice in ("reported", "quoted") and symbol in _MATCHES else 1.0
+    weight = _REPORTED_WEIGHT if voice in ("reported", "quoted") and symbol in _MATCHES else 1.0
     if voice == "quoted":
         voice = "own" if symbol == Symbol.QUOTE else voice
     elif voice == "reported":
@@ -120,14 +125,42 @@ def _reported_speech(voice: str, symbol: int) -> Arc:
     return voice, symbol, weight
 
 
+def _quotation(is_open: bool, symbol: int) -> Arc:
+    """Every second quotation mark closes a quotation."""
+    if symbol == Symbol.QUOTE:
+        return not is_open, Symbol.UNQUOTE if is_open else symbol, 1.0
+    return is_open, symbol, 1.0
+
+
+class _Attribution(NamedTuple):
+    reach: int = 0
+    quoted: bool = False
+
+
+def _attribution(state: _Attribution, symbol: int) -> Arc:
+    """Read backwards: a quotation is reported speech if "said Kim" or "the man said" follows it."""
+    if state.quoted:
+        weight = _REPORTED_WEIGHT if symbol in _MATCHES else 1.0
+        return _Attribution(quoted=symbol != Symbol.QUOTE), symbol, weight
+    if symbol == Symbol.SAY:
+        return _Attribution(_ATTRIBUTION_REACH), symbol, 1.0
+    if symbol in (Symbol.WORD, Symbol.PERSON):
+        return _Attribution(max(state.reach - 1, 0)), symbol, 1.0
+    return _Attribution(quoted=symbol == Symbol.UNQUOTE and state.reach > 0), symbol, 1.0
+
+
+_BACKWARDS = Transducer.build(_attribution, _Attribution(), len(Symbol))
+
+
 def compose_grammar() -> Transducer:
-    """The five transducers as one."""
+    """The transducers that read forwards, as one."""
     parts = (
         (_insult, False),
         (_threat, _Threat()),
         (_target, False),
         (_negation, 0),
         (_reported_speech, "own"),
+        (_quotation, False),
     )
     return reduce(Transducer.compose, (Transducer.build(*part, len(Symbol)) for part in parts))
 
@@ -145,9 +178,11 @@ def toxic_clauses(
 ) -> Iterator[Clause]:
     """The clauses of a lower-cased line that match, each with the sum of its matches' weights."""
     tokens = [*_TOKEN.finditer(line + b".")]
-    steps = grammar.run(symbol_of(token[0]) for token in tokens)
+    symbols, weights = zip(*grammar.run(symbol_of(token[0]) for token in tokens), strict=True)
+    factors = [factor for _, factor in _BACKWARDS.run(reversed(symbols))]
+    weights = map(mul, weights, reversed(factors))
     start, kind, total = 0, "insult", 0.0
-    for token, (symbol, weight) in zip(tokens, steps, strict=True):
+    for token, symbol, weight in zip(tokens, symbols, weights, strict=True):
         if symbol in _MATCHES:
             kind, total = "threat" if symbol == Symbol.THREAT else kind, total + weight
         elif symbol in _CLAUSE_ENDS:
