@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from tillroll.common.frames import spread
 from tillroll.common.scratch import stage
 from tillroll.llm.common.arrays import ranges, record
-from tillroll.llm.common.bloom import join_few
+from tillroll.llm.common.bloom import BloomFilter, bloom_filter, join_few
 from tillroll.llm.common.slices import (
     by_slices,
     sliced,
@@ -132,34 +132,45 @@ def _postings(nodes: DataFrame, similarity: Similarity, bands: Bands) -> DataFra
 
     An entry is a ``whole`` segment or one with a shingle deleted. Two of the latter don't meet.
     """
+    spare_units = 2 * bands.segment_count(F.col("band")) - F.col("quota")
+    entered = spread(nodes).select("node", "text", F.inline("open_bands"))
+    entered = entered.withColumn("spare_units", spare_units)
+    indexed = _entries(entered, similarity, bands, BloomFilter())
+    lists = indexed.groupBy("signature").agg(
+        F.count_if("whole").alias("wholes"),
+        F.count_if(~F.col("whole")).alias("deletions"),
+        F.min("node").alias("first_node"),
+    )
+    met = stage(lists.where("wholes > 0 AND wholes + deletions > 1"), "index-lists")
+    wanted = bloom_filter(met, F.col("signature"), met.count())
+    return _entries(entered, similarity, bands, wanted).join(met, "signature")
+
+
+def _entries(
+    entered: DataFrame, similarity: Similarity, bands: Bands, wanted: BloomFilter
+) -> DataFrame:
+    """The index entries of each text in its band, without those that are surely not wanted."""
 
     def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in sliced(batches):
             hashes, bounds = similarity.hashed_sets(piece["text"])
             cut = cut_sets(hashes, bounds[:-1], np.diff(bounds), piece["band"].to_numpy(), bands)
             deletions = cut.signatures[cut.homes] - cut.shingles
-            for whole, own, keys in ((True, ..., cut.signatures), (False, cut.homes, deletions)):
+            for whole, keys in ((True, cut.signatures), (False, deletions)):
+                kept = np.flatnonzero(wanted.test(keys))
+                own = kept if whole else cut.homes[kept]
                 yield pa.record_batch(
                     {
                         **{name: piece[name].take(cut.sets[own]) for name in owner},
                         "segment": cut.numbers[own],
-                        "signature": keys.view(np.int64),
-                        "whole": np.full(len(keys), whole),
+                        "signature": keys[kept].view(np.int64),
+                        "whole": np.full(len(kept), whole),
                     }
                 )
 
     owner = ("node", "band", "spare_units")
-    spare_units = 2 * bands.segment_count(F.col("band")) - F.col("quota")
-    entered = spread(nodes).select("node", "text", F.inline("open_bands"))
     schema = "node long, band long, spare_units long, segment long, signature long, whole boolean"
-    indexed = entered.withColumn("spare_units", spare_units).mapInArrow(entries, schema)
-    lists = indexed.groupBy("signature").agg(
-        F.count_if("whole").alias("wholes"),
-        F.count_if(~F.col("whole")).alias("deletions"),
-        F.min("node").alias("first_node"),
-    )
-    met = stage(lists.where("wholes > 0 AND wholes + deletions > 1"), "index-lists")
-    return join_few(indexed, met, "signature", "inner")
+    return entered.mapInArrow(entries, schema)
 
 
 def _allocate(postings: DataFrame) -> DataFrame:
