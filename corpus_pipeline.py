@@ -21,7 +21,7 @@ from tillroll.llm.filters.decontamination import decontaminate
 from tillroll.llm.filters.quality import keep_good
 from tillroll.llm.queries import MIN_SCORE, quality_model
 from tillroll.llm.tables import DOCUMENT_COLUMNS, read_benchmark, read_documents
-from tillroll.llm.tokens.sentence_pieces import decode_pieces, encode_pieces
+from tillroll.llm.tokens.sentence_pieces import encode_and_decode
 from tillroll.llm.tokens.vocabularies import PIECE_MODEL, tokenizer_file
 
 
@@ -47,11 +47,11 @@ def remove_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add each document's SentencePiece ``ids``, their count, and whether they decode to it."""
-    model_file = tokenizer_file(PIECE_MODEL)
-    return encode_pieces(docs.select(*DOCUMENT_COLUMNS), model_file).select(
-        "*",
+    return encode_and_decode(docs.select(*DOCUMENT_COLUMNS), tokenizer_file(PIECE_MODEL)).select(
+        *DOCUMENT_COLUMNS,
+        "ids",
         F.size("ids").cast("long").alias("n_tokens"),
-        (decode_pieces("ids", model_file) == text_of()).alias("is_lossless"),
+        (F.col("decoded") == text_of()).alias("is_lossless"),
     )
 
 

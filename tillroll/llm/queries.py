@@ -25,7 +25,7 @@ from tillroll.llm.filters.decontamination import find_contamination
 from tillroll.llm.filters.language import fit_languages, identify_languages
 from tillroll.llm.filters.quality import QualityModel, fit_quality, score_quality
 from tillroll.llm.filters.toxicity import fit_toxicity, score_toxicity
-from tillroll.llm.tokens.sentence_pieces import decode_pieces, encode_pieces
+from tillroll.llm.tokens.sentence_pieces import encode_and_decode
 from tillroll.llm.tokens.token_files import read_token_files, write_token_files
 from tillroll.llm.tokens.vocabularies import PIECE_MODEL, WORD_TOKENIZER, tokenizer_file
 
@@ -62,11 +62,11 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def piece_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document as SentencePiece ids, and the text that those ids decode to."""
     model_file = tokenizer_file(PIECE_MODEL)
-    return encode_pieces(tables.read_documents(spark, data_dir), model_file).select(
+    return encode_and_decode(tables.read_documents(spark, data_dir), model_file).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         by_slices(_digests_of_ids, "string", F.col("ids")).alias("ids_sha256"),
-        F.sha2(decode_pieces("ids", model_file), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

@@ -6,6 +6,8 @@ word is segmented only once. With any other model the whole text is the chunk.
 """
 
 import re
+from collections.abc import Callable
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -14,8 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from tillroll.llm.common.arrays import as_objects, bounds_of, flat_bytes
-from tillroll.llm.common.slices import by_slices, text_of
+from tillroll.llm.common.arrays import as_objects, bounds_of, flat_bytes, record
+from tillroll.llm.common.slices import by_slices, text_of, with_fields
 from tillroll.llm.tokens.chunk_table import (
     IDS,
     MAX_SHARED_CHUNKS,
@@ -42,14 +44,7 @@ def encode_pieces(
     words of each batch are shuffled. No result depends on ``max_shared_words``.
     """
     model = SentencePieceProcessor(model_file=model_file)
-    ends = (model.bos_id(), model.eos_id())
-    begin, end = ([own] if add_ends and own >= 0 else [] for own in ends)
-    words = MarkedWords(model)
-    table = ChunkTable(shared_chunks(docs, words.cut, words.segment, max_shared_words).toArrow())
-
-    def encode(texts: pa.Array) -> pa.ListArray:
-        return with_ends(table.encode(words.cut(texts), words.segment), begin, end)
-
+    encode = _encoder(docs, model, add_ends, max_shared_words)
     return docs.withColumn("ids", by_slices(encode, "array<int>", text_of()))
 
 
@@ -58,16 +53,41 @@ def decode_pieces(ids: Column | str, model_file: str) -> Column:
 
     A null array gives an empty text. An id that is null or not the model's is the unknown piece.
     """
+    decode = partial(_decode, SentencePieceProcessor(model_file=model_file))
+    return by_slices(decode, "string", F.col(ids) if isinstance(ids, str) else ids)
+
+
+def encode_and_decode(docs: DataFrame, model_file: str) -> DataFrame:
+    """Add the ``ids`` of ``encode_pieces``, and as ``decoded`` the text that they stand for.
+
+    Doing both in one step takes one Python worker for each task instead of two.
+    """
     model = SentencePieceProcessor(model_file=model_file)
+    encode = _encoder(docs, model, add_ends=True, max_shared_words=MAX_SHARED_CHUNKS)
 
-    def decode(rows: pa.ListArray) -> pa.Array:
-        flat = rows.flatten().fill_null(-1).to_numpy()
-        flat = np.where((flat >= 0) & (flat < model.piece_size()), flat, model.unk_id())
-        bounds = bounds_of(rows.value_lengths().fill_null(0).to_numpy()).tolist()
-        texts = [model.decode(flat[start:end].tolist()) for start, end in pairwise(bounds)]
-        return pa.array(texts, pa.string())
+    def round_trip(texts: pa.Array) -> pa.StructArray:
+        ids = encode(texts)
+        return record(ids=ids, decoded=_decode(model, ids))
 
-    return by_slices(decode, "string", F.col(ids) if isinstance(ids, str) else ids)
+    return with_fields(docs, by_slices(round_trip, "ids array<int>, decoded string", text_of()))
+
+
+def _encoder(
+    docs: DataFrame, model: SentencePieceProcessor, add_ends: bool, max_shared_words: int
+) -> Callable[[pa.Array], pa.ListArray]:
+    ends = (model.bos_id(), model.eos_id())
+    begin, end = ([own] if add_ends and own >= 0 else [] for own in ends)
+    words = MarkedWords(model)
+    table = ChunkTable(shared_chunks(docs, words.cut, words.segment, max_shared_words).toArrow())
+    return lambda texts: with_ends(table.encode(words.cut(texts), words.segment), begin, end)
+
+
+def _decode(model: SentencePieceProcessor, rows: pa.ListArray) -> pa.Array:
+    flat = rows.flatten().fill_null(-1).to_numpy()
+    flat = np.where((flat >= 0) & (flat < model.piece_size()), flat, model.unk_id())
+    bounds = bounds_of(rows.value_lengths().fill_null(0).to_numpy()).tolist()
+    texts = [model.decode(flat[start:end].tolist()) for start, end in pairwise(bounds)]
+    return pa.array(texts, pa.string())
 
 
 class MarkedWords:
