@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.common.frames import spread
-from tillroll.common.scratch import scratch_path, scratch_scope, stage
-from tillroll.operators.cleaning import REASON, judge, typed
-from tillroll.operators.duplicates import COPIES, LINE_KEY, first_copies, line_key
+from tillroll.common.scratch import scratch_path, scratch_scope
+from tillroll.operators.cleaning import REASON, accepted, judge
+from tillroll.operators.duplicates import LINE_KEY, arrival_order, line_key, without_crowds
 from tillroll.schema import CLEAN_SCHEMA, ORIGIN_SCHEMA
 from tillroll.sources.replay import yearly_batches
 from tillroll.sources.stores import BatchId, DistinctTable, PartitionedTable
@@ -28,22 +28,21 @@ class LineStore:
         self.ledger = PartitionedTable(spark, f"{path}/ledger", LEDGER_SCHEMA, F.lit(0))
 
     def merge(self, batch_id: BatchId, raw: DataFrame) -> None:
-        """Add a batch's unseen clean lines. Delivering it again only completes a stopped merge."""
+        """Add a batch's unseen clean lines. Delivering it again only completes a stopped merge.
+
+        ``raw`` is read several times, so it should be stored.
+        """
         if self.ledger.has(batch_id):
             return
         with scratch_scope(self._spark):
-            judged = stage(typed(judge(first_copies(raw).select("*", line_key()))), "batch")
-            nobody = F.lit(None).cast("bigint")
-            clean = judged.where(F.isnull(REASON)).withColumn("withdrawn_upload_id", nobody)
-            added = self.lines.insert_unseen(batch_id, clean)
-            self.ledger.append(batch_id, self._ledger_entry(batch_id, judged, added))
+            clean = accepted(judge(without_crowds(raw).select("*", line_key())))
+            clean = clean.withColumn("withdrawn_upload_id", F.lit(None).cast("bigint"))
+            added = self.lines.insert_firsts(batch_id, clean, arrival_order())
+            self.ledger.append(batch_id, self._ledger_entry(batch_id, judge(raw), added))
 
     def _ledger_entry(self, batch_id: BatchId, judged: DataFrame, added: DataFrame) -> DataFrame:
         """The batch's counts. The store's size comes from the ledger, not from counting it."""
-        read = judged.select(
-            F.col(COPIES).alias("lines_read"),
-            F.when(F.isnotnull(REASON), F.col(COPIES)).alias("lines_rejected"),
-        )
+        read = judged.selectExpr("1L AS lines_read", f"nvl2({REASON}, 1L, 0L) AS lines_rejected")
         new = added.selectExpr("1L AS lines_added", "1L AS lines_stored")
         earlier = self.ledger.read().selectExpr("0L AS lines_added", "lines_added AS lines_stored")
         counts = read.unionByName(new.unionByName(earlier), allowMissingColumns=True)

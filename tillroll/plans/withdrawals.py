@@ -1,12 +1,14 @@
 """Taking bad uploads back out of a store of clean lines, without cleaning the others again."""
 
 import uuid
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.common.frames import small_table, spread
+from tillroll.common.frames import small_table
 from tillroll.common.scratch import scratch_path, scratch_scope, stage
+from tillroll.common.sieves import with_shared_keys
 from tillroll.operators.cleaning import REASON, accepted, judge
 from tillroll.operators.duplicates import LINE_KEY, arrival_order, line_key
 from tillroll.plans.merge import LEDGER_SCHEMA, LineStore
@@ -46,20 +48,19 @@ class RevocableStore(LineStore):
             named = stage(named.join(self.withdrawn.read(), "upload_id", "anti"), "withdrawn")
             if not named.isEmpty():
                 self.withdrawn.append(batch_id, named)
-            owned = self.lines.read().join(self.withdrawn.read(), "upload_id", "semi")
+            withdrawn = self.withdrawn.read()
+            owned = self.lines.read().join(withdrawn, "upload_id", "semi")
             affected = stage(owned.select(LINE_KEY, "order_date"), "affected-lines")
             if not affected.isEmpty():
                 heirs = stage(self._heirs(affected), "heirs")
-                self.lines.rewrite(batch_id, affected, lambda lines: _handed_on(lines, heirs))
+                self.lines.rewrite(batch_id, affected, partial(_handed_on, withdrawn, heirs))
         self._balance_ledger(batch_id)
 
     def _heirs(self, affected: DataFrame) -> DataFrame:
-        """Each affected line with the origin of its first remaining copy, or null, as ``heir``."""
-        copies = self.copies.near(affected).join(affected, LINE_KEY, "semi")
+        """Each affected line that has a copy left, with the origin of the first as ``heir``."""
+        copies, _ = with_shared_keys(self.copies.near(affected), affected, [LINE_KEY])
         remaining = copies.join(self.withdrawn.read(), "upload_id", "anti")
-        firsts = remaining.groupBy(LINE_KEY).agg(F.min(arrival_order()).alias("heir"))
-        marked = affected.select(LINE_KEY, F.lit(True).alias("is_affected"))
-        return marked.join(firsts, LINE_KEY, "left")
+        return remaining.groupBy(LINE_KEY).agg(F.min(arrival_order()).alias("heir"))
 
     def _balance_ledger(self, batch_id: BatchId) -> None:
         """Enter the deleted lines as a batch that added a negative number."""
@@ -77,17 +78,20 @@ def faulty_uploads(raw: DataFrame, one_in: int = 5) -> DataFrame:
     return uploads.where("is_faulty").select("upload_id")
 
 
-def _handed_on(lines: DataFrame, heirs: DataFrame) -> DataFrame:
-    kept = lines.join(heirs, LINE_KEY, "left").where("is_affected IS NULL OR heir IS NOT NULL")
-    original = F.coalesce("withdrawn_upload_id", F.when(F.col("is_affected"), F.col("upload_id")))
-    origin = {name: F.coalesce(f"heir.{name}", name) for name in ORIGIN}
-    return kept.withColumns({"withdrawn_upload_id": original, **origin}).select(lines.columns)
+def _handed_on(withdrawn: DataFrame, heirs: DataFrame, lines: DataFrame) -> DataFrame:
+    """The lines that stay. Only those of withdrawn uploads are shuffled to meet their heirs."""
+    untouched, owned = (lines.join(withdrawn, "upload_id", how) for how in ("anti", "semi"))
+    original = F.coalesce("withdrawn_upload_id", "upload_id")
+    origin = {name: F.col(f"heir.{name}") for name in ORIGIN}
+    handed = owned.join(heirs, LINE_KEY).withColumns({"withdrawn_upload_id": original, **origin})
+    by_day = handed.drop("heir").repartitionByRange("order_date", LINE_KEY)
+    return untouched.unionByName(by_day).select(lines.columns)
 
 
 def withdraw_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The store of clean lines, once uploads with over a fifth of their rows rejected are out."""
     raw = read_raw_lines(spark, data_dir)
     store = RevocableStore(spark, scratch_path(spark, "line-store"))
-    store.merge("all", spread(raw))
+    store.merge("all", raw)
     store.withdraw(faulty_uploads(raw))
     return store.lines.read().drop(LINE_KEY)
