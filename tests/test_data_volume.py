@@ -42,3 +42,14 @@ def test_a_withdrawal_shuffles_only_the_lines_that_change_hands(spark, tmp_path)
     assert "REBALANCE" not in "".join(volume.shuffles_of("product_name", *withdrawing))
     stored = store.lines.read().select("upload_id", "withdrawn_upload_id")
     assert sorted(stored.collect()) == [(2, 1), (3, None)]
+
+
+def test_compact_years_with_crowds_of_copies_merge_to_first_copies(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tillroll.operators.duplicates.CROWD_COPIES", 2, raising=False)
+    later = [line(row_id=row_id, landed_at=datetime(2024, 1, 1)) for row_id in "11122"]
+    store = LineStore(spark, str(tmp_path))
+    for year, batch in replay.yearly_batches(raw_table(spark, [line()] * 3 + later)):
+        assert volume.codecs_of(batch) == {"ZSTD"}
+        store.merge(year, batch)
+    assert sorted(row.record_no for row in store.lines.read().collect()) == [1, 7]
+    assert store.ledger.added_by(2024).collect() == [("2024", 5, 0, 4, 1, 2)]

@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.common.frames import spread
-from tillroll.common.scratch import scratch_path, scratch_scope
+from tillroll.common.scratch import COMPACT, scratch_path, scratch_scope, stage
 from tillroll.operators.cleaning import REASON, accepted, judge
 from tillroll.operators.duplicates import LINE_KEY, arrival_order, line_key, without_crowds
 from tillroll.schema import CLEAN_SCHEMA, ORIGIN_SCHEMA
@@ -37,6 +36,7 @@ class LineStore:
         with scratch_scope(self._spark):
             clean = accepted(judge(without_crowds(raw).select("*", line_key())))
             clean = clean.withColumn("withdrawn_upload_id", F.lit(None).cast("bigint"))
+            clean = stage(clean, "batch", **COMPACT) if self.lines.live_folders() else clean
             added = self.lines.insert_firsts(batch_id, clean, arrival_order())
             self.ledger.append(batch_id, self._ledger_entry(batch_id, judge(raw), added))
 
@@ -54,7 +54,7 @@ class LineStore:
 def merge_new_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each year's uploads add to a store of clean lines that is never rebuilt."""
     store = LineStore(spark, scratch_path(spark, "line-store"))
-    for year, batch in yearly_batches(spread(read_raw_lines(spark, data_dir))):
+    for year, batch in yearly_batches(read_raw_lines(spark, data_dir)):
         store.merge(year, batch)
     ledger = store.ledger.read().withColumn("batch_id", F.col("batch_id").cast("int"))
     return ledger.withColumnRenamed("batch_id", "batch_year")
