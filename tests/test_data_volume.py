@@ -53,3 +53,16 @@ def test_compact_years_with_crowds_of_copies_merge_to_first_copies(spark, tmp_pa
         store.merge(year, batch)
     assert sorted(row.record_no for row in store.lines.read().collect()) == [1, 7]
     assert store.ledger.added_by(2024).collect() == [("2024", 5, 0, 4, 1, 2)]
+
+
+def test_a_stream_shuffles_only_tickets_even_for_rows_of_one_origin(spark, tmp_path, capsys):
+    lines = [line(row_id=row_id, record_no=1) for row_id in "112"] + [line(row_id="3")] * 2
+    data_dir = write_data_folder(tmp_path, raw_order_lines=raw_rows(lines))
+    query = start_deduplication(replay.replay_raw_lines(spark, data_dir), f"{tmp_path}/out")
+    query.awaitTermination()
+    passed = read_passed_lines(spark, f"{tmp_path}/out")
+    assert sorted(row.row_id for row in passed.collect()) == ["1", "2", "3"]
+    query.explain()
+    steps = capsys.readouterr().out.splitlines()
+    salting = steps[[" EventTimeWatermark " in step for step in steps].index(True) + 1]
+    assert "order_id" not in salting.partition("unhex")[0]

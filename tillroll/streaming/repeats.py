@@ -4,9 +4,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillroll.common.scratch import scratch_path, scratch_scope, stage
+from tillroll.common.frames import join_on_groups
+from tillroll.common.scratch import COMPACT, scratch_path, scratch_scope, stage
 from tillroll.operators.duplicates import COPIES, LINE_KEY, distinct_lines, line_key
-from tillroll.schema import RAW_SCHEMA
+from tillroll.schema import FIELDS, ORIGIN, RAW_SCHEMA
 from tillroll.sources.replay import replay_in_order
 from tillroll.sources.stores import BatchTable
 from tillroll.sources.tables import read_raw_lines
@@ -21,13 +22,15 @@ def without_recent_repeats(raw: DataFrame, span: str = MEMORY_SPAN) -> DataFrame
     """Let through one of the copies of a line that land within ``span`` of each other.
 
     The stream must be in order of ``landed_at`` to within ``span``: Spark discards older rows.
+    Its rows may hold their ``line_key`` in place of their fields.
 
     Streaming deduplication does not combine before it shuffles, so a first stage spreads the copies
     of a line over ``SALTS`` keys; the second then sees no more than that many of them per batch.
     """
     salt = F.pmod(F.xxhash64("upload_id", "record_no"), F.lit(SALTS)).alias("salt")
+    keyed = raw if LINE_KEY in raw.columns else raw.select("*", line_key())
     return (
-        raw.select("*", line_key(), _clock().alias("clock"), salt)
+        keyed.select("*", _clock().alias("clock"), salt)
         .withWatermark("clock", span)
         .dropDuplicatesWithinWatermark([LINE_KEY, "salt"])
         .dropDuplicatesWithinWatermark([LINE_KEY])
@@ -40,22 +43,43 @@ def start_deduplication(raw: DataFrame, output: str, interval: str | None = None
 
     A row is too late if it landed more than a day before the newest row of an earlier batch. Its
     copies may be forgotten by then, so it cannot be judged. It is kept among the late lines.
+
+    Only a row's *ticket*, its origin and key, is shuffled to the stream's memory.
     """
 
     def store(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         is_late = F.unix_millis(_clock()) <= watermark_millis(spark, output, batch_id)
         with scratch_scope(spark):
-            rows = stage(batch.where(F.col("passed") | is_late), "batch")
-            passed, late = (rows.where(own).drop("passed") for own in ("passed", "NOT passed"))
+            both = stage(batch, "batch", **COMPACT)
+            tickets = both.where(F.isnotnull(LINE_KEY)).select(*ORIGIN, LINE_KEY)
+            rows = both.where(F.isnull(LINE_KEY)).drop(LINE_KEY)
+            passed, late = _ticket_holders(rows, tickets), rows.where(is_late)
             _table(spark, output, "lines").append(batch_id, passed)
             if not late.isEmpty():
                 dropped = late.exceptAll(passed.where(is_late))
                 _table(spark, output, "late_lines").append(batch_id, dropped)
 
-    passing = without_recent_repeats(raw).withColumn("passed", F.lit(True))
-    both = passing.union(raw.withColumn("passed", F.lit(False)))
-    return start(both.writeStream.foreachBatch(store), output, interval)
+    passing = without_recent_repeats(raw.select(*ORIGIN, line_key()))
+    mixed = passing.unionByName(raw.select(*ORIGIN, *FIELDS), allowMissingColumns=True)
+    return start(mixed.writeStream.foreachBatch(store), output, interval)
+
+
+def _ticket_holders(rows: DataFrame, tickets: DataFrame) -> DataFrame:
+    """One of a batch's rows for each of its tickets.
+
+    Most origins have a ticket for every row, and those rows need not move. Only where several rows
+    claim one origin and some of them passed are their keys compared.
+    """
+    marks = rows.selectExpr(*ORIGIN, "false AS passed").union(tickets.selectExpr(*ORIGIN, "true"))
+    counts = marks.groupBy(*ORIGIN).agg(
+        F.expr("count_if(passed) AS tickets"), F.expr("count_if(NOT passed) AS claims")
+    )
+    short = stage(counts.where("tickets < claims").drop("claims"), "suppressed", **COMPACT)
+    disputed = join_on_groups(rows, short.where("tickets > 0"), ORIGIN, "semi")
+    holders = join_on_groups(disputed.select("*", line_key()), tickets, tickets.columns, "semi")
+    undisputed = join_on_groups(rows, short, ORIGIN, "anti")
+    return undisputed if disputed.isEmpty() else undisputed.union(holders.drop(LINE_KEY).distinct())
 
 
 def read_passed_lines(spark: SparkSession, output: str) -> DataFrame:
