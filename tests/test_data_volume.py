@@ -66,3 +66,13 @@ def test_a_stream_shuffles_only_tickets_even_for_rows_of_one_origin(spark, tmp_p
     steps = capsys.readouterr().out.splitlines()
     salting = steps[[" EventTimeWatermark " in step for step in steps].index(True) + 1]
     assert "order_id" not in salting.partition("unhex")[0]
+
+
+def test_only_replaced_versions_are_shuffled_to_read_current_lines(spark, tmp_path):
+    for number, lines in enumerate([[line(), line(row_id="2")], [line(sales="7")]]):
+        clean = clean_lines(raw_table(spark, lines, upload_id=number))
+        apply_corrections(clean, str(tmp_path), number)
+    current = current_lines_table(spark, str(tmp_path)).read()
+    assert "BroadcastHashJoin LeftSemi" in volume.plan_text(current).partition("- Exchange")[2]
+    versions = current.select("row_id", "sales", "version_count")
+    assert sorted(versions.collect()) == [("1", 7, 2), ("2", 100, 1)]

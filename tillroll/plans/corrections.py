@@ -6,18 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.common.scratch import scratch_path
+from tillroll.common.sieves import split_off_repeats
 from tillroll.operators.cleaning import clean_lines
 from tillroll.operators.duplicates import arrival_order
 from tillroll.schema import CLEAN_SCHEMA, FIELDS, LINE_ID, ORIGIN, ORIGIN_SCHEMA
 from tillroll.sources.replay import yearly_batches
-from tillroll.sources.stores import BatchId, KeyedTable
+from tillroll.sources.stores import BatchId, WideKeyedTable
 from tillroll.sources.tables import read_raw_lines
 
 
-def current_lines_table(spark: SparkSession, path: str) -> KeyedTable:
+def current_lines_table(spark: SparkSession, path: str) -> WideKeyedTable:
     """The latest version of each (order_id, row_id), and how many versions there have been."""
     schema = f"{ORIGIN_SCHEMA}, {CLEAN_SCHEMA}, version_count bigint"
-    return KeyedTable(spark, path, schema, LINE_ID)
+    return WideKeyedTable(spark, path, schema, LINE_ID)
 
 
 def apply_corrections(clean: DataFrame, path: str, batch_id: BatchId) -> None:
@@ -41,12 +42,14 @@ def _versions(clean: DataFrame) -> DataFrame:
 
 
 def _latest_versions(versions: DataFrame) -> DataFrame:
+    """One row per key. A key's only version is its latest, and needs no shuffle to tell."""
+    single, repeated = split_off_repeats(versions, LINE_ID)
     values = F.struct([name for name in (*ORIGIN, *FIELDS) if name not in LINE_ID])
-    latest = versions.groupBy(*LINE_ID).agg(
+    latest = repeated.groupBy(*LINE_ID).agg(
         F.max_by(values, arrival_order()).alias("latest"),
         F.sum("version_count").alias("version_count"),
     )
-    return latest.select(*LINE_ID, "latest.*", "version_count")
+    return single.unionByName(latest.select(*LINE_ID, "latest.*", "version_count"))
 
 
 def upsert_corrected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
