@@ -76,3 +76,9 @@ def test_only_replaced_versions_are_shuffled_to_read_current_lines(spark, tmp_pa
     assert "BroadcastHashJoin LeftSemi" in volume.plan_text(current).partition("- Exchange")[2]
     versions = current.select("row_id", "sales", "version_count")
     assert sorted(versions.collect()) == [("1", 7, 2), ("2", 100, 1)]
+
+
+def test_facts_shed_their_places_before_they_meet_the_customers(run, cluster_like):
+    with volume.written_plans() as plans:
+        run("publish_star_schema")
+    assert len(volume.shuffles_of("city", plans[-1])) == 1

@@ -40,7 +40,8 @@ def write_star_schema(curated: DataFrame, output: str) -> None:
     task that runs again cannot make them disagree. ``curated`` is read several times.
     """
     facts = curated
-    for table, key, identity, attributes in DIMENSIONS:
+    # Customers come last: they may be too many to broadcast, and by then the facts are narrowest.
+    for table, key, identity, attributes in reversed(DIMENSIONS):
         members = _members(curated, identity, attributes)
         numbered = members.select(F.monotonically_increasing_id().alias(key), "*")
         keys = replace_table(numbered, f"{output}/{table}").select(key, *identity)

@@ -11,7 +11,7 @@ _EXPORT_OPTIONS = {"header": True, "escape": '"', "encoding": "UTF-8", "lineSep"
 
 def replace_table(rows: DataFrame, path: str) -> DataFrame:
     """Replace the Parquet table at ``path`` and return what is now stored there."""
-    rows.write.parquet(path, mode="overwrite")
+    rows.write.parquet(path, mode="overwrite", compression="zstd")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
