@@ -82,3 +82,7 @@ def test_facts_shed_their_places_before_they_meet_the_customers(run, cluster_lik
     with volume.written_plans() as plans:
         run("publish_star_schema")
     assert len(volume.shuffles_of("city", plans[-1])) == 1
+
+
+def test_lines_wait_for_their_fences_in_compact_files(run):
+    assert volume.codecs_of(run("remove_outlier_lines")) == {"ZSTD"}

@@ -7,7 +7,7 @@ rest, such as long product names, out of the shuffle that removes repeats.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.common.scratch import stage
+from tillroll.common.scratch import COMPACT, stage
 from tillroll.functions.features import date_feature_columns
 from tillroll.operators.cleaning import accepted, clean_lines, judge, with_required
 from tillroll.operators.curation import Curation, run_curation
@@ -36,7 +36,7 @@ def load_curated(spark: SparkSession, data_dir: str, *keep: str) -> DataFrame:
 
 def load_traceable(spark: SparkSession, data_dir: str, *keep: str) -> DataFrame:
     """The unclipped clean lines with the origin of their first copies, stored for many passes."""
-    return stage(clean_lines(read_raw_lines(spark, data_dir), keep), "clean-lines")
+    return stage(clean_lines(read_raw_lines(spark, data_dir), keep), "clean-lines", **COMPACT)
 
 
 def load_clean(spark: SparkSession, data_dir: str, *keep: str) -> DataFrame:
