@@ -86,3 +86,7 @@ def test_facts_shed_their_places_before_they_meet_the_customers(run, cluster_lik
 
 def test_lines_wait_for_their_fences_in_compact_files(run):
     assert volume.codecs_of(run("remove_outlier_lines")) == {"ZSTD"}
+
+
+def test_a_profile_shuffles_counted_values_and_no_lines(run):
+    assert volume.shuffles_of("product_name", volume.plan_text(run("raw_field_profile"))) == []

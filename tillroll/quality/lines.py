@@ -3,7 +3,6 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.common.frames import spread
 from tillroll.functions.text import is_null_spelling
 from tillroll.operators.cleaning import (
     DATE_READERS,
@@ -89,4 +88,4 @@ def parse_mixed_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def raw_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, stray blanks, variety and length of each raw field: a first look at the input."""
-    return field_profile(spread(read_raw_lines(spark, data_dir)))
+    return field_profile(read_raw_lines(spark, data_dir))
