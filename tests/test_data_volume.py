@@ -90,3 +90,7 @@ def test_lines_wait_for_their_fences_in_compact_files(run):
 
 def test_a_profile_shuffles_counted_values_and_no_lines(run):
     assert volume.shuffles_of("product_name", volume.plan_text(run("raw_field_profile"))) == []
+
+
+def test_the_quarantine_is_stored_in_compact_files(run):
+    assert volume.codecs_of(run("quarantine_rejected_lines")) == {"ZSTD"}
