@@ -94,3 +94,17 @@ def test_a_profile_shuffles_counted_values_and_no_lines(run):
 
 def test_the_quarantine_is_stored_in_compact_files(run):
     assert volume.codecs_of(run("quarantine_rejected_lines")) == {"ZSTD"}
+
+
+def test_lines_are_shuffled_as_one_text_and_keep_every_byte(spark):
+    # Separators and, in place of "bad", invalid UTF-8 are planted on purpose.
+    texts = [None, "", "a", "\x1f", "a\x1f", "\x1fa", "\x00", "é😀", "�", "bad"]
+    lines = [line(city=city, state=state, profit="") for city in texts for state in texts]
+    raw = raw_table(spark, lines * 2)
+    raw = raw.withColumn("city", F.expr("if(city = 'bad', string(X'FF'), city)"))
+    firsts = first_copies(raw)
+    assert volume.shuffles_of("product_name", volume.plan_text(firsts)) == []
+    expected = raw.groupBy(*FIELDS).agg(F.min("record_no").alias("record_no"))
+    exact = [*map(F.hex, FIELDS), "record_no"]
+    found = firsts.select(*exact, COPIES).sort("record_no").collect()
+    assert found == expected.select(*exact, F.lit(2)).sort("record_no").collect()

@@ -5,11 +5,12 @@ aggregations, so copies collapse inside each task and a line sent a billion time
 shuffle once per task.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.common.frames import with_costly_columns
 from tillroll.common.sieves import split_off_repeats
 from tillroll.functions.text import fingerprint
 from tillroll.schema import FIELDS, ORIGIN
@@ -20,6 +21,7 @@ LINE_KEY = "line_key"
 CROWD_COPIES = 10_000
 
 _FINGERPRINT = "_fingerprint"
+_SEPARATOR = "\x1f"
 
 
 def line_key() -> Column:
@@ -37,8 +39,7 @@ def distinct_lines(
 ) -> DataFrame:
     """One row per combination of ``fields``: those to ``keep`` (default all) and ``COPIES``."""
     keep = fields if keep is None else keep
-    counted = raw.groupBy(*_identity(fields, keep)).agg(F.count("*").alias(COPIES))
-    return counted.drop(_FINGERPRINT)
+    return _per_line(raw, fields, keep, {COPIES: F.count("*")})
 
 
 def keyed_lines(raw: DataFrame, keep: Sequence[str] = FIELDS) -> DataFrame:
@@ -50,10 +51,7 @@ def keyed_lines(raw: DataFrame, keep: Sequence[str] = FIELDS) -> DataFrame:
 
 def first_copies(raw: DataFrame, keep: Sequence[str] = FIELDS) -> DataFrame:
     """The first copy of each line to arrive: its origin, the fields to ``keep`` and ``COPIES``."""
-    # This aggregate sorts by its keys. With a hash in front, the sort rarely has to compare texts.
-    firsts = raw.groupBy(F.xxhash64(*FIELDS), *_identity(FIELDS, keep)).agg(
-        F.min(arrival_order()).alias("first"), F.count("*").alias(COPIES)
-    )
+    firsts = _per_line(raw, FIELDS, keep, {"first": F.min(arrival_order()), COPIES: F.count("*")})
     return firsts.selectExpr(*(f"first.{name}" for name in ORIGIN), *keep, COPIES)
 
 
@@ -69,6 +67,29 @@ def without_crowds(raw: DataFrame) -> DataFrame:
     return others.unionByName(first_copies(crowds).drop(COPIES))
 
 
+def _per_line(
+    raw: DataFrame, fields: Sequence[str], keep: Sequence[str], figures: Mapping[str, Column]
+) -> DataFrame:
+    """The columns to ``keep`` and some aggregates, for each combination of ``fields``.
+
+    A whole line is grouped as one joined text, in half the memory that its separate fields take.
+    A line that would not split back into the same fields is grouped as a list of them instead.
+    """
+    aggregates = [figure.alias(name) for name, figure in figures.items()]
+    texts = {name for name, data_type in raw.dtypes if data_type == "string"}
+    if not set(fields) <= set(keep) <= texts:
+        return raw.groupBy(*_identity(fields, keep)).agg(*aggregates).drop(_FINGERPRINT)
+
+    joined = F.concat_ws(_SEPARATOR, *keep)
+    splits_back = ~F.concat(*keep).contains(_SEPARATOR) & F.is_valid_utf8(joined)
+    packed = raw.withColumn("_joined", F.when(splits_back, joined))
+    listed = F.when(F.isnull("_joined"), F.array(*keep)).alias("_listed")
+    lines = packed.groupBy("_joined", listed).agg(*aggregates)
+    values = F.coalesce("_listed", F.split("_joined", _SEPARATOR))
+    unpacked = (f"get(_values, {place}) AS `{name}`" for place, name in enumerate(keep))
+    return with_costly_columns(lines, {"_values": values}).selectExpr(*unpacked, *figures)
+
+
 def _identity(fields: Sequence[str], keep: Sequence[str]) -> list[Column | str]:
     """Grouping columns. Fields that nobody reads later cross the shuffle only as a fingerprint."""
     if set(fields) <= set(keep):
