@@ -108,3 +108,17 @@ def test_lines_are_shuffled_as_one_text_and_keep_every_byte(spark):
     exact = [*map(F.hex, FIELDS), "record_no"]
     found = firsts.select(*exact, COPIES).sort("record_no").collect()
     assert found == expected.select(*exact, F.lit(2)).sort("record_no").collect()
+
+
+def test_a_rebuild_compares_only_lines_at_the_ends_of_the_ranges(spark, tmp_path):
+    def rebuild(amounts):
+        lines = [line(sales=str(n), profit=str(n), quantity=str(n)) for n in amounts]
+        return rebuild_table(raw_table(spark, lines), str(tmp_path))
+
+    # The fences move from -7 and 17 to -19.5 and 40.5.
+    amounts = [-100, *range(1, 9), 20, 100]
+    rebuild(amounts)
+    with volume.written_plans() as plans:
+        changes = rebuild([*amounts, 9, 10, 18, 19])
+    assert changes.select("rows_before", "rows_after", "rows_restated").collect() == [(11, 15, 3)]
+    assert any("< 17.0" in plan and "< 40.5" in plan for plan in plans)

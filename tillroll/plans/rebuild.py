@@ -3,7 +3,7 @@
 New uploads move the fences, so a rebuild may restate lines that were published long ago.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.common.filesystem import is_complete
@@ -27,23 +27,49 @@ def rebuild_table(raw: DataFrame, output: str, rules: Rules = Rules()) -> DataFr
     if is_complete(spark, output):
         earlier = spark.read.parquet(output)
         require_columns(earlier.columns, [LINE_KEY])
-        before = stage(_published(earlier, "before"), "published")
     else:
-        before = _published(curated.where(F.lit(False)), "before")
-    after = _published(replace_table(curated, output), "after")
+        earlier = curated.where(F.lit(False))
+    changes = stage(_changes(earlier, curated), "changes")
+    replace_table(curated, output)
+    return changes
+
+
+def _changes(earlier: DataFrame, curated: DataFrame) -> DataFrame:
+    """Both tables' rows and sales per year, and how many of their common lines differ."""
+    at_edge = _at_edge(earlier, curated)
+    pairs = _published(earlier.where(at_edge), "before").join(
+        _published(curated.where(at_edge), "after"), [LINE_KEY, "order_year"]
+    )
+    restated = pairs.selectExpr("order_year", "before != after AS is_restated")
     return (
-        before.join(after, [LINE_KEY, "order_year"], "full")
+        _published(earlier, "before")
+        .unionByName(_published(curated, "after"), allowMissingColumns=True)
+        .unionByName(restated, allowMissingColumns=True)
         .groupBy("order_year")
         .agg(
             F.count("before").alias("rows_before"),
             F.count("after").alias("rows_after"),
-            F.count_if(F.col("before") != F.col("after")).alias("rows_restated"),
+            F.count_if("is_restated").alias("rows_restated"),
             F.zeroifnull(F.sum("before.sales")).alias("sales_before"),
             F.zeroifnull(F.sum("after.sales")).alias("sales_after"),
         )
     )
 
 
+def _at_edge(*tables: DataFrame) -> Column:
+    """Whether a line has a measure that is not strictly inside that measure's range in each table.
+
+    Only clipping makes a line's two values differ. A clipped value is an end of its table's range,
+    and an unclipped twin lies beyond that end, so no other lines need to be compared.
+    """
+    inside = F.lit(True)
+    for table in tables:
+        ranges = table.agg(*(F.struct(F.min(name), F.max(name)) for name in CLIPPED_MEASURES))
+        for name, (least, greatest) in zip(CLIPPED_MEASURES, ranges.first(), strict=True):
+            inside &= (F.col(name) > least) & (F.col(name) < greatest)
+    return ~inside.eqNullSafe(True)
+
+
 def _published(curated: DataFrame, name: str) -> DataFrame:
     return curated.select(LINE_KEY, "order_year", F.struct(*CLIPPED_MEASURES).alias(name))
 
