@@ -122,3 +122,9 @@ def test_a_rebuild_compares_only_lines_at_the_ends_of_the_ranges(spark, tmp_path
         changes = rebuild([*amounts, 9, 10, 18, 19])
     assert changes.select("rows_before", "rows_after", "rows_restated").collect() == [(11, 15, 3)]
     assert any("< 17.0" in plan and "< 40.5" in plan for plan in plans)
+
+
+def test_curation_runs_in_small_tasks_and_stores_its_verdicts_compactly(spark, run):
+    with volume.tiny_splits(spark) as split_size:
+        assert (run("curate_order_lines").count(), split_size()) == (2, "4096")
+    assert volume.codecs_of(run_curation(raw_table(spark, [line()])).judged) == {"ZSTD"}

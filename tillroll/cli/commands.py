@@ -28,7 +28,7 @@ from tillroll.plans.validated_uploads import curate_valid_files
 from tillroll.plans.withdrawals import RevocableStore
 from tillroll.quality.labels import with_standard_labels
 from tillroll.sources.sinks import replace_table, write_export
-from tillroll.sources.tables import stream_polls, stream_raw_lines
+from tillroll.sources.tables import read_lines, stream_polls, stream_raw_lines
 from tillroll.sources.upload_folder import stream_files
 from tillroll.streaming.curation import start_curation, start_dashboard_totals
 from tillroll.streaming.ingest import start_ingest
@@ -85,34 +85,34 @@ def curate_valid_uploads(spark: SparkSession, args: Namespace) -> None:
 
 def curate_lines(spark: SparkSession, args: Namespace) -> None:
     """Curate a table of raw lines."""
-    _run_curating_job(spark, args, partial(curate_table, spark.read.parquet(args.source)))
+    _run_curating_job(spark, args, partial(curate_table, read_lines(spark, args.source)))
 
 
 def rebuild(spark: SparkSession, args: Namespace) -> None:
     """Curate a table of raw lines over an earlier rebuild, and show what changed."""
-    changes = rebuild_table(spark.read.parquet(args.source), args.output, _rules(args))
+    changes = rebuild_table(read_lines(spark, args.source), args.output, _rules(args))
     changes.orderBy("order_year", ascending=False).show()
 
 
 def store_fences(spark: SparkSession, args: Namespace) -> None:
     """Store the fences of a table of raw lines, for the streams to clip to."""
-    stored_fences.store_fences(spark.read.parquet(args.source), args.output, _rules(args)).show()
+    stored_fences.store_fences(read_lines(spark, args.source), args.output, _rules(args)).show()
 
 
 def export(spark: SparkSession, args: Namespace) -> None:
     """Export a curated table as the dashboard's CSV."""
-    write_export(spark.read.parquet(args.source), args.output, single_file=args.single_file)
+    write_export(read_lines(spark, args.source), args.output, single_file=args.single_file)
 
 
 def publish(spark: SparkSession, args: Namespace) -> None:
     """Publish a curated table in the catalog, with views of its distributions, for SQL users."""
-    publish_table(spark.read.parquet(args.source), args.output, args.table)
+    publish_table(read_lines(spark, args.source), args.output, args.table)
     log.info("views: %s", ", ".join(define_report_views(spark, args.table).values()))
 
 
 def star_schema(spark: SparkSession, args: Namespace) -> None:
     """Split a curated table into facts and their customers, products, places and calendar."""
-    write_star_schema(spark.read.parquet(args.source), args.output)
+    write_star_schema(read_lines(spark, args.source), args.output)
 
 
 def dashboard(spark: SparkSession, args: Namespace) -> None:
@@ -125,7 +125,7 @@ def dashboard(spark: SparkSession, args: Namespace) -> None:
 
 def quarantine(spark: SparkSession, args: Namespace) -> None:
     """Split a table of raw lines into accepted lines and a quarantine."""
-    split_lines(spark.read.parquet(args.source), args.output)
+    split_lines(read_lines(spark, args.source), args.output)
 
 
 def recover(spark: SparkSession, args: Namespace) -> None:
@@ -139,7 +139,7 @@ def recover(spark: SparkSession, args: Namespace) -> None:
 def merge(spark: SparkSession, args: Namespace) -> None:
     """Add one batch of raw lines to a store of clean lines, and apply its corrections."""
     store = RevocableStore(spark, args.output)
-    store.merge(args.batch_id, spark.read.parquet(args.source))
+    store.merge(args.batch_id, read_lines(spark, args.source))
     apply_corrections(store.lines.added_by(args.batch_id), f"{args.output}/current", args.batch_id)
     store.ledger.added_by(args.batch_id).show()
 

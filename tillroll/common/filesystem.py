@@ -49,6 +49,13 @@ def last_name(spark: SparkSession, folder: str, pattern: str) -> str | None:
     return ascending[-1].getPath().getName() if len(ascending) else None
 
 
+def stored_bytes(spark: SparkSession, pattern: str) -> int:
+    """The size of the files and folders that match a path or a glob pattern."""
+    files, matching = resolve(spark, pattern)
+    entries = files.globStatus(matching) or ()
+    return sum(files.getContentSummary(entry.getPath()).getLength() for entry in entries)
+
+
 def listed_files(scan: DataFrame) -> DataFrame:
     """The ``uri`` of every file that a scan has listed. They never leave the JVM."""
     spark = scan.sparkSession

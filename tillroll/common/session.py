@@ -1,10 +1,18 @@
 """The Spark session that the command line runs on, and settings that jobs borrow."""
 
+import re
 from collections.abc import Iterator, Mapping
 from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
+# Parquet stores an order line in a tenth of the bytes that it takes in a task's memory.
+SPLIT_BYTES = 16 * 1024 * 1024
+
+_PARTITIONS_PER_SPLIT = 2
+_MOST_PARTITIONS = 32_768
+_SPLIT_SIZE = "spark.sql.files.maxPartitionBytes"
+_FIRST_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
@@ -38,6 +46,28 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def size_tasks_for(spark: SparkSession, stored_bytes: int) -> None:
+    """Have a session meet a large table with more tasks instead of larger ones.
+
+    Splits only ever shrink, and shuffles only ever start with more partitions, which adaptive
+    execution merges where they are small. Spark reads both settings when a result is computed, so
+    they stay with the session. A table of at most one split changes nothing.
+    """
+    if stored_bytes <= SPLIT_BYTES:
+        return
+    if _byte_count(spark.conf.get(_SPLIT_SIZE)) > SPLIT_BYTES:
+        spark.conf.set(_SPLIT_SIZE, str(SPLIT_BYTES))
+    partitions = min(_PARTITIONS_PER_SPLIT * stored_bytes // SPLIT_BYTES, _MOST_PARTITIONS)
+    if partitions > int(spark.conf.get(_FIRST_PARTITIONS, None) or shuffle_partitions(spark)):
+        spark.conf.set(_FIRST_PARTITIONS, str(max(partitions, shuffle_partitions(spark))))
+
+
+def _byte_count(size: str) -> int:
+    """The bytes that a setting such as '128m' or '134217728b' stands for."""
+    number, unit = re.match(r"(\d+)([kmgtp]?)", size.strip().lower()).groups()
+    return int(number) * 1024 ** "bkmgtp".index(unit)
+
+
 @contextmanager
 def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change settings of a session for the length of a block."""

@@ -12,7 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.common.scratch import stage
+from tillroll.common.scratch import COMPACT, stage
 from tillroll.functions.features import feature_columns
 from tillroll.functions.numbers import is_outside
 from tillroll.operators.cleaning import (
@@ -135,7 +135,7 @@ def run_curation(
 def curate_distinct(distinct: DataFrame, rules: Rules = Rules()) -> Curation:
     """``run_curation`` for raw lines whose repeats are gone already and counted in ``COPIES``."""
     readers = ISO_DATE_READERS if rules.iso_dates else None
-    judged = stage(typed(judge(distinct, readers)), "judged-lines")
+    judged = stage(typed(judge(distinct, readers)), "judged-lines", **COMPACT)
     fences = find_fences(_without_rejects(judged), rules.exact_quartiles, rules.iqr_factor)
     return Curation(judged, fences)
 

@@ -3,15 +3,24 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
+from tillroll.common.filesystem import stored_bytes
+from tillroll.common.session import size_tasks_for
 from tillroll.schema import POLL_SCHEMA, RAW_SCHEMA
 
 # By default a stream passes over files that are a week older than its newest, without a word.
 _ANY_FILE_AGE = {"maxFileAge": "3650000d"}
 
 
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """A Parquet table of order lines. A large one also has the session ``size_tasks_for`` it."""
+    lines = spark.read.parquet(path)
+    size_tasks_for(spark, stored_bytes(spark, path))
+    return lines
+
+
 def read_raw_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Uploaded records, split into the 21 text fields but not cleaned, with their origin."""
-    return spark.read.parquet(f"{data_dir}/raw_order_lines.parquet")
+    return read_lines(spark, f"{data_dir}/raw_order_lines.parquet")
 
 
 def read_archived_files(spark: SparkSession, data_dir: str) -> DataFrame:
