@@ -128,3 +128,11 @@ def test_curation_runs_in_small_tasks_and_stores_its_verdicts_compactly(spark, r
     with volume.tiny_splits(spark) as split_size:
         assert (run("curate_order_lines").count(), split_size()) == (2, "4096")
     assert volume.codecs_of(run_curation(raw_table(spark, [line()])).judged) == {"ZSTD"}
+
+
+def test_a_large_table_gets_more_tasks_and_never_larger_ones(spark, run):
+    with volume.tiny_splits(spark) as split_size:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "2k")
+        distinct = run("drop_duplicate_lines")
+        assert ", 8), ENSURE_REQUIREMENTS" in volume.plan_text(distinct)
+        assert (distinct.count(), split_size()) == (3, "2k")
