@@ -136,3 +136,8 @@ def test_a_large_table_gets_more_tasks_and_never_larger_ones(spark, run):
         distinct = run("drop_duplicate_lines")
         assert ", 8), ENSURE_REQUIREMENTS" in volume.plan_text(distinct)
         assert (distinct.count(), split_size()) == (3, "2k")
+
+
+def test_the_export_runs_in_small_tasks(spark, run):
+    with volume.tiny_splits(spark) as split_size:
+        assert (len(run("export_dashboard_csv").collect()), split_size()) == (2, "4096")
