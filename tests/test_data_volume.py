@@ -141,3 +141,8 @@ def test_a_large_table_gets_more_tasks_and_never_larger_ones(spark, run):
 def test_the_export_runs_in_small_tasks(spark, run):
     with volume.tiny_splits(spark) as split_size:
         assert (len(run("export_dashboard_csv").collect()), split_size()) == (2, "4096")
+
+
+def test_publishing_runs_in_small_tasks(spark, run):
+    with volume.tiny_splits(spark) as split_size:
+        assert (run("publish_sql_table").first().line_count, split_size()) == (2, "4096")
