@@ -146,3 +146,9 @@ def test_the_export_runs_in_small_tasks(spark, run):
 def test_publishing_runs_in_small_tasks(spark, run):
     with volume.tiny_splits(spark) as split_size:
         assert (run("publish_sql_table").first().line_count, split_size()) == (2, "4096")
+
+
+def test_a_logged_run_counts_every_row_in_small_tasks(spark, run):
+    with volume.tiny_splits(spark) as split_size:
+        first_step = min(run("run_step_metrics").collect())
+        assert (first_step, split_size()) == ((1, "duplicate", 4, 1, 3, 0), "4096")
