@@ -152,3 +152,9 @@ def test_a_logged_run_counts_every_row_in_small_tasks(spark, run):
     with volume.tiny_splits(spark) as split_size:
         first_step = min(run("run_step_metrics").collect())
         assert (first_step, split_size()) == ((1, "duplicate", 4, 1, 3, 0), "4096")
+
+
+def test_a_replayed_history_is_read_in_small_tasks(spark, data_dir):
+    with volume.tiny_splits(spark) as split_size:
+        replay.replay_raw_lines(spark, data_dir)
+        assert split_size() == "4096"
