@@ -7,8 +7,10 @@ from contextlib import contextmanager, redirect_stdout
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from tillroll.common.session import configured
+from tillroll.operators import duplicates
 
 
 def plan_text(rows):
@@ -55,3 +57,22 @@ def tiny_splits(spark):
     with pytest.MonkeyPatch.context() as patch, configured(spark, settings):
         patch.setattr("tillroll.common.session.SPLIT_BYTES", 4096, raising=False)
         yield lambda: spark.conf.get("spark.sql.files.maxPartitionBytes")
+
+
+def largest_task(rows):
+    """The most rows that one task holds."""
+    return rows.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+
+
+@contextmanager
+def grouping_task_sizes():
+    """Collect the ``largest_task`` of every input whose lines are grouped inside the block."""
+    sizes, group = [], duplicates._per_line
+
+    def noting(raw, *args):
+        sizes.append(largest_task(raw))
+        return group(raw, *args)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(duplicates, "_per_line", noting)
+        yield sizes

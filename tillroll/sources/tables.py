@@ -1,21 +1,33 @@
 """The input tables, stored as ``<name>.parquet`` in one data folder, and their streams."""
 
+import math
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from tillroll.common import session
 from tillroll.common.filesystem import stored_bytes
-from tillroll.common.session import size_tasks_for
 from tillroll.schema import POLL_SCHEMA, RAW_SCHEMA
 
+# Grouping or sorting this many whole lines takes a task about 300 MB.
+SLICE_LINES = 1024 * 1024
+
+# Every slice decodes its whole row group, so beyond this many it is cheaper to let tasks spill.
+_MOST_SLICES = 16
 # By default a stream passes over files that are a week older than its newest, without a word.
 _ANY_FILE_AGE = {"maxFileAge": "3650000d"}
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """A Parquet table of order lines. A large one also has the session ``size_tasks_for`` it."""
-    lines = spark.read.parquet(path)
-    size_tasks_for(spark, stored_bytes(spark, path))
-    return lines
+    """A Parquet table of order lines, read in small tasks however its files are laid out.
+
+    A large one also has the session ``size_tasks_for`` it.
+    """
+    lines, size = spark.read.parquet(path), stored_bytes(spark, path)
+    session.size_tasks_for(spark, size)
+    return _slice_long_row_groups(lines) if size > session.SPLIT_BYTES else lines
 
 
 def read_raw_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,3 +63,23 @@ def stream_raw_lines(spark: SparkSession, inbox: str, **options: str) -> DataFra
 def stream_polls(spark: SparkSession, inbox: str, **options: str) -> DataFrame:
     """Status polls from the Parquet files that arrive in a folder."""
     return file_stream(spark, **options).schema(POLL_SCHEMA).parquet(inbox)
+
+
+def _slice_long_row_groups(scan: DataFrame) -> DataFrame:
+    """The same rows, with row groups of more than ``SLICE_LINES`` shared among several tasks.
+
+    No split size divides a row group, and one of Parquet's usual 128 MB holds four million lines.
+    Files as large as those with such groups are scanned once per slice, and smaller ones once.
+    Finding the groups reads no column.
+    """
+    file_size = F.col("_metadata.file_size")
+    tasks = scan.groupBy(F.spark_partition_id(), file_size.alias("file_size")).count()
+    crowded = tasks.where(F.col("count") > SLICE_LINES)
+    most_lines, least_size = crowded.agg(F.max("count"), F.min("file_size")).first()
+    if most_lines is None:
+        return scan
+
+    count = min(math.ceil(most_lines / SLICE_LINES), _MOST_SLICES)
+    slice_no = F.expr(f"_metadata.row_index div {math.ceil(most_lines / count)} % {count}")
+    slices = (scan.where((file_size >= least_size) & (slice_no == no)) for no in range(count))
+    return reduce(DataFrame.union, slices, scan.where(file_size < least_size))
