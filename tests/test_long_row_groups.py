@@ -74,3 +74,8 @@ def test_a_huge_row_group_gets_longer_slices_and_loses_no_row(spark, tmp_path):
 
 def test_copies_in_different_slices_are_counted_together(run_in_slices):
     assert [row.copy_count for row in run_in_slices("drop_duplicate_lines")] == [2] * 20
+
+
+def test_the_export_holds_each_line_of_all_slices_once(run_in_slices):
+    exported = run_in_slices("export_dashboard_csv")
+    assert sorted(int(row.row_id) for row in exported) == list(range(19))
