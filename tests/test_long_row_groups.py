@@ -79,3 +79,8 @@ def test_copies_in_different_slices_are_counted_together(run_in_slices):
 def test_the_export_holds_each_line_of_all_slices_once(run_in_slices):
     exported = run_in_slices("export_dashboard_csv")
     assert sorted(int(row.row_id) for row in exported) == list(range(19))
+
+
+def test_the_published_table_adds_up_all_slices(run_in_slices):
+    (band,) = run_in_slices("publish_sql_table")
+    assert (band.line_count, band.sales, band.profit) == (19, 1900, 380)
