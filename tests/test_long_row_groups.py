@@ -84,3 +84,8 @@ def test_the_export_holds_each_line_of_all_slices_once(run_in_slices):
 def test_the_published_table_adds_up_all_slices(run_in_slices):
     (band,) = run_in_slices("publish_sql_table")
     assert (band.line_count, band.sales, band.profit) == (19, 1900, 380)
+
+
+def test_a_logged_run_counts_the_rows_of_all_slices_once(run_in_slices):
+    steps = sorted(run_in_slices("run_step_metrics"))
+    assert [step.rows_in for step in steps] == [40, 20, 20, 19, 19, 19]
