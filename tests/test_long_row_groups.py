@@ -89,3 +89,8 @@ def test_the_published_table_adds_up_all_slices(run_in_slices):
 def test_a_logged_run_counts_the_rows_of_all_slices_once(run_in_slices):
     steps = sorted(run_in_slices("run_step_metrics"))
     assert [step.rows_in for step in steps] == [40, 20, 20, 19, 19, 19]
+
+
+def test_the_quarantine_finds_a_first_copy_in_the_last_slice(run_in_slices):
+    (bad,) = run_in_slices("quarantine_rejected_lines")
+    assert (bad.upload_id, bad.record_no, bad.reject_reason) == (2, 20, "bad_measure")
